@@ -31,13 +31,12 @@ def date_from_text(column: str, layouts: Sequence[str]) -> Column:
     Zero padding is optional and nothing is trimmed. The shape is checked before parsing, because Spark's
     own parser also accepts signs and longer years.
     """
-    text = F.col(column)
 
-    def parsed(layout: str) -> Column:
+    def parsed(layout: str) -> str:
         shape = re.sub("yyyy|M|d", lambda field: _DIGITS[field[0]], re.escape(layout))
-        return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, layout))
+        return rf"WHEN `{column}` RLIKE r'\A{shape}\z' THEN try_to_date(`{column}`, '{layout}')"
 
-    return F.coalesce(*map(parsed, layouts))
+    return F.expr(f"CASE {' '.join(map(parsed, layouts))} END")
 
 
 def week_end(date: Column | str, last_day: str = "Sat") -> Column:

@@ -196,19 +196,27 @@ def label_correlations(rows: DataFrame, features: Sequence[str], label: str = LA
 
 
 def _moments(rows: DataFrame, features: Features, label: str, by: Sequence[str]) -> DataFrame:
-    """Per group, over its complete rows: their number ``n``, the ``means`` and the centred ``products``."""
+    """Per group, over its complete rows: their number ``n``, the ``means`` and the centred ``products``.
+
+    Each row of the product matrix is aggregated as a group of its own. All cells in one aggregation would
+    generate a method too long for the JVM to compile.
+    """
     variables = [*features.values(), label]
-    indices = range(len(variables))
-    values = rows.selectExpr(*by, *[f"nanvl(double({sql}), NULL) AS v{i}" for i, sql in enumerate(variables)])
-    complete = " AND ".join(f"v{i} IS NOT NULL" for i in indices)
-    values = values.withColumn("complete", F.expr(complete))
-    values = values.selectExpr(*by, *[f"IF(complete, v{i}, NULL) AS v{i}" for i in indices])
-    products = (f"count(v0) * covar_pop(v{min(i, j)}, v{max(i, j)})" for i in indices for j in indices)
-    return values.groupBy(*by).agg(
-        F.expr("count(v0) AS n"),
-        F.expr(f"{_array(f'avg(v{i})' for i in indices)} AS means"),
-        F.expr(f"{_array(products)} AS products"),
+    names = [f"v{index}" for index in range(len(variables))]
+    matrix_rows = (
+        rows.selectExpr(*by, *[f"nanvl(double({sql}), NULL) AS {v}" for v, sql in zip(names, variables, strict=True)])
+        .selectExpr("*", f"{' + '.join(names)} IS NOT NULL AS complete")
+        .selectExpr("*", f"posexplode({_array(names)}) AS (index, x)")
+        .withColumn("x", F.expr("IF(complete, x, NULL)"))
+        .groupBy(*by, "index")
+        .agg(
+            F.expr("count(x) AS n"),
+            F.expr("avg(x) AS mean"),
+            F.expr(f"{_array(f'count(x) * covar_pop(x, {name})' for name in names)} AS products"),
+        )
     )
+    matrices = matrix_rows.groupBy(*by, "n").agg(F.expr("sort_array(collect_list(struct(index, mean, products))) AS matrix"))
+    return matrices.selectExpr(*by, "n", "matrix.mean AS means", "flatten(matrix.products) AS products")
 
 
 def _array(items) -> str:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_signals.functions.dates import week_end
-from demand_signals.functions.numbers import total
 from demand_signals.sources.schemas import PLATFORMS
 
 
@@ -29,12 +28,12 @@ def platform_totals() -> list[Column]:
     Conditional sums pivot in a single aggregation, where ``pivot`` takes two and cannot run on a stream.
     """
 
-    def volume_on(*platforms: str) -> Column:
-        return total(F.when(F.col("platform").isin(*platforms), F.col("search_volume")))
+    def volume_on(*platforms: str) -> str:
+        return f"nvl(sum(IF(platform IN ({', '.join(map(repr, platforms))}), search_volume, NULL)), 0)"
 
     return [
-        *[volume_on(platform).alias(f"{platform}_search_volume") for platform in PLATFORMS],
-        volume_on(*PLATFORMS).alias("total_search_volume"),
+        *[F.expr(f"{volume_on(platform)} AS {platform}_search_volume") for platform in PLATFORMS],
+        F.expr(f"{volume_on(*PLATFORMS)} AS total_search_volume"),
     ]
 
 

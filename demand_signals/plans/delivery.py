@@ -10,6 +10,7 @@ from demand_signals.operators import merging, repair, signals, standardize
 from demand_signals.operators.alignment import Signals
 from demand_signals.session import run_together
 from demand_signals.sources.inputs import read_input
+from demand_signals.sources.schemas import LOOKUP_TABLES, RAW_TABLES
 
 _CALENDAR_COLUMNS = {"year": "year(sale_date)", "month": "month(sale_date)"}
 _GRAINS = {"day": "sale_date", "year": "trunc(sale_date, 'year')", "all": "date(NULL)"}
@@ -59,6 +60,7 @@ class Delivery:
 
     @cached_property
     def lookups(self) -> merging.ProductLookups:
+        self.check(*LOOKUP_TABLES)
         return merging.ProductLookups(self.product_vendor, self.product_theme, self.theme)
 
     @cached_property
@@ -79,6 +81,7 @@ class Delivery:
 
     def merged_sales(self) -> DataFrame:
         """The repaired sales line by line, under each of their vendors and themes."""
+        self.check("product_sales", *LOOKUP_TABLES)
         return merging.merge_sales(repair.repair_sales(self.sales), self.lookups)
 
     def merged_totals(self, *by: str) -> DataFrame:
@@ -88,8 +91,10 @@ class Delivery:
     def signals(self, sales_grain: str = "day", by_vendor: bool = False) -> Signals:
         """The three merged sources, with the sales summed per ``day``, per ``year`` or over ``all`` time."""
         by = ["sale_date", "vendor"] if by_vendor else ["sale_date"]
+        self.check(*RAW_TABLES)
         return Signals(self._totals({"sale_date": _GRAINS[sales_grain]}, by), self.merged_search, self.merged_social)
 
     def _totals(self, calendar: dict[str, str], by: Sequence[str]) -> DataFrame:
+        self.check("product_sales", *LOOKUP_TABLES)
         subtotals = repair.repaired_totals(self.sales, {name: F.expr(sql) for name, sql in calendar.items()})
         return merging.merge_totals(subtotals, self.lookups, by)

@@ -38,7 +38,7 @@ def load_drops(drops: DataFrame, datasets: Sequence[str], warehouse: Warehouse)
 
     try:
         if parsed.count() or not all(_folders(loads, name) for name in tables):
-            loads.publish(write)
+            loads.publish(write, delta=True)
     finally:
         parsed.unpersist()
     return {name: warehouse.spark.read.schema(df.schema).parquet(*_folders(loads, name)) for name, df in tables.items()}
@@ -81,4 +81,4 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *datasets:
 
 
 def _folders(loads: VersionedFolder, table: str) -> list[str]:
-    return [(load.folder / table).path for load in loads.published() if (load.folder / table).exists()]
+    return [(load.folder / table).path for load in loads.live() if (load.folder / table).exists()]

@@ -47,23 +47,22 @@ def update_theme_totals(sales: KeyedTable, lookups: ProductLookups, warehouse: W
     warehouse stamp, which stands for the lookups, calls for a full rebuild.
     """
     stored, target = warehouse.versions("stored/theme_sales"), sales.version()
-    current = stored.current()
-    stamp, _, reflected = current.label.rpartition("sales-") if current else (None, None, None)
+    current, prefix = stored.current(), f"lookups-{warehouse.stamp}-sales-"
+    reflected = int(current.label.removeprefix(prefix)) if current and current.label.startswith(prefix) else None
+    if reflected == target:
+        return warehouse.read("stored/theme_sales")
 
-    if stamp != f"{warehouse.stamp}-":
+    if reflected is None or (changes := sales.changes_since(reflected)) is None:
         totals = revisions.weekly_theme_totals(sales.read(target), lookups)
     else:
-        totals, since = warehouse.spark.read.parquet(current.folder.path), int(reflected)
-        if since == target:
-            return totals
-        revised = Lookup.of(sales.changes_since(since).select("product_id").distinct())
+        revised = Lookup.of(changes.select("product_id").distinct())
         old, new = (
             revisions.weekly_theme_totals(revised.join(sales.read(version), ["product_id"], "left_semi"), lookups)
-            for version in (since, target)
+            for version in (reflected, target)
         )
-        totals = revisions.swap_contribution(totals, old, new)
+        totals = revisions.swap_contribution(warehouse.read("stored/theme_sales"), old, new)
 
-    written = stored.publish(lambda folder: totals.write.parquet(folder.path), f"{warehouse.stamp}-sales-{target}")
+    written = stored.publish(lambda folder: totals.write.parquet(folder.path), f"{prefix}{target}")
     return warehouse.spark.read.schema(totals.schema).parquet(written.folder.path)
 
 

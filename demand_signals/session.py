@@ -24,7 +24,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions concurrently, so that one's stragglers do not idle the cluster."""
-    inherit = inheritable_thread_target(spark)
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [action() for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Each wrapper takes its own copy of the caller's job group and properties; threads must not share one.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

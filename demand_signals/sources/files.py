@@ -23,12 +23,12 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def children(self) -> list[str]:
-        """The names directly inside this folder; none if it does not exist."""
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one; none if it does not exist."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
 
     def write_text(self, text: str) -> None:
         """Create this file. An existing file is an error, never replaced."""

@@ -23,6 +23,13 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return schemas.conform(stored, schemas.INPUTS[table], table)
 
 
+def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    """The Parquet files of a table as they arrive, in its declared schema."""
+    reader = spark.readStream.schema(schemas.INPUTS[table]).option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern the name may be a single file; as a plain path it would have to be a folder.
+    return reader.parquet((Location(spark, data_dir) / f"{{{table}}}.parquet").path)
+
+
 def stored_position(table: DataFrame) -> list[Column]:
     """Columns that tell where each row of an input is stored; none if its format does not record that."""
     metadata = table.metadataColumn("_metadata")

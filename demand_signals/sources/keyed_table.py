@@ -12,8 +12,6 @@ from demand_signals.sources.files import Location
 from demand_signals.sources.literals import small_table
 from demand_signals.sources.versions import Version, VersionedFolder
 
-_FULL = "full"
-
 
 class KeyedTable:
     """A full copy plus the batches of changes that followed it. Reading lets the newest change of a key win.
@@ -34,50 +32,42 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as it stood at an earlier version."""
-        full, batches = self._parts(version)
+        parts = self._versions.live(version)
+        batches = [part for part in parts if part.is_delta]
+        if batches == parts:
+            return self._newest_per_key(batches)
         if not batches:
-            return self._load(full) if full else small_table(self._spark, [], self.schema)
+            return self._load(parts[-1])
         changed = self._newest_per_key(batches)
-        if not full:
-            return changed
-        untouched = Lookup.of(changed.select(*self.keys)).join(self._load(full), self.keys, "left_anti")
+        untouched = Lookup.of(changed.select(*self.keys)).join(self._load(parts[-1]), self.keys, "left_anti")
         return changed.unionByName(untouched)
 
-    def changes_since(self, version: int) -> DataFrame:
-        """The rows that were upserted after the given version."""
-        batches = [v for v in self._versions.published() if v.number > version and v.label != _FULL]
-        return self._newest_per_key(batches) if batches else small_table(self._spark, [], self.schema)
+    def changes_since(self, version: int) -> DataFrame | None:
+        """The rows upserted after the given version; None if a full copy has been stored since."""
+        later = [part for part in self._versions.live() if part.number > version]
+        return self._newest_per_key(later) if all(part.is_delta for part in later) else None
 
     def replace(self, df: DataFrame) -> None:
         """Store ``df`` as the whole table. Its keys may repeat."""
-        self._publish(df, _FULL)
+        self._publish(df, "", delta=False)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Let each of ``rows``, one per key, replace all stored rows of its key.
 
         A stream passes its ``batch_id``; the batch it replays after a restart is then recognised and skipped.
         """
-        label = "changes" if batch_id is None else f"batch-{batch_id}"
-        previous = next((v.label for v in self._versions.published() if v.label != _FULL), None)
-        if batch_id is None or label != previous:
-            self._publish(rows, label)
-        else:
+        label, parts = "" if batch_id is None else f"batch-{batch_id}", self._versions.live()
+        if label and parts and parts[0].label == label:
             # A stateful stream commits its state only if the batch is read to its end.
             rows.write.format("noop").mode("append").save()
-        if len(self._parts(None)[1]) >= self.max_batches:
-            self.replace(self.read().hint("rebalance"))
-
-    def _parts(self, version: int | None) -> tuple[Version | None, list[Version]]:
-        batches = []
-        for part in self._versions.published():
-            if version is not None and part.number > version:
-                continue
-            if part.label == _FULL:
-                return part, batches
-            batches.append(part)
-        return None, batches
+            return
+        self._publish(rows, label, delta=True)
+        if sum(part.is_delta for part in parts) + 1 >= self.max_batches:
+            self._publish(self.read(), label, delta=False)
 
     def _newest_per_key(self, batches: Sequence[Version]) -> DataFrame:
+        if not batches:
+            return small_table(self._spark, [], self.schema)
         if len(batches) == 1:
             return self._load(batches[0])
         rows = union_all(self._load(batch).withColumn("_version", F.lit(batch.number)) for batch in batches)
@@ -87,5 +77,5 @@ class KeyedTable:
     def _load(self, version: Version) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(version.folder.path)
 
-    def _publish(self, df: DataFrame, label: str) -> None:
-        self._versions.publish(lambda folder: df.select(*self.schema.names).write.parquet(folder.path), label)
+    def _publish(self, df: DataFrame, label: str, delta: bool) -> None:
+        self._versions.publish(lambda folder: df.select(*self.schema.names).write.parquet(folder.path), label, delta)

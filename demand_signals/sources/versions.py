@@ -1,7 +1,8 @@
-"""Replacing an output safely: write a new numbered folder, then mark it as published.
+"""Replacing or extending an output safely: write a new numbered folder, then mark it as published.
 
 Readers see only published folders. A job that stops half-way therefore leaves the previous output in
-force, and a rerun simply takes the next number. Nothing is ever deleted. One writer at a time is assumed.
+force, and a rerun simply takes the next number. Nothing is ever deleted; ``superseded_folders`` tells what
+may be. One writer at a time is assumed.
 """
 
 import re
@@ -11,14 +12,18 @@ from dataclasses import dataclass
 from demand_signals.sources.files import Location
 
 _MARKER = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"v(\d+)(?:-(.+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-(.+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One folder of an output. The label records what it was made from, so that a rerun can recognise it."""
+    """One folder of an output. A full version replaces all before it, and a delta adds to them.
+
+    The label records what the version was made from, so that a rerun can recognise it.
+    """
 
     number: int
+    is_delta: bool
     label: str
     folder: Location
 
@@ -27,22 +32,45 @@ class VersionedFolder:
     def __init__(self, root: Location):
         self.root = root
 
+    def attempts(self) -> list[Version]:
+        """All versions, finished or not, newest first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self.root.subfolders()))
+        versions = (Version(int(name[1]), name[2] == "delta", name[3] or "", self.root / name[0]) for name in names)
+        return sorted(versions, key=lambda version: -version.number)
+
     def published(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
-        return (version for version in self._attempts() if (version.folder / _MARKER).exists())
+        """The finished versions, newest first."""
+        return (version for version in self.attempts() if (version.folder / _MARKER).exists())
 
     def current(self) -> Version | None:
         return next(self.published(), None)
 
-    def publish(self, write: Callable[[Location], object], label: str = "") -> Version:
+    def live(self, as_of: int | None = None) -> list[Version]:
+        """What makes up the output, now or as of a version: the deltas back to the last full version, and that."""
+        parts = []
+        for version in self.published():
+            if as_of is None or version.number <= as_of:
+                parts.append(version)
+                if not version.is_delta:
+                    break
+        return parts
+
+    def publish(self, write: Callable[[Location], object], label: str = "", delta: bool = False) -> Version:
         """Let ``write`` fill a new folder, then make that folder the current version."""
-        number = 1 + max((version.number for version in self._attempts()), default=0)
-        version = Version(number, label, self.root / f"v{number:06d}{'-' if label else ''}{label}")
+        number = 1 + max((version.number for version in self.attempts()), default=0)
+        name = f"{number:06d}-{'delta' if delta else 'full'}-{label}".removesuffix("-")
+        version = Version(number, delta, label, self.root / name)
         write(version.folder)
         (version.folder / _MARKER).write_text("")
         return version
 
-    def _attempts(self) -> list[Version]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.root.children()))
-        versions = (Version(int(match[1]), match[2] or "", self.root / match[0]) for match in matches)
-        return sorted(versions, key=lambda version: -version.number)
+
+def superseded_folders(root: Location) -> Iterator[Location]:
+    """The folders anywhere under ``root`` that were replaced or abandoned, and that no new reader will open."""
+    output = VersionedFolder(root)
+    if attempts := output.attempts():
+        live = {version.number for version in output.live()}
+        yield from (v.folder for v in attempts if v.number not in live and v.number < max(live, default=0))
+    else:
+        for name in root.subfolders():
+            yield from superseded_folders(root / name)

@@ -14,10 +14,11 @@ from demand_signals.operators import market, merging, revisions, signals
 from demand_signals.operators.standardize import dated_sales, dated_search, dated_social, undated_rows
 from demand_signals.plans.delivery import Delivery
 from demand_signals.plans.scoring import KEY_DRIVER_MODEL, ensure_key_driver_model, scored_rows
+from demand_signals.sources.inputs import read_stream
 from demand_signals.sources.keyed_table import KeyedTable
 from demand_signals.sources.schemas import CALENDAR_KEY, DATE, DOUBLE, LONG, POUNDS, SALES_MEASURES, TEXT, schema_of
 from demand_signals.sources.warehouse import Warehouse
-from demand_signals.streaming.runner import Pace, each_batch, read_stream, run_streams
+from demand_signals.streaming.runner import Pace, each_batch, run_streams
 
 _THEME_WEEK = ("week_end", "theme_id")
 _SHARES = schema_of(
@@ -29,7 +30,7 @@ def stream_weekly_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the weekly searches current as daily readings arrive, late and repeated ones included."""
-    weekly = signals.weekly_search(dated_search(read_stream(spark, data_dir, "search_volumes", pace)))
+    weekly = signals.weekly_search(dated_search(read_stream(spark, data_dir, "search_volumes", pace.files_per_batch)))
     return _keep_current(Warehouse(spark, output_dir), "weekly_search", weekly, _THEME_WEEK, pace)
 
 
@@ -37,7 +38,7 @@ def stream_weekly_social(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the weekly posts current as daily counts arrive, late and repeated ones included."""
-    weekly = signals.weekly_social(dated_social(read_stream(spark, data_dir, "social_posts", pace)))
+    weekly = signals.weekly_social(dated_social(read_stream(spark, data_dir, "social_posts", pace.files_per_batch)))
     return _keep_current(Warehouse(spark, output_dir), "weekly_social", weekly, _THEME_WEEK, pace)
 
 
@@ -46,8 +47,8 @@ def stream_signal_alignment(
 ) -> DataFrame:
     """Match searches and posts by week and theme as both arrive, however far one runs ahead of the other."""
     aligned = signals.weekly_search_and_social(
-        dated_search(read_stream(spark, data_dir, "search_volumes", pace)),
-        dated_social(read_stream(spark, data_dir, "social_posts", pace)),
+        dated_search(read_stream(spark, data_dir, "search_volumes", pace.files_per_batch)),
+        dated_social(read_stream(spark, data_dir, "social_posts", pace.files_per_batch)),
     ).select(*_THEME_WEEK, "google_search_volume", "total_search_volume", "total_post")
     return _keep_current(Warehouse(spark, output_dir), "aligned_signals", aligned, _THEME_WEEK, pace)
 
@@ -74,7 +75,7 @@ def stream_client_share(
         changed = totals.where("theme_name IS NOT NULL").withColumn("share_pct", percent("client_lbs", "market_lbs"))
         shares.upsert(changed, batch_id)
 
-    sales = dated_sales(read_stream(spark, data_dir, "product_sales", pace))
+    sales = dated_sales(read_stream(spark, data_dir, "product_sales", pace.files_per_batch))
     run_streams(folder / "progress", pace, table=each_batch(sales, add_batch))
     return shares.read()
 
@@ -83,7 +84,7 @@ def stream_sales_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the latest figures of every revised product and week; revisions without a date are quarantined."""
-    warehouse, arriving = Warehouse(spark, output_dir), read_stream(spark, data_dir, "sales_revisions", pace)
+    warehouse, arriving = Warehouse(spark, output_dir), read_stream(spark, data_dir, "sales_revisions", pace.files_per_batch)
     distinct = revisions.dated_revisions(arriving).dropDuplicates(["revision_id"])
     latest = revisions.latest_revisions(distinct, [F.count("*").alias("revision_count")]).select(
         date_from_key(CALENDAR_KEY).alias("sale_date"),
@@ -106,7 +107,7 @@ def stream_scoring(
     """
     warehouse = Warehouse(spark, output_dir)
     ensure_key_driver_model(warehouse, data_dir)
-    scored = scored_rows(load_model(warehouse, KEY_DRIVER_MODEL), read_stream(spark, data_dir, "model_panel", pace))
+    scored = scored_rows(load_model(warehouse, KEY_DRIVER_MODEL), read_stream(spark, data_dir, "model_panel", pace.files_per_batch))
     weekly = scored.groupBy("week_end").agg(
         F.count("*").alias("row_count"),
         F.count("prediction").alias("scored_rows"),

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from demand_signals.sources.files import Location
-from demand_signals.sources.schemas import INPUTS
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,13 +31,6 @@ class Pace:
     files_per_batch: int = 1000
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet files of a delivered table as they arrive, in its declared schema."""
-    reader = spark.readStream.schema(INPUTS[table]).option("maxFilesPerTrigger", pace.files_per_batch)
-    # As a pattern the name may be a single file; as a plain path it would have to be a folder.
-    return reader.parquet((Location(spark, data_dir) / f"{{{table}}}.parquet").path)
-
-
 def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands the new or changed rows of each batch, and the batch's id, to ``store``."""
     return stream.writeStream.outputMode("update").foreachBatch(store)

@@ -144,7 +144,7 @@ def _drops() -> list[tuple]:
     ]
     files = [
         ("sales", "\n".join([sales_header, *sales_lines])),
-        ("sales", "﻿" + "\r\n".join([sales_header, *sales_lines, ""])),
+        ("sales", "\ufeff" + "\r\n".join([sales_header, *sales_lines, ""])),
         ("sales", f",{sales_header},product_id\n0,20240106,7,1,2,3,junk\n1,20240106,7,1,2,3,junk\r"),
         ("sales", f"\n{sales_header}\n20240106,7,1,2,3"),
         ("sales", sales_header.lower() + "\n20240106,7,1,2,3"),
@@ -154,7 +154,7 @@ def _drops() -> list[tuple]:
         ("sales", ""),
         ("sales", ""),
         ("sales", None),
-        ("sales", "﻿"),
+        ("sales", "\ufeff"),
         ("Sales", sales_header + "\n20240106,7,1,2,3"),
         ("weather", None),
         ("theme", sales_header),

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from demand_signals.session import build_session
+from demand_signals.sources.literals import small_table
 from demand_signals.sources.schemas import INPUTS
 from tests.awkward import awkward_tables
 from tests.support import deliver
@@ -22,6 +23,27 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            changed.append((key, spark.conf.get(key)))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in reversed(changed):
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """A function from a DDL schema and rows to a DataFrame."""
+    return lambda schema, *rows: small_table(spark, rows, schema)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -33,6 +33,11 @@ def stored_table(data_dir: str, table: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{table}.parquet")
 
 
+def versions_of(output: Path) -> int:
+    """How many times an output has been published."""
+    return len(list(output.glob("*/_PUBLISHED")))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
