@@ -1,53 +1,50 @@
-"""Splitting CSV text and typing its fields with built-in functions.
+"""SQL for splitting CSV text and typing its fields. Each function takes and returns a SQL expression.
 
 ``from_csv`` needs one schema for all rows and forgives broken quoting. Delivered files differ in their
 columns and must be judged line by line, hence these expressions.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType
 
+# The texts that stand for a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA")
 
+_BYTE_ORDER_MARK = r"﻿"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _WHOLE_NUMBER = r"\A-?[0-9]+(?:\.0+)?\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def split_lines(text: Column | str) -> Column:
+def split_lines(text: str) -> str:
     """The lines of a text, without their LF or CRLF endings."""
-    return F.split(text, r"\r?\n")
+    return rf"split(replace({text}, '\r\n', '\n'), '\n')"
 
 
-def header_line(text: Column | str) -> Column:
+def header_line(text: str) -> str:
     """The first line of a text, without a byte-order mark."""
-    return F.regexp_replace(F.split(text, r"\r?\n", 2)[0], "\\A\ufeff", "")
+    return rf"regexp_replace(split({text}, r'\r?\n', 2)[0], r'\A{_BYTE_ORDER_MARK}', '')"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The unquoted fields of a line, or null if its quoting is broken."""
+    fields = f"regexp_extract_all({line} || ',', r'({_FIELD}),')"
+    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE r'{_RECORD}' THEN transform({fields}, field -> {unquoted}) END"""
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted_fields, unquoted)
-    )
+def present(field: str) -> str:
+    """The field, or null if it stands for a missing value."""
+    return f"IF({field} IN {MISSING_TOKENS}, NULL, {field})"
 
 
-def present(field: Column) -> Column:
-    """The field, or null if it holds a token that stands for a missing value."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
-
-
-def typed(field: Column, data_type: DataType) -> Column:
+def typed(field: str, data_type: DataType) -> str:
     """The field as ``data_type``, or null if it is malformed. A whole number may be written ``8.0``."""
+    target = data_type.simpleString()
     if isinstance(data_type, IntegralType):
-        return F.when(field.rlike(_WHOLE_NUMBER), F.substring_index(field, ".", 1).try_cast(data_type))
+        return f"IF({field} RLIKE r'{_WHOLE_NUMBER}', TRY_CAST(substring_index({field}, '.', 1) AS {target}), NULL)"
     if isinstance(data_type, DoubleType):
-        return F.when(field.rlike(_DECIMAL_NUMBER), field.try_cast(data_type))
-    return field.try_cast(data_type)
+        return f"IF({field} RLIKE r'{_DECIMAL_NUMBER}', TRY_CAST({field} AS {target}), NULL)"
+    return f"TRY_CAST({field} AS {target})"

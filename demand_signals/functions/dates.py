@@ -28,13 +28,19 @@ def date_from_key(column: str) -> Column:
 def date_from_text(column: str, layouts: Sequence[str]) -> Column:
     """The date in a text that follows one of the ``layouts``, such as ``d-M-yyyy`` or ``M/d/yyyy``.
 
-    Zero padding is optional and nothing is trimmed. The shape is checked before parsing, because Spark's
-    own parser also accepts signs and longer years.
+    Zero padding is optional and nothing is trimmed. The fields are rearranged and cast, because ``to_date`` with
+    a format also accepts signs and longer years, and goes through the session's time zone.
     """
 
     def parsed(layout: str) -> str:
-        shape = re.sub("yyyy|M|d", lambda field: _DIGITS[field[0]], re.escape(layout))
-        return rf"WHEN `{column}` RLIKE r'\A{shape}\z' THEN try_to_date(`{column}`, '{layout}')"
+        separator = re.search(r"\W", layout)[0]
+        fields = layout.split(separator)
+        shape = re.escape(separator).join(_DIGITS[field] for field in fields)
+        year_month_day = ", ".join(
+            f"substring_index(substring_index(`{column}`, '{separator}', {fields.index(field) + 1}), '{separator}', -1)"
+            for field in ("yyyy", "M", "d")
+        )
+        return rf"WHEN `{column}` RLIKE r'\A{shape}\z' THEN TRY_CAST(concat_ws('-', {year_month_day}) AS DATE)"
 
     return F.expr(f"CASE {' '.join(map(parsed, layouts))} END")
 

@@ -110,7 +110,8 @@ class ThemeEncoding(Model):
         # The encoder leaves out its last category, so slot 0 goes last. The metadata spares it a scan.
         size = self.indicator_count + 1
         category = F.pmod(F.col("theme_slot") - 1, F.lit(size))
-        numbered = slotted.select("*", category.alias("_category", metadata=nominal_metadata(size)))
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": size}}
+        numbered = slotted.select("*", category.alias("_category", metadata=metadata))
         encoder = OneHotEncoder(inputCol="_category", outputCol="theme_indicators")
         return encoder.fit(numbered).transform(numbered).drop("_category")
 
@@ -126,9 +127,14 @@ class ThemeEncoder(Estimator):
         return ThemeEncoding(numbered.selectExpr("theme_name", "int(position - 1) AS theme_slot"))
 
 
-def nominal_metadata(categories: int) -> dict:
-    """Column metadata that tells MLlib that a column holds the category numbers below ``categories``."""
-    return {"ml_attr": {"type": "nominal", "num_vals": categories}}
+def with_theme_level(rows: DataFrame, learned_on: DataFrame) -> DataFrame:
+    """Add ``theme_level``, the theme's mean label in ``learned_on``, or 0 if it is not there.
+
+    This stands for the theme in one column however many themes there are. In that order, a threshold is the
+    best way to part themes in two under squared error (Breiman et al., 1984).
+    """
+    levels = learned_on.groupBy("theme_name").agg(F.avg(LABEL).cast("float").alias("theme_level"))
+    return Lookup.of(levels).join(rows, ["theme_name"], "left").fillna(0, "theme_level")
 
 
 def feature_steps(stages: Sequence[Callable[[DataFrame], DataFrame]] = (), keep: Sequence[str] = ()) -> Pipeline:

@@ -1,5 +1,6 @@
 """Choosing tree settings by cross-validation, then refitting the winner on the key drivers."""
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -12,16 +13,31 @@ from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import uniform_draw
 from demand_signals.modelling import trees
-from demand_signals.modelling.features import ALL_FEATURES, KEY_DRIVERS, Features, ThemeEncoder, with_features
+from demand_signals.modelling.features import (
+    ALL_FEATURES,
+    KEY_DRIVERS,
+    Features,
+    ThemeEncoder,
+    with_features,
+    with_theme_level,
+)
 from demand_signals.modelling.metrics import r_squared
 from demand_signals.modelling.trees import TreeModel, TreeSettings
 from demand_signals.session import run_together
 from demand_signals.sources.literals import small_table
 
+log = logging.getLogger(__name__)
+
 _FOLD_SEED = 7
 
-# Feature values that one task should visit per tree level. Less work than this does not pay for a task.
-_VISITS_PER_TASK = 20_000_000
+# Bounds on theme indicators: per row, since MLlib stores them densely, and per row over all trees.
+_MAX_INDICATORS = 1000
+_MAX_INDICATOR_VISITS = 30_000
+
+# Feature values that one task should visit per tree level; less does not pay for a task.
+# Finding a row's node costs about as much as visiting ten values.
+_VISITS_PER_TASK = 2_000_000
+_VISITS_PER_ROW = 10
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -66,32 +82,43 @@ class Search:
         return small_table(spark, rows, f"{settings}, {folds}, mean_r2 double, is_best boolean")
 
 
-def grid_search(train: DataFrame, candidates: Sequence[TreeSettings], folds: int = 2) -> Search:
+def grid_search(
+    train: DataFrame, candidates: Sequence[TreeSettings], folds: int = 2, max_indicators: int | None = None
+) -> Search:
     """Score the candidates on usable training rows, with all features and the theme indicators.
 
-    Candidates that one grown forest can stand for share a single fit per fold.
+    Candidates that one grown forest can stand for share a single fit per fold. MLlib visits every indicator of
+    every row for every tree, so beyond ``max_indicators`` themes the single column ``theme_level`` takes their
+    place. By default that limit falls as the number of trees rises.
     """
-    encoding = ThemeEncoder().fit(train)
-    width = len(ALL_FEATURES) + encoding.indicator_count
-    families = _families(candidates)
+    families, scores = _families(candidates), {candidate: [None] * folds for candidate in candidates}
     fold_of = F.floor(uniform_draw("row_id", seed=_FOLD_SEED) * folds)
-    sizes = dict(train.groupBy(fold_of).count().collect())
-    scores = {candidate: [None] * folds for candidate in candidates}
-    if len(sizes) < 2:
+    row_count, themes, filled = train.agg(F.count("*"), F.count_distinct("theme_name"), F.collect_set(fold_of)).first()
+    if len(filled) < 2:
         return Search(scores)
 
-    partitions = max(_partitions(train.sparkSession, sum(sizes.values()), width, grown) for grown in families)
-    encoded = with_features(encoding.transform(train), ALL_FEATURES)
-    examples = trees.training_set(encoded, [*ALL_FEATURES, "theme_indicators"], partitions)
+    if max_indicators is None:
+        max_indicators = min(_MAX_INDICATORS, _MAX_INDICATOR_VISITS // max(c.trees for c in candidates))
+    use_indicators = themes - 1 <= max_indicators
+    width = len(ALL_FEATURES) + (themes - 1 if use_indicators else 1)
+    partitions = max(_partitions(train.sparkSession, row_count, width, grown) for grown in families)
+    rows = with_features(train, ALL_FEATURES)
+    if use_indicators:
+        encoded = ThemeEncoder().fit(train).transform(rows)
+        examples = dict.fromkeys(filled, trees.training_set(encoded, [*ALL_FEATURES, "theme_indicators"], partitions))
+    else:
+        log.info("Searching with theme_level in place of %d theme indicators", themes - 1)
+        levelled = {fold: with_theme_level(rows, learned_on=train.where(fold_of != fold)) for fold in filled}
+        examples = {fold: trees.training_set(levelled[fold], [*ALL_FEATURES, "theme_level"], partitions) for fold in filled}
 
     def score(grown: TreeSettings, fold: int) -> None:
-        ensemble = trees.grow(examples.where(fold_of != fold), grown)
-        held_out = trees.predict_each(ensemble, examples.where(fold_of == fold), families[grown])
+        ensemble = trees.grow(examples[fold].where(fold_of != fold), grown)
+        held_out = trees.predict_each(ensemble, examples[fold].where(fold_of == fold), families[grown])
         by_variant = held_out.select("actual", F.posexplode("predictions").alias("variant", "prediction"))
         for variant, r2 in by_variant.groupBy("variant").agg(r_squared()).collect():
             scores[families[grown][variant]][fold] = r2
 
-    run_together(train.sparkSession, [partial(score, grown, fold) for grown in families for fold in sizes])
+    run_together(train.sparkSession, [partial(score, grown, fold) for grown in families for fold in filled])
     return Search(scores)
 
 
@@ -133,6 +160,6 @@ def _families(candidates: Sequence[TreeSettings]) -> dict[TreeSettings, list[Tre
 
 def _partitions(spark: SparkSession, row_count: int, width: int, settings: TreeSettings) -> int:
     """Boosting runs hundreds of short jobs and wants few tasks; a forest grows all its trees at once."""
-    visits = row_count * width * (1 if settings.step_size else settings.distinct_trees)
+    visits = row_count * (width + _VISITS_PER_ROW) * (1 if settings.step_size else settings.distinct_trees)
     busy_cores = min(math.ceil(visits / _VISITS_PER_TASK), spark.sparkContext.defaultParallelism)
     return max(busy_cores, math.ceil(row_count / _MAX_ROWS_PER_TASK))

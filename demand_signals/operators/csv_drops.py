@@ -4,17 +4,18 @@ Required columns are found by their exact header, so column order, a saved row i
 matter. Every file and line is either accepted or given the reason why not.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from demand_signals.functions import csv_fields
 from demand_signals.operators.columns import with_costly_column
 from demand_signals.operators.joins import Lookup
-from demand_signals.operators.standardize import DATE_COLUMNS, parsed_date
-from demand_signals.sources.schemas import CALENDAR_KEY, CSV_HEADERS, INPUTS
+from demand_signals.operators.standardize import DATE_COLUMNS, parsed_date, with_parsed_dates
+from demand_signals.sources.schemas import CALENDAR_KEY, CSV_HEADERS, INPUTS, TEXT
 from demand_signals.sources.scratch import checkpoint
 
 
@@ -30,6 +31,16 @@ class Layout:
     def headers(self) -> Mapping[str, str]:
         return CSV_HEADERS[self.table]
 
+    def cell(self, column: str) -> str:
+        """SQL for the text of a required column in a split line."""
+        return f"cells[{list(self.headers).index(column)}]"
+
+    def type_of(self, column: str) -> DataType:
+        return INPUTS[self.table][column].dataType
+
+    def value(self, column: str) -> str:
+        return csv_fields.typed(self.cell(column), self.type_of(column))
+
 
 LAYOUTS = {
     "sales": Layout("product_sales", ("product_id", CALENDAR_KEY), {CALENDAR_KEY: "sale_date"}),
@@ -48,54 +59,38 @@ LAYOUTS = {
 def parse_drops(drops: DataFrame, datasets: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
     """One row for each file's header (``line_no`` 1) and each of its other non-empty lines, in one pass.
 
-    ``status`` judges the file. ``reason`` is null on an accepted line, whose values are then typed and dated;
-    a rejected line keeps its ``text`` instead.
+    ``status`` judges the file. An accepted line has no ``reason``, and the texts of its required columns in
+    ``cells``. A rejected line keeps its ``text``.
     """
     layouts = {dataset: LAYOUTS[dataset] for dataset in datasets}
-    types = {name: INPUTS[layout.table][name].dataType for layout in layouts.values() for name in layout.headers}
-    lines = (
-        _with_headers(drops, layouts, list(types))
-        .select("*", F.posexplode(csv_fields.split_lines(F.expr("nvl(csv_text, '')"))).alias("index", "text"))
-        .where("index = 0 OR text != ''")
-    )
-    readable = F.expr("index > 0 AND status = 'ok'")
-    split = with_costly_column(lines, "fields", F.when(readable, csv_fields.split_fields(F.col("text"))))
-    texts = {f"{name}_text": csv_fields.present(F.expr(f"get(fields, {name}_at)")) for name in types}
-    values = {name: csv_fields.typed(F.col(f"{name}_text"), data_type) for name, data_type in types.items()}
-    malformed = " ".join(f"WHEN {n}_text IS NOT NULL AND {n} IS NULL THEN 'malformed_{n}'" for n in types)
-    lacking = " ".join(
-        f"WHEN dataset = '{dataset}' AND {name} IS NULL THEN '{'no_real_date' if name in DATE_COLUMNS else 'no_' + name}'"
-        for dataset, layout in layouts.items()
-        for name in layout.must_have
-    )
-    unreadable = f"""CASE
+    lines = _split_lines(_with_headers(drops, layouts))
+    for dataset, layout in layouts.items():
+        for date in set(layout.must_have).intersection(DATE_COLUMNS):
+            lines = lines.withColumn(date, F.expr(f"IF(dataset = '{dataset}', {layout.value(date)}, NULL)"))
+            lines = lines.withColumn(date, parsed_date(date))
+
+    reason = f"""CASE
         WHEN status != 'ok' THEN status
-        WHEN index = 0 THEN NULL
+        WHEN line_no = 1 THEN NULL
         WHEN fields IS NULL THEN 'broken_quoting'
         WHEN size(fields) != width THEN 'wrong_field_count'
-        {malformed} END"""
-    return (
-        split.withColumns(texts)
-        .withColumns(values)
-        .withColumn("reason", F.expr(unreadable))
-        .withColumns({name: parsed_date(name) for name in types if name in DATE_COLUMNS})
-        .withColumn("reason", F.expr(f"CASE WHEN index = 0 OR reason IS NOT NULL THEN reason {lacking} END"))
-        .selectExpr(
-            *[name for name in drops.columns if name != "csv_text"],
-            "status",
-            "index + 1 AS line_no",
-            "reason",
-            "IF(reason IS NULL, NULL, text) AS text",
-            *types,
-        )
+        ELSE {_per_dataset(layouts, _value_problem)} END"""
+    return with_costly_column(lines, "reason", F.expr(reason)).selectExpr(
+        *[name for name in drops.columns if name != "csv_text"],
+        "status",
+        "line_no",
+        "reason",
+        "cells",
+        "IF(reason IS NULL, NULL, text) AS text",
     )
 
 
 def accepted_rows(parsed: DataFrame, dataset: str) -> DataFrame:
-    """The typed table of one dataset, under the shared column names."""
+    """The typed table of one dataset, with real dates and the shared column names."""
     layout = LAYOUTS[dataset]
     accepted = parsed.where(f"dataset = '{dataset}' AND line_no > 1 AND reason IS NULL")
-    return accepted.select("drop_id", "line_no", *layout.headers).withColumnsRenamed(dict(layout.renamed))
+    values = accepted.selectExpr("drop_id", "line_no", *[f"{layout.value(name)} AS {name}" for name in layout.headers])
+    return with_parsed_dates(values).withColumnsRenamed(dict(layout.renamed))
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
@@ -135,23 +130,48 @@ def validate_drops(drops: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(drops: DataFrame, layouts: Mapping[str, Layout], columns: Sequence[str]) -> DataFrame:
-    """Add each file's ``status``, its ``width`` in fields, and where in a line each column is ``_at``."""
-
-    def per_dataset(values: Mapping[str, str]) -> str:
-        return f"CASE dataset {' '.join(f'WHEN {dataset!r} THEN {value}' for dataset, value in values.items())} END"
-
-    def place_of(name: str) -> Column:
-        header = per_dataset({d: repr(layout.headers[name]) for d, layout in layouts.items() if name in layout.headers})
-        return F.expr(f"int(array_position(header, {header})) - 1")
-
-    required = per_dataset({d: f"array{tuple(layout.headers.values())}" for d, layout in layouts.items()})
-    status = f"""CASE
-        WHEN {required} IS NULL THEN 'unknown_dataset'
+def _with_headers(drops: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Add each file's ``status``, its ``width`` in fields, and the ``places`` of its required columns, from 1."""
+    required = _per_dataset(layouts, lambda layout: f"array{tuple(layout.headers.values())}")
+    status = """CASE
+        WHEN places IS NULL THEN 'unknown_dataset'
         WHEN nvl(csv_text, '') = '' THEN 'empty'
-        WHEN array_size(array_except({required}, header)) = 0 THEN 'ok'
+        WHEN array_min(places) > 0 THEN 'ok'
         ELSE 'bad_header' END"""
-    files = with_costly_column(drops, "header", csv_fields.header_line("csv_text"))
-    files = with_costly_column(files, "header", csv_fields.split_fields(F.col("header")))
-    places = {f"{name}_at": place_of(name) for name in columns}
-    return files.withColumns({"status": F.expr(status), "width": F.array_size("header"), **places})
+    return (
+        drops.withColumn("header", F.expr(csv_fields.header_line("csv_text")))
+        .withColumn("header", F.expr(csv_fields.split_fields("header")))
+        .withColumn("places", F.expr(f"transform({required}, name -> int(array_position(header, name)))"))
+        .selectExpr("*", "array_size(header) AS width", f"{status} AS status")
+    )
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Each file's header and non-empty lines, with all their ``fields`` and the required ``cells`` among them."""
+    lines = (
+        files.selectExpr("*", f"posexplode({csv_fields.split_lines("nvl(csv_text, '')")}) AS (index, text)")
+        .where("index = 0 OR text != ''")
+        .withColumn("line_no", F.expr("index + 1"))
+    )
+    cells = f"transform(places, place -> {csv_fields.present('get(fields, place - 1)')})"
+    split = with_costly_column(lines, "fields", F.expr(csv_fields.split_fields("text")))
+    return with_costly_column(split, "cells", F.expr(cells))
+
+
+def _value_problem(layout: Layout) -> str:
+    """SQL for the first thing wrong with the values of a line, if any. Required dates are parsed already."""
+    problems = [
+        f"IF({layout.cell(name)} IS NOT NULL AND {layout.value(name)} IS NULL, 'malformed_{name}', NULL)"
+        for name in layout.headers
+        if layout.type_of(name) != TEXT
+    ]
+    for name in layout.must_have:
+        lacking, reason = (name, "no_real_date") if name in DATE_COLUMNS else (layout.cell(name), f"no_{name}")
+        problems.append(f"IF({lacking} IS NULL, '{reason}', NULL)")
+    # A coalesce would put the checks of all datasets in one generated method, too long for the JVM to compile.
+    return f"get(array_compact(array({', '.join(problems)})), 0)"
+
+
+def _per_dataset(layouts: Mapping[str, Layout], sql_of: Callable[[Layout], str]) -> str:
+    branches = [f"WHEN '{dataset}' THEN {sql_of(layout)}" for dataset, layout in layouts.items()]
+    return f"CASE dataset {' '.join(branches)} END"

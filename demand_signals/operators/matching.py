@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demand_signals.functions.similarity import name_score
 from demand_signals.operators.columns import union_all, with_costly_column
 from demand_signals.operators.joins import Lookup, salted_join
-from demand_signals.sources.scratch import checkpoint
+from demand_signals.sources.scratch import checkpoint, scratch_table
 
 _NAMES_PER_TASK = 500
 _BITMAP_WORDS = 4
@@ -45,7 +45,7 @@ def group_similar_names(theme: DataFrame, threshold: int = 60) -> DataFrame:
     members, moved = theme.withColumns({"group_id": F.col("theme_id"), "moved": F.lit(True)}), True
     while moved:
         progress = Observation()
-        members = checkpoint(_pass_groups_on(members, links).observe(progress, F.bool_or("moved").alias("moved")))
+        members = scratch_table(_pass_groups_on(members, links).observe(progress, F.bool_or("moved").alias("moved")))
         moved = progress.get["moved"]
 
     founder = F.when(F.col("theme_id") == F.col("group_id"), F.col("theme_name"))

@@ -8,13 +8,13 @@ from demand_signals.sources.schemas import PLATFORMS
 
 
 def complete_search(search: DataFrame) -> DataFrame:
-    """The dated readings that name a theme and a platform."""
-    return search.dropna(subset=["theme_id", "platform"])
+    """The readings that name a theme and a platform."""
+    return search.where("theme_id IS NOT NULL AND platform IS NOT NULL")
 
 
 def complete_social(social: DataFrame) -> DataFrame:
-    """The dated post counts that name a theme and hold a count."""
-    return social.dropna(subset=["theme_id", "total_post"])
+    """The post counts that name a theme and hold a count."""
+    return social.where("theme_id IS NOT NULL AND total_post IS NOT NULL")
 
 
 def weekly_rollup(daily: DataFrame, *totals: Column) -> DataFrame:

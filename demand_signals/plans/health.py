@@ -149,10 +149,17 @@ def _per_table(
 
 
 def _date_series(delivery: Delivery) -> dict[str, DataFrame]:
+    """The dates of each source. Only its distinct spellings are parsed."""
+    delivery.check("product_sales", "search_volumes", "social_posts")
+    search, social = delivery["search_volumes"].withColumnRenamed("claim_id", "theme_id"), delivery["social_posts"]
+
+    def dates(raw: DataFrame, column: str) -> DataFrame:
+        return with_parsed_dates(raw.select(column).distinct()).toDF("date")
+
     return {
-        "sales": delivery.sales.select("sale_date"),
-        "search": delivery.search.select("day"),
-        "social": delivery.social.select("day"),
-        "weekly_search": complete_search(delivery.search).select(week_end("day")),
-        "weekly_social": complete_social(delivery.social).select(week_end("day")),
+        "sales": dates(delivery["product_sales"], CALENDAR_KEY),
+        "search": dates(search, "search_date"),
+        "social": dates(social, "published_date"),
+        "weekly_search": dates(complete_search(search), "search_date").select(week_end("date")),
+        "weekly_social": dates(complete_social(social), "published_date").select(week_end("date")),
     }

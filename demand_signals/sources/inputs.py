@@ -1,7 +1,6 @@
 """Reading a delivered table by name, from ``<name>.parquet`` or ``<name>.csv`` (a file or a folder)."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
 
 from demand_signals.functions import csv_fields
 from demand_signals.sources import schemas
@@ -53,8 +52,9 @@ def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     for field in schemas.INPUTS[table]:
         header = next((name for name in (headers.get(field.name), field.name) if name in text.columns), None)
         if header is not None:
-            value = csv_fields.present(text[header])
-            whole = isinstance(field.dataType, IntegralType)
-            value = csv_fields.typed(value, field.dataType) if whole else value.try_cast(field.dataType)
-            columns.append(value.alias(field.name))
-    return text.select(*columns)
+            cell = csv_fields.present(f"`{header}`")
+            # Exports write very large and very small measures with an exponent, which a plain cast reads.
+            is_measure = field.dataType == schemas.DOUBLE
+            value = f"TRY_CAST({cell} AS DOUBLE)" if is_measure else csv_fields.typed(cell, field.dataType)
+            columns.append(f"{value} AS {field.name}")
+    return text.selectExpr(*columns)

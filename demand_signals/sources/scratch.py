@@ -18,11 +18,9 @@ def scratch_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     with _lock:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not root:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            root = tempfile.mkdtemp(prefix="demand-signals-")
-            atexit.register(shutil.rmtree, root, ignore_errors=True)
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        root = root or _temporary_folder()
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(root)
     return Location(spark, root)
@@ -37,3 +35,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     scratch_root(df.sparkSession)
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan, and self-joins square that estimate on every turn
+    until planning stalls. A written table is simply as large as its files.
+    """
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+def _temporary_folder() -> str:
+    """A new local folder that lasts as long as this process."""
+    folder = tempfile.mkdtemp(prefix="demand-signals-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -2,9 +2,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demand_signals.modelling import features, trees, tuning
-from demand_signals.modelling.features import KEY_DRIVERS
+from demand_signals.modelling.features import KEY_DRIVERS, LABEL
 from demand_signals.modelling.trees import TreeSettings
 from demand_signals.plans import scoring, training
 from demand_signals.sources.inputs import read_input
@@ -109,6 +110,17 @@ def test_the_search_takes_any_mix_of_tree_models(spark, awkward_dir):
     np.testing.assert_allclose(search.mean_r2, (search.fold1_r2 + search.fold2_r2) / 2)
 
 
+def test_one_level_column_carries_the_theme_and_leaks_no_held_out_label(usable):
+    def score(rows) -> float:
+        return tuning.grid_search(rows, [TreeSettings()], max_indicators=0).mean(TreeSettings())
+
+    labelled_by_theme = F.expr("double(pmod(hash(theme_name), 1000))")
+    few_themes = usable.withColumn("theme_name", F.expr("string(row_id % 12)"))
+    a_theme_per_row = usable.withColumn("theme_name", F.expr("string(row_id)"))
+    assert score(few_themes.withColumn(LABEL, labelled_by_theme)) > 0.99
+    assert score(a_theme_per_row.withColumn(LABEL, labelled_by_theme)) < 0.1
+
+
 def test_ties_go_to_the_least_pruning_then_depth_then_split_size():
     scores = {candidate: [0.5, 0.7] for candidate in reversed(tuning.GRIDS["decision_tree"])}
     assert tuning.Search(scores).best == TreeSettings(pruning=0.3, max_depth=3, min_split=2, features_per_split=5)
