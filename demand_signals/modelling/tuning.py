@@ -36,7 +36,7 @@ _MAX_INDICATOR_VISITS = 30_000
 
 # Feature values that one task should visit per tree level; less does not pay for a task.
 # Finding a row's node costs about as much as visiting ten values.
-_VISITS_PER_TASK = 2_000_000
+_VISITS_PER_TASK = 20_000_000
 _VISITS_PER_ROW = 10
 _MAX_ROWS_PER_TASK = 500_000
 
@@ -101,7 +101,7 @@ def grid_search(
         max_indicators = min(_MAX_INDICATORS, _MAX_INDICATOR_VISITS // max(c.trees for c in candidates))
     use_indicators = themes - 1 <= max_indicators
     width = len(ALL_FEATURES) + (themes - 1 if use_indicators else 1)
-    partitions = max(_partitions(train.sparkSession, row_count, width, grown) for grown in families)
+    partitions = max(_partitions(train.sparkSession, row_count - row_count // folds, width, grown) for grown in families)
     rows = with_features(train, ALL_FEATURES)
     if use_indicators:
         encoded = ThemeEncoder().fit(train).transform(rows)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from demand_signals.operators.joins import Lookup
 from demand_signals.sources.schemas import SALES_MEASURES
 
+_SUMS = ("row_count", *SALES_MEASURES)
+
 
 @dataclass(frozen=True)
 class ProductLookups:
@@ -41,20 +43,23 @@ def merge_sales(sales: DataFrame, lookups: ProductLookups) -> DataFrame:
     return labelled.select(*sales.columns, "vendor", "theme_id", "theme_name")
 
 
-def label_totals(product_totals: DataFrame, lookups: ProductLookups) -> DataFrame:
-    """Product subtotals under each vendor and theme id, listed or not."""
-    return product_totals.join(lookups.product_vendor, "product_id").join(lookups.product_theme, "product_id")
+def label_totals(product_totals: DataFrame, lookups: ProductLookups, sums: Sequence[str] = _SUMS) -> DataFrame:
+    """Product subtotals under each distinct vendor and theme id, listed or not.
+
+    Repeated lookup rows multiply the ``sums`` rather than the rows.
+    """
+    vendors = lookups.product_vendor.groupBy("product_id", "vendor").agg(F.expr("count(*) AS vendor_rows"))
+    themes = lookups.product_theme.groupBy("product_id", "theme_id").agg(F.expr("count(*) AS theme_rows"))
+    columns = [f"{name} * (vendor_rows * theme_rows) AS {name}" if name in sums else name for name in product_totals.columns]
+    return product_totals.join(vendors, "product_id").join(themes, "product_id").selectExpr(*columns, "vendor", "theme_id")
 
 
 def merge_totals(
-    product_totals: DataFrame,
-    lookups: ProductLookups,
-    by: Sequence[str],
-    sums: Sequence[str] = ("row_count", *SALES_MEASURES),
+    product_totals: DataFrame, lookups: ProductLookups, by: Sequence[str], sums: Sequence[str] = _SUMS
 ) -> DataFrame:
     """What ``merge_sales`` sums to per theme and ``by``, computed from product subtotals.
 
     Summing before each join leaves neither a hot product nor a hot theme in it.
     """
-    totals = label_totals(product_totals, lookups).groupBy(*by, "theme_id")
+    totals = label_totals(product_totals, lookups, sums).groupBy(*by, "theme_id")
     return attach_theme_names(totals.agg(*[F.expr(f"sum({name}) AS {name}") for name in sums]), lookups.theme)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_signals.functions.dates import date_from_key, week_end
-from demand_signals.operators.merging import ProductLookups, merge_totals
+from demand_signals.operators.merging import ProductLookups, label_totals
 from demand_signals.operators.repair import repaired_totals
 from demand_signals.operators.standardize import dated_sales
 from demand_signals.sources.schemas import CALENDAR_KEY, POUNDS, SALES_MEASURES
@@ -41,10 +41,17 @@ def unapplied_revisions(revisions: DataFrame, stored_sales: DataFrame) -> DataFr
 
 def weekly_theme_totals(product_sales: DataFrame, lookups: ProductLookups) -> DataFrame:
     """Per week and theme: the merged sales rows, how many of them have a weight, and their pounds."""
-    subtotals = repaired_totals(dated_sales(product_sales), {"week_end": week_end("sale_date")}).selectExpr(
-        "*", f"IF({POUNDS} IS NULL, 0, row_count) AS weighed_rows", f"CAST(nvl({POUNDS}, 0) AS {_EXACT_POUNDS}) AS pounds"
+    subtotals = repaired_totals(dated_sales(product_sales), {"week_end": week_end("sale_date")})
+    return (
+        label_totals(subtotals, lookups)
+        .groupBy(*THEME_WEEK)
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr(f"sum(IF({POUNDS} IS NULL, 0, row_count)) AS weighed_rows"),
+            F.expr(f"sum(CAST(nvl({POUNDS}, 0) AS {_EXACT_POUNDS})) AS pounds"),
+        )
+        .join(lookups.theme, "theme_id", "left_semi")
     )
-    return merge_totals(subtotals, lookups, ["week_end"], _TALLIES).drop("theme_name")
 
 
 def swap_contribution(totals: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

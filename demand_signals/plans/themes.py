@@ -41,7 +41,8 @@ def listed_themes_with_products(
 ) -> DataFrame:
     """Those of the named themes that some product carries."""
     delivery = Delivery(spark, data_dir)
-    return delivery.theme.where(F.col("theme_name").isin(*names)).join(delivery.product_theme, "theme_id", "left_semi")
+    carried = delivery.product_theme.select("theme_id").distinct()
+    return delivery.theme.where(F.col("theme_name").isin(*names)).join(carried, "theme_id", "left_semi")
 
 
 def approx_products_per_theme(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,5 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
-import hashlib
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 
 
@@ -47,19 +44,6 @@ class Location:
         finally:
             stream.close()
 
-    def state(self) -> tuple[int, int, int]:
-        """Modification time, file count and bytes of this file or folder tree."""
-        file_system, path = self._resolve()
-        content = file_system.getContentSummary(path)
-        modified = file_system.getFileStatus(path).getModificationTime()
-        return modified, content.getFileCount(), content.getLength()
-
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-def fingerprint(locations: Iterable[Location], *settings: object) -> str:
-    """A short digest that changes when the files at ``locations`` or the ``settings`` do."""
-    described = [(location.path, location.state()) for location in locations]
-    return hashlib.sha256(repr((described, settings)).encode()).hexdigest()[:12]

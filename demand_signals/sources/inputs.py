@@ -1,10 +1,12 @@
 """Reading a delivered table by name, from ``<name>.parquet`` or ``<name>.csv`` (a file or a folder)."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from demand_signals.functions import csv_fields
 from demand_signals.sources import schemas
-from demand_signals.sources.files import Location, fingerprint
+from demand_signals.sources.files import Location
 
 
 def locate_input(spark: SparkSession, data_dir: str, table: str) -> Location:
@@ -37,8 +39,11 @@ def stored_position(table: DataFrame) -> list[Column]:
 
 
 def input_stamp(spark: SparkSession, data_dir: str, tables: tuple[str, ...], *settings: object) -> str:
-    """A digest of the given tables' files and a job's settings, by which a rerun knows its own work."""
-    return fingerprint((locate_input(spark, data_dir, table) for table in tables), *settings)
+    """A digest of the tables' file listing and a job's settings, by which a rerun knows its own work."""
+    paths = [locate_input(spark, data_dir, table).path for table in tables]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    listing = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return hashlib.sha256(repr((listing, settings)).encode()).hexdigest()[:12]
 
 
 def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

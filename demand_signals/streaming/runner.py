@@ -28,7 +28,7 @@ class Pace:
 
     interval: str | None = None
     """Keep running, and look for new files this often, for example ``"5 minutes"``."""
-    files_per_batch: int = 1000
+    files_per_batch: int = 200
 
 
 def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
