@@ -54,8 +54,8 @@ def variable_summary(df: DataFrame) -> DataFrame:
         union_all([value_counts, every_column])
         .groupBy("index")
         .agg(
-            F.lit(df.columns)[F.col("index")].alias("column_name"),
-            F.lit(kinds)[F.col("index")].alias("kind"),
+            F.expr(f"elt(index + 1, {', '.join(map(_text, df.columns))}) AS column_name"),
+            F.expr(f"elt(index + 1, {', '.join(map(_text, kinds))}) AS kind"),
             F.expr("coalesce(sum(count), 0) AS filled_count"),
             F.expr("count(count) AS distinct_count"),
             *extremes,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demand_signals.functions.numbers import percent, total
 from demand_signals.operators.columns import stack, union_all
 from demand_signals.operators.merging import ProductLookups
-from demand_signals.operators.repair import beyond_repair, imputed_totals
+from demand_signals.operators.repair import has_zero, imputed_totals
 from demand_signals.sources.literals import small_table
 
 
@@ -63,7 +63,7 @@ def sales_row_counts(stored: DataFrame, dated: DataFrame, lookups: ProductLookup
             imputed_totals(dated).select(
                 "product_id",
                 F.col("row_count").alias("dated"),
-                F.when(~beyond_repair(), F.col("row_count")).alias("kept"),
+                F.when(~has_zero(), F.col("row_count")).alias("kept"),
             ),
             lookups.product_vendor.selectExpr("product_id", "1 AS vendor_rows"),
             lookups.product_theme.selectExpr("product_id", "1 AS theme_rows"),

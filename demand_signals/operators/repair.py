@@ -18,33 +18,33 @@ from demand_signals.sources.schemas import DOLLARS, POUNDS, SALES_MEASURES, UNIT
 REPAIRED_MEASURES = (DOLLARS, POUNDS)
 
 
+def has_zero(measures: Sequence[str] = REPAIRED_MEASURES) -> Column:
+    """Whether any of the ``measures`` is zero. Null is not zero."""
+    return F.expr(" OR ".join(f"{measure} <=> 0" for measure in measures))
+
+
 def impute_zero_by_rate(df: DataFrame, key: str, measures: Sequence[str], basis: str) -> DataFrame:
     """Replace each zero in ``measures`` with the row's ``basis`` times the rate of its ``key``.
 
     Only the few rows with a zero meet the rates; all others pass through without a shuffle.
     """
-    has_zero = _any_zero(measures)
+    unreported = has_zero(measures)
     rates = (
         df.groupBy(key)
         .agg(
-            F.expr(f"bool_or({has_zero}) AS needed"),
+            F.bool_or(unreported).alias("needed"),
             *[F.expr(f"{_rate(measure, basis)} AS {measure}_rate") for measure in measures],
         )
         .where("needed")
         .drop("needed")
     )
-    rated = Lookup.of(rates).join(df.where(has_zero), [key], "left")
-    return df.where(f"NOT ({has_zero})").unionByName(_apply_rates(rated, measures, basis))
-
-
-def beyond_repair(measures: Sequence[str] = REPAIRED_MEASURES) -> Column:
-    """Whether an imputed row still has a zero. Null is not zero."""
-    return F.expr(_any_zero(measures))
+    rated = Lookup.of(rates).join(df.where(unreported), [key], "left")
+    return df.where(~unreported).unionByName(_apply_rates(rated, measures, basis))
 
 
 def drop_zero_rows(df: DataFrame, measures: Sequence[str] = REPAIRED_MEASURES) -> DataFrame:
     """The rows in which none of the ``measures`` is zero."""
-    return df.where(~beyond_repair(measures))
+    return df.where(~has_zero(measures))
 
 
 def repair_sales(sales: DataFrame) -> DataFrame:
@@ -90,20 +90,16 @@ def _rated_subtotals(sales: DataFrame, by: Mapping[str, Column]) -> DataFrame:
     the subtotal equals summing the repaired lines. However many lines a product has, it reaches the window
     as a handful of rows per period.
     """
-    signs = {f"{measure}_sign": F.expr(f"tinyint(signum({measure}))") for measure in SALES_MEASURES}
+    signs = " + ".join(f"{4**n} * nvl(int(signum({m})), 2)" for n, m in enumerate(SALES_MEASURES))
     subtotals = (
-        sales.groupBy("product_id", *[value.alias(name) for name, value in {**by, **signs}.items()])
+        sales.groupBy("product_id", *[value.alias(name) for name, value in by.items()], F.expr(f"{signs} AS signs"))
         .agg(F.expr("count(*) AS row_count"), *[F.expr(f"sum({m}) AS {m}") for m in SALES_MEASURES])
-        .drop(*signs)
+        .drop("signs")
     )
     per_product = "OVER (PARTITION BY product_id)"
     return subtotals.selectExpr("*", *[f"{_rate(m, UNITS, per_product)} AS {m}_rate" for m in REPAIRED_MEASURES])
 
 
-def _any_zero(measures: Sequence[str]) -> str:
-    return " OR ".join(f"{measure} <=> 0" for measure in measures)
-
-
 def _rate(measure: str, basis: str, window: str = "") -> str:
     reported_basis = f"sum(IF({measure} <=> 0, NULL, {basis})) {window}"
     return f"coalesce(try_divide(sum({measure}) {window}, {reported_basis}), 0)"

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_signals.functions.dates import date_from_key, week_end
+from demand_signals.operators.columns import stack
+from demand_signals.operators.joins import Lookup
 from demand_signals.operators.merging import ProductLookups, label_totals
-from demand_signals.operators.repair import repaired_totals
+from demand_signals.operators.repair import has_zero, repaired_totals
 from demand_signals.operators.standardize import dated_sales
 from demand_signals.sources.schemas import CALENDAR_KEY, POUNDS, SALES_MEASURES
 
@@ -41,10 +43,48 @@ def unapplied_revisions(revisions: DataFrame, stored_sales: DataFrame) -> DataFr
 
 def weekly_theme_totals(product_sales: DataFrame, lookups: ProductLookups) -> DataFrame:
     """Per week and theme: the merged sales rows, how many of them have a weight, and their pounds."""
-    subtotals = repaired_totals(dated_sales(product_sales), {"week_end": week_end("sale_date")})
+    return _by_theme_week(repaired_totals(dated_sales(product_sales), {"day": F.col("sale_date")}), lookups)
+
+
+def refreshed_theme_totals(
+    totals: DataFrame, old_sales: DataFrame, new_sales: DataFrame, changes: DataFrame, lookups: ProductLookups
+) -> DataFrame:
+    """The ``weekly_theme_totals`` of ``old_sales``, updated for the ``changes`` that made it ``new_sales``.
+
+    A revision replaces some lines and moves the repair rate of their product. So only the replaced lines and
+    that product's lines with a zero are taken out and put back; its other lines merely feed the rate.
+    """
+    replaced = Lookup.of(dated_sales(changes).selectExpr("sale_date", "product_id", "true AS replaced"))
+    products = Lookup.of(replaced.rows.select("product_id").distinct())
+
+    def affected(sales: DataFrame, sign: int) -> DataFrame:
+        lines = products.join(dated_sales(sales), ["product_id"], "left_semi")
+        lines = replaced.join(lines, ["sale_date", "product_id"], "left")
+        subtotals = repaired_totals(lines, {"day": F.when(F.col("replaced") | has_zero(), F.col("sale_date"))})
+        return subtotals.where("day IS NOT NULL").withColumns({n: F.col(n) * sign for n in ("row_count", POUNDS)})
+
+    moves = _by_theme_week(affected(old_sales, -1).unionByName(affected(new_sales, 1)), lookups)
+    entries = totals.unionByName(moves).groupBy(*THEME_WEEK)
+    return entries.agg(*[F.sum(name).alias(name) for name in _TALLIES]).where("row_count > 0")
+
+
+def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two states of ``weekly_theme_totals`` side by side. A side without rows has null pounds."""
+    states, pounds = {"before": before, "after": after}, "IF(weighed_rows > 0, double(pounds), 0D)"
     return (
-        label_totals(subtotals, lookups)
+        stack(states, "state")
         .groupBy(*THEME_WEEK)
+        .agg(
+            *[F.expr(f"sum(IF(state = '{state}', row_count, 0)) AS rows_{state}") for state in states],
+            *[F.expr(f"sum(IF(state = '{state}', {pounds}, NULL)) AS lbs_{state}") for state in states],
+        )
+    )
+
+
+def _by_theme_week(subtotals: DataFrame, lookups: ProductLookups) -> DataFrame:
+    return (
+        label_totals(subtotals, lookups)
+        .groupBy(week_end("day").alias("week_end"), "theme_id")
         .agg(
             F.expr("sum(row_count) AS row_count"),
             F.expr(f"sum(IF({POUNDS} IS NULL, 0, row_count)) AS weighed_rows"),
@@ -52,20 +92,3 @@ def weekly_theme_totals(product_sales: DataFrame, lookups: ProductLookups) -> Da
         )
         .join(lookups.theme, "theme_id", "left_semi")
     )
-
-
-def swap_contribution(totals: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """``weekly_theme_totals`` with some products' ``old`` part taken out and their ``new`` part put in."""
-    withdrawn = old.selectExpr(*THEME_WEEK, *[f"-{name} AS {name}" for name in _TALLIES])
-    entries = totals.unionByName(withdrawn).unionByName(new)
-    return entries.groupBy(*THEME_WEEK).agg(*[F.sum(name).alias(name) for name in _TALLIES]).where("row_count > 0")
-
-
-def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two states of ``weekly_theme_totals`` side by side. A side without rows has null pounds."""
-    sides = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
-    pounds = "IF(weighed_rows > 0, double(pounds), 0D)"
-    return sides.groupBy(*THEME_WEEK).agg(
-        *[F.expr(f"sum(IF(side = '{side}', row_count, 0)) AS rows_{side}") for side in ("before", "after")],
-        *[F.expr(f"sum(IF(side = '{side}', {pounds}, NULL)) AS lbs_{side}") for side in ("before", "after")],
-    )

@@ -1,6 +1,7 @@
 """Is a delivery fit to use? Profiles of its tables, and checks of their keys, links and dates."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from demand_signals.operators.ranking import first_rows
 from demand_signals.operators.signals import complete_search, complete_social
 from demand_signals.operators.standardize import with_parsed_dates
 from demand_signals.plans.delivery import Delivery
+from demand_signals.session import run_together
 from demand_signals.sources.schemas import (
     CALENDAR_KEY,
     DOLLARS,
@@ -145,7 +147,8 @@ def _per_table(
     spark: SparkSession, data_dir: str, summary: Callable[[DataFrame], DataFrame], tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
     delivery = Delivery(spark, data_dir).check(*tables)
-    return stack({table: summary(delivery[table]) for table in tables}, "table_name")
+    summaries = run_together(spark, [partial(summary, delivery[table]) for table in tables])
+    return stack(dict(zip(tables, summaries, strict=True)), "table_name")
 
 
 def _date_series(delivery: Delivery) -> dict[str, DataFrame]:

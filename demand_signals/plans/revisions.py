@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from demand_signals.operators import revisions
-from demand_signals.operators.joins import Lookup
 from demand_signals.operators.merging import ProductLookups
 from demand_signals.operators.standardize import undated_rows
 from demand_signals.plans.delivery import Delivery
@@ -42,9 +41,9 @@ def apply_revisions(sales: KeyedTable, delivered: DataFrame, warehouse: Warehous
 def update_theme_totals(sales: KeyedTable, lookups: ProductLookups, warehouse: Warehouse) -> DataFrame:
     """Bring the stored weekly theme totals level with the stored sales, and return them.
 
-    The totals record which version of the sales they reflect. Only products revised since then are worked
-    out again, over all their weeks, because a revision moves the repair rate of its whole product. A different
-    warehouse stamp, which stands for the lookups, calls for a full rebuild.
+    The totals record which version of the sales they reflect, so no revision is applied twice, and only the
+    products revised since then are looked at. The warehouse's stamp stands for the lookups: if it has changed,
+    the totals are rebuilt in full.
     """
     stored, target = warehouse.versions("stored/theme_sales"), sales.version()
     current, prefix = stored.current(), f"lookups-{warehouse.stamp}-sales-"
@@ -55,12 +54,8 @@ def update_theme_totals(sales: KeyedTable, lookups: ProductLookups, warehouse: W
     if reflected is None or (changes := sales.changes_since(reflected)) is None:
         totals = revisions.weekly_theme_totals(sales.read(target), lookups)
     else:
-        revised = Lookup.of(changes.select("product_id").distinct())
-        old, new = (
-            revisions.weekly_theme_totals(revised.join(sales.read(version), ["product_id"], "left_semi"), lookups)
-            for version in (reflected, target)
-        )
-        totals = revisions.swap_contribution(warehouse.read("stored/theme_sales"), old, new)
+        old, new = sales.read(reflected), sales.read(target)
+        totals = revisions.refreshed_theme_totals(warehouse.read("stored/theme_sales"), old, new, changes, lookups)
 
     written = stored.publish(lambda folder: totals.write.parquet(folder.path), f"{prefix}{target}")
     return warehouse.spark.read.schema(totals.schema).parquet(written.folder.path)
