@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType
 # The texts that stand for a missing value, quoted or not.
 MISSING_TOKENS = ("", "NA")
 
-_BYTE_ORDER_MARK = r"﻿"
+_BYTE_ORDER_MARK = r"\ufeff"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _WHOLE_NUMBER = r"\A-?[0-9]+(?:\.0+)?\z"

@@ -8,42 +8,34 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 # Ship these helpers inside the UDF, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def name_score(later: Column | str, earlier: Column | str, threshold: int = 0) -> Column:
-    """Matched characters as a percentage of the names' mean length, or null below ``threshold``.
+def name_scores(a: Column | str, b: Column | str, threshold: int) -> Column:
+    """The score of ``a`` against ``b`` and of ``b`` against ``a``; null if neither can reach ``threshold``.
 
-    The longest common substring is matched first, then the pieces on either side of it. Ties between
-    substrings go by position, so the order of the names can matter.
+    A score is the matched characters as a percentage of the names' mean length. The longest common substring
+    is matched first, then the pieces on either side of it. Ties go by position, so the two scores can differ.
     """
 
-    @F.arrow_udf(IntegerType())
-    def name_scores(laters: pa.Array, earliers: pa.Array) -> pa.Array:
-        pairs = zip(laters.to_pylist(), earliers.to_pylist(), strict=True)
-        return pa.array([_score(a, b, threshold) for a, b in pairs], pa.int32())
+    @F.arrow_udf("array<int>")
+    def score_both_ways(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        pairs = zip(firsts.to_pylist(), seconds.to_pylist(), strict=True)
+        scores = [[_score(x, y), _score(y, x)] if _could_reach(x, y, threshold) else None for x, y in pairs]
+        return pa.array(scores, pa.list_(pa.int32()))
 
-    return name_scores(later, earlier)
+    return score_both_ways(a, b)
 
 
-def _score(later: str | None, earlier: str | None, threshold: int) -> int | None:
-    if later is None or earlier is None:
-        return None
-    if later == earlier:
-        return 100
-    length = len(later) + len(earlier)
-    if 400 * _longest_common_subsequence(later, earlier) < (2 * threshold - 1) * length:
-        return None
-    blocks = SequenceMatcher(None, later, earlier, autojunk=False).get_matching_blocks()
-    score = round(Fraction(200 * sum(block.size for block in blocks), length))
-    return score if score >= threshold else None
+def _score(a: str, b: str) -> int:
+    matched = sum(block.size for block in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks())
+    return 100 if a == b else round(Fraction(200 * matched, len(a) + len(b)))
 
 
-def _longest_common_subsequence(a: str, b: str) -> int:
-    """A cheap upper bound on the matched characters, by the bit-vector method of Crochemore et al. (2001)."""
+def _could_reach(a: str, b: str, threshold: int) -> bool:
+    """Test the longest common subsequence, a cheap upper bound (bit vectors; Crochemore et al., 2001)."""
     places = {}
     for index, character in enumerate(a):
         places[character] = places.get(character, 0) | 1 << index
@@ -51,4 +43,5 @@ def _longest_common_subsequence(a: str, b: str) -> int:
     for character in b:
         matches = row & places.get(character, 0)
         row = (row + matches) | (row - matches)
-    return len(a) - (row & everything).bit_count()
+    common = len(a) - (row & everything).bit_count()
+    return 200 * common >= (threshold - 0.5) * (len(a) + len(b))

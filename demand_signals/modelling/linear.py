@@ -6,8 +6,10 @@ the system to solve stays as small as the list of features. The theme intercepts
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,9 +64,21 @@ class LinearModel:
         return cls(**json.loads((folder / "linear.json").read_text()), theme_offsets=table)
 
 
+class Baseline(NamedTuple):
+    """The first theme by name, which the intercept belongs to, with its means of the features and the label."""
+
+    theme_name: str | None
+    row_count: int
+    means: np.ndarray
+
+
 @dataclass(frozen=True)
 class LinearFit:
-    """A least-squares solution with what is needed to judge it. The first theme by name is the baseline."""
+    """A least-squares solution with what is needed to judge it.
+
+    ``varying`` tells for each feature, and last for the label, whether it takes more than one value.
+    ``theme_means`` is there if the fit has an intercept for each theme.
+    """
 
     features: Features
     row_count: int
@@ -72,7 +86,7 @@ class LinearFit:
     solution: normal_equations.Solution
     varying: np.ndarray
     label_squares: float
-    baseline: tuple[str | None, int, np.ndarray]
+    baseline: Baseline
     theme_means: DataFrame | None
 
     @property
@@ -95,84 +109,100 @@ class LinearFit:
     def model(self, only_if_unique: bool = False) -> LinearModel:
         if not self.row_count or (only_if_unique and not self.is_unique):
             return LinearModel(self.features)
-        offsets = None if self.theme_means is None else self._theme_terms().select("theme_name", "theme_offset")
+        offsets = None if self.theme_means is None else self._theme_offsets().select("theme_name", "theme_offset")
         return LinearModel(self.features, self.solution.slopes.tolist(), self._intercept(), offsets)
 
     def summary(self) -> DataFrame:
         """Of a fit by theme: every term's coefficient, standard error and significance, and the R-squared."""
-        _, baseline_rows, means = self.baseline
-        leverage = 1 / max(baseline_rows, 1) + means[:-1] @ self.solution.inverse @ means[:-1]
-        rows = [("intercept", self._intercept(), np.sqrt(self.error_variance * leverage))] if self.row_count else []
-        slopes = zip(self.features, self.solution.slopes, self.std_errors, strict=True)
-        rows += [slope for slope, varying in zip(slopes, self.varying[:-1], strict=True) if varying]
-
-        shared = small_table(self.theme_means.sparkSession, rows, "term string, coefficient double, std_error double")
-        themes = self._theme_terms().selectExpr(
-            "'theme=' || theme_name", "theme_offset", f"sqrt({sql_double(self.error_variance)} * leverage)"
-        )
         label_squares = self.label_squares if self.varying[-1] else np.nan
+        r2 = 1 - self.solution.residual_squares / label_squares
+        adjusted_r2 = 1 - self.error_variance * (self.row_count - 1) / label_squares
         p_value = t_test_p_value(F.col("t_value"), F.lit(self.degrees_of_freedom))
         return (
-            shared.union(themes)
+            self._shared_terms()
+            .unionByName(self._theme_terms())
             .withColumn("std_error", nan_to_null("std_error"))
             .withColumn("t_value", F.try_divide("coefficient", "std_error"))
-            .withColumn("p_value", F.when(p_value < _SMALLEST_P_VALUE, 0.0).otherwise(p_value))
-            .selectExpr(
-                "*",
-                f"{self.row_count}L AS row_count",
-                f"nanvl({sql_double(1 - self.solution.residual_squares / label_squares)}, NULL) AS r2",
-                f"nanvl({sql_double(1 - self.error_variance * (self.row_count - 1) / label_squares)}, NULL) AS adjusted_r2",
+            .withColumns(
+                {
+                    "p_value": F.when(p_value < _SMALLEST_P_VALUE, 0.0).otherwise(p_value),
+                    "row_count": F.lit(self.row_count).cast("bigint"),
+                    "r2": nan_to_null(F.lit(float(r2))),
+                    "adjusted_r2": nan_to_null(F.lit(float(adjusted_r2))),
+                }
             )
         )
 
     def _intercept(self) -> float:
-        means = self.baseline[2]
-        return float(means[-1] - self.solution.slopes @ means[:-1])
+        return float(self.baseline.means[-1] - self.solution.slopes @ self.baseline.means[:-1])
+
+    def _shared_terms(self) -> DataFrame:
+        """The intercept and the features that are not constant."""
+        terms = []
+        if self.row_count:
+            origin = self.baseline.means[:-1]
+            leverage = 1 / self.baseline.row_count + origin @ self.solution.inverse @ origin
+            terms.append(("intercept", self._intercept(), np.sqrt(self.error_variance * leverage)))
+            terms += compress(zip(self.features, self.solution.slopes, self.std_errors, strict=True), self.varying)
+        return small_table(self.theme_means.sparkSession, terms, "term string, coefficient double, std_error double")
 
     def _theme_terms(self) -> DataFrame:
-        """Each other theme's offset from the baseline, and that offset's variance per unit of error variance."""
-        name, baseline_rows, means = self.baseline
-        gaps = [f"gap_{index}" for index in range(len(means))]
-        others = self.theme_means.where(F.col("theme_name") != F.lit(name)).selectExpr(
-            "*", *[f"means[{index}] - {sql_double(mean)} AS gap_{index}" for index, mean in enumerate(means)]
+        """An offset is as uncertain as the two themes' means, plus the slopes over the gaps between them."""
+        gaps = self._gap_columns()[:-1]
+        over_gaps = [f"{gap} * ({_dot(row, gaps)})" for gap, row in zip(gaps, self.solution.inverse, strict=True)]
+        leverage = " + ".join([f"1 / n + 1 / {max(self.baseline.row_count, 1)}", *over_gaps])
+        return self._theme_offsets().selectExpr(
+            "'theme=' || theme_name AS term",
+            "theme_offset AS coefficient",
+            f"sqrt({sql_double(self.error_variance)} * ({leverage})) AS std_error",
         )
-        spread = [f"{gap} * ({_dot(row, gaps[:-1])})" for gap, row in zip(gaps[:-1], self.solution.inverse, strict=True)]
-        return others.selectExpr(
-            "theme_name",
-            f"{gaps[-1]} - ({_dot(self.solution.slopes, gaps[:-1])}) AS theme_offset",
-            f"{' + '.join([f'1 / n + 1 / {max(baseline_rows, 1)}', *spread])} AS leverage",
+
+    def _theme_offsets(self) -> DataFrame:
+        """Every other theme with the gaps between its means and the baseline's, and its ``theme_offset``."""
+        gaps = self._gap_columns()
+        differences = [f"means[{n}] - {sql_double(mean)} AS {gaps[n]}" for n, mean in enumerate(self.baseline.means)]
+        return (
+            self.theme_means.where(F.col("theme_name") != F.lit(self.baseline.theme_name))
+            .selectExpr("*", *differences)
+            .withColumn("theme_offset", F.expr(f"{gaps[-1]} - ({_dot(self.solution.slopes, gaps[:-1])})"))
         )
 
+    def _gap_columns(self) -> list[str]:
+        return [f"gap_{index}" for index in range(len(self.baseline.means))]
+
 
 def fit_least_squares(rows: DataFrame, features: Features, by_theme: bool = False, label: str = LABEL) -> LinearFit:
     """Fit ``label`` on the rows that have it and every feature, ``by_theme`` with an intercept for each theme."""
     width = len(features) + 1
-    moments = _moments(rows, features, label, ["theme_name"] if by_theme else []).where("n > 0")
-    moments = checkpoint(moments) if by_theme else moments.withColumn("theme_name", F.lit(""))
+    if by_theme:
+        moments = checkpoint(_moments(rows, features, label, ["theme_name"]).where("n > 0"))
+    else:
+        moments = _moments(rows, features, label, []).where("n > 0").withColumn("theme_name", F.lit(""))
     pooled = moments.selectExpr(
         "nvl(sum(n), 0) AS row_count",
         "count(*) AS theme_count",
-        f"{_array(f'sum(products[{cell}])' for cell in range(width**2))} AS products",
+        f"{_array(f'sum(products[{cell}])' for cell in _upper_triangle(width))} AS products",
         f"{_array(f'sum(n * means[{index}]) / sum(n)' for index in range(width))} AS means",
+        f"{_array(f'max(means[{index}]) - min(means[{index}])' for index in range(width))} AS mean_ranges",
         "min(struct(theme_name, n, means)) AS baseline",
     ).first()
 
     means = np.array(pooled.means, dtype=float)
     within = np.array(pooled.products, dtype=float).reshape(width, width)
-    squares = np.diagonal(within)
+    label_squares = within[-1, -1]
     if pooled.theme_count > 1:
-        between = [f"sum(n * pow(means[{index}] - {sql_double(mean)}, 2))" for index, mean in enumerate(means)]
-        squares = squares + moments.selectExpr(_array(between)).first()[0]
-    plain_squares = squares + pooled.row_count * means**2
-    baseline = pooled.baseline or (None, 0, means)
+        label_squares += moments.selectExpr(f"sum(n * pow(means[{width - 1}] - {sql_double(means[-1])}, 2))").first()[0]
+    spread = np.diagonal(within) + np.array(pooled.mean_ranges, dtype=float) ** 2
+    plain_squares = spread + pooled.row_count * means**2
+    name, count, baseline_means = pooled.baseline or (None, 0, means)
     return LinearFit(
         features=dict(features),
         row_count=pooled.row_count,
         theme_count=pooled.theme_count,
         solution=normal_equations.solve(within, plain_squares),
-        varying=normal_equations.varies(squares, plain_squares),
-        label_squares=squares[-1],
-        baseline=(baseline[0], baseline[1], np.array(baseline[2], dtype=float)),
+        varying=normal_equations.varies(spread, plain_squares),
+        label_squares=label_squares,
+        baseline=Baseline(name, count, np.array(baseline_means, dtype=float)),
         theme_means=moments.drop("products") if by_theme else None,
     )
 
@@ -215,13 +245,19 @@ def _moments(rows: DataFrame, features: Features, label: str, by: Sequence[str])
             F.expr(f"{_array(f'count(x) * covar_pop(x, {name})' for name in names)} AS products"),
         )
     )
-    matrices = matrix_rows.groupBy(*by, "n").agg(F.expr("sort_array(collect_list(struct(index, mean, products))) AS matrix"))
+    matrix = F.expr("sort_array(collect_list(struct(index, mean, products))) AS matrix")
+    matrices = matrix_rows.groupBy(*by, "n").agg(matrix)
     return matrices.selectExpr(*by, "n", "matrix.mean AS means", "flatten(matrix.products) AS products")
 
 
-def _array(items) -> str:
+def _upper_triangle(width: int) -> list[int]:
+    """For each cell of a flattened symmetric matrix, its twin on or above the diagonal."""
+    return [min(row, column) * width + max(row, column) for row in range(width) for column in range(width)]
+
+
+def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def _dot(weights, terms) -> str:
+def _dot(weights: Iterable[float], terms: Iterable[str]) -> str:
     return " + ".join(f"{sql_double(weight)} * ({term})" for weight, term in zip(weights, terms, strict=True))

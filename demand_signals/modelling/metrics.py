@@ -1,4 +1,4 @@
-"""Regression errors. A metric that is undefined on its rows is null."""
+"""Regression errors over the columns ``actual`` and ``prediction``. An undefined metric is null."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,26 +7,29 @@ from demand_signals.modelling.features import SPLITS
 from demand_signals.operators.columns import union_all
 from demand_signals.sources.literals import small_table
 
-SQUARED_ERROR = "pow(actual - prediction, 2)"
-RELATIVE_ERROR = "abs(try_divide(actual - prediction, actual))"
+_MEAN_SQUARED_ERROR = "avg(pow(actual - prediction, 2))"
+
+
+def rmse() -> Column:
+    return F.expr(f"sqrt({_MEAN_SQUARED_ERROR}) AS rmse")
+
+
+def mae() -> Column:
+    return F.expr("avg(abs(actual - prediction)) AS mae")
+
+
+def mape() -> Column:
+    """The mean absolute error as a fraction of the actual, over the actuals that are not zero."""
+    return F.expr("avg(abs(try_divide(actual - prediction, actual))) AS mape")
 
 
 def r_squared() -> Column:
-    """One minus the mean squared error of ``prediction`` over the variance of ``actual``."""
-    return F.expr(f"IF(min(actual) < max(actual), 1 - try_divide(avg({SQUARED_ERROR}), var_pop(actual)), NULL)")
+    """One minus the mean squared error over the variance of the actuals."""
+    return F.expr(f"IF(min(actual) < max(actual), 1 - try_divide({_MEAN_SQUARED_ERROR}, var_pop(actual)), NULL) AS r2")
 
 
 def regression_report(predictions: DataFrame) -> DataFrame:
-    """Per split: its rows, RMSE, MAE, MAPE (a fraction, over non-zero actuals) and R-squared."""
+    """The rows and every metric of both splits, even one that is empty."""
     both_splits = small_table(predictions.sparkSession, [(split,) for split in SPLITS], "split string")
-    return (
-        union_all([predictions, both_splits])
-        .groupBy("split")
-        .agg(
-            F.expr("count(actual) AS row_count"),
-            F.expr(f"sqrt(avg({SQUARED_ERROR})) AS rmse"),
-            F.expr("avg(abs(actual - prediction)) AS mae"),
-            F.expr(f"avg({RELATIVE_ERROR}) AS mape"),
-            r_squared().alias("r2"),
-        )
-    )
+    splits = union_all([predictions, both_splits]).groupBy("split")
+    return splits.agg(F.count("actual").alias("row_count"), rmse(), mae(), mape(), r_squared())

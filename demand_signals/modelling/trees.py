@@ -36,19 +36,22 @@ _SEED = 42
 
 @dataclass(frozen=True, order=True)
 class TreeSettings:
-    """How to grow trees. Settings sort by their fields in this order, which is how ties in a search fall."""
+    """How to grow trees. Settings sort by their fields in this order, which is how ties in a search fall.
+
+    Attributes:
+        pruning: The least fall in a node's mean squared error that is worth a split.
+        min_split: The rows that a node needs to be split.
+        features_per_split: How many randomly drawn features a split considers; 0 stands for all.
+        step_size: Above 0, the trees are boosted with this step instead of averaged.
+    """
 
     pruning: float = 0.0
-    """The least fall in a node's mean squared error that is worth a split."""
     max_depth: int = 5
     min_split: int = 2
-    """The rows that a node needs to be split."""
     trees: int = 1
     bootstrap: bool = False
     features_per_split: int = 0
-    """How many randomly drawn features a split considers; 0 stands for all."""
     step_size: float = 0.0
-    """Above 0, the trees are boosted with this step instead of averaged."""
 
     @property
     def distinct_trees(self) -> int:
@@ -74,7 +77,8 @@ def grow(examples: DataFrame, settings: TreeSettings) -> Ensemble:
         "seed": _SEED,
     }
     if not settings.step_size:
-        return RandomForestRegressor(numTrees=settings.distinct_trees, bootstrap=settings.bootstrap, **shared).fit(examples)
+        forest = RandomForestRegressor(numTrees=settings.distinct_trees, bootstrap=settings.bootstrap, **shared)
+        return forest.fit(examples)
     # Boosted trees cannot be cut back afterwards, so each child must hold half of min_split instead.
     # MLlib fits each tree to twice the residual, so half the step moves by the step times the residual.
     return GBTRegressor(
@@ -148,6 +152,7 @@ def _leaf_values(forest: Ensemble, variants: Sequence[TreeSettings], folder: Loc
     ).T
 
     def leaves(tree: int, node: int, depth: int, reached: np.ndarray, inherited: np.ndarray) -> list[np.ndarray]:
+        """Where a variant has not ``reached`` a node, all leaves below get the value at which it stopped."""
         prediction, rows, gain, left, right = nodes[tree, node]
         values = np.where(reached, prediction, inherited)
         if left < 0:
@@ -155,4 +160,5 @@ def _leaf_values(forest: Ensemble, variants: Sequence[TreeSettings], folder: Loc
         split = reached & (depth < depths) & (rows >= min_splits) & (gain >= prunings)
         return leaves(tree, left, depth + 1, split, values) + leaves(tree, right, depth + 1, split, values)
 
-    return [np.array(leaves(tree, 0, 0, tree < sizes, np.zeros(len(sizes)))) / sizes for tree in range(forest.getNumTrees)]
+    nothing = np.zeros(len(variants))
+    return [np.array(leaves(tree, 0, 0, tree < sizes, nothing)) / sizes for tree in range(forest.getNumTrees)]

@@ -91,25 +91,29 @@ def grid_search(
     every row for every tree, so beyond ``max_indicators`` themes the single column ``theme_level`` takes their
     place. By default that limit falls as the number of trees rises.
     """
-    families, scores = _families(candidates), {candidate: [None] * folds for candidate in candidates}
+    spark, families = train.sparkSession, _families(candidates)
+    scores = {candidate: [None] * folds for candidate in candidates}
     fold_of = F.floor(uniform_draw("row_id", seed=_FOLD_SEED) * folds)
     row_count, themes, filled = train.agg(F.count("*"), F.count_distinct("theme_name"), F.collect_set(fold_of)).first()
     if len(filled) < 2:
         return Search(scores)
 
+    def training_set(encoded: DataFrame, theme_column: str, theme_width: int) -> DataFrame:
+        fitted_rows, width = row_count - row_count // folds, len(ALL_FEATURES) + theme_width
+        partitions = max(_partitions(spark, fitted_rows, width, grown) for grown in families)
+        return trees.training_set(with_features(encoded, ALL_FEATURES), [*ALL_FEATURES, theme_column], partitions)
+
     if max_indicators is None:
         max_indicators = min(_MAX_INDICATORS, _MAX_INDICATOR_VISITS // max(c.trees for c in candidates))
-    use_indicators = themes - 1 <= max_indicators
-    width = len(ALL_FEATURES) + (themes - 1 if use_indicators else 1)
-    partitions = max(_partitions(train.sparkSession, row_count - row_count // folds, width, grown) for grown in families)
-    rows = with_features(train, ALL_FEATURES)
-    if use_indicators:
-        encoded = ThemeEncoder().fit(train).transform(rows)
-        examples = dict.fromkeys(filled, trees.training_set(encoded, [*ALL_FEATURES, "theme_indicators"], partitions))
+    if themes - 1 <= max_indicators:
+        encoded = ThemeEncoder().fit(train).transform(train)
+        examples = dict.fromkeys(filled, training_set(encoded, "theme_indicators", themes - 1))
     else:
-        log.info("Searching with theme_level in place of %d theme indicators", themes - 1)
-        levelled = {fold: with_theme_level(rows, learned_on=train.where(fold_of != fold)) for fold in filled}
-        examples = {fold: trees.training_set(levelled[fold], [*ALL_FEATURES, "theme_level"], partitions) for fold in filled}
+        log.warning("Searching with theme_level in place of %d theme indicators", themes - 1)
+        examples = {
+            fold: training_set(with_theme_level(train, learned_on=train.where(fold_of != fold)), "theme_level", 1)
+            for fold in filled
+        }
 
     def score(grown: TreeSettings, fold: int) -> None:
         ensemble = trees.grow(examples[fold].where(fold_of != fold), grown)
@@ -118,7 +122,7 @@ def grid_search(
         for variant, r2 in by_variant.groupBy("variant").agg(r_squared()).collect():
             scores[families[grown][variant]][fold] = r2
 
-    run_together(train.sparkSession, [partial(score, grown, fold) for grown in families for fold in filled])
+    run_together(spark, [partial(score, grown, fold) for grown in families for fold in filled])
     return Search(scores)
 
 
@@ -145,7 +149,8 @@ def _families(candidates: Sequence[TreeSettings]) -> dict[TreeSettings, list[Tre
     """The settings to grow, each with the candidates that are cut-back versions of it."""
     alike = defaultdict(list)
     for candidate in dict.fromkeys(candidates):
-        alike[candidate if candidate.step_size else (candidate.bootstrap, candidate.features_per_split)].append(candidate)
+        randomness = (candidate.bootstrap, candidate.features_per_split)
+        alike[candidate if candidate.step_size else randomness].append(candidate)
     return {
         replace(
             members[0],

@@ -1,38 +1,32 @@
 """Finding and grouping themes whose names are alike.
 
-The work is done on distinct names, so copies of a name cost nothing until the result lists them. Names meet
-only through equi-joins on keys that similar names share. Bounds inside the join discard most meetings, and
-the few that remain are scored exactly.
+The work is done on distinct names, so copies of a name cost nothing until a result has to list them.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from demand_signals.functions.similarity import name_score
+from demand_signals.functions.similarity import name_scores
 from demand_signals.operators.columns import union_all, with_costly_column
-from demand_signals.operators.joins import Lookup, salted_join
-from demand_signals.sources.scratch import checkpoint, scratch_table
-
-_NAMES_PER_TASK = 500
-_BITMAP_WORDS = 4
+from demand_signals.operators.joins import Lookup
+from demand_signals.operators.name_index import NameIndex
+from demand_signals.sources.scratch import scratch_table
 
 
 def similar_name_pairs(theme: DataFrame, threshold: int = 60) -> DataFrame:
     """Every pair of themes whose names score at least ``threshold``. The later theme has the larger id."""
-    return _theme_pairs(theme, _name_links(theme, threshold, _sharing_a_rare_character))
+    return _theme_pairs(theme, _exact_links(theme, threshold))
 
 
 def probable_name_pairs(theme: DataFrame, threshold: int = 80, bands: int = 64, band_size: int = 3) -> DataFrame:
-    """Nearly all of ``similar_name_pairs`` at a high threshold, from far fewer meetings.
+    """Nearly all of ``similar_name_pairs`` at a high threshold, from far fewer comparisons.
 
     Scores are exact and equal names are never missed. More ``bands`` miss fewer pairs; a larger
     ``band_size`` lets fewer unlike names meet.
     """
-    meetings = partial(_sharing_a_minhash_band, bands=bands, band_size=band_size)
-    return _theme_pairs(theme, _name_links(theme, threshold, meetings))
+    index = NameIndex.of(theme)
+    candidates = index.sharing_a_minhash_band(threshold, bands, band_size)
+    return _theme_pairs(theme, _scored_links(index, candidates, threshold))
 
 
 def group_similar_names(theme: DataFrame, threshold: int = 60) -> DataFrame:
@@ -41,12 +35,13 @@ def group_similar_names(theme: DataFrame, threshold: int = 60) -> DataFrame:
     Groups never merge, so these are not connected components. A theme's group is the smallest id from which a
     chain of similar themes with rising ids leads to it, and that minimum is passed along until it settles.
     """
-    links = Lookup.of(_name_links(theme, threshold, _sharing_a_rare_character).select("later_name", "earlier_name"))
-    members, moved = theme.withColumns({"group_id": F.col("theme_id"), "moved": F.lit(True)}), True
-    while moved:
+    links = Lookup.of(_exact_links(theme, threshold).drop("score"))
+    members = theme.withColumns({"group_id": F.col("theme_id"), "moved": F.lit(True)})
+    while True:
         progress = Observation()
         members = scratch_table(_pass_groups_on(members, links).observe(progress, F.bool_or("moved").alias("moved")))
-        moved = progress.get["moved"]
+        if not progress.get["moved"]:
+            break
 
     founder = F.when(F.col("theme_id") == F.col("group_id"), F.col("theme_name"))
     groups = members.groupBy("group_id").agg(F.max(founder).alias("group_name"), F.count("*").alias("group_size"))
@@ -54,10 +49,38 @@ def group_similar_names(theme: DataFrame, threshold: int = 60) -> DataFrame:
     return grouped.select("theme_id", "theme_name", "group_id", "group_name", "group_size")
 
 
+def _exact_links(theme: DataFrame, threshold: int) -> DataFrame:
+    if not 0 < threshold <= 100:
+        raise ValueError("The threshold must lie between 1 and 100.")
+    index = NameIndex.of(theme)
+    return _scored_links(index, index.sharing_a_rare_token(threshold), threshold)
+
+
+def _scored_links(index: NameIndex, candidates: DataFrame, threshold: int) -> DataFrame:
+    """The similar pairs of ``later_name`` and ``earlier_name`` that some two themes form, with their score."""
+    both_ways = """stack(2,
+        a_name, b_name, scores[0], a_last_id > b_first_id,
+        b_name, a_name, scores[1], b_last_id > a_first_id) AS (later_name, earlier_name, score, occurs)"""
+    scored = with_costly_column(candidates, "scores", name_scores("a_name", "b_name", threshold))
+    similar = scored.selectExpr(both_ways).where(f"occurs AND score >= {threshold}").drop("occurs")
+    equal = index.names.where("last_id > first_id").selectExpr("name", "name", "100")
+    return similar.union(equal)
+
+
+def _theme_pairs(theme: DataFrame, links: DataFrame) -> DataFrame:
+    """Spell out links between names as pairs of the themes that bear them."""
+    laters = theme.selectExpr("theme_id AS later_id", "theme_name AS later_name")
+    earliers = theme.selectExpr("theme_id AS earlier_id", "theme_name AS earlier_name")
+    linked = Lookup.of(links).join(laters, ["later_name"])
+    pairs = Lookup.of(earliers).join(linked, ["earlier_name"]).where("later_id > earlier_id")
+    return pairs.select("later_id", "earlier_id", "later_name", "earlier_name", "score")
+
+
 def _pass_groups_on(members: DataFrame, links: Lookup) -> DataFrame:
     """Let each theme take the group of a similar earlier theme, or of its group's founder, if that is smaller.
 
-    Only themes that have just moved have anything new to offer. Following the founder halves long chains.
+    Only themes that have just moved have anything new to offer, and a name offers a group once, from the first
+    id that has it. Following the founder halves long chains.
     """
     news = members.where("moved").groupBy(F.col("theme_name").alias("earlier_name"), "group_id")
     offers = (
@@ -73,105 +96,3 @@ def _pass_groups_on(members: DataFrame, links: Lookup) -> DataFrame:
         .agg(F.min("offer").alias("group_id"))
         .selectExpr("theme_id", "theme_name", "group_id", "group_id < before AS moved")
     )
-
-
-def _theme_pairs(theme: DataFrame, links: DataFrame) -> DataFrame:
-    """Spell out links between names as pairs of the themes that bear them."""
-    laters = theme.selectExpr("theme_id AS later_id", "theme_name AS later_name")
-    earliers = theme.selectExpr("theme_id AS earlier_id", "theme_name AS earlier_name")
-    linked = Lookup.of(links).join(laters, ["later_name"])
-    pairs = Lookup.of(earliers).join(linked, ["earlier_name"]).where("later_id > earlier_id")
-    return pairs.select("later_id", "earlier_id", "later_name", "earlier_name", "score")
-
-
-def _name_links(theme: DataFrame, threshold: int, meetings: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """The similar pairs of ``later_name`` and ``earlier_name`` that some two themes form, with their score."""
-    if not 0 < threshold <= 100:
-        raise ValueError("The threshold must lie between 1 and 100.")
-    names, tasks = _distinct_names(theme)
-
-    # Scores are rounded, so a pair passes if 400 * matched characters >= bar * (sum of both lengths).
-    bar = 2 * threshold - 1
-    unshared = " + ".join(f"bit_count(a_bits{word} ^ b_bits{word})" for word in range(_BITMAP_WORDS))
-    identity = [f"{side}_{column}" for side in "ab" for column in ("name", "first_id", "last_id")]
-    candidates = (
-        meetings(names, bar)
-        .where("a_length < b_length OR (a_length = b_length AND a_first_id < b_first_id)")
-        .where(f"200L * (a_length + b_length - ({unshared})) >= {bar}L * (a_length + b_length)")
-        .select(*identity)
-        .repartition(tasks, "a_first_id", "b_first_id")
-        .distinct()
-    )
-    directed = candidates.selectExpr(
-        """stack(2, a_name, b_name, a_last_id > b_first_id, b_name, a_name, b_last_id > a_first_id)
-           AS (later_name, earlier_name, occurs)"""
-    ).where("occurs")
-    scored = with_costly_column(directed, "score", name_score("later_name", "earlier_name", threshold))
-    repeated = names.where("last_id > first_id").selectExpr("name AS later_name", "name AS earlier_name", "100 AS score")
-    return scored.where("score IS NOT NULL").drop("occurs").unionByName(repeated)
-
-
-def _distinct_names(theme: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct names with their character tokens, rarest first, and the number of tasks to compare them.
-
-    A token is a character and its occurrence, such as "the second e", so two names share at least as many
-    tokens as they can match characters. Each token flips a bit of the name's bitmap, and the bits in which two
-    bitmaps differ are a lower bound on the tokens that the names do not share.
-    """
-    tokenised = checkpoint(
-        theme.groupBy(F.col("theme_name").alias("name"))
-        .agg(F.min("theme_id").alias("first_id"), F.max("theme_id").alias("last_id"))
-        .selectExpr("*", "length(name) AS length", "sort_array(split(name, '')) AS characters")
-        .withColumn("tokens", F.expr("transform(characters, (c, i) -> xxhash64(c, i - array_position(characters, c)))"))
-        .drop("characters")
-    )
-    bits = 64 * _BITMAP_WORDS
-    frequencies = tokenised.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = frequencies.orderBy(F.desc("count"), "token").limit(bits).collect()
-    parallelism = theme.sparkSession.sparkContext.defaultParallelism
-    tasks = min(1 + max((row["count"] for row in commonest), default=0) // _NAMES_PER_TASK, 8 * parallelism)
-
-    # Tokens outside the list have place 0 and so come first. Listed tokens get a bit to themselves.
-    place = f"array_position(CAST(array({', '.join(f'{row.token}L' for row in reversed(commonest))}) AS array<bigint>), t)"
-    bit = f"int(IF(t.place > 0, t.place - 1, pmod(t.token, {bits})))"
-    bitmap = [
-        f"aggregate(ranked, 0L, (bits, t) -> bits ^ IF({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)) AS bits{word}"
-        for word in range(_BITMAP_WORDS)
-    ]
-    names = (
-        tokenised.repartition(tasks, "name")
-        .withColumn("ranked", F.expr(f"sort_array(transform(tokens, t -> struct({place} AS place, t AS token)))"))
-        .selectExpr("name", "first_id", "last_id", "length", "ranked.token AS tokens", *bitmap)
-    )
-    return checkpoint(names), tasks
-
-
-def _sharing_a_rare_character(names: DataFrame, bar: int) -> DataFrame:
-    """Prefix and position filtering (Xiao et al., 2008), which loses no similar pair.
-
-    Names that share many tokens share one among their rarest few, and both have enough tokens from there on.
-    """
-    keyed = names.selectExpr("*", "posexplode(tokens) AS (place, key)").selectExpr("*", "length - place AS rest")
-    shorter = keyed.where(f"200L * rest >= {bar}L * length")
-    longer = keyed.where(f"{400 - bar}L * rest >= {bar}L * length")
-    return _meet(shorter, longer).where(f"400L * least(a_rest, b_rest) >= {bar}L * (a_length + b_length)")
-
-
-def _sharing_a_minhash_band(names: DataFrame, bar: int, bands: int, band_size: int) -> DataFrame:
-    """Names meet if they agree on every minimum hash of a band, taken over their adjacent character pairs."""
-    grams = "transform(sequence(1, length + 1), i -> hash(substr(concat(' ', name, ' '), i, 2)))"
-    minima = [f"array_min(transform(grams, gram -> hash(gram, band * {band_size} + {n})))" for n in range(band_size)]
-    keys = f"transform(sequence(1, {bands}), band -> xxhash64(band, {', '.join(minima)}))"
-    keyed = with_costly_column(names, "grams", F.expr(grams)).withColumn("key", F.explode(F.expr(keys))).drop("grams")
-    keyed = checkpoint(keyed.drop("tokens"))
-    return _meet(keyed, keyed).where(f"400L * a_length >= {bar}L * (a_length + b_length)")
-
-
-def _meet(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-    """Join names on ``key`` as sides ``a`` and ``b``, spreading a key that many names share over many tasks."""
-
-    def as_side(side: str, keyed: DataFrame) -> DataFrame:
-        columns = [column for column in keyed.columns if column not in ("key", "tokens")]
-        return keyed.selectExpr("key", *[f"{column} AS {side}_{column}" for column in columns])
-
-    return salted_join(as_side("a", shorter), as_side("b", longer), ["key"], rows_per_task=_NAMES_PER_TASK)

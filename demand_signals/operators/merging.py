@@ -50,8 +50,9 @@ def label_totals(product_totals: DataFrame, lookups: ProductLookups, sums: Seque
     """
     vendors = lookups.product_vendor.groupBy("product_id", "vendor").agg(F.expr("count(*) AS vendor_rows"))
     themes = lookups.product_theme.groupBy("product_id", "theme_id").agg(F.expr("count(*) AS theme_rows"))
-    columns = [f"{name} * (vendor_rows * theme_rows) AS {name}" if name in sums else name for name in product_totals.columns]
-    return product_totals.join(vendors, "product_id").join(themes, "product_id").selectExpr(*columns, "vendor", "theme_id")
+    weighted = {name: F.expr(f"{name} * (vendor_rows * theme_rows)") for name in sums}
+    labelled = product_totals.join(vendors, "product_id").join(themes, "product_id")
+    return labelled.withColumns(weighted).drop("vendor_rows", "theme_rows")
 
 
 def merge_totals(

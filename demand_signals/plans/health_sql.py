@@ -27,7 +27,8 @@ def _stored(table: str, parse_dates: bool = False) -> str:
         for field in INPUTS[table]
     }
     if parse_dates:
-        columns = {name: _PARSED_DATES.get(name, sql) for name, sql in columns.items() if name not in schemas.STRAY_COLUMNS}
+        kept = [name for name in columns if name not in schemas.STRAY_COLUMNS]
+        columns = {name: _PARSED_DATES.get(name, columns[name]) for name in kept}
     return f"(SELECT {', '.join(f'{sql} AS {name}' for name, sql in columns.items())} FROM {table})"
 
 
@@ -82,7 +83,8 @@ HEALTH_SUMMARY = f"WITH pairs AS ({DUPLICATE_COLUMNS})" + _union(
                    / (row_count * column_count) AS missing_cell_pct,
                100 * (row_count - (SELECT count(*) FROM (SELECT DISTINCT * FROM {_stored(table)})))
                    / nullif(row_count, 0) AS duplicate_row_pct,
-               100 * (SELECT count(DISTINCT second_column) FROM pairs WHERE is_duplicate AND pairs.table_name = '{table}')
+               100 * (SELECT count(DISTINCT second_column) FROM pairs
+                      WHERE is_duplicate AND pairs.table_name = '{table}')
                    / if(row_count > 0, column_count, NULL) AS duplicate_column_pct
         FROM {_stored(table)}"""
     for table in RAW_TABLES
@@ -190,7 +192,8 @@ _DATE_SERIES = {
 
 
 def _gaps(dates: str) -> str:
-    return f"SELECT dated, (dated - lag(dated) OVER (ORDER BY dated))::INT AS gap FROM ({dates}) WHERE dated IS NOT NULL"
+    return f"""SELECT dated, (dated - lag(dated) OVER (ORDER BY dated))::INT AS gap
+               FROM ({dates}) WHERE dated IS NOT NULL"""
 
 
 TIME_GRANULARITY = _union(

@@ -96,7 +96,10 @@ def data_preparation_job(spark: SparkSession, data_dir: str, output_dir: str | N
     def described(zone: str, dataset: str) -> DataFrame:
         measure = f"coalesce(sum({_MEASURES[dataset]}), 0)" if dataset in _MEASURES else "NULL"
         return warehouse.read(f"{zone}/{dataset}").selectExpr(
-            f"'{zone}' AS zone", f"'{dataset}' AS dataset", "count(*) AS row_count", f"double({measure}) AS measure_total"
+            f"'{zone}' AS zone",
+            f"'{dataset}' AS dataset",
+            "count(*) AS row_count",
+            f"double({measure}) AS measure_total",
         )
 
     zones = {"processed": (*_MEASURES, *_LOOKUPS), "merged": _MEASURES}

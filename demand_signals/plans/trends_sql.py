@@ -28,8 +28,9 @@ FROM calendar LEFT JOIN sums USING (source, opens)"""
 def _weekly_trend(sales: str, key: str) -> str:
     """Gapless weekly pounds per ``key``, with their week number and centred moving average."""
     return f"""
-WITH sums AS (SELECT {key}, {saturday("sale_date")} AS week_end, sum(sales_lbs_value) AS lbs FROM {sales} GROUP BY 1, 2),
-calendar AS (
+WITH sums AS (
+    SELECT {key}, {saturday("sale_date")} AS week_end, sum(sales_lbs_value) AS lbs FROM {sales} GROUP BY 1, 2
+), calendar AS (
     SELECT {key}, unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY))::DATE AS week_end
     FROM sums GROUP BY 1
 ), spans AS (
@@ -50,7 +51,8 @@ def _correlogram(centred: bool) -> str:
 
     def pair(name: str, a: str, b: str) -> str:
         return f"""
-SELECT theme_name, '{name}' AS pair, month_end, {series(a)} AS a, {series(b)} AS b, {varies(a)} AND {varies(b)} AS varies
+SELECT theme_name, '{name}' AS pair, month_end, {series(a)} AS a, {series(b)} AS b,
+       {varies(a)} AND {varies(b)} AS varies
 FROM panel WINDOW theme AS (PARTITION BY theme_name)"""
 
     return f"""
@@ -90,7 +92,8 @@ FROM (
 MONTHLY_SIGNAL_PANEL = f"""
 WITH aligned AS (SELECT *, date_trunc('month', week_end)::TIMESTAMP AS opens FROM ({ALIGNED_SIGNALS})),
 calendar AS (
-    SELECT theme_name, unnest(generate_series(min(opens), max(opens), INTERVAL 1 MONTH)) AS opens FROM aligned GROUP BY 1
+    SELECT theme_name, unnest(generate_series(min(opens), max(opens), INTERVAL 1 MONTH)) AS opens
+    FROM aligned GROUP BY 1
 )
 SELECT theme_name, last_day(opens) AS month_end, count(week_end)::INT AS week_count,
        coalesce(sum(sales_lbs_value), 0) AS sales_lbs_value,

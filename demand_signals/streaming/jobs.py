@@ -1,90 +1,84 @@
 """The streaming jobs. Each keeps a table under ``streams/`` current, and returns it when the stream stops."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from demand_signals.functions.dates import date_from_key
 from demand_signals.functions.numbers import percent, total
-from demand_signals.modelling.metrics import RELATIVE_ERROR, SQUARED_ERROR
+from demand_signals.modelling.metrics import mape, rmse
 from demand_signals.modelling.store import load_model
-from demand_signals.operators import market, merging, revisions, signals
+from demand_signals.operators import revisions, signals
+from demand_signals.operators.market import CLIENT, share_figures
+from demand_signals.operators.merging import ProductLookups, merge_totals
+from demand_signals.operators.revisions import THEME_WEEK
 from demand_signals.operators.standardize import dated_sales, dated_search, dated_social, undated_rows
 from demand_signals.plans.delivery import Delivery
 from demand_signals.plans.scoring import KEY_DRIVER_MODEL, ensure_key_driver_model, scored_rows
-from demand_signals.sources.inputs import read_stream
-from demand_signals.sources.keyed_table import KeyedTable
 from demand_signals.sources.schemas import CALENDAR_KEY, DATE, DOUBLE, LONG, POUNDS, SALES_MEASURES, TEXT, schema_of
 from demand_signals.sources.warehouse import Warehouse
-from demand_signals.streaming.runner import Pace, each_batch, run_streams
+from demand_signals.streaming.runner import CATCH_UP, Pace, StreamJob
 
-_THEME_WEEK = ("week_end", "theme_id")
+_THEME_MONTH = ("month_end", "theme_id")
 _SHARES = schema_of(
     month_end=DATE, theme_id=LONG, theme_name=TEXT, client_lbs=DOUBLE, market_lbs=DOUBLE, share_pct=DOUBLE
 )
 
 
 def stream_weekly_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the weekly searches current as daily readings arrive, late and repeated ones included."""
-    weekly = signals.weekly_search(dated_search(read_stream(spark, data_dir, "search_volumes", pace.files_per_batch)))
-    return _keep_current(Warehouse(spark, output_dir), "weekly_search", weekly, _THEME_WEEK, pace)
+    job = StreamJob("weekly_search", data_dir, Warehouse(spark, output_dir), pace)
+    return job.keep_current(signals.weekly_search(dated_search(job.arriving("search_volumes"))), THEME_WEEK)
 
 
 def stream_weekly_social(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the weekly posts current as daily counts arrive, late and repeated ones included."""
-    weekly = signals.weekly_social(dated_social(read_stream(spark, data_dir, "social_posts", pace.files_per_batch)))
-    return _keep_current(Warehouse(spark, output_dir), "weekly_social", weekly, _THEME_WEEK, pace)
+    job = StreamJob("weekly_social", data_dir, Warehouse(spark, output_dir), pace)
+    return job.keep_current(signals.weekly_social(dated_social(job.arriving("social_posts"))), THEME_WEEK)
 
 
 def stream_signal_alignment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match searches and posts by week and theme as both arrive, however far one runs ahead of the other."""
-    aligned = signals.weekly_search_and_social(
-        dated_search(read_stream(spark, data_dir, "search_volumes", pace.files_per_batch)),
-        dated_social(read_stream(spark, data_dir, "social_posts", pace.files_per_batch)),
-    ).select(*_THEME_WEEK, "google_search_volume", "total_search_volume", "total_post")
-    return _keep_current(Warehouse(spark, output_dir), "aligned_signals", aligned, _THEME_WEEK, pace)
+    job = StreamJob("aligned_signals", data_dir, Warehouse(spark, output_dir), pace)
+    search, social = dated_search(job.arriving("search_volumes")), dated_social(job.arriving("social_posts"))
+    aligned = signals.weekly_search_and_social(search, social)
+    measures = ("google_search_volume", "total_search_volume", "total_post")
+    return job.keep_current(aligned.select(*THEME_WEEK, *measures), THEME_WEEK)
 
 
 def stream_client_share(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), client: str = market.CLIENT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, client: str = CLIENT
 ) -> DataFrame:
     """Track the client's monthly share of reported, unrepaired pounds in each theme as sales arrive.
 
-    Each batch is summed by product before it meets the lookups, and then added to the stored totals.
+    Each batch is summed by product before it meets the lookups, which a stream-to-table join cannot do,
+    and is then added to the stored totals.
     """
-    folder, lookups = Warehouse(spark, output_dir).root / "streams/client_share", Delivery(spark, data_dir).lookups
-    shares = KeyedTable(folder / "table", ("month_end", "theme_id"), _SHARES)
+    job = StreamJob("client_share", data_dir, Warehouse(spark, output_dir), pace)
+    lookups = Delivery(spark, data_dir).lookups
+    shares = job.table(_THEME_MONTH, _SHARES)
 
     def add_batch(sales: DataFrame, batch_id: int) -> None:
-        products = sales.groupBy("product_id", F.last_day("sale_date").alias("month_end")).agg(F.sum(POUNDS).alias(POUNDS))
-        themes = merging.merge_totals(products, lookups, ["month_end", "vendor"], [POUNDS])
-        added = themes.groupBy(*shares.keys, "theme_name").agg(*market.share_figures(client))
-        # Only the new rows carry a name, so the rows that end up without one are those that did not change.
-        entries = added.unionByName(shares.read().drop("theme_name"), allowMissingColumns=True)
-        totals = entries.groupBy(*shares.keys).agg(
-            F.max("theme_name").alias("theme_name"), *[F.sum(name).alias(name) for name in ("client_lbs", "market_lbs")]
-        )
-        changed = totals.where("theme_name IS NOT NULL").withColumn("share_pct", percent("client_lbs", "market_lbs"))
-        shares.upsert(changed, batch_id)
-
-    sales = dated_sales(read_stream(spark, data_dir, "product_sales", pace.files_per_batch))
-    run_streams(folder / "progress", pace, table=each_batch(sales, add_batch))
+        shares.upsert(_added_to(shares.read(), _monthly_shares(sales, lookups, client)), batch_id)
+
+    job.on_each_batch(dated_sales(job.arriving("product_sales")), add_batch)
+    job.run()
     return shares.read()
 
 
 def stream_sales_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the latest figures of every revised product and week; revisions without a date are quarantined."""
-    warehouse, arriving = Warehouse(spark, output_dir), read_stream(spark, data_dir, "sales_revisions", pace.files_per_batch)
+    job = StreamJob("latest_revisions", data_dir, Warehouse(spark, output_dir), pace)
+    arriving = job.arriving("sales_revisions")
+    job.append("quarantine", undated_rows(arriving, CALENDAR_KEY))
+
     distinct = revisions.dated_revisions(arriving).dropDuplicates(["revision_id"])
     latest = revisions.latest_revisions(distinct, [F.count("*").alias("revision_count")]).select(
         date_from_key(CALENDAR_KEY).alias("sale_date"),
@@ -94,12 +88,11 @@ def stream_sales_upsert(
         *SALES_MEASURES,
         "revision_count",
     )
-    quarantine = _append_once(undated_rows(arriving, CALENDAR_KEY), warehouse, "latest_revisions/quarantine")
-    return _keep_current(warehouse, "latest_revisions", latest, ("sale_date", "product_id"), pace, quarantine=quarantine)
+    return job.keep_current(latest, ("sale_date", "product_id"))
 
 
 def stream_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Score arriving modelling rows with the saved key-driver model, and monitor its error week by week.
 
@@ -107,28 +100,33 @@ def stream_scoring(
     """
     warehouse = Warehouse(spark, output_dir)
     ensure_key_driver_model(warehouse, data_dir)
-    scored = scored_rows(load_model(warehouse, KEY_DRIVER_MODEL), read_stream(spark, data_dir, "model_panel", pace.files_per_batch))
+    job = StreamJob("scoring", data_dir, warehouse, pace)
+    scored = scored_rows(load_model(warehouse, KEY_DRIVER_MODEL), job.arriving("model_panel"))
+    job.append("rows", scored)
+
     weekly = scored.groupBy("week_end").agg(
         F.count("*").alias("row_count"),
         F.count("prediction").alias("scored_rows"),
         total("prediction").alias("predicted_lbs"),
-        F.expr(f"sqrt(avg({SQUARED_ERROR})) AS rmse"),
-        F.expr(f"avg({RELATIVE_ERROR}) AS mape"),
+        rmse(),
+        mape(),
     )
-    rows = _append_once(scored, warehouse, "scoring/rows")
-    return _keep_current(warehouse, "scoring", weekly, ("week_end",), pace, rows=rows)
+    return job.keep_current(weekly, ("week_end",))
 
 
-def _keep_current(
-    warehouse: Warehouse, name: str, aggregate: DataFrame, keys: Sequence[str], pace: Pace, **others: DataStreamWriter
-) -> DataFrame:
-    """Upsert the rows of a streaming aggregate as they change, beside any other writers of the job."""
-    folder = warehouse.root / "streams" / name
-    table = KeyedTable(folder / "table", keys, aggregate.schema)
-    run_streams(folder / "progress", pace, table=each_batch(aggregate, table.upsert), **others)
-    return table.read()
+def _monthly_shares(sales: DataFrame, lookups: ProductLookups, client: str) -> DataFrame:
+    months = sales.groupBy("product_id", F.last_day("sale_date").alias("month_end"))
+    themes = merge_totals(months.agg(F.sum(POUNDS).alias(POUNDS)), lookups, ["month_end", "vendor"], [POUNDS])
+    return themes.groupBy(*_THEME_MONTH, "theme_name").agg(*share_figures(client))
 
 
-def _append_once(rows: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """Spark's file sink logs the files of each finished batch, so readers never see a row twice."""
-    return rows.writeStream.format("parquet").option("path", (warehouse.root / "streams" / name).path)
+def _added_to(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The months and themes of ``new``, with their ``stored`` pounds added in."""
+    entries = new.withColumn("changed", F.lit(True)).unionByName(stored.withColumn("changed", F.lit(False)))
+    totals = entries.groupBy(*_THEME_MONTH).agg(
+        F.bool_or("changed").alias("changed"),
+        F.max_by("theme_name", "changed").alias("theme_name"),
+        F.sum("client_lbs").alias("client_lbs"),
+        F.sum("market_lbs").alias("market_lbs"),
+    )
+    return totals.where("changed").withColumn("share_pct", percent("client_lbs", "market_lbs"))

@@ -1,17 +1,20 @@
-"""Reading delivered files as a stream, and running a stream into stored tables.
+"""Running streams of delivered files into stored tables.
 
 No row is ever too late, so there are no watermarks and state is kept for good. It lives in RocksDB, off the
 heap, and is checkpointed beside the job's tables: a restart takes up exactly where the last run ended.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from demand_signals.sources.files import Location
+from demand_signals.sources.inputs import read_stream
+from demand_signals.sources.keyed_table import KeyedTable
+from demand_signals.sources.warehouse import Warehouse
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,35 +27,70 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its files. By default it works through what has arrived and then stops."""
+    """How a stream takes its files.
+
+    With an ``interval`` such as ``"5 minutes"`` it keeps running and looks for new files that often.
+    Without one it works through what has arrived and then stops.
+    """
 
     interval: str | None = None
-    """Keep running, and look for new files this often, for example ``"5 minutes"``."""
     files_per_batch: int = 200
 
 
-def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands the new or changed rows of each batch, and the batch's id, to ``store``."""
-    return stream.writeStream.outputMode("update").foreachBatch(store)
+CATCH_UP = Pace()
 
 
-def run_streams(progress: Location, pace: Pace, **writers: DataStreamWriter) -> None:
-    """Run the named writers together until they finish or one fails, each with a checkpoint under ``progress``."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    running = []
-    try:
-        with _unless_set(progress.spark, _STATE_SETTINGS):
-            for name, writer in writers.items():
-                running.append(writer.trigger(**trigger).start(checkpointLocation=(progress / name).path))
-        while not all([query.awaitTermination(1) for query in running]):
-            pass
-    finally:
-        for query in running:
-            query.stop()
+class StreamJob:
+    """The streaming queries of one job, with their tables and checkpoints under ``streams/<name>``."""
+
+    def __init__(self, name: str, data_dir: str, warehouse: Warehouse, pace: Pace):
+        self._spark = warehouse.spark
+        self._data_dir = data_dir
+        self._folder = warehouse.root / "streams" / name
+        self._pace = pace
+        self._writers: dict[str, DataStreamWriter] = {}
+
+    def arriving(self, table: str) -> DataFrame:
+        """The rows of a delivered table as its files arrive."""
+        return read_stream(self._spark, self._data_dir, table, self._pace.files_per_batch)
+
+    def table(self, keys: Sequence[str], schema: StructType) -> KeyedTable:
+        """The table that this job keeps current."""
+        return KeyedTable(self._folder / "table", keys, schema)
+
+    def on_each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        """Hand the new or changed rows of each batch, and the batch's id, to ``store``."""
+        self._writers["table"] = stream.writeStream.outputMode("update").foreachBatch(store)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add the rows to a Parquet folder. The file sink logs finished batches, so none is read twice."""
+        self._writers[name] = rows.writeStream.format("parquet").option("path", (self._folder / name).path)
+
+    def keep_current(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Run the job, upserting the rows of a streaming aggregate as they change, and return the table."""
+        table = self.table(keys, aggregate.schema)
+        self.on_each_batch(aggregate, table.upsert)
+        self.run()
+        return table.read()
+
+    def run(self) -> None:
+        """Run the job's queries together until all have finished or one fails."""
+        trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
+        running = []
+        try:
+            with _unless_set(self._spark, _STATE_SETTINGS):
+                for name, writer in self._writers.items():
+                    progress = self._folder / "progress" / name
+                    running.append(writer.trigger(**trigger).start(checkpointLocation=progress.path))
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in running:
+                query.stop()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]):
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
     open_settings = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_settings:

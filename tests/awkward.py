@@ -158,11 +158,13 @@ def _drops() -> list[tuple]:
         ("Sales", sales_header + "\n20240106,7,1,2,3"),
         ("weather", None),
         ("theme", sales_header),
-        ("search", 'Claim_ID,"date",platform,searchVolume\n1,2-3-2024,google ,8.0\nNA,02-03-2024,,\n1,3/2/2024,a,1\nx,,a,1'),
+        ("search", 'Claim_ID,"date",platform,searchVolume\n1,2-3-2024,google ,8.0\nNA,02-03-2024,,'),
+        ("search", "Claim_ID,date,platform,searchVolume\n1,3/2/2024,a,1\nx,,a,1"),
         ("social", "Theme Id,published_date,total_post\n4.0,3/2/2024,1\n,junk,\n4,2024-3-2,7.5\n4,,0\n,,"),
         ("product_vendor", 'PRODUCT_ID,Vendor,,,\n1,A ,,"x,y",\n2,NA,,,\nNA,B,,,\n3,B'),
         ("product_theme", "CLAIM_ID,PRODUCT_ID\n1,2\n1,2\n,2\n1,"),
-        ("theme", 'CLAIM_ID,Claim Name\n1,"thick, ""hearth"" style"\n2, crème 🌿 \n3,""""\n4,\n5,"' + '""é,' * 9000 + '"'),
+        ("theme", 'CLAIM_ID,Claim Name\n1,"thick, ""hearth"" style"\n2, crème 🌿 \n3,""""\n4,'),
+        ("theme", 'CLAIM_ID,Claim Name\n5,"' + '""é,' * 9000 + '"'),
         ("theme", 'CLAIM_ID,"Claim Name\n1,oat'),
     ]
     return [(n, dataset, datetime(2025, 1, 9 - n % 2, tzinfo=UTC), text) for n, (dataset, text) in enumerate(files)]

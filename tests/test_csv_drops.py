@@ -18,7 +18,11 @@ from tests.support import assert_rows, deliver, rows_of, stored_table, versions_
 DATE_FORMATS = {
     "system_calendar_key_n": {r"\d{8}": "%Y%m%d"},
     "search_date": {r"\d\d?-\d\d?-\d{4}": "%d-%m-%Y"},
-    "published_date": {r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y", r"\d\d?-\d\d?-\d{4}": "%m-%d-%Y", r"\d{4}-\d\d?-\d\d?": "%Y-%m-%d"},
+    "published_date": {
+        r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y",
+        r"\d\d?-\d\d?-\d{4}": "%m-%d-%Y",
+        r"\d{4}-\d\d?-\d\d?": "%Y-%m-%d",
+    },
 }
 RECEIVED = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -55,7 +59,7 @@ def value_of(text: str, column: str, table: str):
 
 def read_by_hand(dataset: str, text: str | None) -> tuple[str, int, list[dict]]:
     """A file's status, its number of data lines, and its accepted rows."""
-    first, *rest = re.split(r"\r?\n", (text or "").removeprefix("﻿"))
+    first, *rest = re.split(r"\r?\n", (text or "").removeprefix("\ufeff"))
     header, layout, data_lines = fields_of(first), LAYOUTS.get(dataset), sum(map(bool, rest))
     if layout is None or not text or not set(layout.headers.values()) <= set(header):
         return "unknown_dataset" if layout is None else "bad_header" if text else "empty", data_lines, []

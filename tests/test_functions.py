@@ -19,7 +19,8 @@ def test_only_real_eight_digit_keys_are_dates(table):
 
 def test_text_dates_follow_their_layouts_strictly(table):
     expected = dict.fromkeys(["3/2/2024", "03/02/2024", "3-02-2024", "2024-3-2"], date(2024, 3, 2))
-    expected |= dict.fromkeys(["2/30/2024", "3/2/24", " 3/2/2024", "3/2/2024\n", "3/2-2024", "2024/3/2", "٣/2/2024", None])
+    expected |= dict.fromkeys(["2/30/2024", "3/2/24", " 3/2/2024", "3/2/2024\n"])
+    expected |= dict.fromkeys(["3/2-2024", "2024/3/2", "٣/2/2024", None])
     texts = table("text string", *[(text,) for text in expected])
     assert_rows(texts.select("text", dates.date_from_text("text", SOCIAL_DATE_LAYOUTS)), expected.items())
 

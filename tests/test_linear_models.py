@@ -80,7 +80,7 @@ def test_the_split_ignores_how_rows_are_stored(spark, awkward_dir, tmp_path):
 def test_the_theme_encoding_is_learned_on_training_rows(spark, data_dir, panel, tmp_path):
     usable = panel.dropna()
     slots = {name: slot for slot, name in enumerate(sorted(set(usable.theme_name[usable.split == "train"])))}
-    expected = usable.assign(theme_slot=[slots.get(name, 0) for name in usable.theme_name], indicator_count=len(slots) - 1)
+    expected = usable.assign(theme_slot=usable.theme_name.map(slots).fillna(0), indicator_count=len(slots) - 1)
     result = training.feature_engineering_job(spark, data_dir, str(tmp_path))
     whole_numbers = {name: int for name, kind in result.dtypes if kind in ("int", "bigint")}
     assert_rows(result, records(expected[result.columns].astype(whole_numbers)))
@@ -145,7 +145,8 @@ def test_linear_predictions_survive_saving(spark, data_dir, panel, tmp_path):
     rows = rows.assign(prediction=design @ least_squares(design.loc[train.index], train[LABEL])[0])
     result = training.fit_linear_model(spark, data_dir, str(tmp_path))
     assert_rows(result, records(rows[["row_id", "split", LABEL, "prediction"]]), tolerance=1e-6)
-    rescored = scoring.score_with_saved_model(spark, data_dir, str(tmp_path), "linear").join(result, "row_id", "left_semi")
+    rescored = scoring.score_with_saved_model(spark, data_dir, str(tmp_path), "linear")
+    rescored = rescored.join(result, "row_id", "left_semi")
     assert_rows(rescored.select("row_id", "prediction"), records(rows[["row_id", "prediction"]]), tolerance=1e-6)
 
 

@@ -10,7 +10,8 @@ SALES = "theme_name string, vendor string, sales_lbs_value double"
 
 def test_close_competitors_include_both_ends_of_the_range(table):
     pounds = {"A": 100.0, "C": 130.0, "B": 70.0, "D": 69.0, "E": 131.0, None: 100.0}
-    sales = table(SALES, *[("oat", vendor, lbs) for vendor, lbs in pounds.items()], ("rye", "B", 5.0), ("rye", "C", 5.0))
+    oat = [("oat", vendor, lbs) for vendor, lbs in pounds.items()]
+    sales = table(SALES, *oat, ("rye", "B", 5.0), ("rye", "C", 5.0))
     assert_rows(market.close_competitors(sales), [("oat", ["B", "C"])])
     assert_rows(market.close_competitors(sales, client="B"), [("oat", ["D"]), ("rye", ["C"])])
 
@@ -32,7 +33,13 @@ def test_top_shares_are_of_the_top_alone(table):
 
 
 def test_growth_from_zero_wins_unless_it_is_left_out(table):
-    histories = {"flat": [100, 150, 75], "fast": [10, 20, 60], "new": [0, 10, 20], "dead": [0, 0], "wild": [0, 5, 0, -5]}
+    histories = {
+        "flat": [100, 150, 75],
+        "fast": [10, 20, 60],
+        "new": [0, 10, 20],
+        "dead": [0, 0],
+        "wild": [0, 5, 0, -5],
+    }
     yearly = table(
         "source string, theme_name string, year int, total double",
         *[("s", name, 2020 + 2 * n, float(x)) for name, totals in histories.items() for n, x in enumerate(totals)],

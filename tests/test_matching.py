@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from demand_signals.operators import matching
+from demand_signals.operators import matching, name_index
 from demand_signals.plans import preparation_sql, themes
 from tests.support import assert_rows, rows_of, run_sql, stored_table
 
@@ -48,7 +48,7 @@ def jumbled_names() -> list[tuple]:
 
 @pytest.mark.parametrize("threshold", [35, 60, 100])
 def test_pairs_equal_a_comparison_of_every_pair(table, jumbled_names, threshold, monkeypatch):
-    monkeypatch.setattr(matching, "_NAMES_PER_TASK", 40)
+    monkeypatch.setattr(name_index, "NAMES_PER_TASK", 40)
     pairs = matching.similar_name_pairs(table(THEME, *jumbled_names), threshold)
     assert_rows(pairs, every_similar_pair(jumbled_names, threshold))
 

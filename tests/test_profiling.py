@@ -56,7 +56,9 @@ def test_granularity_follows_the_mean_gap(table):
         "quarterly": [0, 90, 181],
         "yearly": [0, 365, 1000],
     }
-    series = {name: table("day date", *[(date(2021, 1, 1) + timedelta(n),) for n in days]) for name, days in offsets.items()}
+    series = {
+        name: table("day date", *[(date(2021, 1, 1) + timedelta(n),) for n in days]) for name, days in offsets.items()
+    }
     assert_rows(quality.detect_granularity(series).select("series", "granularity"), zip(offsets, offsets, strict=True))
 
 

@@ -24,15 +24,16 @@ def skewed_facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed_facts, table, nothing_is_small, how):
-    lookup = table("key bigint, label string", (0, "hot"), (0, "hot again"), (1, "cold"), (None, "lost"), (999, "unused"))
+    labels = [(0, "hot"), (0, "hot again"), (1, "cold"), (None, "lost"), (999, "unused")]
+    lookup = table("key bigint, label string", *labels)
     salted = joins.salted_join(skewed_facts, lookup, ["key"], how, rows_per_task=100)
     assert_rows(salted, rows_of(skewed_facts.join(lookup, "key", how)))
 
 
 def test_a_salted_join_spreads_copies_of_a_hot_key(spark, skewed_facts, nothing_is_small):
     joined = joins.salted_join(skewed_facts, spark.range(101).toDF("key"), ["key"], rows_per_task=100)
-    hot_rows_per_task = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0").groupBy("task").count()
-    assert max(row["count"] for row in hot_rows_per_task.collect()) < 1200
+    hot_rows = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0")
+    assert max(row["count"] for row in hot_rows.groupBy("task").count().collect()) < 1200
 
 
 def test_only_a_lookup_measured_as_small_is_broadcast(skewed_facts, table, settings, monkeypatch):

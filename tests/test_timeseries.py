@@ -26,7 +26,8 @@ def months(theme: str, posts, searches, pounds) -> list[tuple]:
 def delayed_months(theme: str, to_search: int, to_sales: int, draw: np.random.Generator, noise: float = 0.1) -> list:
     """Four years in which searches echo posts and sales echo searches, on top of a high baseline."""
     interest = draw.normal(100, 1, 70)
-    return months(theme, *[interest[20 - d : 68 - d] + draw.normal(0, noise, 48) for d in (0, to_search, to_search + to_sales)])
+    delays = (0, to_search, to_search + to_sales)
+    return months(theme, *[interest[20 - delay : 68 - delay] + draw.normal(0, noise, 48) for delay in delays])
 
 
 def test_resampling_fills_inner_gaps_with_zero(table):
@@ -42,9 +43,10 @@ def test_a_planted_trend_and_season_are_recovered(table, season):
     parts = timeseries.seasonal_decompose(series, ["key"], "week", period)
     inner = range(period // 2, length - period // 2)
     expected = [
-        (10.0 + t if t in inner else None, float(season[t % period]), 0.0 if t in inner else None) for t in range(length)
+        (week, 10.0 + t if t in inner else None, float(season[t % period]), 0.0 if t in inner else None)
+        for t, (_, week, _) in enumerate(weeks(range(length)))
     ]
-    assert_rows(parts.drop("key", "observed"), [(week, *row) for (_, week, _), row in zip(weeks(range(length)), expected)])
+    assert_rows(parts.drop("key", "observed"), expected)
     strength = timeseries.seasonality_strength(parts, ["key"])
     assert_rows(strength, [("oat", length, 1.0, 1.0, float(max(season) - min(season)))])
 
@@ -65,7 +67,8 @@ def test_cross_correlation_equals_numpy(table):
 
 
 def test_only_centring_finds_a_delay_above_a_high_baseline(table):
-    panel = table(PANEL, *delayed_months("oat", 2, 1, np.random.default_rng(1)), *months("flat", [1, 2], [4, 3], [5, 5]))
+    oat = delayed_months("oat", 2, 1, np.random.default_rng(1))
+    panel = table(PANEL, *oat, *months("flat", [1, 2], [4, 3], [5, 5]))
     assert lags.best_lag(panel).where("theme_name = 'oat'").first().social_search_lag == 0
     assert_rows(lags.trend_flow(panel), [("oat", 48, -2, -1, True, 3), ("flat", 2, -1, None, False, None)])
 
@@ -74,7 +77,8 @@ def test_delays_differ_only_on_the_leg_where_they_were_planted_to(table):
     draw = np.random.default_rng(4)
     panel = table(PANEL, *[row for n in range(12) for row in delayed_months(f"theme {n}", 1 + n % 3, 2, draw)])
     delays = lags.yearly_delays(panel)
-    assert_rows(delays, [(f"theme {n}", year, 1 + n % 3, 2, 3 + n % 3) for n in range(12) for year in range(2021, 2025)])
+    planted = [(f"theme {n}", year, 1 + n % 3, 2, 3 + n % 3) for n in range(12) for year in range(2021, 2025)]
+    assert_rows(delays, planted)
     verdicts = lags.delay_significance(delays).select("leg", "differs")
     assert_rows(verdicts, [("social_search", True), ("search_sales", False), ("social_sales", True)])
 

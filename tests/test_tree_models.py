@@ -72,7 +72,8 @@ def test_test_labels_and_storage_order_affect_nothing(spark, awkward_dir, tmp_pa
     original = training.fit_decision_tree(spark, awkward_dir)
     held_out = {row.row_id for row in original.where("split = 'test'").collect()}
     rows = [(*row[:3], -1e6, *row[4:]) if row[0] in held_out else row for row in awkward_tables()["model_panel"]]
-    altered = training.fit_decision_tree(spark, deliver(deliver(tmp_path, model_panel=rows[::-2]), model_panel=rows[-2::-2]))
+    reordered = deliver(deliver(tmp_path, model_panel=rows[::-2]), model_panel=rows[-2::-2])
+    altered = training.fit_decision_tree(spark, reordered)
     assert_rows(altered.drop("actual"), rows_of(original.drop("actual")))
 
 
