@@ -8,8 +8,6 @@ series of a pair leads the second.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demand_signals.functions.numbers import correlation
-from demand_signals.functions.probability import f_test_p_value
 from demand_signals.operators.columns import with_costly_column
 from demand_signals.sources.schemas import POUNDS
 
@@ -58,75 +56,6 @@ def trend_flow(panel: DataFrame) -> DataFrame:
     )
 
 
-def yearly_delays(panel: DataFrame, max_delay: int = 6, min_months: int = 6) -> DataFrame:
-    """Each theme's delay on both legs, measured afresh in every calendar year.
-
-    A leg's delay is the shift, within ``max_delay`` months either way, at which the leading series
-    correlates best with that year of the following one; positive means that it does lead. Months without
-    aligned weeks are unknown rather than zero, and a shift needs ``min_months`` known pairs to compete.
-    """
-    known = panel.select(
-        "theme_name",
-        "month_end",
-        *[F.expr(f"IF(week_count > 0, double({column}), NULL) AS {name}") for name, column in SERIES.items()],
-    )
-    in_order = "OVER (PARTITION BY theme_name ORDER BY month_end)"
-    shifts = [
-        f"struct('{pair}' AS leg, {delay} AS delay, lag({leader}, {delay}) {in_order} AS x, {follower} AS y)"
-        for pair, (leader, follower) in PAIRS.items()
-        for delay in range(-max_delay, max_delay + 1)
-    ]
-    correlations = (
-        known.selectExpr("theme_name", "year(month_end) AS year", f"array({', '.join(shifts)}) AS shifts")
-        .selectExpr("theme_name", "year", "inline(shifts)")
-        .dropna()
-        .groupBy("theme_name", "year", "leg", "delay")
-        .agg(F.count("*").alias("months"), correlation("x", "y").alias("r"))
-        .where(f"months >= {min_months} AND r IS NOT NULL")
-    )
-    best = "max_by(delay, struct(round(r, 9), -abs(delay), delay))"
-    delays = correlations.groupBy("theme_name", "year").agg(
-        *[F.expr(f"{best} FILTER (WHERE leg = '{pair}') AS {pair}_delay") for pair in PAIRS]
-    )
-    return delays.withColumn("social_sales_delay", F.expr("social_search_delay + search_sales_delay"))
-
-
-def delay_significance(delays: DataFrame, level: float = 0.05) -> DataFrame:
-    """Per leg, whether the delay differs between themes by more than it varies from year to year.
-
-    This is a one-way analysis of variance with each theme's years as its repeated measurements.
-    ``differs`` is null when there are too few themes or years to tell.
-    """
-    legs = ", ".join(f"'{leg}', {leg}_delay" for leg in (*PAIRS, "social_sales"))
-    themes = (
-        delays.selectExpr("theme_name", f"stack({len(PAIRS) + 1}, {legs}) AS (leg, delay)")
-        .dropna()
-        .groupBy("leg", "theme_name")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(delay) AS total"), F.expr("sum(delay * delay) AS squares"))
-    )
-    # Delays are small whole numbers, so plain sums of squares lose nothing.
-    spread = themes.groupBy("leg").agg(
-        F.expr("count(*) AS theme_count"),
-        F.expr("sum(n) AS measurement_count"),
-        F.expr("sum(total) / sum(n) AS mean_delay_months"),
-        F.expr("min(total / n) AS shortest_theme_delay"),
-        F.expr("max(total / n) AS longest_theme_delay"),
-        F.expr("greatest(sum(total / n * total) - sum(total) / sum(n) * sum(total), 0D) AS between_themes"),
-        F.expr("sum((n * squares - total * total) / n) AS within_themes"),
-    )
-    between, within = F.col("between_themes"), F.col("within_themes")
-    between_df, within_df = F.expr("theme_count - 1"), F.expr("measurement_count - theme_count")
-    ratio = F.coalesce(
-        F.try_divide(between * within_df, within * between_df), F.when(between > 0, float("inf")), F.lit(0.0)
-    )
-    return (
-        spread.withColumn("f_statistic", F.when((between_df > 0) & (within_df > 0), ratio))
-        .withColumn("p_value", f_test_p_value(F.col("f_statistic"), between_df, within_df))
-        .withColumn("differs", F.col("p_value") < level)
-        .drop("between_themes", "within_themes")
-    )
-
-
 def _series(panel: DataFrame) -> DataFrame:
     values = [F.col(column).cast("double").alias(name) for name, column in SERIES.items()]
     months = F.sort_array(F.collect_list(F.struct("month_end", *values)))

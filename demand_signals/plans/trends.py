@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_signals.functions.dates import FREQUENCIES, week_end
-from demand_signals.operators import alignment, lags, repair, timeseries
+from demand_signals.operators import alignment, lags, latency, repair, timeseries
 from demand_signals.operators.alignment import Signals
 from demand_signals.operators.columns import stack
 from demand_signals.plans.delivery import Delivery
@@ -78,10 +78,10 @@ def trend_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def theme_yearly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each theme's delays measured year by year, which shows whether they are stable enough to plan on."""
-    return lags.yearly_delays(monthly_signal_panel(spark, data_dir))
+    """Each theme's delays in weeks, year by year, which shows whether they are stable enough to plan on."""
+    return latency.yearly_delays(align_signals(spark, data_dir))
 
 
 def latency_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the delays differ between themes by more than they vary from year to year within a theme."""
-    return lags.delay_significance(theme_yearly_latency(spark, data_dir))
+    return latency.delay_significance(theme_yearly_latency(spark, data_dir))

@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 
 from demand_signals.operators import lags, timeseries
-from demand_signals.plans import trends
 from tests.support import assert_rows
 
 PANEL = (
@@ -71,39 +70,3 @@ def test_only_centring_finds_a_delay_above_a_high_baseline(table):
     panel = table(PANEL, *oat, *months("flat", [1, 2], [4, 3], [5, 5]))
     assert lags.best_lag(panel).where("theme_name = 'oat'").first().social_search_lag == 0
     assert_rows(lags.trend_flow(panel), [("oat", 48, -2, -1, True, 3), ("flat", 2, -1, None, False, None)])
-
-
-def test_delays_differ_only_on_the_leg_where_they_were_planted_to(table):
-    draw = np.random.default_rng(4)
-    panel = table(PANEL, *[row for n in range(12) for row in delayed_months(f"theme {n}", 1 + n % 3, 2, draw)])
-    delays = lags.yearly_delays(panel)
-    planted = [(f"theme {n}", year, 1 + n % 3, 2, 3 + n % 3) for n in range(12) for year in range(2021, 2025)]
-    assert_rows(delays, planted)
-    verdicts = lags.delay_significance(delays).select("leg", "differs")
-    assert_rows(verdicts, [("social_search", True), ("search_sales", False), ("social_sales", True)])
-
-
-def test_unrelated_series_show_no_difference_between_themes(table):
-    draw = np.random.default_rng(8)
-    panel = table(PANEL, *[row for n in range(40) for row in months(f"theme {n}", *draw.normal(100, 1, (3, 48)))])
-    assert all(row.p_value > 0.01 for row in lags.delay_significance(lags.yearly_delays(panel)).collect())
-
-
-def test_the_verdict_is_a_one_way_analysis_of_variance(table):
-    groups = {"a": [6, 8, 4, 5, 3, 4], "b": [8, 12, 9, 11, 6, 8], "c": [13, 9, 11, 8, 7, 12]}
-    delays = table(
-        "theme_name string, social_search_delay int, search_sales_delay int, social_sales_delay int",
-        *[(name, delay, delay if name == "a" else None, None) for name, values in groups.items() for delay in values],
-    )
-    expected = [
-        ("social_search", 3, 18, 8.0, 5.0, 10.0, 9.264706, 0.002399, True),
-        ("search_sales", 1, 6, 5.0, 5.0, 5.0, None, None, None),
-    ]
-    assert_rows(lags.delay_significance(delays), expected, tolerance=1e-6)
-
-
-def test_latency_significance_copes_with_awkward_and_empty_deliveries(spark, awkward_dir, empty_dir):
-    verdicts = trends.latency_significance(spark, awkward_dir).collect()
-    assert {row.leg for row in verdicts} == {"social_search", "search_sales", "social_sales"}
-    assert all(0 <= row.p_value <= 1 for row in verdicts)
-    assert trends.latency_significance(spark, empty_dir).count() == 0
