@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demand_signals.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 500_000
 MAX_SPLIT_KEYS = 100_000
 
 _SAMPLED_ROWS_PER_TASK = 200

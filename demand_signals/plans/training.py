@@ -13,8 +13,12 @@ from demand_signals.modelling.metrics import regression_report
 from demand_signals.modelling.store import load_model, save_model
 from demand_signals.modelling.trees import TreeSettings
 from demand_signals.operators.columns import stack
+from demand_signals.operators.quality import require_unique
+from demand_signals.operators.ranking import with_position
+from demand_signals.plans.sales_drivers import build_modelling_table
 from demand_signals.session import run_together
 from demand_signals.sources.inputs import input_stamp, read_input
+from demand_signals.sources.schemas import INPUTS, RAW_TABLES, conform
 from demand_signals.sources.warehouse import Warehouse
 
 MODELS = ("linear", *tuning.GRIDS)
@@ -52,13 +56,15 @@ def feature_engineering_job(
 
 
 def tree_grid_search(
-    spark: SparkSession, data_dir: str, candidates: Sequence[TreeSettings] = tuple(tuning.GRIDS["decision_tree"])
+    spark: SparkSession, data_dir: str, model: str = "decision_tree", candidates: Sequence[TreeSettings] = ()
 ) -> DataFrame:
     """Compare tree settings by two-fold cross-validation on the training rows, and mark the best.
 
-    The candidates may be single trees, forests or boosted trees; see ``tuning.grid`` and ``tuning.GRIDS``.
-    Beyond depth, split size and pruning, a setting gets a column only if the candidates differ in it.
+    The candidates are the usual grid of ``model`` (``decision_tree``, ``random_forest`` or ``boosted_trees``),
+    or any that the caller builds with ``tuning.grid``. Beyond depth, split size and pruning, a setting gets a
+    column only if the candidates differ in it.
     """
+    candidates = candidates or tuning.GRIDS[model]
     train = _part(features.usable_rows(_split_panel(spark, data_dir)), "train")
     others = ("trees", "bootstrap", "features_per_split", "step_size")
     varied = [name for name in others if len({getattr(candidate, name) for candidate in candidates}) > 1]
@@ -93,9 +99,27 @@ def model_training_job(
 
     After a stop, a rerun keeps the models that were finished on the same input.
     """
-    warehouse, panel = _warehouse(spark, data_dir, output_dir), _split_panel(spark, data_dir)
+    return train_models(read_input(spark, data_dir, "model_panel"), _warehouse(spark, data_dir, output_dir), models)
+
+
+def model_training_from_raw(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Sequence[str] = MODELS
+) -> DataFrame:
+    """The training job for a delivery without a modelling table, which is built from the six raw inputs."""
+    warehouse = _warehouse(spark, data_dir, output_dir, RAW_TABLES)
+    table = build_modelling_table(spark, data_dir, warehouse.root.path)
+    numbered = with_position(table, ["week_end", "theme_name"], "row_id")
+    return train_models(numbered, warehouse, models)
+
+
+def train_models(panel: DataFrame, warehouse: Warehouse, models: Sequence[str] = MODELS) -> DataFrame:
+    """Check and split any modelling table, train the named models on it, and return their errors."""
+    if unknown := set(models) - set(MODELS):
+        raise ValueError(f"There is no model {', '.join(sorted(unknown))}; the models are {', '.join(MODELS)}.")
+    panel = features.with_split(conform(panel, INPUTS["model_panel"], "the modelling table"))
+    require_unique(panel, ["row_id"])
     trainings = [partial(_train, name, features.usable_rows(panel), warehouse) for name in models]
-    run_together(spark, [*trainings, partial(_write_split, panel, warehouse)])
+    run_together(warehouse.spark, [*trainings, partial(_write_split, panel, warehouse)])
     return stack({name: warehouse.read(f"reports/{name}/errors").drop("mae") for name in models}, "model")
 
 
@@ -119,8 +143,8 @@ def _train(name: str, rows: DataFrame, warehouse: Warehouse) -> None:
             warehouse.write(f"reports/{name}/search", search.table(warehouse.spark).coalesce(1))
         save_model(warehouse, name, model)
 
-    predictions = model.predict(rows).selectExpr("row_id", "split", f"{LABEL} AS actual", "prediction")
-    warehouse.build({f"predictions/{name}": lambda: predictions})
+    columns = ("row_id", "split", f"{LABEL} AS actual", "prediction")
+    warehouse.build({f"predictions/{name}": lambda: model.predict(rows).selectExpr(*columns)})
     warehouse.build({f"reports/{name}/errors": lambda: regression_report(warehouse.read(f"predictions/{name}"))})
 
 
@@ -131,8 +155,10 @@ def _write_split(panel: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def _warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    return Warehouse(spark, output_dir, input_stamp(spark, data_dir, ("model_panel",), ALL_FEATURES, tuning.GRIDS))
+def _warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None, inputs: tuple[str, ...] = ("model_panel",)
+) -> Warehouse:
+    return Warehouse(spark, output_dir, input_stamp(spark, data_dir, inputs, ALL_FEATURES, tuning.GRIDS))
 
 
 def _split_panel(spark: SparkSession, data_dir: str) -> DataFrame:

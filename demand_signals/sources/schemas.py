@@ -96,7 +96,7 @@ _READABLE_AS = {
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
-    """The declared columns of ``df`` in their declared types; raises ``SchemaError`` if it has other ideas."""
+    """The declared columns of ``df`` in their declared types; raises ``SchemaError`` if that cannot be."""
     found = {field.name.lower(): field.dataType for field in df.schema}
     columns, problems = [], []
     for field in schema:

@@ -4,6 +4,7 @@ No row is ever too late, so there are no watermarks and state is kept for good.
 heap, and is checkpointed beside the job's tables: a restart takes up exactly where the last run ended.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class StreamJob:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         running = []
         try:
-            with _unless_set(self._spark, _STATE_SETTINGS):
+            with _starting, _unless_set(self._spark, _STATE_SETTINGS):
                 for name, writer in self._writers.items():
                     progress = self._folder / "progress" / name
                     running.append(writer.trigger(**trigger).start(checkpointLocation=progress.path))

@@ -12,6 +12,7 @@ from demand_signals.modelling import features, linear
 from demand_signals.modelling.features import ALL_FEATURES, KEY_DRIVERS, LABEL
 from demand_signals.modelling.metrics import regression_report
 from demand_signals.modelling.store import load_model
+from demand_signals.operators.quality import DuplicateKeyError
 from demand_signals.plans import sales_drivers, sales_drivers_sql, sampled_training, scoring, training
 from demand_signals.sources.inputs import read_input
 from demand_signals.sources.schemas import SchemaError
@@ -176,6 +177,17 @@ def test_effects_from_the_raw_inputs(spark, data_dir, tmp_path):
     assert_rows(fitted.select(*by_hand.columns), records(by_hand), tolerance=1e-6)
 
 
+def test_training_can_start_from_the_raw_inputs_but_not_from_repeated_ids(spark, small_dir):
+    usable = with_derived_columns(run_sql(sales_drivers_sql.MODELLING_TABLE, small_dir).to_pandas()).dropna()
+    errors = training.model_training_from_raw(spark, small_dir, models=["linear"]).toPandas()
+    assert errors.row_count.sum() == len(usable)
+    assert (errors.r2 > 0.6).all()
+
+    rows = read_input(spark, small_dir, "model_panel")
+    with pytest.raises(DuplicateKeyError):
+        training.train_models(rows.union(rows), Warehouse(spark))
+
+
 def test_batch_scoring_covers_unlabelled_rows_and_checks_its_input(spark, data_dir, panel, tmp_path):
     known = panel.dropna(subset=[LABEL, *DRIVERS])
     coefficients = least_squares(known[["intercept", *DRIVERS]], known[LABEL])[0]

@@ -1,6 +1,6 @@
 """Every query that SQL can state gives what DuckDB gives: on sample data, on awkward rows and on no rows."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,7 +24,6 @@ from demand_signals.plans import (
     trends,
     trends_sql,
 )
-from demand_signals.session import run_together
 from demand_signals.streaming import jobs as streams
 from demand_signals.streaming import jobs_sql as streams_sql
 from tests.support import assert_matches_sql
@@ -101,9 +100,21 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, query):
-    def compare(data_dir: str) -> None:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
+    """The selected comparisons, under way. Planning a small query takes one core, so several run side by side."""
+
+    def compare(query, data_dir: str) -> None:
         assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
-    run_together(spark, [partial(compare, data_dir) for data_dir in (small_dir, awkward_dir, empty_dir)])
+    folders = {"sample": small_dir, "awkward": awkward_dir, "empty": empty_dir}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(c["query"], c["data"]): pool.submit(compare, c["query"], folders[c["data"]]) for c in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(comparisons, query, data):
+    comparisons[query, data].result()

@@ -105,7 +105,7 @@ def test_min_split_counts_the_rows_of_the_node_not_of_its_children(table):
 
 def test_the_search_takes_any_mix_of_tree_models(spark, awkward_dir):
     candidates = [TreeSettings(), TreeSettings(trees=5, bootstrap=True), TreeSettings(trees=3, step_size=0.3)]
-    search = training.tree_grid_search(spark, awkward_dir, candidates).toPandas()
+    search = training.tree_grid_search(spark, awkward_dir, candidates=candidates).toPandas()
     assert {"trees", "bootstrap", "step_size"} < set(search.columns)
     assert search.is_best.sum() == 1
     np.testing.assert_allclose(search.mean_r2, (search.fold1_r2 + search.fold2_r2) / 2)
