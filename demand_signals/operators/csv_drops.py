@@ -18,6 +18,8 @@ from demand_signals.operators.standardize import DATE_COLUMNS, parsed_date, with
 from demand_signals.sources.schemas import CALENDAR_KEY, CSV_HEADERS, INPUTS, TEXT
 from demand_signals.sources.scratch import checkpoint
 
+_LINES_PER_BLOCK = 1000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -147,11 +149,15 @@ def _with_headers(drops: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    """Each file's header and non-empty lines, with all their ``fields`` and the required ``cells`` among them."""
+    """Each file's header and non-empty lines, with all their ``fields`` and the required ``cells`` among them.
+
+    Parsing a line costs far more than moving it, so the lines of a long file are dealt out to many tasks.
+    """
     lines = (
         files.selectExpr("*", f"posexplode({csv_fields.split_lines("nvl(csv_text, '')")}) AS (index, text)")
         .where("index = 0 OR text != ''")
         .withColumn("line_no", F.expr("index + 1"))
+        .repartition("drop_id", F.expr(f"line_no div {_LINES_PER_BLOCK}"))
     )
     cells = f"transform(places, place -> {csv_fields.present('get(fields, place - 1)')})"
     split = with_costly_column(lines, "fields", F.expr(csv_fields.split_fields("text")))

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demand_signals.operators import repair
 from demand_signals.operators.joins import Lookup
 from demand_signals.sources.schemas import SALES_MEASURES
 
+_LABELS = ("vendor", "theme_id", "theme_name")
 _SUMS = ("row_count", *SALES_MEASURES)
 
 
@@ -40,7 +42,14 @@ def attach_theme_names(weekly: DataFrame, theme: DataFrame) -> DataFrame:
 def merge_sales(sales: DataFrame, lookups: ProductLookups) -> DataFrame:
     """Every sales line under each of its labels. The lookups meet first, so the lines are joined once."""
     labelled = Lookup.of(lookups.labels()).join(sales, ["product_id"])
-    return labelled.select(*sales.columns, "vendor", "theme_id", "theme_name")
+    return labelled.select(*sales.columns, *_LABELS)
+
+
+def repair_and_merge_sales(sales: DataFrame, lookups: ProductLookups) -> DataFrame:
+    """``merge_sales`` of ``repair_sales``, with the rates riding on the labels to save a scan and a join."""
+    rated_labels = lookups.labels().join(repair.product_rates(sales), "product_id", "left")
+    imputed = repair.impute_zero_by_rate(Lookup.of(rated_labels).join(sales, ["product_id"]))
+    return repair.drop_zero_rows(imputed).select(*sales.columns, *_LABELS)
 
 
 def label_totals(product_totals: DataFrame, lookups: ProductLookups, sums: Sequence[str] = _SUMS) -> DataFrame:

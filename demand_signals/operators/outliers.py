@@ -4,6 +4,7 @@ Learning bounds and applying them are separate steps, so that bounds from traini
 any rows. Missing values are never outliers, and a column with too few values gets no bounds.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import nan_to_null, sql_double
 from demand_signals.operators.joins import Lookup
-from demand_signals.operators.quantiles import exact_quantiles, sketch_accuracy
+from demand_signals.operators.quantiles import column_quantiles
 
 Bounds = Mapping[str, tuple[float, float]]
 
 
 def percentile_bounds(df: DataFrame, columns: Sequence[str], low: float = 0.01, high: float = 0.99) -> Bounds:
     """The exact ``low`` and ``high`` quantiles of each column."""
-    found = exact_quantiles(df, columns, [low, high])
+    found = column_quantiles(df, columns, [low, high])
     return {column: tuple(quantiles.values) for column, quantiles in found.items() if quantiles.value_count}
 
 
@@ -62,14 +63,14 @@ def cap_outliers(df: DataFrame, bounds: Bounds) -> DataFrame:
 
 def iqr_outliers(df: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
     """The rows more than ``reach`` interquartile ranges beyond the quartiles, with those fences."""
-    q1, q3 = exact_quantiles(df, [column], [0.25, 0.75])[column].values
+    q1, q3 = column_quantiles(df, [column], [0.25, 0.75])[column].values
     fenced = df.withColumns(_fences(_constant(q1), _constant(q3), reach))
     return fenced.where(_beyond_fences(column))
 
 
 def box_stats(df: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
     """One row with the figures of a box plot. Whiskers end at the furthest values within the fences."""
-    q1, median, q3 = map(_constant, exact_quantiles(df, [column], [0.25, 0.5, 0.75])[column].values)
+    q1, median, q3 = map(_constant, column_quantiles(df, [column], [0.25, 0.5, 0.75])[column].values)
     value, outlying = nan_to_null(column), _beyond_fences(column)
     return df.withColumns(_fences(q1, q3, reach)).agg(
         F.count(value).alias("value_count"),
@@ -87,7 +88,8 @@ def estimated_outlier_counts(
 ) -> DataFrame:
     """Per ``key``: estimated quartiles, their fences, and the exact number of values beyond those fences."""
     values = df.select(key, nan_to_null(column).alias(column)).dropna()
-    sketch = F.percentile_approx(column, [0.25, 0.75], sketch_accuracy(rank_error))
+    # Twice the nominal accuracy leaves room for the error that merging sketches adds.
+    sketch = F.percentile_approx(column, [0.25, 0.75], math.ceil(2 / rank_error))
     quartiles = values.groupBy(key).agg(sketch[0].alias("q1"), sketch[1].alias("q3"))
     fences = quartiles.withColumns(_fences(F.col("q1"), F.col("q3"), reach))
     return (

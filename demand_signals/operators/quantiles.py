@@ -1,14 +1,15 @@
 """Exact and estimated quantiles of whole columns.
 
-Spark's exact ``percentile`` gathers every distinct value in one task. Here a histogram finds the narrow range
-that holds each wanted rank, and finer histograms of just those ranges follow until the value is known. A pass
-is one scan with a small, bounded result, and each narrows the ranges about four-thousandfold.
+Spark's ``percentile`` gathers every distinct value in one task, and ``percentile_approx`` every task's sketch.
+Here a histogram finds the narrow range that holds each wanted rank, and finer histograms of just those ranges
+follow until the value is known. A pass is one scan with a small, bounded result. The first is usually enough
+for an estimate, and each further one narrows the ranges about four-thousandfold.
 """
 
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import nan_to_null, sql_double
 
-_BUCKETS_PER_DOUBLING = 64
+_BUCKETS_PER_DOUBLING = 128
 _BUCKETS_PER_RANGE = 4096
 
 
@@ -39,63 +40,44 @@ class _Range(NamedTuple):
     last: int
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, Quantiles]:
-    """Quantiles interpolated linearly at position ``p * (n - 1)``, skipping null and NaN."""
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.0
+) -> dict[str, Quantiles]:
+    """Quantiles interpolated linearly at position ``p * (n - 1)``, skipping null and NaN.
+
+    They are exact unless a ``rank_error`` lets them be off by that share of the values, which saves passes.
+    """
     numbers = F.array(*[nan_to_null(column) for column in columns])
     values = df.select(F.posexplode(numbers).alias("col", "value")).where("value IS NOT NULL")
-    by_magnitude = _histograms(values, "col", "signum(value)", f"floor(log2(abs(value)) * {_BUCKETS_PER_DOUBLING})")
-    buckets = {column: _ranges(column, 0, histogram) for column, histogram in by_magnitude.items()}
+    magnitude = f"floor(log2(abs(value)) * {_BUCKETS_PER_DOUBLING})"
+    histograms = _histograms(values, "col", "signum(value)", magnitude)
+    ranges = {column: _ranges(column, 0, histogram) for column, histogram in histograms.items()}
+    counts = {column: ranges[column][-1].last + 1 for column in ranges}
 
     # Fractions keep a position such as 0.3 * 10 from landing a hair beside its rank.
     shares = [Fraction(p).limit_denominator(10**9) for p in probabilities]
-    positions = {column: [share * ranges[-1].last for share in shares] for column, ranges in buckets.items()}
+    positions = {column: [share * (count - 1) for share in shares] for column, count in counts.items()}
     wanted = {
-        (rank, _range_holding(buckets[column], rank))
-        for column in buckets
+        (rank, _range_holding(ranges[column], rank))
+        for column in ranges
         for position in positions[column]
         for rank in (math.floor(position), math.ceil(position))
     }
-    at_rank = _values_at_ranks(values, wanted)
+    at_rank = _values_at_ranks(values, wanted, {column: rank_error * count for column, count in counts.items()})
 
     def interpolated(column: int, position: Fraction) -> float:
         below, above = at_rank[column, math.floor(position)], at_rank[column, math.ceil(position)]
         return below if below == above or math.isinf(below) else below + (above - below) * float(position % 1)
 
-    return {
-        name: Quantiles(buckets[column][-1].last + 1, [interpolated(column, p) for p in positions[column]])
-        if column in buckets
-        else Quantiles(0, [None] * len(probabilities))
-        for column, name in enumerate(columns)
-    }
-
-
-def estimated_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
-) -> DataFrame:
-    """Per column and percent, a value whose rank is within ``rank_error`` of the quantile's. One scan."""
-    shares = [percent / 100 for percent in percents]
-
-    def summary(column: str):
-        value = nan_to_null(column)
-        estimates = F.percentile_approx(value, shares, sketch_accuracy(rank_error))
-        return F.struct(F.lit(column).alias("measure"), F.count(value).alias("n"), estimates.alias("estimates"))
-
-    return (
-        df.agg(F.array(*map(summary, columns)).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
-        .selectExpr("measure", "percent", "n AS value_count", "estimates[index] AS value")
-    )
-
-
-def sketch_accuracy(rank_error: float) -> int:
-    """The ``percentile_approx`` accuracy for a rank error, with room for what merging sketches adds."""
-    return math.ceil(2 / rank_error)
+    found = dict.fromkeys(columns, Quantiles(0, [None] * len(probabilities)))
+    for column, count in counts.items():
+        found[columns[column]] = Quantiles(count, [interpolated(column, position) for position in positions[column]])
+    return found
 
 
 def quantile_bins(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Add each value's equal-frequency ``bin`` and its edges. A value on an edge takes the lower bin."""
-    edges = exact_quantiles(df, [column], [k / bins for k in range(bins + 1)])[column].values
+    edges = column_quantiles(df, [column], [k / bins for k in range(bins + 1)])[column].values
     edges = [F.lit(edge).cast("double") for edge in edges]
     value = nan_to_null(column)
     edges_below = sum(((value > edge).cast("int") for edge in edges[1:-1]), F.when(value.isNotNull(), 0))
@@ -105,16 +87,17 @@ def quantile_bins(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     )
 
 
-def _values_at_ranks(values: DataFrame, wanted: set[tuple[int, _Range]]) -> dict[tuple[int, int], float]:
-    """Narrow the range of every wanted rank until the rank lies at its end or it holds a single value."""
+def _values_at_ranks(
+    values: DataFrame, wanted: set[tuple[int, _Range]], slack: Mapping[int, float]
+) -> dict[tuple[int, int], float]:
+    """Narrow each wanted rank's range until it holds one value, or an end is within its column's ``slack``."""
     found = {}
     while True:
         undecided = set()
         for rank, span in wanted:
-            if rank == span.first or span.low == span.high:
-                found[span.column, rank] = span.low
-            elif rank == span.last:
-                found[span.column, rank] = span.high
+            distance, nearest_end = min((rank - span.first, span.low), (span.last - rank, span.high))
+            if distance <= slack[span.column] or span.low == span.high:
+                found[span.column, rank] = nearest_end
             else:
                 undecided.add((rank, span))
         if not undecided:

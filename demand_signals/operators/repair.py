@@ -18,50 +18,62 @@ from demand_signals.sources.schemas import DOLLARS, POUNDS, SALES_MEASURES, UNIT
 REPAIRED_MEASURES = (DOLLARS, POUNDS)
 
 
-def has_zero(measures: Sequence[str] = REPAIRED_MEASURES) -> Column:
-    """Whether any of the ``measures`` is zero. Null is not zero."""
-    return F.expr(" OR ".join(f"{measure} <=> 0" for measure in measures))
+def has_zero() -> Column:
+    """Whether a row's dollars or pounds are zero. Null is not zero."""
+    return F.expr(" OR ".join(f"{measure} <=> 0" for measure in REPAIRED_MEASURES))
 
 
-def impute_zero_by_rate(df: DataFrame, key: str, measures: Sequence[str], basis: str) -> DataFrame:
-    """Replace each zero in ``measures`` with the row's ``basis`` times the rate of its ``key``.
+def product_rates(sales: DataFrame) -> DataFrame:
+    """The dollar and pound rates of the products that have a zero to repair."""
+    products = sales.groupBy("product_id").agg(F.bool_or(has_zero()).alias("needed"), *_rates())
+    return products.where("needed").drop("needed")
 
-    Only the few rows with a zero meet the rates; all others pass through without a shuffle.
-    """
-    unreported = has_zero(measures)
-    rates = (
-        df.groupBy(key)
-        .agg(
-            F.bool_or(unreported).alias("needed"),
-            *[F.expr(f"{_rate(measure, basis)} AS {measure}_rate") for measure in measures],
-        )
-        .where("needed")
-        .drop("needed")
-    )
-    rated = Lookup.of(rates).join(df.where(unreported), [key], "left")
-    return df.where(~unreported).unionByName(_apply_rates(rated, measures, basis))
+
+def impute_zero_by_rate(rated: DataFrame) -> DataFrame:
+    """Replace the zeros of rows that carry their product's rates, and drop the rates."""
+    imputed = {m: F.expr(f"IF({m} = 0, nvl({m}_rate, 0) * {UNITS}, {m})") for m in REPAIRED_MEASURES}
+    return rated.withColumns(imputed).drop(*[f"{measure}_rate" for measure in REPAIRED_MEASURES])
 
 
-def drop_zero_rows(df: DataFrame, measures: Sequence[str] = REPAIRED_MEASURES) -> DataFrame:
-    """The rows in which none of the ``measures`` is zero."""
-    return df.where(~has_zero(measures))
+def drop_zero_rows(imputed: DataFrame) -> DataFrame:
+    """Leave out the rows that are beyond repair."""
+    return imputed.where(~has_zero())
 
 
 def repair_sales(sales: DataFrame) -> DataFrame:
-    """The dated sales lines with their zeros repaired, less the lines beyond repair."""
-    return drop_zero_rows(impute_zero_by_rate(sales, "product_id", REPAIRED_MEASURES, UNITS))
+    """The repaired lines. Only the few with a zero meet the rates; all others pass without a shuffle."""
+    rated = Lookup.of(product_rates(sales)).join(sales.where(has_zero()), ["product_id"])
+    return sales.where(~has_zero()).unionByName(drop_zero_rows(impute_zero_by_rate(rated)))
+
+
+def subtotals(sales: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:
+    """Sum and count (``row_count``) the lines that agree in product, in ``by`` and in the sign of each measure.
+
+    Such a sum is zero or null only if all its lines are, and the repair is linear in units, so repairing a
+    subtotal equals summing its repaired lines. ``by`` should be a calendar period: then a product is left with
+    a handful of rows per period, however many lines it had.
+    """
+    periods = [value.alias(name) for name, value in (by or {}).items()]
+    signs = " + ".join(f"{4**n} * nvl(int(signum({measure})), 2)" for n, measure in enumerate(SALES_MEASURES))
+    return (
+        sales.groupBy("product_id", *periods, F.expr(f"{signs} AS signs"))
+        .agg(F.expr("count(*) AS row_count"), *[F.expr(f"sum({m}) AS {m}") for m in SALES_MEASURES])
+        .drop("signs")
+    )
+
+
+def with_rates(summed: DataFrame, keys: Sequence[str] = ("product_id",)) -> DataFrame:
+    """Add the rates to ``subtotals``, taken over those that share the ``keys``."""
+    return summed.select("*", *_rates(f"OVER (PARTITION BY {', '.join(keys)})"))
 
 
 def imputed_totals(sales: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:
-    """Like ``repaired_totals``, but still holding the lines beyond repair."""
-    return _apply_rates(_rated_subtotals(sales, by or {}), REPAIRED_MEASURES, UNITS)
+    """The ``subtotals`` after imputation, still holding the lines beyond repair."""
+    return impute_zero_by_rate(with_rates(subtotals(sales, by)))
 
 
 def repaired_totals(sales: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:
-    """Subtotals of the repaired sales by product and the calendar expressions in ``by``.
-
-    A product and period can have a few subtotals. Each has the three measures and a ``row_count``.
-    """
+    """The ``subtotals`` of the repaired lines."""
     return drop_zero_rows(imputed_totals(sales, by))
 
 
@@ -69,7 +81,7 @@ def audit_repair(sales: DataFrame) -> DataFrame:
     """Per product and measure with zeros: the rate, and how many zeros were repaired, stayed or went null."""
     per_measure = ", ".join(f"'{measure}', {measure}, {measure}_rate" for measure in REPAIRED_MEASURES)
     zeros = (
-        _rated_subtotals(sales, {})
+        with_rates(subtotals(sales))
         .selectExpr("*", f"stack({len(REPAIRED_MEASURES)}, {per_measure}) AS (measure, reported, rate)")
         .where("reported = 0")
         .withColumn("added", F.expr(f"rate * {UNITS}"))
@@ -83,28 +95,9 @@ def audit_repair(sales: DataFrame) -> DataFrame:
     )
 
 
-def _rated_subtotals(sales: DataFrame, by: Mapping[str, Column]) -> DataFrame:
-    """Sum the lines that agree in product, period and the sign of each measure, then add the rates.
-
-    Such a sum is zero or null only if all its lines are, and the repair is linear in units, so repairing
-    the subtotal equals summing the repaired lines. However many lines a product has, it reaches the window
-    as a handful of rows per period.
-    """
-    signs = " + ".join(f"{4**n} * nvl(int(signum({m})), 2)" for n, m in enumerate(SALES_MEASURES))
-    subtotals = (
-        sales.groupBy("product_id", *[value.alias(name) for name, value in by.items()], F.expr(f"{signs} AS signs"))
-        .agg(F.expr("count(*) AS row_count"), *[F.expr(f"sum({m}) AS {m}") for m in SALES_MEASURES])
-        .drop("signs")
-    )
-    per_product = "OVER (PARTITION BY product_id)"
-    return subtotals.selectExpr("*", *[f"{_rate(m, UNITS, per_product)} AS {m}_rate" for m in REPAIRED_MEASURES])
-
-
-def _rate(measure: str, basis: str, window: str = "") -> str:
-    reported_basis = f"sum(IF({measure} <=> 0, NULL, {basis})) {window}"
-    return f"coalesce(try_divide(sum({measure}) {window}, {reported_basis}), 0)"
-
+def _rates(window: str = "") -> list[Column]:
+    def rate(measure: str) -> Column:
+        reported_units = f"sum(IF({measure} <=> 0, NULL, {UNITS})) {window}"
+        return F.expr(f"nvl(try_divide(sum({measure}) {window}, {reported_units}), 0) AS {measure}_rate")
 
-def _apply_rates(df: DataFrame, measures: Sequence[str], basis: str) -> DataFrame:
-    filled = {m: F.expr(f"IF({m} = 0, coalesce({m}_rate, 0) * {basis}, {m})") for m in measures}
-    return df.withColumns(filled).drop(*[f"{measure}_rate" for measure in measures])
+    return [rate(measure) for measure in REPAIRED_MEASURES]

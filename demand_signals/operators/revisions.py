@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_signals.functions.dates import date_from_key, week_end
+from demand_signals.operators import repair
 from demand_signals.operators.columns import stack
 from demand_signals.operators.joins import Lookup
 from demand_signals.operators.merging import ProductLookups, label_totals
-from demand_signals.operators.repair import has_zero, repaired_totals
 from demand_signals.operators.standardize import dated_sales
 from demand_signals.sources.schemas import CALENDAR_KEY, POUNDS, SALES_MEASURES
 
@@ -43,27 +43,31 @@ def unapplied_revisions(revisions: DataFrame, stored_sales: DataFrame) -> DataFr
 
 def weekly_theme_totals(product_sales: DataFrame, lookups: ProductLookups) -> DataFrame:
     """Per week and theme: the merged sales rows, how many of them have a weight, and their pounds."""
-    return _by_theme_week(repaired_totals(dated_sales(product_sales), {"day": F.col("sale_date")}), lookups)
+    return _by_theme_week(repair.repaired_totals(dated_sales(product_sales), {"day": F.col("sale_date")}), lookups)
 
 
 def refreshed_theme_totals(
-    totals: DataFrame, old_sales: DataFrame, new_sales: DataFrame, changes: DataFrame, lookups: ProductLookups
+    totals: DataFrame, product_sales: DataFrame, changes: DataFrame, lookups: ProductLookups
 ) -> DataFrame:
-    """The ``weekly_theme_totals`` of ``old_sales``, updated for the ``changes`` that made it ``new_sales``.
+    """The ``weekly_theme_totals`` of ``product_sales``, updated for the revised rows in ``changes``.
 
     A revision replaces some lines and moves the repair rate of their product. So only the replaced lines and
-    that product's lines with a zero are taken out and put back; its other lines merely feed the rate.
+    that product's lines with a zero are taken out and put back. Its other lines merely feed the rate, and are
+    summed without their day.
     """
-    replaced = Lookup.of(dated_sales(changes).selectExpr("sale_date", "product_id", "true AS replaced"))
-    products = Lookup.of(replaced.rows.select("product_id").distinct())
-
-    def affected(sales: DataFrame, sign: int) -> DataFrame:
-        lines = products.join(dated_sales(sales), ["product_id"], "left_semi")
-        lines = replaced.join(lines, ["sale_date", "product_id"], "left")
-        subtotals = repaired_totals(lines, {"day": F.when(F.col("replaced") | has_zero(), F.col("sale_date"))})
-        return subtotals.where("day IS NOT NULL").withColumns({n: F.col(n) * sign for n in ("row_count", POUNDS)})
-
-    moves = _by_theme_week(affected(old_sales, -1).unionByName(affected(new_sales, 1)), lookups)
+    revised = dated_sales(changes)
+    replaced = Lookup.of(revised.selectExpr("sale_date", "product_id", "'before' AS only"))
+    lines = replaced.narrow(dated_sales(product_sales), ["product_id"])
+    lines = replaced.join(lines, ["sale_date", "product_id"], "left")
+    lines = lines.unionByName(revised.withColumn("only", F.lit("after")))
+
+    day_if_affected = F.when(F.col("only").isNotNull() | repair.has_zero(), F.col("sale_date"))
+    summed = repair.subtotals(lines, {"day": day_if_affected, "only": F.col("only")})
+    states = summed.withColumn("state", F.expr("explode(array('before', 'after'))")).where("nvl(only, state) = state")
+    repaired = repair.drop_zero_rows(repair.impute_zero_by_rate(repair.with_rates(states, ["product_id", "state"])))
+
+    signed = {name: F.expr(f"IF(state = 'before', -{name}, {name})") for name in ("row_count", POUNDS)}
+    moves = _by_theme_week(repaired.where("day IS NOT NULL").withColumns(signed), lookups)
     entries = totals.unionByName(moves).groupBy(*THEME_WEEK)
     return entries.agg(*[F.sum(name).alias(name) for name in _TALLIES]).where("row_count > 0")
 

@@ -32,7 +32,9 @@ def with_parsed_dates(raw: DataFrame) -> DataFrame:
 
 def undated_rows(raw: DataFrame, date_column: str) -> DataFrame:
     """The rows to quarantine because they have no real date, as delivered and with that reason."""
-    return raw.where(parsed_date(date_column).isNull()).withColumn("reason", F.lit("no_real_date"))
+    undated = raw.where(parsed_date(date_column).isNull()).withColumn("reason", F.lit("no_real_date"))
+    # They are few and scattered, and would otherwise be written as one tiny file per input split.
+    return undated if raw.isStreaming else undated.hint("rebalance")
 
 
 def dated_sales(product_sales: DataFrame) -> DataFrame:

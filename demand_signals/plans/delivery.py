@@ -82,7 +82,7 @@ class Delivery:
     def merged_sales(self) -> DataFrame:
         """The repaired sales line by line, under each of their vendors and themes."""
         self.check("product_sales", *LOOKUP_TABLES)
-        return merging.merge_sales(repair.repair_sales(self.sales), self.lookups)
+        return merging.repair_and_merge_sales(self.sales, self.lookups)
 
     def merged_totals(self, *by: str) -> DataFrame:
         """``merged_sales`` summed by theme and any of ``vendor``, ``year`` and ``month``, at far less cost."""

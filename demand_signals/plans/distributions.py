@@ -12,13 +12,15 @@ from demand_signals.plans.delivery import Delivery
 from demand_signals.sources.inputs import read_input, stored_position
 from demand_signals.sources.literals import small_table
 from demand_signals.sources.schemas import CALENDAR_KEY, DOLLARS, SALES_MEASURES, UNITS
+from demand_signals.sources.scratch import scratch_table
 
 PERCENTS = (1, 25, 50, 75, 99)
 
 
-def sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0) -> DataFrame:
     """The exact quartiles and outer percentiles of dollars, units and pounds."""
-    found = quantiles.exact_quantiles(_sales(spark, data_dir), SALES_MEASURES, [p / 100 for p in PERCENTS])
+    shares = [percent / 100 for percent in PERCENTS]
+    found = quantiles.column_quantiles(_sales(spark, data_dir), SALES_MEASURES, shares, rank_error)
     rows = [
         (measure, percent, value_count, value)
         for measure, (value_count, values) in found.items()
@@ -28,8 +30,8 @@ def sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same quantiles from a single scan, each within a thousandth of its true rank."""
-    return quantiles.estimated_quantiles(_sales(spark, data_dir), SALES_MEASURES, PERCENTS)
+    """The same quantiles to within a thousandth of their true rank, usually from a single scan."""
+    return sales_quantiles(spark, data_dir, rank_error=0.001)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ def cap_outliers_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_theme_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dollar outliers among each theme's merged sales, against fences from estimated quartiles."""
-    return outliers.estimated_outlier_counts(Delivery(spark, data_dir).merged_sales(), "theme_id", DOLLARS)
+    # Quartiles and counts take a pass each, and reading two stored columns is cheaper than merging again.
+    dollars = scratch_table(Delivery(spark, data_dir).merged_sales().select("theme_id", DOLLARS))
+    return outliers.estimated_outlier_counts(dollars, "theme_id", DOLLARS)
 
 
 def price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

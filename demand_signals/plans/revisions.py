@@ -54,8 +54,8 @@ def update_theme_totals(sales: KeyedTable, lookups: ProductLookups, warehouse: W
     if reflected is None or (changes := sales.changes_since(reflected)) is None:
         totals = revisions.weekly_theme_totals(sales.read(target), lookups)
     else:
-        old, new = sales.read(reflected), sales.read(target)
-        totals = revisions.refreshed_theme_totals(warehouse.read("stored/theme_sales"), old, new, changes, lookups)
+        outdated = warehouse.read("stored/theme_sales")
+        totals = revisions.refreshed_theme_totals(outdated, sales.read(reflected), changes, lookups)
 
     written = stored.publish(lambda folder: totals.write.parquet(folder.path), f"{prefix}{target}")
     return warehouse.spark.read.schema(totals.schema).parquet(written.folder.path)

@@ -46,9 +46,9 @@ def product_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decompose_common_themes(signals: Signals) -> DataFrame:
     """The weekly pounds of each common theme, split into trend, yearly season and residual."""
-    common = alignment.keep_common_themes(signals.theme_totals(week_end=week_end("date")))
-    pounds = common.where("source = 'sales'").selectExpr("theme_name", "week_end", "total AS observed")
-    weekly = timeseries.fill_gaps(pounds, ["theme_name"], "week_end", "week")
+    common = alignment.with_search_and_social(signals.sales, signals.search, signals.social)
+    pounds = common.select("theme_name", week_end("sale_date").alias("week_end"), F.col(POUNDS).alias("observed"))
+    weekly = timeseries.gapless_sum(pounds, ["theme_name"], "week_end", "week", ["observed"])
     return timeseries.seasonal_decompose(weekly, ["theme_name"], "week_end")
 
 

@@ -38,7 +38,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for the state of a loop.
+    """Like ``checkpoint``, but as Parquet: for large tables, and for the state of a loop.
 
     A checkpoint inherits the size estimate of its plan, and self-joins square that estimate on every turn
     until planning stalls. A written table is simply as large as its files.

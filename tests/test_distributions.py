@@ -15,7 +15,7 @@ def assert_rank_within(values: np.ndarray, estimate: float, share: float, error:
     assert (values <= estimate).sum() >= (share - error) * len(values) - 1
 
 
-def test_exact_quantiles_of_hard_distributions_match_numpy(table):
+def test_quantiles_of_hard_distributions_match_numpy(table):
     draw, size = np.random.default_rng(5), 30_000
     columns = {
         "long_tail": draw.lognormal(3, 4, size) * draw.choice([-1, 1], size),
@@ -26,14 +26,18 @@ def test_exact_quantiles_of_hard_distributions_match_numpy(table):
     }
     shares = [0, 0.01, 0.25, 1 / 3, 0.5, 0.99, 1]
     df = table(", ".join(f"{name} double" for name in columns), *zip(*columns.values(), strict=True))
-    for name, found in quantiles.exact_quantiles(df.repartition(5), list(columns), shares).items():
+    for name, found in quantiles.column_quantiles(df.repartition(5), list(columns), shares).items():
         assert found.value_count == np.count_nonzero(~np.isnan(columns[name]))
         np.testing.assert_allclose(found.values, np.nanquantile(columns[name], shares), rtol=1e-13)
+    for name, found in quantiles.column_quantiles(df, list(columns), shares, rank_error=0.001).items():
+        assert found.values == sorted(found.values)
+        for share, estimate in zip(shares, found.values, strict=True):
+            assert_rank_within(columns[name][~np.isnan(columns[name])], estimate, share, 0.001)
 
 
 def test_infinite_values_are_ranked_like_any_other(table):
     df = table("x double", (-math.inf,), (1.0,), (2.0,), (math.inf,), (math.inf,))
-    assert quantiles.exact_quantiles(df, ["x"], [0.1, 0.375, 0.9])["x"] == (5, [-math.inf, 1.5, math.inf])
+    assert quantiles.column_quantiles(df, ["x"], [0.1, 0.375, 0.9])["x"] == (5, [-math.inf, 1.5, math.inf])
 
 
 def test_a_value_on_an_edge_takes_the_lower_bin(table):
