@@ -13,7 +13,7 @@ from demand_signals.functions.dates import week_end
 from demand_signals.functions.numbers import total
 from demand_signals.operators.columns import stack
 from demand_signals.operators.market import CLIENT
-from demand_signals.operators.timeseries import resample_sum
+from demand_signals.operators.timeseries import gapless_sum, resample_sum
 from demand_signals.sources.schemas import DOLLARS, POUNDS, SEARCH_MEASURES, UNITS
 
 SOURCES = ("sales", "search", "social")
@@ -64,6 +64,13 @@ def with_search_and_social(sales: DataFrame, search: DataFrame, social: DataFram
     return sales
 
 
+def common_weekly_pounds(signals: Signals) -> DataFrame:
+    """The ``observed`` pounds of each common theme, for every week from its first sale to its last."""
+    common = with_search_and_social(signals.sales, signals.search, signals.social)
+    pounds = common.select("theme_name", week_end("sale_date").alias("week_end"), F.col(POUNDS).alias("observed"))
+    return gapless_sum(pounds, ["theme_name"], "week_end", "week", ["observed"])
+
+
 def align_signals(signals: Signals) -> DataFrame:
     """Pounds, searches and posts side by side, for every week and theme that has all three."""
     measures = [POUNDS, "google_search_volume", "total_search_volume", "total_post"]

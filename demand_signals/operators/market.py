@@ -97,13 +97,6 @@ def client_positioning(sales: DataFrame, client: str = CLIENT) -> DataFrame:
     )
 
 
-def themes_per_vendor(sales: DataFrame) -> DataFrame:
-    """In how many themes each vendor sells, beside the number that the whole market covers."""
-    sold = checkpoint(sales.select("vendor", "theme_id").distinct())
-    counts = sold.where("vendor IS NOT NULL").groupBy("vendor").agg(F.count("*").alias("theme_count"))
-    return counts.withColumn("market_theme_count", sold.agg(F.count_distinct("theme_id")).scalar())
-
-
 def _vendor_totals(sales: DataFrame, *keys: str) -> DataFrame:
     return sales.groupBy(*keys, "vendor").agg(total(POUNDS).alias("vendor_lbs"))
 

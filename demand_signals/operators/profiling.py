@@ -8,6 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, NumericType, StructField
 
 from demand_signals.functions.numbers import percent
 from demand_signals.operators.columns import columns_of_kind, union_all, without_nan
@@ -17,48 +18,32 @@ MISSING_TOKEN = "NA"
 
 _DATE_TYPES = ("date", "timestamp", "timestamp_ntz")
 
+# Values of all columns are counted together, each in the slot of its type so that none is rounded or spelled out.
+_SLOTS = {"whole": "BIGINT", "fraction": "DOUBLE", "day": "DATE", "text": "STRING"}
+
 
 def variable_summary(df: DataFrame) -> DataFrame:
     """Per column: its kind, its filled and exact distinct counts, and its extremes."""
-    numeric = columns_of_kind(df, "numeric")
-    kinds = [
-        "numeric" if name in numeric else "date" if stored in _DATE_TYPES else "text" for name, stored in df.dtypes
-    ]
-    # Each stored type keeps a slot of its own, so that large ids are not rounded into one another.
-    slots = {stored: f"slot_{n}" for n, stored in enumerate(dict.fromkeys(stored for _, stored in df.dtypes))}
-    cells = ", ".join(
-        ", ".join([str(index), *[f"`{name}`" if stored == slot else f"CAST(NULL AS {slot})" for slot in slots]])
-        for index, (name, stored) in enumerate(df.dtypes)
-    )
-    value_counts = (
-        without_nan(df)
-        .selectExpr(f"stack({len(df.columns)}, {cells}) AS (index, {', '.join(slots.values())})")
-        .dropna(how="all", subset=list(slots.values()))
-        .groupBy("index", *slots.values())
-        .count()
+    cells = _array_of(_cell(index, field) for index, field in enumerate(df.schema))
+    values = without_nan(df).select(F.inline(cells)).dropna(how="all", subset=list(_SLOTS))
+    kinds = {"whole": "numeric", "fraction": "numeric", "day": "date", "text": "text"}
+    columns = small_table(
+        df.sparkSession,
+        [(index, field.name, kinds[_slot_of(field)]) for index, field in enumerate(df.schema)],
+        "index int, column_name string, kind string",
     )
-
-    numeric_slots = {slots[stored] for name, stored in df.dtypes if name in numeric}
-    extremes = []
-    for label, target, members in (
-        ("number", "DOUBLE", numeric_slots),
-        ("text", "STRING", set(slots.values()) - numeric_slots),
-    ):
-        value = ", ".join(f"CAST({slot} AS {target})" for slot in sorted(members))
-        for end in ("min", "max"):
-            figure = f"{end}(coalesce({value}))" if members else f"CAST(NULL AS {target})"
-            extremes.append(F.expr(f"{figure} AS {end}_{label}"))
-
-    every_column = small_table(df.sparkSession, [(index,) for index in range(len(kinds))], "index int")
     return (
-        union_all([value_counts, every_column])
+        union_all([values.groupBy("index", *_SLOTS).count(), columns])
         .groupBy("index")
         .agg(
-            F.expr(f"elt(index + 1, {', '.join(map(_text, df.columns))}) AS column_name"),
-            F.expr(f"elt(index + 1, {', '.join(map(_text, kinds))}) AS kind"),
-            F.expr("coalesce(sum(count), 0) AS filled_count"),
+            F.expr("max(column_name) AS column_name"),
+            F.expr("max(kind) AS kind"),
+            F.expr("nvl(sum(count), 0) AS filled_count"),
             F.expr("count(count) AS distinct_count"),
-            *extremes,
+            F.expr("min(nvl(fraction, double(whole))) AS min_number"),
+            F.expr("max(nvl(fraction, double(whole))) AS max_number"),
+            F.expr("min(nvl(text, string(day))) AS min_text"),
+            F.expr("max(nvl(text, string(day))) AS max_text"),
         )
         .drop("index")
     )
@@ -158,6 +143,18 @@ def column_overview(reports: DataFrame) -> DataFrame:
     )
 
 
+def _slot_of(field: StructField) -> str:
+    for data_type, slot in ((IntegralType, "whole"), (NumericType, "fraction"), (DateType, "day")):
+        if isinstance(field.dataType, data_type):
+            return slot
+    return "text"
+
+
+def _cell(index: int, field: StructField) -> str:
+    values = dict.fromkeys(_SLOTS, "NULL") | {_slot_of(field): f"`{field.name}`"}
+    return ", ".join([f"{index} AS index", *[f"CAST({values[slot]} AS {_SLOTS[slot]}) AS {slot}" for slot in _SLOTS]])
+
+
 def _missing_figures(df: DataFrame, tokens: Sequence[str]) -> Column:
     text, listed = columns_of_kind(df, "text"), ", ".join(map(_text, tokens))
 

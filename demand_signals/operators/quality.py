@@ -43,16 +43,15 @@ def orphan_keys(referring: DataFrame, column: str, lookups: Mapping[str, DataFra
     Each lookup is a single column of ids. The rows are counted first, so a frequent id joins only once.
     """
     ids = referring.groupBy(F.col(column).alias("missing_id")).agg(F.count("*").alias("row_count")).dropna()
-    orphans = {name: ids.join(known.toDF("missing_id"), "missing_id", "left_anti") for name, known in lookups.items()}
-    return stack(orphans, "lookup_name")
+    known = {name: lookup.toDF("missing_id").distinct() for name, lookup in lookups.items()}
+    return stack({name: ids.join(known[name], "missing_id", "left_anti") for name in known}, "lookup_name")
 
 
 def row_loss(counts: DataFrame) -> DataFrame:
     """Turn one row of successive row counts, each named after the step that left it, into a row per step."""
     steps = [f"'{after}', `{before}`, `{after}`" for before, after in pairwise(counts.columns)]
-    return counts.selectExpr(f"stack({len(steps)}, {', '.join(steps)}) AS (step, rows_before, rows_after)").withColumn(
-        "lost_pct", percent(F.expr("rows_before - rows_after"), "rows_before")
-    )
+    per_step = counts.selectExpr(f"stack({len(steps)}, {', '.join(steps)}) AS (step, rows_before, rows_after)")
+    return per_step.withColumn("lost_pct", percent(F.expr("rows_before - rows_after"), "rows_before"))
 
 
 def sales_row_counts(stored: DataFrame, dated: DataFrame, lookups: ProductLookups) -> DataFrame:
@@ -119,25 +118,5 @@ def detect_granularity(series: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def themes_per_platform(search: DataFrame) -> DataFrame:
-    """The distinct themes of each search platform, per year and over all years."""
-    seen = search.where("platform IS NOT NULL").select("platform", F.year("day").alias("year"), "theme_id").distinct()
-    first_year = F.min("year").over(Window.partitionBy("platform", "theme_id"))
-    return (
-        seen.withColumn("new_theme", F.when(F.col("year") == first_year, F.col("theme_id")))
-        .groupBy("platform", "year")
-        .agg(F.count("theme_id").alias("theme_count"), F.count("new_theme").alias("new_themes"))
-        .withColumn("platform_theme_count", F.sum("new_themes").over(Window.partitionBy("platform")))
-        .drop("new_themes")
-    )
-
-
-def theme_coverage(theme: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Every theme id that is listed or occurs in a source, with its name and one flag per source."""
-    sightings = stack({flag: df.select("theme_id").distinct() for flag, df in sources.items()}, "flag")
-    flags = [F.bool_or(F.col("flag").eqNullSafe(flag)).alias(flag) for flag in sources]
-    return union_all([theme, sightings]).groupBy("theme_id").agg(F.max("theme_name").alias("theme_name"), *flags)
-
-
 def _after(stored: DataFrame, counts: DataFrame) -> DataFrame:
     return counts.select(stored.agg(F.count("*")).scalar().alias("stored"), "*")

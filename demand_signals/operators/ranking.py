@@ -30,5 +30,5 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in the given order, with a leading ``position``."""
-    first = df.orderBy(*order).limit(count)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    # A limit leaves its rows in one partition, where the ids count up from 0.
+    return df.orderBy(*order).limit(count).selectExpr("int(monotonically_increasing_id() + 1) AS position", "*")

@@ -1,15 +1,11 @@
-"""Samples and sketches, for questions that do not need every row or an exact count."""
+"""Repeatable random samples."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from demand_signals.functions.numbers import uniform_draw
 
-# 2**14 registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
-
 
 def sample_rows(
     df: DataFrame, fraction: float = 0.1, seed: int = 0, identity: Sequence[Column | str] = ()
@@ -20,20 +16,3 @@ def sample_rows(
     same for as long as the table is split the same way.
     """
     return df.where(uniform_draw(*identity, seed=seed) < fraction) if identity else df.sample(fraction, seed=seed)
-
-
-def estimated_products_per_theme(labelled_totals: DataFrame) -> DataFrame:
-    """Per theme and year: the sales rows, and an estimate of the products sold then and over all years.
-
-    The all-years figure merges the yearly sketches, so the sales are passed over only once.
-    """
-    years = labelled_totals.groupBy("theme_id", "year").agg(
-        F.sum("row_count").alias("row_count"), F.hll_sketch_agg("product_id", _SKETCH_BITS).alias("sketch")
-    )
-    all_years = F.hll_union_agg("sketch").over(Window.partitionBy("theme_id"))
-    return years.withColumns(
-        {
-            "product_estimate": F.hll_sketch_estimate("sketch"),
-            "all_years_estimate": F.hll_sketch_estimate(all_years),
-        }
-    ).drop("sketch")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from demand_signals.operators import alignment, growth, lags, market
 from demand_signals.operators.alignment import SOURCES, Signals
+from demand_signals.operators.timeseries import seasonal_decompose
 from demand_signals.plans.preparation import prepare
-from demand_signals.plans.trends import decompose_common_themes
 from demand_signals.sources.schemas import POUNDS
 from demand_signals.sources.warehouse import Warehouse
 
@@ -27,13 +27,14 @@ def market_analysis_job(
     summed = lines.groupBy("sale_date", "theme_name", "vendor").agg(F.sum(POUNDS).alias(POUNDS))
     sales = warehouse.write("market/theme_vendor_sales", summed)
     signals = Signals(sales, search, social)
+    weekly = alignment.common_weekly_pounds(signals)
     yearly = signals.theme_totals(year=F.year("date"))
     year, month = F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
 
     warehouse.build(
         {
             "market/monthly_panel": lambda: alignment.monthly_panel(alignment.align_signals(signals)),
-            "market/seasonal_decomposition": lambda: decompose_common_themes(signals),
+            "market/seasonal_decomposition": lambda: seasonal_decompose(weekly, ["theme_name"], "week_end"),
             "market/yearly_totals": lambda: yearly,
             "market/common_themes": lambda: alignment.common_themes(signals),
             "market/close_competitors": lambda: market.close_competitors(sales, client),

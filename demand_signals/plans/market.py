@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import total
-from demand_signals.operators import alignment, market, repair
+from demand_signals.operators import alignment, coverage, market, repair
 from demand_signals.operators.market import CLIENT
 from demand_signals.plans.delivery import Delivery
 from demand_signals.sources.schemas import DOLLARS
@@ -63,7 +63,7 @@ def client_theme_positioning(spark: SparkSession, data_dir: str, client: str = C
 
 def themes_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of themes in which each vendor has sales."""
-    return market.themes_per_vendor(Delivery(spark, data_dir).merged_totals("vendor"))
+    return coverage.themes_per_vendor(Delivery(spark, data_dir).merged_totals("vendor"))
 
 
 def client_dollars_in_common_themes(spark: SparkSession, data_dir: str, client: str = CLIENT) -> DataFrame:

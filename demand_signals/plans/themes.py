@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_signals.operators import alignment, growth, market, matching, merging, quality, repair, sampling
+from demand_signals.operators import alignment, coverage, growth, market, matching, merging, repair
 from demand_signals.operators.signals import complete_search, complete_social
 from demand_signals.plans.delivery import Delivery
 
@@ -22,18 +22,18 @@ WATCHED_THEMES = (
 
 def themes_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of themes that each search platform covers, by year and overall."""
-    return quality.themes_per_platform(Delivery(spark, data_dir).search)
+    return coverage.themes_per_platform(Delivery(spark, data_dir).search)
 
 
 def theme_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every theme id, with whether products, searches and posts know it."""
-    delivery = Delivery(spark, data_dir)
+    delivery = Delivery(spark, data_dir).check("themes", "product_themes", "search_volumes", "social_posts")
     sources = {
         "on_products": delivery.product_theme,
         "in_search": complete_search(delivery.search),
         "in_social": complete_social(delivery.social),
     }
-    return quality.theme_coverage(delivery.theme, sources)
+    return coverage.theme_coverage(delivery.theme, sources)
 
 
 def listed_themes_with_products(
@@ -41,15 +41,14 @@ def listed_themes_with_products(
 ) -> DataFrame:
     """Those of the named themes that some product carries."""
     delivery = Delivery(spark, data_dir)
-    carried = delivery.product_theme.select("theme_id").distinct()
-    return delivery.theme.where(F.col("theme_name").isin(*names)).join(carried, "theme_id", "left_semi")
+    return coverage.themes_with_products(delivery.theme, delivery.product_theme, names)
 
 
 def approx_products_per_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different products sell under each theme, by year and over all years."""
     delivery = Delivery(spark, data_dir)
     yearly = repair.repaired_totals(delivery.sales, {"year": F.year("sale_date")})
-    estimates = sampling.estimated_products_per_theme(merging.label_totals(yearly, delivery.lookups))
+    estimates = coverage.estimated_products_per_theme(merging.label_totals(yearly, delivery.lookups))
     return estimates.join(delivery.theme, "theme_id", "left_semi")
 
 

@@ -14,7 +14,7 @@ from demand_signals.sources.scratch import checkpoint
 
 def resample_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processed source totalled by week, month, quarter and year, to choose the grain of an analysis."""
-    delivery = Delivery(spark, data_dir)
+    delivery = Delivery(spark, data_dir).check("product_sales", "search_volumes", "social_posts")
     amounts = Signals(repair.repair_sales(delivery.sales), delivery.weekly_search, delivery.weekly_social).amounts()
     daily = checkpoint(amounts.groupBy("source", "date").agg(F.sum("amount").alias("total")))
     grains = {grain: timeseries.resample_sum(daily, ["source"], "date", grain, ["total"]) for grain in FREQUENCIES}
@@ -44,17 +44,10 @@ def product_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.moving_trend(weekly, ["product_id"], "week_end", POUNDS)
 
 
-def decompose_common_themes(signals: Signals) -> DataFrame:
-    """The weekly pounds of each common theme, split into trend, yearly season and residual."""
-    common = alignment.with_search_and_social(signals.sales, signals.search, signals.social)
-    pounds = common.select("theme_name", week_end("sale_date").alias("week_end"), F.col(POUNDS).alias("observed"))
-    weekly = timeseries.gapless_sum(pounds, ["theme_name"], "week_end", "week", ["observed"])
-    return timeseries.seasonal_decompose(weekly, ["theme_name"], "week_end")
-
-
 def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each common theme's weekly pounds as trend, yearly season and residual."""
-    return decompose_common_themes(Delivery(spark, data_dir).signals())
+    weekly = alignment.common_weekly_pounds(Delivery(spark, data_dir).signals())
+    return timeseries.seasonal_decompose(weekly, ["theme_name"], "week_end")
 
 
 def seasonality_strength(spark: SparkSession, data_dir: str) -> DataFrame:

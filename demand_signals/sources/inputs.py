@@ -26,6 +26,8 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files of a table as they arrive, in its declared schema."""
+    if not (Location(spark, data_dir) / f"{table}.parquet").exists():
+        raise FileNotFoundError(f"{data_dir} holds no {table}.parquet to stream from")
     reader = spark.readStream.schema(schemas.INPUTS[table]).option("maxFilesPerTrigger", files_per_batch)
     # As a pattern the name may be a single file; as a plain path it would have to be a folder.
     return reader.parquet((Location(spark, data_dir) / f"{{{table}}}.parquet").path)

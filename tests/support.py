@@ -25,7 +25,9 @@ def deliver(data_dir: Path, **tables: Iterable[Sequence] | pa.Table) -> str:
         folder = Path(data_dir) / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         table = rows if isinstance(rows, pa.Table) else input_table(name, rows)
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+        # A running stream ignores the hidden name, and so never sees half a file.
+        pq.write_table(table, folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
     return str(data_dir)
 
 

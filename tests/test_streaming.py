@@ -1,6 +1,9 @@
 """The streaming jobs across batches, stops and replays."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -90,3 +93,28 @@ def test_state_lives_in_rocksdb_and_the_session_is_left_as_it_was(spark, small_d
     assert list(Path(tmp_path).rglob("*.changelog"))
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    def wait_for_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while versions_of(tmp_path / "out/streams/weekly_social/table") < count:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    data_dir = deliver(tmp_path / "in", social_posts=[(1, "1/2/2024", 5)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_weekly_social, spark, data_dir, str(tmp_path / "out"), Pace("1 second"))
+        try:
+            wait_for_batches(1)
+            deliver(data_dir, social_posts=[(1, "2024-01-02", 5), (1, "2024-01-03", 2)])
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(job.result(), [(date(2024, 1, 6), 1, 7)])
+
+
+def test_a_missing_table_is_an_error_rather_than_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="social_posts.parquet"):
+        jobs.stream_weekly_social(spark, str(tmp_path))
