@@ -11,6 +11,7 @@ from demand_signals.operators.columns import stack
 from demand_signals.session import run_together
 from demand_signals.sources.files import Location
 from demand_signals.sources.inputs import read_input
+from demand_signals.sources.scratch import scratch_table
 from demand_signals.sources.versions import VersionedFolder
 from demand_signals.sources.warehouse import Warehouse
 
@@ -21,12 +22,12 @@ def load_drops(drops: DataFrame, datasets: Sequence[str], warehouse: Warehouse)
     A load holds a typed table per dataset, its ``quarantine``, and the ``ledger`` of the files it took. These
     are published together, so a load that stops half-way has not happened and no file is loaded twice.
     """
-    loads = warehouse.versions("ingested")
+    spark, loads = warehouse.spark, warehouse.versions("ingested")
     new_drops = drops.where(F.col("dataset").isin(*datasets))
     if ledgers := _folders(loads, "ledger"):
-        new_drops = new_drops.join(warehouse.spark.read.parquet(*ledgers).select("drop_id"), "drop_id", "left_anti")
+        new_drops = new_drops.join(spark.read.parquet(*ledgers).select("drop_id"), "drop_id", "left_anti")
 
-    parsed = csv_drops.parse_drops(new_drops, datasets).persist()
+    parsed = scratch_table(csv_drops.parse_drops(new_drops, datasets))
     tables = {
         **{dataset: csv_drops.accepted_rows(parsed, dataset) for dataset in datasets},
         "quarantine": csv_drops.rejected_rows(parsed),
@@ -34,14 +35,12 @@ def load_drops(drops: DataFrame, datasets: Sequence[str], warehouse: Warehouse)
     }
 
     def write(folder: Location) -> None:
-        run_together(folder.spark, [partial(df.write.parquet, (folder / name).path) for name, df in tables.items()])
-
-    try:
-        if parsed.count() or not all(_folders(loads, name) for name in tables):
-            loads.publish(write, delta=True)
-    finally:
-        parsed.unpersist()
-    return {name: warehouse.spark.read.schema(df.schema).parquet(*_folders(loads, name)) for name, df in tables.items()}
+        run_together(spark, [partial(df.write.parquet, (folder / name).path) for name, df in tables.items()])
+
+    is_first_load = not all(_folders(loads, name) for name in tables)
+    if is_first_load or not parsed.isEmpty():
+        loads.publish(write, delta=True)
+    return {name: spark.read.schema(df.schema).parquet(*_folders(loads, name)) for name, df in tables.items()}
 
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

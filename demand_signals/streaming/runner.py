@@ -80,7 +80,7 @@ class StreamJob:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         running = []
         try:
-            with _starting, _unless_set(self._spark, _STATE_SETTINGS):
+            with _starting, _unless_set(self._spark, _state_settings(self._spark)):
                 for name, writer in self._writers.items():
                     progress = self._folder / "progress" / name
                     running.append(writer.trigger(**trigger).start(checkpointLocation=progress.path))
@@ -91,6 +91,13 @@ class StreamJob:
                 query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark never merges state partitions, and its default of 200 stores would swamp a single machine."""
+    context = spark.sparkContext
+    one_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return _STATE_SETTINGS | (one_per_core if context.master.startswith("local") else {})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
