@@ -31,18 +31,24 @@ class ProductLookups:
         listed = self.product_theme.join(self.theme, "theme_id")
         return self.product_vendor.join(listed, "product_id")
 
+    def counted_vendors(self) -> DataFrame:
+        return self.product_vendor.groupBy("product_id", "vendor").agg(F.expr("count(*) AS vendor_rows"))
+
+    def counted_themes(self) -> DataFrame:
+        return self.product_theme.groupBy("product_id", "theme_id").agg(F.expr("count(*) AS theme_rows"))
+
 
 def attach_theme_names(weekly: DataFrame, theme: DataFrame) -> DataFrame:
-    """A weekly table restricted to listed themes, with ``theme_name`` after ``theme_id``."""
+    """A summed table restricted to listed themes, with ``theme_name`` after ``theme_id``."""
     columns = list(weekly.columns)
     columns.insert(columns.index("theme_id") + 1, "theme_name")
     return weekly.join(theme, "theme_id").select(*columns)
 
 
-def merge_sales(sales: DataFrame, lookups: ProductLookups) -> DataFrame:
+def merge_sales(repaired: DataFrame, lookups: ProductLookups) -> DataFrame:
     """Every sales line under each of its labels. The lookups meet first, so the lines are joined once."""
-    labelled = Lookup.of(lookups.labels()).join(sales, ["product_id"])
-    return labelled.select(*sales.columns, *_LABELS)
+    labelled = Lookup.of(lookups.labels()).join(repaired, ["product_id"])
+    return labelled.select(*repaired.columns, *_LABELS)
 
 
 def repair_and_merge_sales(sales: DataFrame, lookups: ProductLookups) -> DataFrame:
@@ -52,24 +58,42 @@ def repair_and_merge_sales(sales: DataFrame, lookups: ProductLookups) -> DataFra
     return repair.drop_zero_rows(imputed).select(*sales.columns, *_LABELS)
 
 
-def label_totals(product_totals: DataFrame, lookups: ProductLookups, sums: Sequence[str] = _SUMS) -> DataFrame:
-    """Product subtotals under each distinct vendor and theme id, listed or not.
-
-    Repeated lookup rows multiply the ``sums`` rather than the rows.
-    """
-    vendors = lookups.product_vendor.groupBy("product_id", "vendor").agg(F.expr("count(*) AS vendor_rows"))
-    themes = lookups.product_theme.groupBy("product_id", "theme_id").agg(F.expr("count(*) AS theme_rows"))
-    weighted = {name: F.expr(f"{name} * (vendor_rows * theme_rows)") for name in sums}
-    labelled = product_totals.join(vendors, "product_id").join(themes, "product_id")
-    return labelled.withColumns(weighted).drop("vendor_rows", "theme_rows")
+def label_totals(subtotals: DataFrame, lookups: ProductLookups, sums: Sequence[str] = _SUMS) -> DataFrame:
+    """Product subtotals under each distinct vendor and theme id, listed or not."""
+    labelled = subtotals.join(lookups.counted_vendors(), "product_id").join(lookups.counted_themes(), "product_id")
+    return _weighted(labelled, sums)
 
 
 def merge_totals(
-    product_totals: DataFrame, lookups: ProductLookups, by: Sequence[str], sums: Sequence[str] = _SUMS
+    subtotals: DataFrame, lookups: ProductLookups, by: Sequence[str], sums: Sequence[str] = _SUMS
 ) -> DataFrame:
     """What ``merge_sales`` sums to per theme and ``by``, computed from product subtotals.
 
     Summing before each join leaves neither a hot product nor a hot theme in it.
     """
-    totals = label_totals(product_totals, lookups, sums).groupBy(*by, "theme_id")
-    return attach_theme_names(totals.agg(*[F.expr(f"sum({name}) AS {name}") for name in sums]), lookups.theme)
+    return _theme_totals(label_totals(subtotals, lookups, sums), lookups.theme, by, sums)
+
+
+def repair_and_merge_daily_totals(sales: DataFrame, lookups: ProductLookups, by: Sequence[str] = ()) -> DataFrame:
+    """What the repaired and merged ``sales`` sum to per theme, ``sale_date`` and ``by``.
+
+    Most products have one line per date, so daily subtotals shrink little. They are worth their shuffles only
+    when the lookups are too large to go to the lines instead.
+    """
+    labels = Lookup.of(lookups.counted_vendors().join(lookups.counted_themes(), "product_id"))
+    if labels.is_small:
+        labelled = labels.join(repair.repaired_in_place(sales), ["product_id"])
+    else:
+        labelled = repair.repaired_totals(sales, {"sale_date": F.col("sale_date")}).join(labels.rows, "product_id")
+    return _theme_totals(_weighted(labelled, _SUMS), lookups.theme, ["sale_date", *by], _SUMS)
+
+
+def _weighted(labelled: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Repeated lookup rows multiply the sums rather than the rows."""
+    weighted = {name: F.expr(f"{name} * (vendor_rows * theme_rows)") for name in sums}
+    return labelled.withColumns(weighted).drop("vendor_rows", "theme_rows")
+
+
+def _theme_totals(labelled: DataFrame, theme: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    totals = labelled.groupBy(*by, "theme_id").agg(*[F.expr(f"sum({name}) AS {name}") for name in sums])
+    return attach_theme_names(totals, theme)

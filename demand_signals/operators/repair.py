@@ -77,6 +77,13 @@ def repaired_totals(sales: DataFrame, by: Mapping[str, Column] | None = None) ->
     return drop_zero_rows(imputed_totals(sales, by))
 
 
+def repaired_in_place(sales: DataFrame) -> DataFrame:
+    """Rows that sum by date like the repaired lines: the intact lines, unmoved, and subtotals of the others."""
+    summed = repaired_totals(sales, {"sale_date": F.when(has_zero(), F.col("sale_date"))})
+    intact = sales.where(~has_zero()).withColumn("row_count", F.lit(1))
+    return intact.unionByName(summed.where("sale_date IS NOT NULL"))
+
+
 def audit_repair(sales: DataFrame) -> DataFrame:
     """Per product and measure with zeros: the rate, and how many zeros were repaired, stayed or went null."""
     per_measure = ", ".join(f"'{measure}', {measure}, {measure}_rate" for measure in REPAIRED_MEASURES)

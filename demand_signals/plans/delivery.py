@@ -1,6 +1,5 @@
 """One delivery of the input tables, and the standard views of it that the queries start from."""
 
-from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,6 @@ from demand_signals.session import run_together
 from demand_signals.sources.inputs import read_input
 from demand_signals.sources.schemas import LOOKUP_TABLES, RAW_TABLES
 
-_CALENDAR_COLUMNS = {"year": "year(sale_date)", "month": "month(sale_date)"}
-_GRAINS = {"day": "sale_date", "year": "trunc(sale_date, 'year')", "all": "date(NULL)"}
-
 
 class Delivery:
     """Lazy views of the tables in ``data_dir``. A table is opened and checked when it is first used."""
@@ -86,15 +82,18 @@ class Delivery:
 
     def merged_totals(self, *by: str) -> DataFrame:
         """``merged_sales`` summed by theme and any of ``vendor``, ``year`` and ``month``, at far less cost."""
-        return self._totals({name: sql for name, sql in _CALENDAR_COLUMNS.items() if name in by}, by)
+        self.check("product_sales", *LOOKUP_TABLES)
+        periods = {name: F.expr(f"{name}(sale_date)") for name in by if name in ("year", "month")}
+        return merging.merge_totals(repair.repaired_totals(self.sales, periods), self.lookups, by)
 
-    def signals(self, sales_grain: str = "day", by_vendor: bool = False) -> Signals:
-        """The three merged sources, with the sales summed per ``day``, per ``year`` or over ``all`` time."""
-        by = ["sale_date", "vendor"] if by_vendor else ["sale_date"]
+    def signals(self, *by: str) -> Signals:
+        """The three merged sources, with the sales summed by theme, date and optionally ``vendor``."""
         self.check(*RAW_TABLES)
-        return Signals(self._totals({"sale_date": _GRAINS[sales_grain]}, by), self.merged_search, self.merged_social)
+        sales = merging.repair_and_merge_daily_totals(self.sales, self.lookups, by)
+        return Signals(sales, self.merged_search, self.merged_social)
 
-    def _totals(self, calendar: dict[str, str], by: Sequence[str]) -> DataFrame:
-        self.check("product_sales", *LOOKUP_TABLES)
-        subtotals = repair.repaired_totals(self.sales, {name: F.expr(sql) for name, sql in calendar.items()})
-        return merging.merge_totals(subtotals, self.lookups, by)
+    def yearly_signals(self) -> Signals:
+        """A cheaper ``signals`` for questions about whole years: a year's sales are dated on its first day."""
+        self.check(*RAW_TABLES)
+        sales = self.merged_totals("year").withColumn("sale_date", F.expr("make_date(year, 1, 1)"))
+        return Signals(sales, self.merged_search, self.merged_social)

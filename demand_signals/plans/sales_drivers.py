@@ -24,7 +24,7 @@ def build_modelling_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, client: str = CLIENT
 ) -> DataFrame:
     """Store client and competitor sales beside searches and posts, with one row per week and theme."""
-    table = alignment.modelling_table(Delivery(spark, data_dir).signals(by_vendor=True), client)
+    table = alignment.modelling_table(Delivery(spark, data_dir).signals("vendor"), client)
     return Warehouse(spark, output_dir).write(
         "modelling/table", table, check=lambda written: require_unique(written, ["week_end", "theme_name"])
     )

@@ -54,12 +54,12 @@ def approx_products_per_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theme names present in sales, search and social alike."""
-    return alignment.common_themes(Delivery(spark, data_dir).signals("all"))
+    return alignment.common_themes(Delivery(spark, data_dir).yearly_signals())
 
 
 def top_theme_shares(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The biggest common themes of each source, with their shares of those few."""
-    totals = Delivery(spark, data_dir).signals("all").theme_totals()
+    totals = Delivery(spark, data_dir).yearly_signals().theme_totals()
     return growth.top_shares(alignment.keep_common_themes(totals), k)
 
 
@@ -108,4 +108,4 @@ def theme_group_shares(spark: SparkSession, data_dir: str, client: str = market.
 
 
 def _yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Delivery(spark, data_dir).signals("year").theme_totals(year=F.year("date"))
+    return Delivery(spark, data_dir).yearly_signals().theme_totals(year=F.year("date"))

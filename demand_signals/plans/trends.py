@@ -15,7 +15,8 @@ from demand_signals.sources.scratch import checkpoint
 def resample_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processed source totalled by week, month, quarter and year, to choose the grain of an analysis."""
     delivery = Delivery(spark, data_dir).check("product_sales", "search_volumes", "social_posts")
-    amounts = Signals(repair.repair_sales(delivery.sales), delivery.weekly_search, delivery.weekly_social).amounts()
+    sales = repair.repaired_in_place(delivery.sales)
+    amounts = Signals(sales, delivery.weekly_search, delivery.weekly_social).amounts()
     daily = checkpoint(amounts.groupBy("source", "date").agg(F.sum("amount").alias("total")))
     grains = {grain: timeseries.resample_sum(daily, ["source"], "date", grain, ["total"]) for grain in FREQUENCIES}
     return stack(grains, "frequency").select("source", "frequency", "period_end", "total")

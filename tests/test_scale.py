@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from demand_signals.operators import joins
-from demand_signals.plans import health, market, preparation, preparation_sql, revisions, revisions_sql, themes, trends
+from demand_signals.plans import (
+    health,
+    market,
+    preparation,
+    preparation_sql,
+    revisions,
+    revisions_sql,
+    themes,
+    trends,
+    trends_sql,
+)
 from tests.support import assert_matches_sql, assert_rows, executed_plan, rows_of
 
 
@@ -46,6 +56,8 @@ def test_only_a_lookup_measured_as_small_is_broadcast(skewed_facts, table, setti
 
 def test_jobs_give_the_same_results_without_any_broadcast_of_lookups(spark, awkward_dir, nothing_is_small):
     assert_matches_sql(preparation.merge_sales(spark, awkward_dir), preparation_sql.MERGED_SALES, awkward_dir)
+    assert_matches_sql(preparation.clean_sales(spark, awkward_dir), preparation_sql.CLEAN_SALES, awkward_dir)
+    assert_matches_sql(trends.align_signals(spark, awkward_dir), trends_sql.ALIGNED_SIGNALS, awkward_dir)
     refreshed = revisions.refresh_theme_sales(spark, awkward_dir)
     assert_matches_sql(refreshed, revisions_sql.THEME_SALES_BEFORE_AND_AFTER, awkward_dir)
 
@@ -66,13 +78,13 @@ def test_jobs_give_the_same_results_without_any_broadcast_of_lookups(spark, awkw
         health.imputation_audit,
     ],
 )
-def test_a_question_scans_each_large_table_once_and_stays_in_the_jvm(spark, small_dir, query):
+def test_at_scale_a_question_scans_each_table_once_and_stays_in_the_jvm(spark, small_dir, nothing_is_small, query):
     plan = executed_plan(query(spark, small_dir))
     scanned = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert sum("system_calendar_key_n" in columns for columns in scanned) == 1
     assert sum("search_date" in columns for columns in scanned) <= 1
     assert sum("published_date" in columns for columns in scanned) <= 1
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
     sent_to_one_task = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
     assert all("Aggregate(key" in step and "partial_" in step for step in sent_to_one_task)
 
