@@ -13,6 +13,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from demand_signals import plans, streaming
+from demand_signals.operators.quality import DuplicateKeyError
 from demand_signals.session import build_session
 from demand_signals.sources.files import Location
 from demand_signals.sources.schemas import SchemaError
@@ -74,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     try:
         result = commands()[command](spark, **options)
-    except (FileNotFoundError, SchemaError) as problem:
+    except (FileNotFoundError, SchemaError, DuplicateKeyError) as problem:
         parser.exit(1, f"{command}: {problem}\n")
     if save:
         result.write.parquet(save)

@@ -1,7 +1,7 @@
 """SQL for splitting CSV text and typing its fields. Each function takes and returns a SQL expression.
 
 ``from_csv`` needs one schema for all rows and forgives broken quoting. Delivered files differ in their
-columns and must be judged line by line, hence these expressions.
+columns and must be checked line by line, hence these expressions.
 """
 
 from pyspark.sql.types import DataType, DoubleType, IntegralType

@@ -74,7 +74,7 @@ class Baseline(NamedTuple):
 
 @dataclass(frozen=True)
 class LinearFit:
-    """A least-squares solution with what is needed to judge it.
+    """A least-squares solution with what is needed to assess it.
 
     ``varying`` tells for each feature, and last for the label, whether it takes more than one value.
     ``theme_means`` is there if the fit has an intercept for each theme.

@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 
 _FOLD_SEED = 7
 
+# Scores are rounded so that the order of summation cannot break a tie between equal candidates.
+_SCORE_DECIMALS = 12
+
 # Bounds on theme indicators: per row, since MLlib stores them densely, and per row over all trees.
 _MAX_INDICATORS = 1000
 _MAX_INDICATOR_VISITS = 30_000
@@ -119,7 +122,7 @@ def grid_search(
         ensemble = trees.grow(examples[fold].where(fold_of != fold), grown)
         held_out = trees.predict_each(ensemble, examples[fold].where(fold_of == fold), families[grown])
         by_variant = held_out.select("actual", F.posexplode("predictions").alias("variant", "prediction"))
-        for variant, r2 in by_variant.groupBy("variant").agg(r_squared()).collect():
+        for variant, r2 in by_variant.groupBy("variant").agg(F.round(r_squared(), _SCORE_DECIMALS)).collect():
             scores[families[grown][variant]][fold] = r2
 
     run_together(spark, [partial(score, grown, fold) for grown in families for fold in filled])

@@ -61,7 +61,7 @@ LAYOUTS = {
 def parse_drops(drops: DataFrame, datasets: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
     """One row for each file's header (``line_no`` 1) and each of its other non-empty lines, in one pass.
 
-    ``status`` judges the file. An accepted line has no ``reason``, and the texts of its required columns in
+    ``status`` is the file's. An accepted line has no ``reason``, and the texts of its required columns in
     ``cells``. A rejected line keeps its ``text``.
     """
     layouts = {dataset: LAYOUTS[dataset] for dataset in datasets}

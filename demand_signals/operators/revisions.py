@@ -53,7 +53,7 @@ def refreshed_theme_totals(
 
     A revision replaces some lines and moves the repair rate of their product. So only the replaced lines and
     that product's lines with a zero are taken out and put back. Its other lines merely feed the rate, and are
-    summed without their day.
+    summed without their day. ``only`` marks the lines that exist only before or only after the changes.
     """
     revised = dated_sales(changes)
     replaced = Lookup.of(revised.selectExpr("sale_date", "product_id", "'before' AS only"))

@@ -19,11 +19,20 @@ _STORED_SALES = StructType(
 
 
 def stored_sales(delivery: Delivery, warehouse: Warehouse) -> KeyedTable:
-    """The sales table that revisions are merged into. The first run fills it with the delivered sales."""
+    """The sales table that revisions are merged into.
+
+    It is filled from the delivered sales whenever those are new. Revisions that were applied before stay applied.
+    """
     table = KeyedTable(warehouse.root / "stored/sales", revisions.SALES_KEY, _STORED_SALES)
-    if not table.version():
+    receipts = warehouse.versions("stored/sales_receipts")
+    stamp, receipt = input_stamp(delivery.spark, delivery.data_dir, ("product_sales",)), receipts.current()
+    if receipt is None or receipt.label != stamp:
         unrevised = ("bigint(NULL) AS revision_id", "timestamp(NULL) AS revised_at")
-        table.replace(delivery["product_sales"].selectExpr("*", *unrevised))
+        sales = delivery["product_sales"].selectExpr("*", *unrevised)
+        if table.version():
+            sales = table.overlay(sales, table.read().where("revision_id IS NOT NULL"))
+        table.replace(sales)
+        receipts.publish(lambda folder: (folder / "source.txt").write_text(str(delivery.data_dir)), stamp)
     return table
 
 
@@ -63,7 +72,8 @@ def update_theme_totals(sales: KeyedTable, lookups: ProductLookups, warehouse: W
 
 def upsert_sales_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late and corrected figures into the stored sales table, and return the whole table."""
-    delivery, warehouse = Delivery(spark, data_dir), Warehouse(spark, output_dir)
+    delivery = Delivery(spark, data_dir).check("product_sales", "sales_revisions")
+    warehouse = Warehouse(spark, output_dir)
     sales = stored_sales(delivery, warehouse)
     apply_revisions(sales, delivery["sales_revisions"], warehouse)
     return sales.read().drop("revised_at")
@@ -71,7 +81,7 @@ def upsert_sales_revisions(spark: SparkSession, data_dir: str, output_dir: str |
 
 def refresh_theme_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the revisions, update the stored weekly theme totals, and show those before and after."""
-    delivery = Delivery(spark, data_dir)
+    delivery = Delivery(spark, data_dir).check("product_sales", "sales_revisions", *schemas.LOOKUP_TABLES)
     warehouse = Warehouse(spark, output_dir, input_stamp(spark, data_dir, schemas.LOOKUP_TABLES))
     sales = stored_sales(delivery, warehouse)
     before = update_theme_totals(sales, delivery.lookups, warehouse)

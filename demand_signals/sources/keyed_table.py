@@ -38,9 +38,11 @@ class KeyedTable:
             return self._newest_per_key(batches)
         if not batches:
             return self._load(parts[-1])
-        changed = self._newest_per_key(batches)
-        untouched = Lookup.of(changed.select(*self.keys)).join(self._load(parts[-1]), self.keys, "left_anti")
-        return changed.unionByName(untouched)
+        return self.overlay(self._load(parts[-1]), self._newest_per_key(batches))
+
+    def overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """``changed``, and those of ``rows`` whose key it does not have."""
+        return changed.unionByName(Lookup.of(changed.select(*self.keys)).join(rows, self.keys, "left_anti"))
 
     def changes_since(self, version: int) -> DataFrame | None:
         """The rows upserted after the given version; None if a full copy has been stored since."""

@@ -34,6 +34,7 @@ def test_refreshed_totals_equal_a_full_rebuild(spark, tmp_path):
     revisions.upsert_sales_revisions(spark, deliver(data_dir, sales_revisions=all_revisions[30:]), output)
     assert_refresh_equals_rebuild(spark, data_dir, output)
     assert_refresh_equals_rebuild(spark, deliver(data_dir, product_themes=[(12, 9)]), output)
+    assert_refresh_equals_rebuild(spark, deliver(data_dir, product_sales=[(20250111, 3, 2.0, 4, 0.0)]), output)
 
     quarantined = Warehouse(spark, output).read("quarantine/sales_revisions").select("revision_id")
     assert_rows(quarantined, [row[:1] for row in all_revisions if row[2] in (0, 20210229)])
