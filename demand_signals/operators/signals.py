@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_signals.functions.dates import week_end
+from demand_signals.operators.repeats import drop_repeats
 from demand_signals.sources.schemas import PLATFORMS
 
 
@@ -19,7 +20,7 @@ def complete_social(social: DataFrame) -> DataFrame:
 
 def weekly_rollup(daily: DataFrame, *totals: Column) -> DataFrame:
     """Count repeated rows once, then aggregate by Saturday-ending week and theme."""
-    return daily.dropDuplicates().groupBy(week_end("day").alias("week_end"), "theme_id").agg(*totals)
+    return drop_repeats(daily).groupBy(week_end("day").alias("week_end"), "theme_id").agg(*totals)
 
 
 def platform_totals() -> list[Column]:

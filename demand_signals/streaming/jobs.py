@@ -10,6 +10,7 @@ from demand_signals.modelling.store import load_model
 from demand_signals.operators import revisions, signals
 from demand_signals.operators.market import CLIENT, share_figures
 from demand_signals.operators.merging import ProductLookups, merge_totals
+from demand_signals.operators.repeats import drop_repeats
 from demand_signals.operators.revisions import THEME_WEEK
 from demand_signals.operators.standardize import dated_sales, dated_search, dated_social, undated_rows
 from demand_signals.plans.delivery import Delivery
@@ -79,7 +80,7 @@ def stream_sales_upsert(
     arriving = job.arriving("sales_revisions")
     job.append("quarantine", undated_rows(arriving, CALENDAR_KEY))
 
-    distinct = revisions.dated_revisions(arriving).dropDuplicates(["revision_id"])
+    distinct = drop_repeats(revisions.dated_revisions(arriving), ["revision_id"])
     latest = revisions.latest_revisions(distinct, [F.count("*").alias("revision_count")]).select(
         date_from_key(CALENDAR_KEY).alias("sale_date"),
         "product_id",

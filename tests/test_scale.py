@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from demand_signals.operators import joins
+from demand_signals.operators.merging import ProductLookups
+from demand_signals.operators.repeats import drop_repeats
 from demand_signals.plans import (
     health,
     market,
@@ -17,7 +19,8 @@ from demand_signals.plans import (
     trends,
     trends_sql,
 )
-from tests.support import assert_matches_sql, assert_rows, executed_plan, rows_of
+from demand_signals.sources.inputs import read_stream
+from tests.support import assert_matches_sql, assert_rows, deliver, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -46,6 +49,32 @@ def test_a_salted_join_spreads_copies_of_a_hot_key(spark, skewed_facts, nothing_
     assert max(row["count"] for row in hot_rows.groupBy("task").count().collect()) < 1200
 
 
+def test_adaptive_execution_splits_a_hot_theme_among_the_lookups(spark, nothing_is_small, settings):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    products = spark.range(0, 40_000, numPartitions=10)
+    lookups = ProductLookups(
+        products.selectExpr("id AS product_id", "'A' AS vendor"),
+        products.selectExpr("id AS product_id", "IF(id % 4 = 0, id % 97, 0) AS theme_id"),
+        spark.range(97).selectExpr("id AS theme_id", "string(id) AS theme_name"),
+    )
+    assert "skew=true" in executed_plan(lookups.labels())
+
+
+def test_a_stream_thins_out_copies_before_they_are_shuffled(spark, tmp_path):
+    data_dir = deliver(tmp_path, social_posts=[(1, "1/2/2024", 5), (None, None, None)] * 25_000)
+    distinct = drop_repeats(read_stream(spark, data_dir, "social_posts", files_per_batch=1))
+    query = distinct.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=f"{data_dir}/log")
+    query.awaitTermination()
+    assert query.lastProgress.sink.numOutputRows == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_only_a_lookup_measured_as_small_is_broadcast(skewed_facts, table, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
