@@ -71,7 +71,8 @@ def salted_join(
     )
     tasks = F.coalesce("_tasks", F.lit(1))
     # The partition number tells exact copies apart, and unlike a random salt it is the same on a retry.
-    fact_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), tasks)
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    fact_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), tasks)
     every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
 
     salted_facts = facts.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", fact_salt)

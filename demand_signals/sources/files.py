@@ -1,5 +1,9 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +48,17 @@ class Location:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator["Location"]:
+        """A new folder inside this one, made for the length of a ``with`` block and removed after it."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        file_system, path = folder._resolve()
+        file_system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            file_system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
