@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,15 @@ REMEMBERED_CHUNKS = 1_500_000
 REMEMBERED_BYTES = 64 * 2**20
 
 _CHUNKS_PER_CALL = 512
+
+# What each byte is to the cutting of chunks. Marks are the signs that no word and no special token goes on with.
+_SPACE, _VISIBLE, _MARK, _LETTER = 1, 2, 3, 4
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(b" \n")] = _SPACE
+_KINDS[0x21:0x7F] = _VISIBLE
+_KINDS[list(b'!"#$%&()*+,./:;=?@')] = _MARK
+_KINDS[list(ascii_letters.encode())] = _LETTER
+
 # Made-up text with every kind of cut in it, to try a tokenizer on.
 _PROBE = " It's 10.5 km, I'd say.  Été ends... here,\n\n\tor\r\nthere (a,b). é ́x   !! Done. "
 
@@ -100,8 +110,9 @@ class ChunkEncoder:
 
     @cached_property
     def _may_cut(self) -> bool:
-        chunks, _ = _chunks_of(pa.array([_PROBE]))
-        return np.array_equal(self._tokenize(chunks)[0], self._tokenize(pa.array([_PROBE]))[0])
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        sample = pa.array([" ".join([_PROBE, *special])])
+        return np.array_equal(self._tokenize(_chunks_of(sample)[0])[0], self._tokenize(sample)[0])
 
     def _forget(self) -> None:
         self._chunks, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
@@ -133,16 +144,15 @@ class ChunkEncoder:
 
 
 def _chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each run of white space and between a letter and a comma or full stop, and where each begins."""
+    """The texts cut before each run of white space and between a letter and a mark, and each text's first chunk."""
     data, offsets = bytes_of(texts)
-    # No character from U+00C0 to U+07FF is white space. Their first byte is from 0xC3 to 0xDF.
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    kinds = _KINDS.take(data)
+    # From U+00C0 to U+00FF, whose first byte is 0xC3, all characters but the two arithmetic signs are letters.
+    accented = np.flatnonzero(data == 0xC3) + 1
+    kinds[accented[data[accented] | 0x20 != 0xB7]] = _LETTER
 
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ends_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    cuts[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    cuts[1:-1] = (kinds[:-1] >= _VISIBLE) & (kinds[1:] == _SPACE) | (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return binary_array(data, bounds).view(pa.string()), np.searchsorted(bounds, offsets)
