@@ -36,16 +36,12 @@ def shared_min_hashes(
     Windows are rows of ``function, left, centre, right``. Two windows of one function on equal tokens stand for
     a rectangle of starts, and the count is the number of rectangles that overlap there.
     """
-
-    def starts(window: list[int]) -> slice:
-        _, left, centre, right = window
-        return slice(max(left, centre - length + 1), min(centre, right - length) + 1)
-
-    equal = (windows[:, :1] == other_windows[:, 0]) & (tokens[windows[:, 2:3]] == other_tokens[other_windows[:, 2]])
-    own, others = np.nonzero(equal)
+    keys, other_keys = _min_hashes(tokens, windows), _min_hashes(other_tokens, other_windows)
+    own, others = np.nonzero(keys[:, None] == other_keys)
+    rectangles = np.concatenate([_starts(windows[own], length), _starts(other_windows[others], length)])
     counts = np.zeros((len(tokens) - length + 1, len(other_tokens) - length + 1), np.int16)
-    for window, other in zip(windows[own].tolist(), other_windows[others].tolist(), strict=True):
-        counts[starts(window), starts(other)] += 1
+    for first, stop, other_first, other_stop in rectangles.T.tolist():
+        counts[first:stop, other_first:other_stop] += 1
     return counts
 
 
@@ -54,12 +50,28 @@ def overlaps(equal: np.ndarray, length: int) -> np.ndarray:
 
     ``equal`` tells which tokens of one sequence equal which of the other.
     """
-    own, other = (_covering(size, length) for size in equal.shape)
-    equal = equal.astype(np.float32)
-    return np.minimum(own @ np.minimum(equal @ other.T, 1), np.minimum(own @ equal, 1) @ other.T)
+    own, other = (_sliding(np.add, _sliding(np.maximum, side, length).T, length) for side in (equal.T, equal))
+    return np.minimum(own, other.T)
+
+
+def _min_hashes(tokens: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Each window's function and 32-bit token as one number."""
+    return windows[:, 0].astype(np.int64) << 32 | tokens[windows[:, 2]]
+
+
+def _starts(windows: np.ndarray, length: int) -> np.ndarray:
+    """From where to just before where the subsequences of each window start."""
+    _, left, centre, right = windows.T
+    return np.array([np.maximum(left, centre - length + 1), np.minimum(centre, right - length) + 1])
 
 
-def _covering(size: int, length: int) -> np.ndarray:
-    """A matrix with a row per subsequence, which is 1 at the tokens that it covers."""
-    rows = size - length + 1
-    return np.tri(rows, size, length - 1, np.float32) - np.tri(rows, size, -1, np.float32)
+def _sliding(combine: np.ufunc, rows: np.ndarray, length: int) -> np.ndarray:
+    """Every ``length`` consecutive rows combined, from runs of rows that double in length."""
+    runs = rows.astype(np.min_scalar_type(length), order="C")
+    result, covered = np.zeros_like(runs[length - 1 :]), 0
+    for run in (1 << bit for bit in range(length.bit_length())):
+        if length & run:
+            combine(result, runs[covered : covered + len(result)], out=result)
+            covered += run
+        runs = combine(runs[:-run], runs[run:])
+    return result
