@@ -23,6 +23,8 @@ Features = Mapping[str, str]
 
 LABEL = "client_lbs_value"
 SPLITS = ("train", "test")
+TEST_SHARE = 0.3
+SPLIT_SEED = 42
 
 DATE_FEATURES = {part: f"{part}(week_end)" for part in ("year", "month", "quarter")}
 UNIT_PRICES = {
@@ -52,8 +54,10 @@ def usable_rows(panel: DataFrame) -> DataFrame:
     return panel.dropna().where("client_units_value != 0 AND competitor_units_value != 0")
 
 
-def with_split(panel: DataFrame, test_share: float = 0.3, seed: int = 42) -> DataFrame:
+def with_split(panel: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add a random ``split``, ``train`` or ``test``, that depends on nothing but ``row_id`` and the seed."""
+    if not 0 <= test_share <= 1:
+        raise ValueError("The test share must lie between 0 and 1.")
     return panel.withColumn("split", F.when(uniform_draw("row_id", seed=seed) < test_share, "test").otherwise("train"))
 
 
@@ -127,16 +131,6 @@ class ThemeEncoder(Estimator):
         return ThemeEncoding(numbered.selectExpr("theme_name", "int(position - 1) AS theme_slot"))
 
 
-def with_theme_level(rows: DataFrame, learned_on: DataFrame) -> DataFrame:
-    """Add ``theme_level``, the theme's mean label in ``learned_on``, or 0 if it is not there.
-
-    This stands for the theme in one column however many themes there are. In that order, a threshold is the
-    best way to part themes in two under squared error (Breiman et al., 1984).
-    """
-    levels = learned_on.groupBy("theme_name").agg(F.avg(LABEL).cast("float").alias("theme_level"))
-    return Lookup.of(levels).join(rows, ["theme_name"], "left").fillna(0, "theme_level")
-
-
 def feature_steps(stages: Sequence[Callable[[DataFrame], DataFrame]] = (), keep: Sequence[str] = ()) -> Pipeline:
     """The theme encoding and ``ALL_FEATURES``, then the caller's own ``stages``, then the columns to ``keep``.
 

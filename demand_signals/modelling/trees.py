@@ -21,7 +21,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_signals.modelling.features import LABEL, Features, require_inputs
@@ -91,9 +91,13 @@ def grow(examples: DataFrame, settings: TreeSettings) -> Ensemble:
 
 def predict_each(ensemble: Ensemble, examples: DataFrame, variants: Sequence[TreeSettings]) -> DataFrame:
     """Add ``predictions``: one for each of the ``variants``, none of which may exceed what was grown."""
-    if isinstance(ensemble, GBTRegressionModel) or (len(variants) == 1 and variants[0].min_split <= 2):
+    return _with_predictions(ensemble, examples, _leaf_values(ensemble, variants, examples.sparkSession))
+
+
+def _with_predictions(ensemble: Ensemble, examples: DataFrame, worth: Sequence[np.ndarray]) -> DataFrame:
+    """Add up what each row's leaves are ``worth``; without such values, take MLlib's own prediction."""
+    if not worth:
         return ensemble.transform(examples).withColumn("predictions", F.array("prediction")).drop("prediction")
-    worth = _leaf_values(ensemble, variants, scratch_folder(examples.sparkSession, "forest"))
 
     @F.arrow_udf("array<double>")
     def sum_of_leaves(leaf_lists: pa.Array) -> pa.Array:
@@ -112,6 +116,12 @@ class TreeModel:
     features: Features
     settings: TreeSettings
     ensemble: Ensemble | None
+    leaf_values: Sequence[np.ndarray] = ()
+
+    @classmethod
+    def of(cls, features: Features, settings: TreeSettings, ensemble: Ensemble, spark: SparkSession) -> "TreeModel":
+        """A model of freshly grown trees. Their leaves are valued once, here, and saved with them."""
+        return cls(features, settings, ensemble, _leaf_values(ensemble, [settings], spark))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``prediction``, which is null where a feature is missing."""
@@ -120,14 +130,15 @@ class TreeModel:
             return df.withColumn("prediction", F.lit(None).cast("double"))
         values = {f"_{name}": F.expr(f"nanvl(double({sql}), NULL)") for name, sql in self.features.items()}
         assembler = VectorAssembler(inputCols=list(values), outputCol="features", handleInvalid="keep")
-        predicted = predict_each(self.ensemble, assembler.transform(df.withColumns(values)), [self.settings])
+        predicted = _with_predictions(self.ensemble, assembler.transform(df.withColumns(values)), self.leaf_values)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in values)
         return predicted.select(*df.columns, F.expr(f"IF({complete}, predictions[0], NULL) AS prediction"))
 
     def save(self, folder: Location) -> None:
         if self.ensemble is not None:
             self.ensemble.save((folder / "ensemble").path)
-        described = {"features": self.features, "settings": asdict(self.settings)}
+        leaf_values = [values.tolist() for values in self.leaf_values]
+        described = {"features": self.features, "settings": asdict(self.settings), "leaf_values": leaf_values}
         (folder / "trees.json").write_text(json.dumps(described, indent=2))
 
     @classmethod
@@ -135,17 +146,23 @@ class TreeModel:
         described = json.loads((folder / "trees.json").read_text())
         settings, stored = TreeSettings(**described["settings"]), folder / "ensemble"
         kind = GBTRegressionModel if settings.step_size else RandomForestRegressionModel
-        return cls(described["features"], settings, kind.load(stored.path) if stored.exists() else None)
+        ensemble = kind.load(stored.path) if stored.exists() else None
+        if ensemble is not None and "leaf_values" not in described:
+            return cls.of(described["features"], settings, ensemble, folder.spark)
+        return cls(described["features"], settings, ensemble, list(map(np.array, described.get("leaf_values", ()))))
 
 
-def _leaf_values(forest: Ensemble, variants: Sequence[TreeSettings], folder: Location) -> list[np.ndarray]:
-    """For each tree, what each leaf (left to right) adds to the prediction of each variant.
+def _leaf_values(forest: Ensemble, variants: Sequence[TreeSettings], spark: SparkSession) -> list[np.ndarray]:
+    """For each tree, what each leaf (left to right) adds to the prediction of each variant; none if nothing is cut.
 
     PySpark shows the nodes of a forest only in its saved form. Their number is bounded by the settings.
     """
+    if isinstance(forest, GBTRegressionModel) or (len(variants) == 1 and variants[0].min_split <= 2):
+        return []
+    folder = scratch_folder(spark, "forest")
     forest.save(folder.path)
     fields = [f"nodeData.{field}" for field in ("id", "prediction", "rawCount", "gain", "leftChild", "rightChild")]
-    table = folder.spark.read.parquet((folder / "data").path).select("treeID", *fields).toArrow()
+    table = spark.read.parquet((folder / "data").path).select("treeID", *fields).toArrow()
     nodes = {(tree, node): rest for tree, node, *rest in zip(*table.to_pydict().values(), strict=True)}
     depths, min_splits, prunings, sizes = np.array(
         [(v.max_depth, v.min_split, v.pruning, v.distinct_trees) for v in variants]

@@ -1,6 +1,5 @@
 """Choosing tree settings by cross-validation, then refitting the winner on the key drivers."""
 
-import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -13,35 +12,24 @@ from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import uniform_draw
 from demand_signals.modelling import trees
-from demand_signals.modelling.features import (
-    ALL_FEATURES,
-    KEY_DRIVERS,
-    Features,
-    ThemeEncoder,
-    with_features,
-    with_theme_level,
-)
+from demand_signals.modelling.features import ALL_FEATURES, KEY_DRIVERS, Features, ThemeEncoder, with_features
 from demand_signals.modelling.metrics import r_squared
 from demand_signals.modelling.trees import TreeModel, TreeSettings
 from demand_signals.session import run_together
 from demand_signals.sources.literals import small_table
 
-log = logging.getLogger(__name__)
-
 _FOLD_SEED = 7
 
 # Scores are rounded so that the order of summation cannot break a tie between equal candidates.
 _SCORE_DECIMALS = 12
 
-# Bounds on theme indicators: per row, since MLlib stores them densely, and per row over all trees.
-_MAX_INDICATORS = 1000
-_MAX_INDICATOR_VISITS = 30_000
-
 # Feature values that one task should visit per tree level; less does not pay for a task.
 # Finding a row's node costs about as much as visiting ten values.
 _VISITS_PER_TASK = 20_000_000
 _VISITS_PER_ROW = 10
-_MAX_ROWS_PER_TASK = 500_000
+
+# MLlib holds a four-byte bin for every feature of every row, however sparse the indicators are.
+_MAX_VALUES_PER_TASK = 16_000_000
 
 
 def grid(**choices: Sequence) -> list[TreeSettings]:
@@ -85,42 +73,27 @@ class Search:
         return small_table(spark, rows, f"{settings}, {folds}, mean_r2 double, is_best boolean")
 
 
-def grid_search(
-    train: DataFrame, candidates: Sequence[TreeSettings], folds: int = 2, max_indicators: int | None = None
-) -> Search:
-    """Score the candidates on usable training rows, with all features and the theme indicators.
+def grid_search(train: DataFrame, candidates: Sequence[TreeSettings], folds: int = 2) -> Search:
+    """Score the candidates on usable training rows, with all features and the indicators of all themes.
 
-    Candidates that one grown forest can stand for share a single fit per fold. MLlib visits every indicator of
-    every row for every tree, so beyond ``max_indicators`` themes the single column ``theme_level`` takes their
-    place. By default that limit falls as the number of trees rises.
+    Candidates that one grown forest can stand for share a single fit per fold.
     """
     spark, families = train.sparkSession, _families(candidates)
     scores = {candidate: [None] * folds for candidate in candidates}
     fold_of = F.floor(uniform_draw("row_id", seed=_FOLD_SEED) * folds)
-    row_count, themes, filled = train.agg(F.count("*"), F.count_distinct("theme_name"), F.collect_set(fold_of)).first()
+    row_count, filled = train.agg(F.count("*"), F.collect_set(fold_of)).first()
     if len(filled) < 2:
         return Search(scores)
 
-    def training_set(encoded: DataFrame, theme_column: str, theme_width: int) -> DataFrame:
-        fitted_rows, width = row_count - row_count // folds, len(ALL_FEATURES) + theme_width
-        partitions = max(_partitions(spark, fitted_rows, width, grown) for grown in families)
-        return trees.training_set(with_features(encoded, ALL_FEATURES), [*ALL_FEATURES, theme_column], partitions)
-
-    if max_indicators is None:
-        max_indicators = min(_MAX_INDICATORS, _MAX_INDICATOR_VISITS // max(c.trees for c in candidates))
-    if themes - 1 <= max_indicators:
-        encoded = ThemeEncoder().fit(train).transform(train)
-        examples = dict.fromkeys(filled, training_set(encoded, "theme_indicators", themes - 1))
-    else:
-        log.warning("Searching with theme_level in place of %d theme indicators", themes - 1)
-        examples = {
-            fold: training_set(with_theme_level(train, learned_on=train.where(fold_of != fold)), "theme_level", 1)
-            for fold in filled
-        }
+    encoding = ThemeEncoder().fit(train)
+    fitted_rows, width = row_count - row_count // folds, len(ALL_FEATURES) + encoding.indicator_count
+    partitions = max(_partitions(spark, fitted_rows, width, grown) for grown in families)
+    encoded = with_features(encoding.transform(train), ALL_FEATURES)
+    examples = trees.training_set(encoded, [*ALL_FEATURES, "theme_indicators"], partitions)
 
     def score(grown: TreeSettings, fold: int) -> None:
-        ensemble = trees.grow(examples[fold].where(fold_of != fold), grown)
-        held_out = trees.predict_each(ensemble, examples[fold].where(fold_of == fold), families[grown])
+        ensemble = trees.grow(examples.where(fold_of != fold), grown)
+        held_out = trees.predict_each(ensemble, examples.where(fold_of == fold), families[grown])
         by_variant = held_out.select("actual", F.posexplode("predictions").alias("variant", "prediction"))
         for variant, r2 in by_variant.groupBy("variant").agg(F.round(r_squared(), _SCORE_DECIMALS)).collect():
             scores[families[grown][variant]][fold] = r2
@@ -136,7 +109,7 @@ def fit_trees(train: DataFrame, settings: TreeSettings, features: Features = KEY
         return TreeModel(features, settings, None)
     partitions = _partitions(train.sparkSession, row_count, len(features), settings)
     examples = trees.training_set(with_features(train, features), list(features), partitions)
-    return TreeModel(features, settings, trees.grow(examples, settings))
+    return TreeModel.of(features, settings, trees.grow(examples, settings), train.sparkSession)
 
 
 def tune_and_refit(train: DataFrame, candidates: Sequence[TreeSettings]) -> tuple[Search, TreeModel]:
@@ -168,6 +141,7 @@ def _families(candidates: Sequence[TreeSettings]) -> dict[TreeSettings, list[Tre
 
 def _partitions(spark: SparkSession, row_count: int, width: int, settings: TreeSettings) -> int:
     """Boosting runs hundreds of short jobs and wants few tasks; a forest grows all its trees at once."""
-    visits = row_count * (width + _VISITS_PER_ROW) * (1 if settings.step_size else settings.distinct_trees)
+    values = row_count * (width + _VISITS_PER_ROW)
+    visits = values * (1 if settings.step_size else settings.distinct_trees)
     busy_cores = min(math.ceil(visits / _VISITS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(busy_cores, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    return max(busy_cores, math.ceil(values / _MAX_VALUES_PER_TASK))

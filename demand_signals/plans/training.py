@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_signals.modelling import features, tuning
-from demand_signals.modelling.features import ALL_FEATURES, LABEL, SPLITS, UNIT_PRICES
+from demand_signals.modelling.features import ALL_FEATURES, LABEL, SPLIT_SEED, SPLITS, TEST_SHARE, UNIT_PRICES
 from demand_signals.modelling.linear import fit_least_squares
 from demand_signals.modelling.metrics import regression_report
 from demand_signals.modelling.store import load_model, save_model
@@ -24,9 +24,15 @@ from demand_signals.sources.warehouse import Warehouse
 MODELS = ("linear", *tuning.GRIDS)
 
 
-def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the modelling table 70/30, and store the features and the target of each part."""
-    panel = _split_panel(spark, data_dir)
+def train_test_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
+    """Split the modelling table at random, by default 70/30, and store the features and the target of each part."""
+    panel = _split_panel(spark, data_dir, test_share, seed)
     _write_split(panel, Warehouse(spark, output_dir))
     prices = [f"{sql} AS {name}" for name, sql in UNIT_PRICES.items()]
     return panel.selectExpr("row_id", "split", *prices, f"nanvl({LABEL}, NULL) AS target")
@@ -38,13 +44,15 @@ def feature_engineering_job(
     output_dir: str | None = None,
     stages: Sequence[Callable[[DataFrame], DataFrame]] = (),
     keep: Sequence[str] = (),
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Store numeric features for both parts of the split, with a theme encoding learned on the training part.
 
     ``stages`` are further table-to-table steps, and ``keep`` narrows the columns; empty, it keeps all. The
     stored tables hold the indicator vectors, and the result gives their length instead.
     """
-    warehouse, rows = Warehouse(spark, output_dir), features.usable_rows(_split_panel(spark, data_dir))
+    warehouse, rows = Warehouse(spark, output_dir), features.usable_rows(_split_panel(spark, data_dir, test_share, seed))
     fitted = features.feature_steps(stages, keep).fit(_part(rows, "train"))
     encoding, engineered = fitted.stages[0], fitted.transform(rows)
     tables = {f"{split}/engineered": partial(_part, engineered, split) for split in SPLITS}
@@ -56,7 +64,12 @@ def feature_engineering_job(
 
 
 def tree_grid_search(
-    spark: SparkSession, data_dir: str, model: str = "decision_tree", candidates: Sequence[TreeSettings] = ()
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "decision_tree",
+    candidates: Sequence[TreeSettings] = (),
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Compare tree settings by two-fold cross-validation on the training rows, and mark the best.
 
@@ -65,67 +78,110 @@ def tree_grid_search(
     column only if the candidates differ in it.
     """
     candidates = candidates or tuning.GRIDS[model]
-    train = _part(features.usable_rows(_split_panel(spark, data_dir)), "train")
+    train = _part(features.usable_rows(_split_panel(spark, data_dir, test_share, seed)), "train")
     others = ("trees", "bootstrap", "features_per_split", "step_size")
     varied = [name for name in others if len({getattr(candidate, name) for candidate in candidates}) > 1]
     table = tuning.grid_search(train, candidates).table(spark)
     return table.select("max_depth", "min_split", "pruning", *varied, "fold1_r2", "fold2_r2", "mean_r2", "is_best")
 
 
-def fit_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_linear_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
     """Fit and save the linear model on all features and themes, and predict both parts of the split."""
-    return _fit_one(spark, data_dir, output_dir, "linear")
+    return _fit_one(spark, data_dir, output_dir, "linear", test_share, seed)
 
 
-def fit_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_decision_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
     """Tune a regression tree, refit and save it on the key drivers, and predict both parts of the split."""
-    return _fit_one(spark, data_dir, output_dir, "decision_tree")
+    return _fit_one(spark, data_dir, output_dir, "decision_tree", test_share, seed)
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_random_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
     """Tune a random forest, refit and save it on the key drivers, and predict both parts of the split."""
-    return _fit_one(spark, data_dir, output_dir, "random_forest")
+    return _fit_one(spark, data_dir, output_dir, "random_forest", test_share, seed)
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
     """Score boosted trees, refit and save them on the key drivers, and predict both parts of the split."""
-    return _fit_one(spark, data_dir, output_dir, "boosted_trees")
+    return _fit_one(spark, data_dir, output_dir, "boosted_trees", test_share, seed)
 
 
 def model_training_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Sequence[str] = MODELS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Sequence[str] = MODELS,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Split the table, train and save the models side by side, and compare their train and test errors.
 
     After a stop, a rerun keeps the models that were finished on the same input.
     """
-    return train_models(read_input(spark, data_dir, "model_panel"), _warehouse(spark, data_dir, output_dir), models)
+    warehouse = _warehouse(spark, data_dir, output_dir, ("model_panel",), test_share, seed)
+    return train_models(read_input(spark, data_dir, "model_panel"), warehouse, models, test_share, seed)
 
 
 def model_training_from_raw(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Sequence[str] = MODELS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Sequence[str] = MODELS,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """The training job for a delivery without a modelling table, which is built from the six raw inputs."""
-    warehouse = _warehouse(spark, data_dir, output_dir, RAW_TABLES)
+    warehouse = _warehouse(spark, data_dir, output_dir, RAW_TABLES, test_share, seed)
     table = build_modelling_table(spark, data_dir, warehouse.root.path)
     numbered = with_position(table, ["week_end", "theme_name"], "row_id")
-    return train_models(numbered, warehouse, models)
+    return train_models(numbered, warehouse, models, test_share, seed)
 
 
-def train_models(panel: DataFrame, warehouse: Warehouse, models: Sequence[str] = MODELS) -> DataFrame:
+def train_models(
+    panel: DataFrame,
+    warehouse: Warehouse,
+    models: Sequence[str] = MODELS,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
     """Check and split any modelling table, train the named models on it, and return their errors."""
     if unknown := set(models) - set(MODELS):
         raise ValueError(f"There is no model {', '.join(sorted(unknown))}; the models are {', '.join(MODELS)}.")
-    panel = features.with_split(conform(panel, INPUTS["model_panel"], "the modelling table"))
+    panel = features.with_split(conform(panel, INPUTS["model_panel"], "the modelling table"), test_share, seed)
     require_unique(panel, ["row_id"])
     trainings = [partial(_train, name, features.usable_rows(panel), warehouse) for name in models]
     run_together(warehouse.spark, [*trainings, partial(_write_split, panel, warehouse)])
     return stack({name: warehouse.read(f"reports/{name}/errors").drop("mae") for name in models}, "model")
 
 
-def _fit_one(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    warehouse = _warehouse(spark, data_dir, output_dir)
-    _train(name, features.usable_rows(_split_panel(spark, data_dir)), warehouse)
+def _fit_one(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, test_share: float, seed: int
+) -> DataFrame:
+    warehouse = _warehouse(spark, data_dir, output_dir, ("model_panel",), test_share, seed)
+    _train(name, features.usable_rows(_split_panel(spark, data_dir, test_share, seed)), warehouse)
     return warehouse.read(f"predictions/{name}")
 
 
@@ -156,13 +212,13 @@ def _write_split(panel: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None, inputs: tuple[str, ...] = ("model_panel",)
+    spark: SparkSession, data_dir: str, output_dir: str | None, inputs: tuple[str, ...], *split: object
 ) -> Warehouse:
-    return Warehouse(spark, output_dir, input_stamp(spark, data_dir, inputs, ALL_FEATURES, tuning.GRIDS))
+    return Warehouse(spark, output_dir, input_stamp(spark, data_dir, inputs, ALL_FEATURES, tuning.GRIDS, *split))
 
 
-def _split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.with_split(read_input(spark, data_dir, "model_panel"))
+def _split_panel(spark: SparkSession, data_dir: str, test_share: float, seed: int) -> DataFrame:
+    return features.with_split(read_input(spark, data_dir, "model_panel"), test_share, seed)
 
 
 def _part(rows: DataFrame, split: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demand_signals.modelling import features, trees, tuning
+from demand_signals.modelling import features, store, trees, tuning
 from demand_signals.modelling.features import KEY_DRIVERS, LABEL
 from demand_signals.modelling.trees import TreeSettings
 from demand_signals.plans import scoring, training
@@ -111,15 +111,47 @@ def test_the_search_takes_any_mix_of_tree_models(spark, awkward_dir):
     np.testing.assert_allclose(search.mean_r2, (search.fold1_r2 + search.fold2_r2) / 2)
 
 
-def test_one_level_column_carries_the_theme_and_leaks_no_held_out_label(usable):
-    def score(rows) -> float:
-        return tuning.grid_search(rows, [TreeSettings()], max_indicators=0).mean(TreeSettings())
+@pytest.mark.parametrize(
+    ("theme_count", "candidate"), [(1100, TreeSettings()), (120, TreeSettings(max_depth=2, trees=300, bootstrap=True))]
+)
+def test_the_search_sees_an_indicator_per_theme_however_many_there_are(usable, monkeypatch, theme_count, candidate):
+    widths, grow = [], trees.grow
 
-    labelled_by_theme = F.expr("double(pmod(hash(theme_name), 1000))")
-    few_themes = usable.withColumn("theme_name", F.expr("string(row_id % 12)"))
-    a_theme_per_row = usable.withColumn("theme_name", F.expr("string(row_id)"))
-    assert score(few_themes.withColumn(LABEL, labelled_by_theme)) > 0.99
-    assert score(a_theme_per_row.withColumn(LABEL, labelled_by_theme)) < 0.1
+    def measured(examples, settings):
+        ensemble = grow(examples, settings)
+        widths.append(ensemble.numFeatures)
+        return ensemble
+
+    monkeypatch.setattr(trees, "grow", measured)
+    rows = usable.limit(1).withColumn("row_id", F.explode(F.sequence(F.lit(1), F.lit(theme_count))))
+    tuning.grid_search(rows.withColumn("theme_name", F.expr("string(row_id)")), [candidate])
+    assert widths == [14 + theme_count - 1] * 2
+
+
+def test_wide_rows_are_spread_over_more_tasks(spark):
+    narrow, wide = (tuning._partitions(spark, 10**8, width, TreeSettings()) for width in (14, 24_000))
+    assert wide >= 1000 * narrow
+
+
+def test_predicting_does_not_save_the_trees_again(table, monkeypatch):
+    rows = table("row_id bigint, x double, client_lbs_value double", *zip(range(5), range(5), [1, 2, 3, 4, 100]))
+    model = tuning.fit_trees(rows, TreeSettings(min_split=5), {"x": "x"})
+    warehouse = Warehouse(rows.sparkSession)
+    store.save_model(warehouse, "tree", model)
+    monkeypatch.delattr(trees, "scratch_folder")
+    assert_rows(store.load_model(warehouse, "tree").predict(rows), rows_of(model.predict(rows)))
+
+
+def test_the_size_and_seed_of_the_split_reach_the_models(spark, awkward_dir, tmp_path):
+    def held_out(result) -> set[int]:
+        return {row.row_id for row in result.where("split = 'test'").collect()}
+
+    usual = held_out(training.fit_linear_model(spark, awkward_dir, str(tmp_path)))
+    halved = training.fit_linear_model(spark, awkward_dir, str(tmp_path), test_share=0.6, seed=1)
+    assert usual <= held_out(training.train_test_split(spark, awkward_dir, test_share=0.3, seed=42))
+    assert held_out(halved) <= held_out(training.train_test_split(spark, awkward_dir, test_share=0.6, seed=1))
+    assert len(held_out(halved)) / halved.count() == pytest.approx(0.6, abs=0.1)
+    assert not usual <= held_out(halved)
 
 
 def test_ties_go_to_the_least_pruning_then_depth_then_split_size():
