@@ -4,38 +4,52 @@ One delay per theme cannot tell, because it comes without an error. So the delay
 year, and the differences between themes are set against those between the years of one theme.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import correlation
 from demand_signals.functions.probability import f_test_p_value
 from demand_signals.operators.lags import PAIRS, SERIES
 from demand_signals.operators.timeseries import fill_gaps
+from demand_signals.sources.literals import small_table
 
 LEGS = (*PAIRS, "social_sales")
 
+_OF_THEME = "OVER (PARTITION BY theme_name)"
 
-def yearly_delays(aligned: DataFrame, max_delay: int = 13, min_weeks: int = 20) -> DataFrame:
-    """Each theme's delays in weeks, per calendar year of the aligned weeks. Positive means in flow order.
 
-    A leg's delay is the shift, within ``max_delay`` weeks either way, at which the leading series correlates
-    best with that year of the following one. A shift needs ``min_weeks`` known pairs to compete.
+def yearly_delays(aligned: DataFrame) -> DataFrame:
+    """Each theme's delays in weeks, for every calendar year in which it has aligned weeks. Positive is flow order.
+
+    A year of the following series is correlated with the leading one at every shift at which the two meet. A shift's
+    evidence is Fisher's z, which grows with the weeks that it pairs, so a short overlap cannot win. It is weighted by
+    how much of the whole series still overlaps, so the same season of another year does not either. The delay is the
+    best shift, or null if its evidence is below ``sqrt(2 ln shifts)``, which noise reaches in that many tries.
     """
-    legs = ", ".join(f"'{leg}', {leader}, {follower}" for leg, (leader, follower) in PAIRS.items())
-    in_order = "OVER (PARTITION BY theme_name, leg ORDER BY week_end)"
-    shifted = ", ".join(f"lag(leader, {delay}) {in_order}" for delay in range(-max_delay, max_delay + 1))
-    correlations = (
-        _swings(aligned)
-        .selectExpr("theme_name", "week_end", f"stack({len(PAIRS)}, {legs}) AS (leg, leader, follower)")
-        .selectExpr("theme_name", "year(week_end) AS year", "leg", "follower", f"array({shifted}) AS shifted")
-        .selectExpr("*", "posexplode(shifted) AS (index, leader)")
-        .dropna(subset=["leader", "follower"])
-        .groupBy("theme_name", "year", "leg", F.expr(f"index - {max_delay} AS delay"))
-        .agg(F.count("*").alias("weeks"), correlation("leader", "follower").alias("r"))
-        .where(f"weeks >= {min_weeks} AND r IS NOT NULL")
+    legs = ", ".join(
+        f"'{leg}', leader.{leader}, {follower}, {leader}_persistence * {follower}_persistence"
+        for leg, (leader, follower) in PAIRS.items()
+    )
+    # The calendar bounds a theme's weeks, and so this list and its pairs.
+    pairs = (
+        _with_persistence(_swings(aligned))
+        .selectExpr("*", f"collect_list(struct(week_end, social, search)) {_OF_THEME} AS leaders")
+        .withColumn("span", F.expr(f"datediff(max(week_end) {_OF_THEME}, min(week_end) {_OF_THEME}) DIV 7 + 1"))
+        .withColumn("leader", F.explode("leaders"))
+        .selectExpr("*", f"stack({len(PAIRS)}, {legs}) AS (leg, x, y, persistence)")
+        .withColumns({"x": F.expr("nvl2(y, x, NULL)"), "y": F.expr("nvl2(x, y, NULL)")})
     )
-    best = "max_by(delay, struct(round(r, 9), -abs(delay), delay))"
-    delays = correlations.groupBy("theme_name", "year").agg(
+    # Smooth series repeat themselves from week to week, and so hold fewer observations than weeks (Bartlett, 1935).
+    observations = F.expr("count(x) * sqrt((1 - max(persistence)) / pi())")
+    fisher_z = F.atanh(0.999999 * correlation("x", "y")) * F.sqrt(F.greatest(observations - 3, F.lit(0)))
+    delay = F.expr("int(datediff(week_end, leader.week_end) DIV 7) AS delay")
+    shifts = pairs.groupBy("theme_name", F.year("week_end").alias("year"), "span", "leg", delay).agg(
+        F.round(fisher_z, 9).alias("z")
+    )
+
+    credible = "IF(z > sqrt(2 * ln(2 * span - 1)), delay, NULL)"
+    best = f"max_by({credible}, struct(z * (span - abs(delay)), -abs(delay), delay))"
+    delays = shifts.groupBy("theme_name", "year").agg(
         *[F.expr(f"{best} FILTER (WHERE leg = '{leg}') AS {leg}_weeks") for leg in PAIRS]
     )
     return delays.withColumn("social_sales_weeks", F.expr("social_search_weeks + search_sales_weeks"))
@@ -44,7 +58,8 @@ def yearly_delays(aligned: DataFrame, max_delay: int = 13, min_weeks: int = 20)
 def delay_significance(delays: DataFrame, level: float = 0.05) -> DataFrame:
     """Per leg, a one-way analysis of variance of the yearly delays, with the themes as groups.
 
-    ``differs`` is null when there are too few themes or years to tell.
+    Every leg has a row. The legs share the ``level``, which is thus the chance of any false alarm among them.
+    ``differs`` is null when too few themes or years have a delay to tell.
     """
     legs = ", ".join(f"'{leg}', {leg}_weeks" for leg in LEGS)
     themes = (
@@ -68,17 +83,20 @@ def delay_significance(delays: DataFrame, level: float = 0.05) -> DataFrame:
     without_noise = F.when(between > 0, float("inf")).otherwise(0.0)
     ratio = F.coalesce(F.try_divide(between * within_df, within * between_df), without_noise)
     return (
-        spread.withColumn("f_statistic", F.when((between_df > 0) & (within_df > 0), ratio))
+        small_table(delays.sparkSession, [(leg,) for leg in LEGS], "leg string")
+        .join(spread, "leg", "left")
+        .fillna(0, ["theme_count", "measurement_count"])
+        .withColumn("f_statistic", F.when((between_df > 0) & (within_df > 0), ratio))
         .withColumn("p_value", f_test_p_value(F.col("f_statistic"), between_df, within_df))
-        .withColumn("differs", F.col("p_value") < level)
+        .withColumn("differs", F.col("p_value") < level / len(LEGS))
         .drop("between_themes", "within_themes")
     )
 
 
 def _swings(aligned: DataFrame) -> DataFrame:
-    """Each series as its seven-week mean over its one-year mean, which removes weekly noise and slow growth.
+    """Each series as its three-week mean over its one-year mean, which damps weekly noise and removes slow growth.
 
-    Every week gets a row. One that is not aligned is unknown, not zero.
+    A week that is not aligned is unknown, not zero.
     """
 
     def mean(column: str, reach: int) -> str:
@@ -86,5 +104,18 @@ def _swings(aligned: DataFrame) -> DataFrame:
         return f"avg(IF(known = 1, {column}, NULL)) OVER ({frame})"
 
     known = aligned.selectExpr("theme_name", "week_end", "1 AS known", *SERIES.values())
-    swings = [f"IF(known = 1, try_divide({mean(c, 3)}, {mean(c, 26)}), NULL) AS {name}" for name, c in SERIES.items()]
-    return fill_gaps(known, ["theme_name"], "week_end", "week").selectExpr("theme_name", "week_end", *swings)
+    swings = [f"try_divide({mean(c, 1)}, {mean(c, 26)}) AS {name}" for name, c in SERIES.items()]
+    weeks = fill_gaps(known, ["theme_name"], "week_end", "week")
+    return weeks.selectExpr("theme_name", "week_end", "known", *swings).where("known = 1").drop("known")
+
+
+def _with_persistence(swings: DataFrame) -> DataFrame:
+    """Add how closely each series of a theme follows its own previous week, from 0 to 1."""
+    previous = "OVER (PARTITION BY theme_name ORDER BY week_end)"
+    stepped = swings.withColumns({f"{name}_step": F.expr(f"{name} - lag({name}) {previous}") for name in SERIES})
+
+    def persistence(name: str) -> Column:
+        roughness = f"try_divide(avg(pow({name}_step, 2)) {_OF_THEME}, 2 * var_pop({name}) {_OF_THEME})"
+        return F.expr(f"greatest(1 - {roughness}, 0D) AS {name}_persistence")
+
+    return stepped.select(*swings.columns, *map(persistence, SERIES))

@@ -18,9 +18,9 @@ def aligned_weeks(theme: int, series: list[np.ndarray], draw: np.random.Generato
 
 def echoes(to_search: int, to_sales: int, noise: float, draw: np.random.Generator) -> list[np.ndarray]:
     """Posts, searches and sales that follow one wavering interest, on top of steady growth."""
-    interest = 100 + np.convolve(draw.normal(0, 3, WEEKS + 40), np.ones(6), "same")
+    interest = 100 + np.convolve(draw.normal(0, 3, WEEKS + 100), np.ones(6), "same")
     growth = np.linspace(1, 1.5, WEEKS)
-    starts = (30, 30 - to_search, 30 - to_search - to_sales)
+    starts = (90, 90 - to_search, 90 - to_search - to_sales)
     return [growth * interest[start : start + WEEKS] + draw.normal(0, noise, WEEKS) for start in starts]
 
 
@@ -37,11 +37,35 @@ def test_delays_differ_only_on_the_leg_where_they_were_planted_to(table):
     assert_rows(verdicts, [("social_search", True), ("search_sales", False), ("social_sales", True)])
 
 
-def test_unrelated_series_show_no_difference_between_themes(table):
+def test_short_long_and_backward_delays_are_all_recovered(table):
+    draw, planted = np.random.default_rng(5), [(2, 16), (16, 24), (24, 2), (45, -9)]
+    rows = [row for n, legs in enumerate(planted) for row in aligned_weeks(n, echoes(*legs, 3.0, draw), draw)]
+    found = latency.yearly_delays(table(ALIGNED, *rows)).toPandas().groupby("theme_name").median()
+    np.testing.assert_allclose(found[["social_search_weeks", "search_sales_weeks"]], planted, atol=1)
+
+
+def test_one_long_delay_that_all_themes_share_is_no_difference(table):
+    draw = np.random.default_rng(6)
+    rows = [row for n in range(15) for row in aligned_weeks(n, echoes(20, 17, 3.0, draw), draw)]
+    verdicts = latency.delay_significance(latency.yearly_delays(table(ALIGNED, *rows)))
+    expected = [("social_search", 15, 20.0, False), ("search_sales", 15, 17.0, False), ("social_sales", 15, 37.0, False)]
+    assert_rows(verdicts.select("leg", "theme_count", "mean_delay_weeks", "differs"), expected, tolerance=0.1)
+
+
+def test_unrelated_series_have_hardly_any_delay_and_no_difference(table):
     draw = np.random.default_rng(8)
     rows = [row for n in range(40) for row in aligned_weeks(n, list(draw.normal(100, 9, (3, WEEKS))), draw)]
-    verdicts = latency.delay_significance(latency.yearly_delays(table(ALIGNED, *rows)))
-    assert all(row.p_value > 0.01 for row in verdicts.collect())
+    verdicts = latency.delay_significance(latency.yearly_delays(table(ALIGNED, *rows))).collect()
+    assert len(verdicts) == 3
+    assert all(row.measurement_count < 0.1 * 40 * 4 and not row.differs for row in verdicts)
+
+
+def test_a_year_too_short_or_too_flat_to_measure_keeps_its_row(table):
+    flat = [("flat", date(2021, 1, 2) + timedelta(weeks=t), 0.0, 5.0, 5.0) for t in range(60)]
+    short = [("short", date(2022, 1, 1) + timedelta(weeks=t), t + 1.0, t + 1.0, t + 1.0) for t in range(5)]
+    delays = latency.yearly_delays(table(ALIGNED, *flat, *short, ("once", date(2023, 1, 7), 1.0, 1.0, 1.0)))
+    years = [("flat", 2021), ("flat", 2022), ("short", 2022), ("once", 2023)]
+    assert_rows(delays, [(*year, None, None, None) for year in years])
 
 
 def test_the_verdict_is_a_one_way_analysis_of_variance(table):
@@ -53,6 +77,7 @@ def test_the_verdict_is_a_one_way_analysis_of_variance(table):
     expected = [
         ("social_search", 3, 18, 8.0, 5.0, 10.0, 9.264706, 0.002399, True),
         ("search_sales", 1, 6, 5.0, 5.0, 5.0, None, None, None),
+        ("social_sales", 0, 0, None, None, None, None, None, None),
     ]
     assert_rows(latency.delay_significance(delays), expected, tolerance=1e-6)
 
@@ -60,5 +85,6 @@ def test_the_verdict_is_a_one_way_analysis_of_variance(table):
 def test_awkward_and_empty_deliveries(spark, awkward_dir, empty_dir):
     verdicts = trends.latency_significance(spark, awkward_dir).collect()
     assert {row.leg for row in verdicts} == set(latency.LEGS)
-    assert all(0 <= row.p_value <= 1 for row in verdicts)
-    assert trends.latency_significance(spark, empty_dir).count() == 0
+    assert all(0 <= row.p_value <= 1 for row in verdicts if row.measurement_count > row.theme_count > 1)
+    nothing = trends.latency_significance(spark, empty_dir).select("leg", "measurement_count", "differs")
+    assert_rows(nothing, [(leg, 0, None) for leg in latency.LEGS])
