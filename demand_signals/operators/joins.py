@@ -36,10 +36,6 @@ class Lookup:
     def is_small(self) -> bool:
         return self.size_bytes <= BROADCAST_BYTES
 
-    def narrow(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``facts`` without the rows that have no match here, if they can be dropped without a shuffle."""
-        return facts.join(F.broadcast(self.rows.select(*keys)), list(keys), "left_semi") if self.is_small else facts
-
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``facts`` joined to this lookup: by broadcast if it is small, else with hot keys split."""
         if self.is_small:

@@ -57,8 +57,7 @@ def refreshed_theme_totals(
     """
     revised = dated_sales(changes)
     replaced = Lookup.of(revised.selectExpr("sale_date", "product_id", "'before' AS only"))
-    lines = replaced.narrow(dated_sales(product_sales), ["product_id"])
-    lines = replaced.join(lines, ["sale_date", "product_id"], "left")
+    lines = replaced.join(lines_of_products(product_sales, replaced.rows), ["sale_date", "product_id"], "left")
     lines = lines.unionByName(revised.withColumn("only", F.lit("after")))
 
     day_if_affected = F.when(F.col("only").isNotNull() | repair.has_zero(), F.col("sale_date"))
@@ -72,6 +71,12 @@ def refreshed_theme_totals(
     return entries.agg(*[F.sum(name).alias(name) for name in _TALLIES]).where("row_count > 0")
 
 
+def lines_of_products(product_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The dated sales lines of the ``product_id`` values in ``products``, however many those are."""
+    wanted = Lookup.of(products.select("product_id").distinct())
+    return dated_sales(wanted.join(product_sales, ["product_id"], "left_semi"))
+
+
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of ``weekly_theme_totals`` side by side. A side without rows has null pounds."""
     states, pounds = {"before": before, "after": after}, "IF(weighed_rows > 0, double(pounds), 0D)"

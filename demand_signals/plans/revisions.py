@@ -80,10 +80,24 @@ def upsert_sales_revisions(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def refresh_theme_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the revisions, update the stored weekly theme totals, and show those before and after."""
+    """Apply the revisions, update the stored weekly theme totals, and show those beside the unrevised ones."""
     delivery = Delivery(spark, data_dir).check("product_sales", "sales_revisions", *schemas.LOOKUP_TABLES)
     warehouse = Warehouse(spark, output_dir, input_stamp(spark, data_dir, schemas.LOOKUP_TABLES))
     sales = stored_sales(delivery, warehouse)
-    before = update_theme_totals(sales, delivery.lookups, warehouse)
+    before = _unrevised_theme_totals(delivery, sales, warehouse)
     apply_revisions(sales, delivery["sales_revisions"], warehouse)
     return revisions.compare_totals(before, update_theme_totals(sales, delivery.lookups, warehouse))
+
+
+def _unrevised_theme_totals(delivery: Delivery, sales: KeyedTable, warehouse: Warehouse) -> DataFrame:
+    """The weekly theme totals of the sales as delivered. They are stored, so that reruns and restarts report alike."""
+
+    def totals() -> DataFrame:
+        if sales.read().where("revision_id IS NOT NULL").isEmpty():
+            return update_theme_totals(sales, delivery.lookups, warehouse)
+        return revisions.weekly_theme_totals(delivery["product_sales"], delivery.lookups)
+
+    stamp = input_stamp(delivery.spark, delivery.data_dir, ("product_sales", *schemas.LOOKUP_TABLES))
+    as_delivered = Warehouse(delivery.spark, warehouse.root.path, stamp)
+    as_delivered.build({"stored/unrevised_theme_sales": totals})
+    return as_delivered.read("stored/unrevised_theme_sales")

@@ -1,18 +1,15 @@
 from datetime import UTC, date, datetime
 
+from demand_signals.operators import joins, repair
 from demand_signals.plans import revisions, revisions_sql
 from demand_signals.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, deliver, rows_of, run_sql
-
-REBUILT_TOTALS = f"""
-SELECT week_end, theme_id, rows_after, lbs_after FROM ({revisions_sql.THEME_SALES_BEFORE_AND_AFTER})
-WHERE rows_after > 0"""
+from tests.support import assert_matches_sql, assert_rows, deliver
 
 
 def assert_refresh_equals_rebuild(spark, data_dir: str, output: str) -> None:
-    refreshed = revisions.refresh_theme_sales(spark, data_dir, output).where("rows_after > 0")
-    assert_rows(refreshed.drop("rows_before", "lbs_before"), rows_of(run_sql(REBUILT_TOTALS, data_dir)))
+    refreshed = revisions.refresh_theme_sales(spark, data_dir, output)
+    assert_matches_sql(refreshed, revisions_sql.THEME_SALES_BEFORE_AND_AFTER, data_dir)
 
 
 def test_batches_in_any_order_and_repeats_give_the_same_table(spark, awkward_dir, tmp_path):
@@ -40,6 +37,28 @@ def test_refreshed_totals_equal_a_full_rebuild(spark, tmp_path):
     assert_rows(quarantined, [row[:1] for row in all_revisions if row[2] in (0, 20210229)])
 
 
+def test_a_restart_after_the_merge_and_a_rerun_report_the_same_totals(spark, awkward_dir, tmp_path):
+    revisions.upsert_sales_revisions(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        assert_refresh_equals_rebuild(spark, awkward_dir, str(tmp_path))
+
+
+def test_only_revised_products_are_summed_again_even_without_a_broadcast(spark, tmp_path, monkeypatch):
+    summed, subtotals = [], repair.subtotals
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(repair, "subtotals", lambda lines, by: summed.append(lines) or subtotals(lines, by))
+    data_dir = deliver(
+        tmp_path,
+        product_sales=[(key, product, 1.0, 1, 2.0) for key in (20240106, 20240113) for product in (1, 2)],
+        sales_revisions=[(1, datetime(2025, 1, 1, tzinfo=UTC), 20240106, 2, 1.0, 1, 6.0)],
+        product_vendors=[(1, "A"), (2, "A")],
+        product_themes=[(1, 7), (2, 7)],
+        themes=[(7, "oat")],
+    )
+    assert_rows(revisions.refresh_theme_sales(spark, data_dir).select("lbs_before", "lbs_after"), [(4.0, 8.0), (4.0, 4.0)])
+    assert_rows(summed[-1].select("product_id").distinct(), [(2,)])
+
+
 def test_a_revision_moves_repairs_removes_totals_and_undoes_a_huge_typo(spark, tmp_path):
     issued = datetime(2025, 1, 1, tzinfo=UTC)
     data_dir = deliver(
