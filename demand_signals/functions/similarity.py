@@ -4,7 +4,9 @@ import sys
 from difflib import SequenceMatcher
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +24,10 @@ def name_scores(a: Column | str, b: Column | str, threshold: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def score_both_ways(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = zip(firsts.to_pylist(), seconds.to_pylist(), strict=True)
-        scores = [[_score(x, y), _score(y, x)] if _could_reach(x, y, threshold) else None for x, y in pairs]
-        return pa.array(scores, pa.list_(pa.int32()))
+        could_reach = _could_reach(firsts, seconds, threshold)
+        pairs = zip(firsts.filter(could_reach).to_pylist(), seconds.filter(could_reach).to_pylist(), strict=True)
+        scores = pa.array([[_score(x, y), _score(y, x)] for x, y in pairs], pa.list_(pa.int32()))
+        return scores.take(pa.array(np.cumsum(could_reach) - 1, mask=~could_reach))
 
     return score_both_ways(a, b)
 
@@ -34,14 +37,28 @@ def _score(a: str, b: str) -> int:
     return 100 if a == b else round(Fraction(200 * matched, len(a) + len(b)))
 
 
-def _could_reach(a: str, b: str, threshold: int) -> bool:
-    """Test the longest common subsequence, a cheap upper bound (bit vectors; Crochemore et al., 2001)."""
-    places = {}
-    for index, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << index
-    row = everything = (1 << len(a)) - 1
-    for character in b:
-        matches = row & places.get(character, 0)
-        row = (row + matches) | (row - matches)
-    common = len(a) - (row & everything).bit_count()
-    return 200 * common >= (threshold - 0.5) * (len(a) + len(b))
+def _could_reach(firsts: pa.Array, seconds: pa.Array, threshold: int) -> np.ndarray:
+    """Test the longest common subsequence, an upper bound, for a whole batch. Pairs of like length go together."""
+    lengths = pc.utf8_length(firsts).to_numpy() + pc.utf8_length(seconds).to_numpy()
+    common, magnitudes = np.zeros(len(lengths), int), np.frexp(lengths)[1]
+    for magnitude in np.unique(magnitudes):
+        alike = magnitudes == magnitude
+        padded = _code_points(firsts.filter(alike), -1), _code_points(seconds.filter(alike), -2)
+        common[alike] = _common_subsequences(*padded)
+    return 200 * common >= (threshold - 0.5) * lengths
+
+
+def _code_points(names: pa.Array, padding: int) -> np.ndarray:
+    """A column of code points for each name."""
+    lengths = pc.utf8_length(names).to_numpy()
+    width = max(lengths.max(), 1)
+    points = names.to_numpy(zero_copy_only=False).astype(f"U{width}").view(np.int32).reshape(-1, width)
+    return np.where(np.arange(width) < lengths[:, None], points, padding).T.copy()
+
+
+def _common_subsequences(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The usual table of common subsequences, filled a row at a time for all pairs at once."""
+    row = np.zeros((len(seconds) + 1, seconds.shape[1]), np.int32)
+    for points in firsts:
+        np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (seconds == points)), out=row[1:])
+    return row[-1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demand_signals.functions.similarity import name_scores
 from demand_signals.operators.columns import union_all, with_costly_column
 from demand_signals.operators.joins import Lookup
-from demand_signals.operators.name_index import NameIndex
+from demand_signals.operators.name_index import NameIndex, plausible_pairs
 from demand_signals.sources.scratch import scratch_table
 
 
@@ -18,14 +18,15 @@ def similar_name_pairs(theme: DataFrame, threshold: int = 60) -> DataFrame:
     return _theme_pairs(theme, _exact_links(theme, threshold))
 
 
-def probable_name_pairs(theme: DataFrame, threshold: int = 80, bands: int = 64, band_size: int = 3) -> DataFrame:
+def probable_name_pairs(theme: DataFrame, threshold: int = 80, bands: int = 64, band_size: int = 4) -> DataFrame:
     """Nearly all of ``similar_name_pairs`` at a high threshold, from far fewer comparisons.
 
     Scores are exact and equal names are never missed. More ``bands`` miss fewer pairs; a larger
     ``band_size`` lets fewer unlike names meet.
     """
     index = NameIndex.of(theme)
-    candidates = index.sharing_a_minhash_band(threshold, bands, band_size)
+    meetings = plausible_pairs(index.meetings_by_minhash(bands, band_size), threshold)
+    candidates = meetings.repartition(index.tasks, "a_first_id", "b_first_id").distinct()
     return _theme_pairs(theme, _scored_links(index, candidates, threshold))
 
 
@@ -53,7 +54,7 @@ def _exact_links(theme: DataFrame, threshold: int) -> DataFrame:
     if not 0 < threshold <= 100:
         raise ValueError("The threshold must lie between 1 and 100.")
     index = NameIndex.of(theme)
-    return _scored_links(index, index.sharing_a_rare_token(threshold), threshold)
+    return _scored_links(index, plausible_pairs(index.meetings_by_length(threshold), threshold), threshold)
 
 
 def _scored_links(index: NameIndex, candidates: DataFrame, threshold: int) -> DataFrame:
@@ -88,8 +89,9 @@ def _pass_groups_on(members: DataFrame, links: Lookup) -> DataFrame:
         .groupBy(F.col("later_name").alias("theme_name"), F.col("group_id").alias("offer"))
         .agg(F.min("since").alias("since"))
     )
-    from_similar = members.join(offers, "theme_name").where("since < theme_id AND offer < group_id")
-    from_founder = members.join(members.selectExpr("theme_id AS group_id", "group_id AS offer"), "group_id")
+    from_similar = Lookup.of(offers).join(members, ["theme_name"]).where("since < theme_id AND offer < group_id")
+    founders = Lookup.of(members.selectExpr("theme_id AS group_id", "group_id AS offer"))
+    from_founder = founders.join(members, ["group_id"])
     return (
         union_all([from_similar, from_founder])
         .groupBy("theme_id", "theme_name", F.col("group_id").alias("before"))

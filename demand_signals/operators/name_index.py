@@ -1,10 +1,11 @@
-"""Finding the pairs of names that are worth scoring, without forming all pairs.
+"""Finding the pairs of names that are worth scoring.
 
-Names meet only through an equi-join on keys that similar names share, and bounds inside that join discard most
-meetings. The bounds rest on tokens: a token is a character and its occurrence, such as "the second e", so two
-names share at least as many tokens as they can match characters.
+Names meet through an equi-join on keys that similar names share, and a bound inside that join discards most meetings.
+The bound rests on tokens: a token is a character and its occurrence, such as "the second e", so two names share at
+least as many tokens as they can match characters.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,19 +19,21 @@ NAMES_PER_TASK = 500
 
 _BITMAP_WORDS = 4
 _BITMAP_BITS = 64 * _BITMAP_WORDS
-_MAX_TASKS_PER_CORE = 8
+_FEWEST_TILES = 4
+_PAIR = [f"{side}_{column}" for side in "ab" for column in ("name", "first_id", "last_id")]
 
 
 @dataclass(frozen=True)
 class NameIndex:
-    """The distinct theme names, and how many tasks it takes to compare them.
+    """The distinct theme names, their ``count``, and the most that have one length.
 
-    Each ``name`` has the ``first_id`` and ``last_id`` that bear it, its ``length``, its ``tokens`` from rarest
-    to commonest, and a bitmap in which every token has flipped one bit.
+    Each ``name`` has the ``first_id`` and ``last_id`` that bear it, its ``length``, and a bitmap in which every token
+    has flipped one bit.
     """
 
     names: DataFrame
-    tasks: int
+    count: int
+    most_of_one_length: int
 
     @classmethod
     def of(cls, theme: DataFrame) -> "NameIndex":
@@ -41,52 +44,62 @@ class NameIndex:
             .withColumn("characters", F.expr("sort_array(split(name, ''))"))
             .selectExpr("name", "first_id", "last_id", "length(name) AS length", f"{tokens} AS tokens")
         )
-        counted = tokenised.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("names"))
-        commonest = counted.orderBy(F.desc("names"), "token").limit(_BITMAP_BITS).collect()
-        most_tasks = _MAX_TASKS_PER_CORE * theme.sparkSession.sparkContext.defaultParallelism
-        tasks = min(1 + commonest[0].names // NAMES_PER_TASK, most_tasks) if commonest else 1
-        ranked = _rank_tokens(tokenised.repartition(tasks, "name"), [row.token for row in reversed(commonest)])
-        return cls(checkpoint(ranked), tasks)
+        counted = tokenised.select(F.explode("tokens").alias("token")).groupBy("token").count()
+        commonest = [row.token for row in counted.orderBy(F.desc("count"), "token").take(_BITMAP_BITS)]
+        sizes = tokenised.groupBy("length").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+        return cls(_with_bitmaps(tokenised, commonest), *sizes)
 
-    def sharing_a_rare_token(self, threshold: int) -> DataFrame:
-        """Candidates by prefix and position filtering (Xiao et al., 2008), which loses no similar pair.
+    def meetings_by_length(self, threshold: int) -> DataFrame:
+        """Names side by side whose lengths allow the threshold, which loses no similar pair.
 
-        Names that share many tokens share one of their rarest few, and both have enough tokens from there on.
+        At low thresholds most such pairs share even their rarest characters, so keys of characters would only make
+        a pair meet several times. The names of one length are dealt into tiles, so no key is larger than a task.
         """
-        keyed = self.names.selectExpr("*", "posexplode(tokens) AS (place, key)")
-        keyed = keyed.withColumn("rest", F.expr("length - place")).drop("tokens", "place")
-        shorter = keyed.where(_can_score(threshold, matched="rest", lengths="2 * length"))
-        longer = keyed.where(_can_score(threshold, matched="rest", lengths="rest + length"))
-        meetings = self._meet(shorter, longer).where(_can_score(threshold, matched="least(a_rest, b_rest)"))
-        return self._plausible_pairs(meetings, threshold)
-
-    def sharing_a_minhash_band(self, threshold: int, bands: int, band_size: int) -> DataFrame:
-        """Candidates that agree on every minimum hash of some band, taken over adjacent character pairs."""
+        tiles = max(_FEWEST_TILES, math.ceil(self.most_of_one_length / NAMES_PER_TASK))
+        shortest = f"int(length * {threshold - 0.5}D / {200 - threshold + 0.5}D)"
+        names = checkpoint(self.names.withColumn("tile", F.pmod(F.hash("name"), F.lit(tiles))))
+        shorter = names.withColumn("key", F.expr(f"bigint(length) * {tiles} + tile"))
+        longer = (
+            names.withColumn("other", F.explode(F.expr(f"sequence({shortest}, length)")))
+            .where(_can_score(threshold, matched="other", lengths="other + length"))
+            .withColumn("other_tile", F.explode(F.expr(f"sequence(0, IF(other = length, tile, {tiles - 1}))")))
+            .select(*names.columns, F.expr(f"bigint(other) * {tiles} + other_tile AS key"))
+        )
+        # The pairs are scored in the tasks that find them, so those are sized by pairs and not by names.
+        tasks = max(1, min(self.count**2 // (4 * NAMES_PER_TASK**2), 64 * tiles))
+        a, b = (side.repartition(tasks, "key") for side in _sides(shorter, longer))
+        return a.join(b, "key").where("(a_length, a_tile, a_first_id) < (b_length, b_tile, b_first_id)")
+
+    def meetings_by_minhash(self, bands: int, band_size: int) -> DataFrame:
+        """Names side by side, once for every band of minimum hashes of adjacent characters on which they agree."""
         grams = "transform(sequence(1, length + 1), i -> hash(substr(concat(' ', name, ' '), i, 2)))"
         minima = [f"array_min(transform(grams, g -> hash(g, band * {band_size} + {n})))" for n in range(band_size)]
         keys = f"transform(sequence(1, {bands}), band -> xxhash64(band, {', '.join(minima)}))"
-        keyed = with_costly_column(self.names, "grams", F.expr(grams)).withColumn("key", F.explode(F.expr(keys)))
-        keyed = checkpoint(keyed.drop("tokens", "grams"))
-        return self._plausible_pairs(self._meet(keyed, keyed), threshold)
-
-    def _meet(self, shorter: DataFrame, longer: DataFrame) -> DataFrame:
-        """Join names on ``key`` as sides ``a`` and ``b``, spreading a key that many share over many tasks."""
-        a, b = (
-            side.withColumnsRenamed({column: f"{prefix}_{column}" for column in side.columns if column != "key"})
-            for prefix, side in (("a", shorter), ("b", longer))
-        )
-        return a.join(b, "key") if self.tasks == 1 else salted_join(a, b, ["key"], rows_per_task=NAMES_PER_TASK)
-
-    def _plausible_pairs(self, meetings: DataFrame, threshold: int) -> DataFrame:
-        """Each pair once, the shorter name first. The bits in which two bitmaps differ are unshared tokens."""
-        unshared = " + ".join(f"bit_count(a_bits{word} ^ b_bits{word})" for word in range(_BITMAP_WORDS))
-        return (
-            meetings.where("a_length < b_length OR (a_length = b_length AND a_first_id < b_first_id)")
-            .where(_can_score(threshold, matched=f"(a_length + b_length - ({unshared})) / 2"))
-            .select(*[f"{side}_{column}" for side in "ab" for column in ("name", "first_id", "last_id")])
-            .repartition(self.tasks, "a_first_id", "b_first_id")
-            .distinct()
-        )
+        names = self.names.repartition(self.tasks, "name")
+        keyed = with_costly_column(names, "grams", F.expr(grams)).withColumn("key", F.explode(F.expr(keys)))
+        keyed = checkpoint(keyed.drop("grams"))
+        a, b = _sides(keyed, keyed)
+        met = a.join(b, "key") if self.tasks == 1 else salted_join(a, b, ["key"], rows_per_task=NAMES_PER_TASK)
+        return met.where("(a_length, a_first_id) < (b_length, b_first_id)")
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks it takes to do a fixed amount of work for every name."""
+        return 1 + self.count // NAMES_PER_TASK
+
+
+def plausible_pairs(meetings: DataFrame, threshold: int) -> DataFrame:
+    """The meetings with enough tokens in common. The bits in which two bitmaps differ are unshared tokens."""
+    unshared = " + ".join(f"bit_count(a_bits{word} ^ b_bits{word})" for word in range(_BITMAP_WORDS))
+    return meetings.where(_can_score(threshold, matched=f"(a_length + b_length - ({unshared})) / 2")).select(*_PAIR)
+
+
+def _sides(shorter: DataFrame, longer: DataFrame) -> list[DataFrame]:
+    """The two tables with all columns but ``key`` marked as side ``a`` and side ``b``."""
+    return [
+        side.withColumnsRenamed({column: f"{prefix}_{column}" for column in side.columns if column != "key"})
+        for prefix, side in (("a", shorter), ("b", longer))
+    ]
 
 
 def _can_score(threshold: int, matched: str, lengths: str = "a_length + b_length") -> str:
@@ -94,19 +107,15 @@ def _can_score(threshold: int, matched: str, lengths: str = "a_length + b_length
     return f"200D * ({matched}) >= {threshold - 0.5}D * ({lengths})"
 
 
-def _rank_tokens(tokenised: DataFrame, common_tokens: list[int]) -> DataFrame:
-    """Order each name's tokens like ``common_tokens``, with all others first, and add the bitmap.
-
-    Each common token has a bit to itself; the others, being rare, seldom disturb it.
-    """
+def _with_bitmaps(tokenised: DataFrame, common_tokens: list[int]) -> DataFrame:
+    """Each of the ``common_tokens`` has a bit to itself; the others, being rare, seldom disturb it."""
     listed = f"CAST(array({', '.join(f'{token}L' for token in common_tokens)}) AS array<bigint>)"
-    ranked = f"sort_array(transform(tokens, t -> struct(array_position({listed}, t) AS place, t AS token)))"
-    bit = f"int(IF(t.place > 0, t.place - 1, pmod(t.token, {_BITMAP_BITS})))"
+    places = f"transform(tokens, t -> int(pmod(nvl(nullif(array_position({listed}, t), 0), t), {_BITMAP_BITS})))"
 
     def bitmap_word(word: int) -> str:
-        flip = f"IF({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"
-        return f"aggregate(ranked, 0L, (bits, t) -> bits ^ {flip}) AS bits{word}"
+        flip = f"IF(place div 64 = {word}, shiftleft(1L, place % 64), 0L)"
+        return f"aggregate(places, 0L, (bits, place) -> bits ^ {flip}) AS bits{word}"
 
-    return tokenised.withColumn("ranked", F.expr(ranked)).selectExpr(
-        "name", "first_id", "last_id", "length", "ranked.token AS tokens", *map(bitmap_word, range(_BITMAP_WORDS))
+    return tokenised.withColumn("places", F.expr(places)).selectExpr(
+        "name", "first_id", "last_id", "length", *map(bitmap_word, range(_BITMAP_WORDS))
     )

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from demand_signals.operators import matching, name_index
+from demand_signals.operators import joins, matching, name_index
 from demand_signals.plans import preparation_sql, themes
 from tests.support import assert_rows, rows_of, run_sql, stored_table
 
@@ -57,6 +57,30 @@ def test_groups_equal_first_fit(table, jumbled_names):
     assert_rows(matching.group_similar_names(table(THEME, *jumbled_names)), first_fit_groups(jumbled_names))
 
 
+def test_groups_are_the_same_when_every_join_is_salted(table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    rows = list(enumerate(["oat bran", "rye", *["oat brand"] * 30, "a brand"]))
+    assert_rows(matching.group_similar_names(table(THEME, *rows)), first_fit_groups(rows))
+
+
+def test_keys_match_less_often_than_there_are_pairs(table, monkeypatch):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("aeioubcdfglmnrst", k=draw.randint(3, 9))) for _ in range(300)]
+    names = list({" ".join(draw.sample(words, draw.randint(1, 3))): None for _ in range(3000)})[:2000]
+    matches, sides = [], name_index._sides
+
+    def counting(shorter, longer):
+        matches.append(shorter.select("key").join(longer.select("key"), "key").count())
+        return sides(shorter, longer)
+
+    monkeypatch.setattr(name_index, "_sides", counting)
+    index = name_index.NameIndex.of(table(THEME, *enumerate(names)))
+    index.meetings_by_length(60)
+    index.meetings_by_minhash(64, 4)
+    pairs, with_itself = 2000 * 1999 / 2, 64 * 2000
+    assert matches[0] < pairs and matches[1] - with_itself < pairs / 20
+
+
 def test_a_name_like_two_groups_joins_the_earlier_and_merges_nothing(table):
     names = ["light crust", "no brine", "light brine", "marsh hen", "no brine"]
     groups = matching.group_similar_names(table(THEME, *enumerate(names)))
