@@ -1,6 +1,7 @@
 """Loading the CSV files that senders deliver, and reporting on them before they are loaded."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,21 @@ from demand_signals.sources.scratch import scratch_table
 from demand_signals.sources.versions import VersionedFolder
 from demand_signals.sources.warehouse import Warehouse
 
+MAX_LOADS = 32
+
 
 def load_drops(drops: DataFrame, datasets: Sequence[str], warehouse: Warehouse) -> dict[str, DataFrame]:
     """Load the files of ``datasets`` that no earlier run has loaded, and return all that is now stored.
 
     A load holds a typed table per dataset, its ``quarantine``, and the ``ledger`` of the files it took. These
     are published together, so a load that stops half-way has not happened and no file is loaded twice.
+    Once ``MAX_LOADS`` have piled up, they are folded into one.
     """
     spark, loads = warehouse.spark, warehouse.versions("ingested")
     new_drops = drops.where(F.col("dataset").isin(*datasets))
-    if ledgers := _folders(loads, "ledger"):
-        new_drops = new_drops.join(spark.read.parquet(*ledgers).select("drop_id"), "drop_id", "left_anti")
+    stored = _folders(loads)
+    if "ledger" in stored:
+        new_drops = new_drops.join(spark.read.parquet(*stored["ledger"]).select("drop_id"), "drop_id", "left_anti")
 
     parsed = scratch_table(csv_drops.parse_drops(new_drops, datasets))
     tables = {
@@ -33,14 +38,13 @@ def load_drops(drops: DataFrame, datasets: Sequence[str], warehouse: Warehouse)
         "quarantine": csv_drops.rejected_rows(parsed),
         "ledger": parsed.where("line_no = 1").select("drop_id", "dataset", "received_at", "status"),
     }
-
-    def write(folder: Location) -> None:
-        run_together(spark, [partial(df.write.parquet, (folder / name).path) for name, df in tables.items()])
-
-    is_first_load = not all(_folders(loads, name) for name in tables)
-    if is_first_load or not parsed.isEmpty():
-        loads.publish(write, delta=True)
-    return {name: spark.read.schema(df.schema).parquet(*_folders(loads, name)) for name, df in tables.items()}
+    if not tables.keys() <= stored.keys() or not parsed.isEmpty():
+        loads.publish(partial(_write_tables, tables), delta=True)
+    if len(loads.live()) >= MAX_LOADS:
+        everything = {name: spark.read.parquet(*folders) for name, folders in _folders(loads).items()}
+        loads.publish(partial(_write_tables, everything))
+    stored = _folders(loads)
+    return {name: spark.read.schema(df.schema).parquet(*stored[name]) for name, df in tables.items()}
 
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,5 +83,14 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *datasets:
     return stack({dataset: stored[dataset] for dataset in datasets}, "dataset")
 
 
-def _folders(loads: VersionedFolder, table: str) -> list[str]:
-    return [(load.folder / table).path for load in loads.live() if (load.folder / table).exists()]
+def _folders(loads: VersionedFolder) -> dict[str, list[str]]:
+    """For each stored table, its folders in the loads that are in force."""
+    folders = defaultdict(list)
+    for load in loads.live():
+        for table in load.folder.subfolders():
+            folders[table].append((load.folder / table).path)
+    return dict(folders)
+
+
+def _write_tables(tables: Mapping[str, DataFrame], folder: Location) -> None:
+    run_together(folder.spark, [partial(df.write.parquet, (folder / name).path) for name, df in tables.items()])

@@ -20,6 +20,10 @@ class Location:
     def __repr__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

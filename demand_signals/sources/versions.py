@@ -1,13 +1,19 @@
-"""Replacing or extending an output safely: write a new numbered folder, then mark it as published.
+"""Replacing or extending an output safely: write a new numbered folder, then publish it.
 
 Readers see only published folders. A job that stops half-way therefore leaves the previous output in
 force, and a rerun simply takes the next number. Nothing is ever deleted; ``superseded_folders`` tells what
 may be. One writer at a time is assumed.
+
+Each publication adds a numbered entry to the output's log, which names the folders then in force. The last
+entry is found by probing numbers, so no reader or writer lists the history.
 """
 
+import json
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import count
 
 from demand_signals.sources.files import Location
 
@@ -31,46 +37,73 @@ class Version:
 class VersionedFolder:
     def __init__(self, root: Location):
         self.root = root
+        self._known_entries = 0
 
     def attempts(self) -> list[Version]:
         """All versions, finished or not, newest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, self.root.subfolders()))
-        versions = (Version(int(name[1]), name[2] == "delta", name[3] or "", self.root / name[0]) for name in names)
+        versions = map(self._version, filter(_FOLDER_NAME.fullmatch, self.root.subfolders()))
         return sorted(versions, key=lambda version: -version.number)
 
-    def published(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
-        return (version for version in self.attempts() if (version.folder / _MARKER).exists())
-
     def current(self) -> Version | None:
-        return next(self.published(), None)
+        return next(iter(self.live()), None)
 
     def live(self, as_of: int | None = None) -> list[Version]:
         """What makes up the output, now or as of a version: the deltas back to the last full version, and that."""
-        parts = []
-        for version in self.published():
-            if as_of is None or version.number <= as_of:
-                parts.append(version)
-                if not version.is_delta:
-                    break
-        return parts
+        for entry in range(self._count_entries(), 0, -1):
+            # An entry that a stop cut short publishes nothing.
+            with suppress(json.JSONDecodeError):
+                parts = list(map(self._version, json.loads(self._entry(entry).read_text())))
+                if as_of is None or parts[0].number <= as_of:
+                    return parts
+        return self._live_before_any_entry(as_of)
 
     def publish(self, write: Callable[[Location], object], label: str = "", delta: bool = False) -> Version:
         """Let ``write`` fill a new folder, then make that folder the current version."""
-        number = 1 + max((version.number for version in self.attempts()), default=0)
-        name = f"{number:06d}-{'delta' if delta else 'full'}-{label}".removesuffix("-")
-        version = Version(number, delta, label, self.root / name)
+        before = self.live()
+        numbers = count(before[0].number + 1 if before else 1)
+        names = (f"{number:06d}-{'delta' if delta else 'full'}-{label}".removesuffix("-") for number in numbers)
+        version = next(version for version in map(self._version, names) if not version.folder.exists())
         write(version.folder)
         (version.folder / _MARKER).write_text("")
+        in_force = [part.folder.name for part in [version, *(before if delta else [])]]
+        self._entry(self._known_entries + 1).write_text(json.dumps(in_force))
         return version
 
+    def _version(self, name: str) -> Version:
+        number, kind, label = _FOLDER_NAME.fullmatch(name).groups("")
+        return Version(int(number), kind == "delta", label, self.root / name)
+
+    def _entry(self, number: int) -> Location:
+        return self.root / f"_log/{number:06d}.json"
+
+    def _count_entries(self) -> int:
+        """Search onwards from the last entry seen, in steps that double while they find one and then halve."""
+        step = 1
+        while step:
+            if self._entry(self._known_entries + step).exists():
+                self._known_entries, step = self._known_entries + step, 2 * step
+            else:
+                step //= 2
+        return self._known_entries
+
+    def _live_before_any_entry(self, as_of: int | None) -> list[Version]:
+        """Without a log, the markers tell which folders were finished."""
+        parts = []
+        for version in self.attempts():
+            if (as_of is None or version.number <= as_of) and (version.folder / _MARKER).exists():
+                parts.append(version)
+                if not version.is_delta:
+                    break
+        return parts
+
 
 def superseded_folders(root: Location) -> Iterator[Location]:
     """The folders anywhere under ``root`` that were replaced or abandoned, and that no new reader will open."""
     output = VersionedFolder(root)
     if attempts := output.attempts():
-        live = {version.number for version in output.live()}
-        yield from (v.folder for v in attempts if v.number not in live and v.number < max(live, default=0))
+        live = {version.folder.name: version.number for version in output.live()}
+        newest = max(live.values(), default=0)
+        yield from (v.folder for v in attempts if v.folder.name not in live and v.number <= newest)
     else:
         for name in root.subfolders():
             yield from superseded_folders(root / name)

@@ -145,6 +145,18 @@ def test_reruns_and_restarts_load_no_file_twice(spark, tmp_path, monkeypatch):
     assert ingestion.ingest_sales_csv(spark, data_dir, output).count() == 0
 
 
+def test_old_loads_are_folded_without_losing_any_dataset(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingestion, "MAX_LOADS", 2)
+    files = [("theme", "CLAIM_ID,Claim Name\n1,oat"), *[("product_vendor", "PRODUCT_ID,Vendor\n1,A")] * 2]
+    warehouse = Warehouse(spark)
+    for drop_id, (dataset, text) in enumerate(files):
+        delivered = read_input(spark, deliver(tmp_path, csv_drops=[(drop_id, dataset, RECEIVED, text)]), "csv_drops")
+        stored = ingestion.load_drops(delivered, [dataset], warehouse)
+    assert len(warehouse.versions("ingested").live()) == 1
+    assert_rows(stored["product_vendor"].select("drop_id"), [(1,), (2,)])
+    assert_rows(ingestion.load_drops(delivered, ["theme"], warehouse)["theme"].select("drop_id"), [(0,)])
+
+
 def test_no_files_give_empty_results(spark, empty_dir):
     assert ingestion.ingest_signal_csv(spark, empty_dir).count() == 0
     assert ingestion.validate_csv_drops(spark, empty_dir).count() == 0

@@ -8,7 +8,7 @@ from demand_signals.sources.files import Location
 from demand_signals.sources.keyed_table import KeyedTable
 from demand_signals.sources.schemas import LONG, TEXT, schema_of
 from demand_signals.sources.scratch import checkpoint, scratch_folder, scratch_root
-from demand_signals.sources.versions import superseded_folders
+from demand_signals.sources.versions import VersionedFolder, superseded_folders
 from demand_signals.sources.warehouse import Dataset, Warehouse
 from tests.support import assert_rows
 
@@ -59,6 +59,33 @@ def test_batches_are_folded_and_a_replay_is_still_recognised(spark, keyed, table
     assert keyed.changes_since(1) is None
 
 
+def test_an_upsert_touches_no_more_files_after_a_long_history(spark, table, tmp_path, monkeypatch):
+    def calls_per_upsert(history: int) -> int:
+        root = Location(spark, str(tmp_path / str(history)))
+        keyed, versions, calls = KeyedTable(root, ["key"], schema_of(key=LONG, value=TEXT)), VersionedFolder(root), []
+        for _ in range(history):
+            versions.publish(lambda folder: None)
+        keyed.upsert(table(PAIRS, (1, "a")))
+        with monkeypatch.context() as patch:
+            resolve = Location._resolve
+            patch.setattr(Location, "_resolve", lambda location: calls.append(location) or resolve(location))
+            patch.delattr(Location, "subfolders")
+            keyed.upsert(table(PAIRS, (1, "b")))
+        return len(calls)
+
+    assert calls_per_upsert(2) == calls_per_upsert(70) < 12
+
+
+def test_a_log_entry_that_was_cut_short_publishes_nothing(spark, table, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write("pairs", table(PAIRS, (1, "old")))
+    # The entry is broken on purpose, as a stop in the middle of writing it would leave it.
+    (warehouse.root / "pairs/_log/000002.json").write_text('["0000')
+    assert_rows(warehouse.read("pairs"), [(1, "old")])
+    warehouse.write("pairs", table(PAIRS, (1, "new")))
+    assert_rows(warehouse.read("pairs"), [(1, "new")])
+
+
 def test_scratch_files_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
