@@ -64,9 +64,9 @@ def with_search_and_social(sales: DataFrame, search: DataFrame, social: DataFram
     return sales
 
 
-def common_weekly_pounds(signals: Signals) -> DataFrame:
+def common_weekly_pounds(sales: DataFrame, search: DataFrame, social: DataFrame) -> DataFrame:
     """The ``observed`` pounds of each common theme, for every week from its first sale to its last."""
-    common = with_search_and_social(signals.sales, signals.search, signals.social)
+    common = with_search_and_social(sales.repartition("theme_name"), search, social)
     pounds = common.select("theme_name", week_end("sale_date").alias("week_end"), F.col(POUNDS).alias("observed"))
     return gapless_sum(pounds, ["theme_name"], "week_end", "week", ["observed"])
 
@@ -80,7 +80,8 @@ def align_signals(signals: Signals) -> DataFrame:
 def monthly_panel(aligned: DataFrame) -> DataFrame:
     """Each theme's aligned weeks summed by month, on a calendar without gaps."""
     measures = ["week_count", POUNDS, "google_search_volume", "total_post"]
-    weeks = aligned.withColumn("week_count", F.lit(1))
+    # One shuffle by theme serves the sums, the calendar and whatever is computed per theme afterwards.
+    weeks = aligned.repartition("theme_name").withColumn("week_count", F.lit(1))
     months = resample_sum(weeks, ["theme_name"], "week_end", "month", measures, label="month_end")
     return months.withColumn("week_count", F.col("week_count").cast("int"))
 

@@ -51,6 +51,13 @@ def vendor_shares(sales: DataFrame) -> DataFrame:
     return totals.where("vendor IS NOT NULL").withColumn("share_pct", percent("vendor_lbs", market))
 
 
+def divide_among_vendors(subtotals: DataFrame, product_vendor: DataFrame) -> DataFrame:
+    """Each product's pounds in equal parts for its distinct vendors; for a null vendor if none of its rows names one."""
+    vendors = product_vendor.groupBy("product_id").agg(F.collect_set("vendor").alias("vendors"))
+    part = F.col(POUNDS) / F.greatest(F.size("vendors"), F.lit(1))
+    return subtotals.join(vendors, "product_id").select(part.alias(POUNDS), F.explode_outer("vendors").alias("vendor"))
+
+
 def compare_to_client(sales: DataFrame, client: str = CLIENT) -> DataFrame:
     """Each vendor's pounds beside the client's, in the themes where the client sells."""
     totals = _vendor_totals(sales.where("vendor IS NOT NULL"), "theme_name")

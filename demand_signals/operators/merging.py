@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from demand_signals.operators import repair
 from demand_signals.operators.joins import Lookup
 from demand_signals.sources.schemas import SALES_MEASURES
+from demand_signals.sources.scratch import checkpoint
 
 _LABELS = ("vendor", "theme_id", "theme_name")
 _SUMS = ("row_count", *SALES_MEASURES)
@@ -82,10 +83,31 @@ def repair_and_merge_daily_totals(sales: DataFrame, lookups: ProductLookups, by:
     """
     labels = Lookup.of(lookups.counted_vendors().join(lookups.counted_themes(), "product_id"))
     if labels.is_small:
-        labelled = labels.join(repair.repaired_in_place(sales), ["product_id"])
+        labelled = _labelled_where_they_lie(sales, labels.rows, by)
     else:
-        labelled = repair.repaired_totals(sales, {"sale_date": F.col("sale_date")}).join(labels.rows, "product_id")
-    return _theme_totals(_weighted(labelled, _SUMS), lookups.theme, ["sale_date", *by], _SUMS)
+        subtotals = repair.repaired_totals(sales, {"sale_date": F.col("sale_date")})
+        labelled = _weighted(subtotals.join(labels.rows, "product_id"), _SUMS)
+    return _theme_totals(labelled, lookups.theme, ["sale_date", *by], _SUMS)
+
+
+def _labelled_where_they_lie(sales: DataFrame, small_labels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Repaired sums by date, theme and ``by``, from one scan in which the labels go to the lines.
+
+    An intact line is summed under each of its labels. Every line is also summed under its product, without a label;
+    those sums give the rates and hold the few lines that need them.
+    """
+    unlabelled = small_labels.select("product_id").distinct()
+    labels = small_labels.where("theme_id IS NOT NULL")
+    lines = sales.join(F.broadcast(labels.unionByName(unlabelled, allowMissingColumns=True)), "product_id")
+
+    for_rate, label = F.isnull("theme_id"), ["theme_id", *by, "vendor_rows", "theme_rows"]
+    keys = {"sale_date": F.when(~for_rate | repair.has_zero(), F.col("sale_date"))} | {n: F.col(n) for n in label}
+    lines = lines.where(for_rate | ~repair.has_zero()).withColumn("product_id", F.when(for_rate, F.col("product_id")))
+    sums = checkpoint(repair.subtotals(lines, keys))
+
+    imputed = repair.impute_zero_by_rate(repair.with_rates(sums.where(for_rate).drop(*label)))
+    repaired = repair.drop_zero_rows(imputed).where("sale_date IS NOT NULL").join(F.broadcast(labels), "product_id")
+    return _weighted(sums.where(~for_rate).unionByName(repaired.select(*sums.columns)), _SUMS)
 
 
 def _weighted(labelled: DataFrame, sums: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import percent, total
 from demand_signals.operators.columns import stack, union_all
+from demand_signals.operators.joins import Lookup
 from demand_signals.operators.merging import ProductLookups
 from demand_signals.operators.repair import has_zero, imputed_totals
 from demand_signals.sources.literals import small_table
@@ -56,7 +57,7 @@ def row_loss(counts: DataFrame) -> DataFrame:
 
 def sales_row_counts(stored: DataFrame, dated: DataFrame, lookups: ProductLookups) -> DataFrame:
     """The sales rows left after each step. A join's size is a product of counts, so none is carried out."""
-    listed = lookups.product_theme.join(lookups.theme, "theme_id")
+    listed = Lookup.of(lookups.theme.select("theme_id")).join(lookups.product_theme, ["theme_id"])
     tallies = union_all(
         [
             imputed_totals(dated).select(

@@ -27,7 +27,7 @@ def market_analysis_job(
     summed = lines.groupBy("sale_date", "theme_name", "vendor").agg(F.sum(POUNDS).alias(POUNDS))
     sales = warehouse.write("market/theme_vendor_sales", summed)
     signals = Signals(sales, search, social)
-    weekly = alignment.common_weekly_pounds(signals)
+    weekly = alignment.common_weekly_pounds(sales, search, social)
     yearly = signals.theme_totals(year=F.year("date"))
     year, month = F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
 

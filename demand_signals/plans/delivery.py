@@ -1,5 +1,6 @@
 """One delivery of the input tables, and the standard views of it that the queries start from."""
 
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,16 +8,21 @@ from pyspark.sql import functions as F
 
 from demand_signals.operators import merging, repair, signals, standardize
 from demand_signals.operators.alignment import Signals
+from demand_signals.operators.joins import Lookup
 from demand_signals.session import run_together
-from demand_signals.sources.inputs import read_input
+from demand_signals.sources.inputs import malformed_lines, read_input
 from demand_signals.sources.schemas import LOOKUP_TABLES, RAW_TABLES
 
 
 class Delivery:
-    """Lazy views of the tables in ``data_dir``. A table is opened and checked when it is first used."""
+    """Lazy views of the tables in ``data_dir``. A table is opened and checked when it is first used.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With the names of some ``themes``, the views hold only those themes' rows and the sales of their products.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | Mapping, themes: Sequence[str] = ()):
         self.spark, self.data_dir = spark, data_dir
+        self.themes = [themes] if isinstance(themes, str) else list(themes)
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -30,21 +36,31 @@ class Delivery:
         run_together(self.spark, [partial(self.__getitem__, table) for table in tables if table not in self._tables])
         return self
 
+    def malformed_lines(self) -> dict[str, DataFrame]:
+        """For each CSV table that has been opened, the lines that reading it leaves out."""
+        rejected = {table: malformed_lines(self.spark, self.data_dir, table) for table in self._tables}
+        return {table: lines for table, lines in rejected.items() if lines is not None}
+
     @cached_property
     def sales(self) -> DataFrame:
-        return standardize.dated_sales(self["product_sales"])
+        lines = self["product_sales"]
+        if self.themes:
+            products = Lookup.of(self.product_theme.select("product_id").distinct())
+            lines = products.join(lines, ["product_id"], "left_semi")
+        return standardize.dated_sales(lines)
 
     @cached_property
     def search(self) -> DataFrame:
-        return standardize.dated_search(self["search_volumes"])
+        return self._of_chosen_themes(standardize.dated_search(self["search_volumes"]))
 
     @cached_property
     def social(self) -> DataFrame:
-        return standardize.dated_social(self["social_posts"])
+        return self._of_chosen_themes(standardize.dated_social(self["social_posts"]))
 
     @cached_property
     def theme(self) -> DataFrame:
-        return standardize.theme(self["themes"])
+        listed = standardize.theme(self["themes"])
+        return listed.where(F.col("theme_name").isin(self.themes)) if self.themes else listed
 
     @cached_property
     def product_vendor(self) -> DataFrame:
@@ -52,7 +68,7 @@ class Delivery:
 
     @cached_property
     def product_theme(self) -> DataFrame:
-        return standardize.product_theme(self["product_themes"])
+        return self._of_chosen_themes(standardize.product_theme(self["product_themes"]))
 
     @cached_property
     def lookups(self) -> merging.ProductLookups:
@@ -75,6 +91,11 @@ class Delivery:
     def merged_social(self) -> DataFrame:
         return merging.attach_theme_names(self.weekly_social, self.theme)
 
+    def signal_themes(self) -> list[DataFrame]:
+        """The listed themes that are searched for, and those that are posted about, without rolling either up."""
+        rows = signals.complete_search(self.search), signals.complete_social(self.social)
+        return [merging.attach_theme_names(signal.select("theme_id").distinct(), self.theme) for signal in rows]
+
     def merged_sales(self) -> DataFrame:
         """The repaired sales line by line, under each of their vendors and themes."""
         self.check("product_sales", *LOOKUP_TABLES)
@@ -86,14 +107,24 @@ class Delivery:
         periods = {name: F.expr(f"{name}(sale_date)") for name in by if name in ("year", "month")}
         return merging.merge_totals(repair.repaired_totals(self.sales, periods), self.lookups, by)
 
+    def daily_totals(self, *by: str) -> DataFrame:
+        """``merged_sales`` summed by theme, date and optionally ``vendor``."""
+        return merging.repair_and_merge_daily_totals(self.sales, self.lookups, by)
+
     def signals(self, *by: str) -> Signals:
         """The three merged sources, with the sales summed by theme, date and optionally ``vendor``."""
         self.check(*RAW_TABLES)
-        sales = merging.repair_and_merge_daily_totals(self.sales, self.lookups, by)
-        return Signals(sales, self.merged_search, self.merged_social)
+        return Signals(self.daily_totals(*by), self.merged_search, self.merged_social)
 
     def yearly_signals(self) -> Signals:
         """A cheaper ``signals`` for questions about whole years: a year's sales are dated on its first day."""
         self.check(*RAW_TABLES)
         sales = self.merged_totals("year").withColumn("sale_date", F.expr("make_date(year, 1, 1)"))
         return Signals(sales, self.merged_search, self.merged_social)
+
+    @cached_property
+    def _chosen_ids(self) -> Lookup:
+        return Lookup.of(self.theme.select("theme_id"))
+
+    def _of_chosen_themes(self, rows: DataFrame) -> DataFrame:
+        return self._chosen_ids.join(rows, ["theme_id"], "left_semi").select(*rows.columns) if self.themes else rows

@@ -14,6 +14,7 @@ from demand_signals.operators.signals import complete_search, complete_social
 from demand_signals.operators.standardize import with_parsed_dates
 from demand_signals.plans.delivery import Delivery
 from demand_signals.session import run_together
+from demand_signals.sources.inputs import read_as_stored
 from demand_signals.sources.schemas import (
     CALENDAR_KEY,
     DOLLARS,
@@ -146,8 +147,10 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def _per_table(
     spark: SparkSession, data_dir: str, summary: Callable[[DataFrame], DataFrame], tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
-    delivery = Delivery(spark, data_dir).check(*tables)
-    summaries = run_together(spark, [partial(summary, delivery[table]) for table in tables])
+    def summarise(table: str) -> DataFrame:
+        return summary(read_as_stored(spark, data_dir, table))
+
+    summaries = run_together(spark, [partial(summarise, table) for table in tables])
     return stack(dict(zip(tables, summaries, strict=True)), "table_name")
 
 

@@ -21,9 +21,13 @@ def vendor_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_shares_before_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vendor's share with each sale counted once, however many themes its product claims."""
+    """Every vendor's share with each sale counted once, however many themes and vendor rows its product has.
+
+    A product that is listed under several vendors is divided equally among them.
+    """
     delivery = Delivery(spark, data_dir)
-    return market.vendor_shares(repair.repaired_totals(delivery.sales).join(delivery.product_vendor, "product_id"))
+    subtotals = repair.repaired_totals(delivery.sales)
+    return market.vendor_shares(market.divide_among_vendors(subtotals, delivery.product_vendor))
 
 
 def client_share_by_year(spark: SparkSession, data_dir: str, client: str = CLIENT) -> DataFrame:
@@ -70,7 +74,7 @@ def client_dollars_in_common_themes(spark: SparkSession, data_dir: str, client:
     """The client's sales rows and dollars in the themes that all three sources cover."""
     delivery = Delivery(spark, data_dir)
     own = delivery.merged_totals("vendor").where(F.col("vendor") == client)
-    common = alignment.with_search_and_social(own, delivery.merged_search, delivery.merged_social)
+    common = alignment.with_search_and_social(own, *delivery.signal_themes())
     return common.agg(total("row_count").alias("row_count"), total(DOLLARS).alias("client_dollars"))
 
 

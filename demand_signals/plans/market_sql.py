@@ -30,7 +30,12 @@ SELECT coalesce(sum(lbs) FILTER (vendor = 'A'), 0) AS client_lbs, coalesce(sum(l
 FROM sales"""
 
 VENDOR_SHARES = _vendor_shares(MERGED_SALES)
-VENDOR_SHARES_BEFORE_THEMES = _vendor_shares(f"FROM ({CLEAN_SALES}) JOIN product_vendors USING (product_id)")
+VENDOR_SHARES_BEFORE_THEMES = _vendor_shares(f"""
+SELECT vendor, sales_lbs_value / greatest(vendor_count, 1) AS sales_lbs_value
+FROM ({CLEAN_SALES}) JOIN (
+    SELECT DISTINCT product_id, vendor, count(DISTINCT vendor) OVER (PARTITION BY product_id) AS vendor_count
+    FROM product_vendors QUALIFY vendor IS NOT NULL OR vendor_count = 0
+) USING (product_id)""")
 CLIENT_SHARE_BY_YEAR = _client_share_by("year")
 CLIENT_SHARE_BY_MONTH = _client_share_by("month")
 CLIENT_SHARE_BY_YEAR_MONTH = _client_share_by("year", "month")

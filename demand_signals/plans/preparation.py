@@ -55,17 +55,17 @@ def weekly_social(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def merge_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the repaired sales under each vendor and theme of their product."""
-    return Warehouse(spark, output_dir).write("merged/sales", Delivery(spark, data_dir).merged_sales())
+    return _store(Delivery(spark, data_dir), output_dir, "merged/sales")
 
 
 def merge_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly searches of the listed themes, with their names."""
-    return Warehouse(spark, output_dir).write("merged/search", Delivery(spark, data_dir).merged_search)
+    return _store(Delivery(spark, data_dir), output_dir, "merged/search")
 
 
 def merge_social(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly posts of the listed themes, with their names."""
-    return Warehouse(spark, output_dir).write("merged/social", Delivery(spark, data_dir).merged_social)
+    return _store(Delivery(spark, data_dir), output_dir, "merged/social")
 
 
 def prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
@@ -73,7 +73,7 @@ def prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     delivery = Delivery(spark, data_dir)
     delivery.check(*RAW_TABLES)
     warehouse = Warehouse(spark, output_dir, input_stamp(spark, data_dir, RAW_TABLES))
-    warehouse.build(_first_stage(delivery))
+    warehouse.build(_first_stage(delivery) | _malformed_lines(delivery))
 
     def processed(dataset: str) -> DataFrame:
         return warehouse.read(f"processed/{dataset}")
@@ -136,7 +136,19 @@ def _first_stage(delivery: Delivery) -> dict:
     }
 
 
+def _malformed_lines(delivery: Delivery) -> dict:
+    """How to make the quarantine of each CSV table that has been opened."""
+    rejected = delivery.malformed_lines()
+    return {f"quarantine/malformed/{table}": partial(lines.hint, "rebalance") for table, lines in rejected.items()}
+
+
 def _store(delivery: Delivery, output_dir: str | None, result: str, *companions: str) -> DataFrame:
-    warehouse, recipes = Warehouse(delivery.spark, output_dir), _first_stage(delivery)
+    recipes = _first_stage(delivery) | {
+        "merged/sales": delivery.merged_sales,
+        "merged/search": lambda: delivery.merged_search,
+        "merged/social": lambda: delivery.merged_social,
+    }
+    warehouse = Warehouse(delivery.spark, output_dir)
     warehouse.build({name: recipes[name] for name in (result, *companions)})
+    warehouse.build(_malformed_lines(delivery))
     return warehouse.read(result)

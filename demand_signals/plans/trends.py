@@ -1,4 +1,9 @@
-"""Demand over time: totals by period, trend and season, and the delay from posts to searches to sales."""
+"""Demand over time: totals by period, trend and season, and the delay from posts to searches to sales.
+
+A question that takes ``themes`` answers for those names alone, and drops the other themes' rows before any join or sum.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +13,7 @@ from demand_signals.operators import alignment, lags, latency, repair, timeserie
 from demand_signals.operators.alignment import Signals
 from demand_signals.operators.columns import stack
 from demand_signals.plans.delivery import Delivery
-from demand_signals.sources.schemas import POUNDS
+from demand_signals.sources.schemas import POUNDS, RAW_TABLES
 from demand_signals.sources.scratch import checkpoint
 
 
@@ -28,14 +33,14 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.resample_sum(common, ["source"], "date", "week", ["total"])
 
 
-def align_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_signals(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """Pounds, searches and posts side by side for every week and theme that has all three."""
-    return alignment.align_signals(Delivery(spark, data_dir).signals())
+    return alignment.align_signals(Delivery(spark, data_dir, themes).signals())
 
 
-def monthly_signal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_signal_panel(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """Each theme's monthly pounds, searches and posts on a calendar without gaps."""
-    return alignment.monthly_panel(align_signals(spark, data_dir))
+    return alignment.monthly_panel(align_signals(spark, data_dir, themes))
 
 
 def product_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,37 +50,40 @@ def product_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.moving_trend(weekly, ["product_id"], "week_end", POUNDS)
 
 
-def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_decompose(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """Each common theme's weekly pounds as trend, yearly season and residual."""
-    weekly = alignment.common_weekly_pounds(Delivery(spark, data_dir).signals())
+    delivery = Delivery(spark, data_dir, themes).check(*RAW_TABLES)
+    weekly = alignment.common_weekly_pounds(delivery.daily_totals(), *delivery.signal_themes())
     return timeseries.seasonal_decompose(weekly, ["theme_name"], "week_end")
 
 
-def seasonality_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_strength(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """How much of each common theme's sales is trend, and how much is season."""
-    return timeseries.seasonality_strength(seasonal_decompose(spark, data_dir), ["theme_name"])
+    return timeseries.seasonality_strength(seasonal_decompose(spark, data_dir, themes), ["theme_name"])
 
 
-def cross_correlation(spark: SparkSession, data_dir: str, centred: bool = False) -> DataFrame:
+def cross_correlation(
+    spark: SparkSession, data_dir: str, centred: bool = False, themes: Sequence[str] = ()
+) -> DataFrame:
     """Posts slid against searches, and searches against pounds, at every monthly lag of every theme."""
-    return lags.cross_correlation(monthly_signal_panel(spark, data_dir), centred)
+    return lags.cross_correlation(monthly_signal_panel(spark, data_dir, themes), centred)
 
 
-def best_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_lag(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """Each theme's lag in months from posts to searches, and from searches to sales."""
-    return lags.best_lag(monthly_signal_panel(spark, data_dir))
+    return lags.best_lag(monthly_signal_panel(spark, data_dir, themes))
 
 
-def trend_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_flow(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """Whether interest in each theme flows from social to search to sales, once baselines are removed."""
-    return lags.trend_flow(monthly_signal_panel(spark, data_dir))
+    return lags.trend_flow(monthly_signal_panel(spark, data_dir, themes))
 
 
-def theme_yearly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_yearly_latency(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """Each theme's delays in weeks, year by year, which shows whether they are stable enough to plan on."""
-    return latency.yearly_delays(align_signals(spark, data_dir))
+    return latency.yearly_delays(align_signals(spark, data_dir, themes))
 
 
-def latency_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_significance(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """Whether the delays differ between themes by more than they vary from year to year within a theme."""
-    return latency.delay_significance(theme_yearly_latency(spark, data_dir))
+    return latency.delay_significance(theme_yearly_latency(spark, data_dir, themes))

@@ -1,36 +1,100 @@
-"""Reading a delivered table by name, from ``<name>.parquet`` or ``<name>.csv`` (a file or a folder)."""
+"""Reading a delivered table by name.
+
+Wherever the library takes a ``data_dir``, that is one of:
+
+- a folder that holds ``<table>.parquet`` or ``<table>.csv``, each a file or a folder;
+- a mapping from table names to a path, or to ``{"path": ..., "format": ..., "options": {...}}``;
+- a JSON file that holds such a mapping.
+"""
 
 import hashlib
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from demand_signals.functions import csv_fields
-from demand_signals.sources import schemas
+from demand_signals.sources import raw_csv, schemas
 from demand_signals.sources.files import Location
 
-
-def locate_input(spark: SparkSession, data_dir: str, table: str) -> Location:
+# For each declared type, a value that no delivery holds. It stands in for a column that a streamed file lacks.
+_ABSENT = {
+    schemas.LONG: "-9223372036854775807L",
+    schemas.DOUBLE: "-1.7976931348623157E308D",
+    schemas.TEXT: "'<the file lacks this column>'",
+    schemas.DATE: "DATE'1583-01-01'",
+    schemas.TIMESTAMP: "TIMESTAMP'1583-01-01 00:00:00Z'",
+}
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where a table lies, in which of Spark's formats, and the options of its reader."""
+
+    path: str
+    format: str
+    options: Mapping[str, object] = field(default_factory=dict)
+
+
+def locate_input(spark: SparkSession, data_dir: str | Mapping, table: str) -> Source:
+    """A path without a format is taken for what its extension says, and for Parquet if that says nothing."""
+    if not isinstance(data_dir, Mapping) and str(data_dir).endswith(".json"):
+        data_dir = json.loads(Location(spark, data_dir).read_text())
+    if isinstance(data_dir, Mapping):
+        if table not in data_dir:
+            raise FileNotFoundError(f"The inputs name no location for {table}")
+        entry = data_dir[table] if isinstance(data_dir[table], Mapping) else {"path": str(data_dir[table])}
+        extension = entry["path"].rstrip("/").removesuffix(".gz").rpartition(".")[2]
+        return Source(**{"format": extension if extension in ("csv", "json", "orc") else "parquet", **entry})
     for extension in ("parquet", "csv"):
         location = Location(spark, data_dir) / f"{table}.{extension}"
         if location.exists():
-            return location
+            return Source(location.path, extension)
     raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str | Mapping, table: str) -> DataFrame:
     """The table in its declared schema. A missing or mistyped column raises ``SchemaError``."""
-    path = locate_input(spark, data_dir, table).path
-    stored = _read_csv(spark, path, table) if path.endswith(".csv") else spark.read.parquet(path)
-    return schemas.conform(stored, schemas.INPUTS[table], table)
+    return schemas.conform(_read(spark, data_dir, table), schemas.INPUTS[table], table)
+
+
+def read_as_stored(spark: SparkSession, data_dir: str | Mapping, table: str) -> DataFrame:
+    """The table checked like ``read_input``, but with the columns that it really has: no more and no fewer."""
+    stored, declared = _read(spark, data_dir, table), schemas.INPUTS[table]
+    schemas.conform(stored, declared, table)
+    return stored.toDF(*[name.lower() if name.lower() in declared.names else name for name in stored.columns])
+
 
+def malformed_lines(spark: SparkSession, data_dir: str | Mapping, table: str) -> DataFrame | None:
+    """The lines that reading a CSV table leaves out, each with its reason; None for a table in another format."""
+    source = locate_input(spark, data_dir, table)
+    return raw_csv.rejected_lines(spark, source.path, source.options, table) if source.format == "csv" else None
+
+
+def read_stream(spark: SparkSession, data_dir: str | Mapping, table: str, files_per_batch: int) -> DataFrame:
+    """The Parquet files of a table as they arrive, in its declared schema.
+
+    A file that lacks a column, or holds it in another type, fails its batch before anything of it is committed.
+    """
+    source = locate_input(spark, data_dir, table)
+    if source.format != "parquet":
+        raise FileNotFoundError(f"Only Parquet can be streamed, and {table} is {source.format}")
+    # Spark reads a column that a file lacks as null, unless the schema gives it a default.
+    declared = schemas.INPUTS[table]
+    absent = {column.name: _ABSENT[column.dataType] for column in declared if column.name not in schemas.STRAY_COLUMNS}
+    defaults = {name: {"EXISTS_DEFAULT": value} for name, value in absent.items()}
+    marked = StructType([StructField(c.name, c.dataType, metadata=defaults.get(c.name)) for c in declared])
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files of a table as they arrive, in its declared schema."""
-    if not (Location(spark, data_dir) / f"{table}.parquet").exists():
-        raise FileNotFoundError(f"{data_dir} holds no {table}.parquet to stream from")
-    reader = spark.readStream.schema(schemas.INPUTS[table]).option("maxFilesPerTrigger", files_per_batch)
     # As a pattern the name may be a single file; as a plain path it would have to be a folder.
-    return reader.parquet((Location(spark, data_dir) / f"{{{table}}}.parquet").path)
+    folder, slash, name = source.path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(marked).options(maxFilesPerTrigger=files_per_batch, **source.options)
+    rows = reader.parquet(f"{folder}{slash}{{{name}}}")
+    lacking = F.coalesce(*[F.when(F.col(name) == F.expr(value), name) for name, value in absent.items()])
+    problem = F.raise_error(F.format_string(f"{table}: column %s is missing", lacking))
+    checked = rows.where(F.when(lacking.isNull(), True).otherwise(problem))
+    return checked.select(*[F.col(name).alias(name, metadata={"checked": True}) for name in declared.names])
 
 
 def stored_position(table: DataFrame) -> list[Column]:
@@ -40,28 +104,16 @@ def stored_position(table: DataFrame) -> list[Column]:
     return [metadata[name] for name in ("file_name", "file_size", "row_index")] if "row_index" in known else []
 
 
-def input_stamp(spark: SparkSession, data_dir: str, tables: tuple[str, ...], *settings: object) -> str:
+def input_stamp(spark: SparkSession, data_dir: str | Mapping, tables: tuple[str, ...], *settings: object) -> str:
     """A digest of the tables' file listing and a job's settings, by which a rerun knows its own work."""
-    paths = [locate_input(spark, data_dir, table).path for table in tables]
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    sources = [locate_input(spark, data_dir, table) for table in tables]
+    files = spark.read.load([source.path for source in sources], "binaryFile", recursiveFileLookup=True)
     listing = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-    return hashlib.sha256(repr((listing, settings)).encode()).hexdigest()[:12]
-
+    return hashlib.sha256(repr((listing, [source.options for source in sources], settings)).encode()).hexdigest()[:12]
 
-def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Headed CSV under the senders' headers or the declared names. Malformed values are read as missing.
 
-    Columns are found by header, so their order, a saved row index and blank headers do not matter.
-    """
-    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    headers = schemas.CSV_HEADERS.get(table, {})
-    columns = []
-    for field in schemas.INPUTS[table]:
-        header = next((name for name in (headers.get(field.name), field.name) if name in text.columns), None)
-        if header is not None:
-            cell = csv_fields.present(f"`{header}`")
-            # Exports write very large and very small measures with an exponent, which a plain cast reads.
-            is_measure = field.dataType == schemas.DOUBLE
-            value = f"TRY_CAST({cell} AS DOUBLE)" if is_measure else csv_fields.typed(cell, field.dataType)
-            columns.append(f"{value} AS {field.name}")
-    return text.selectExpr(*columns)
+def _read(spark: SparkSession, data_dir: str | Mapping, table: str) -> DataFrame:
+    source = locate_input(spark, data_dir, table)
+    if source.format == "csv":
+        return raw_csv.accepted_rows(spark, source.path, source.options, table)
+    return spark.read.load(source.path, source.format, **source.options)

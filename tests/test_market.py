@@ -2,8 +2,9 @@ import math
 
 from demand_signals.operators import growth, market, ranking
 from demand_signals.plans import analysis, analysis_sql, market_sql, preparation, themes_sql, trends_sql
+from demand_signals.plans.market import vendor_shares_before_themes
 from demand_signals.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, deliver
 
 SALES = "theme_name string, vendor string, sales_lbs_value double"
 
@@ -69,3 +70,12 @@ def test_the_analysis_job_writes_every_answer_from_stored_merged_tables(spark, a
     }
     for name, sql in answers.items():
         assert_matches_sql(Warehouse(spark, str(tmp_path)).read(f"market/{name}"), sql, awkward_dir)
+
+
+def test_before_themes_a_sale_counts_once_whatever_its_vendor_rows(spark, tmp_path):
+    data_dir = deliver(
+        tmp_path,
+        product_sales=[(20240106, product, 1.0, 1, 10.0) for product in (1, 2, 3, 4, 5)],
+        product_vendors=[(1, "A"), (1, "A"), (2, "B"), (2, None), (3, "A"), (3, "C"), (3, "C"), (4, None), (5, "B")],
+    )
+    assert_rows(vendor_shares_before_themes(spark, data_dir), [("A", 15.0, 30.0), ("B", 20.0, 40.0), ("C", 5.0, 10.0)])

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from demand_signals.operators import joins
+from demand_signals.operators import joins, merging
 from demand_signals.operators.merging import ProductLookups
 from demand_signals.operators.repeats import drop_repeats
 from demand_signals.plans import (
     health,
+    health_sql,
     market,
     preparation,
     preparation_sql,
@@ -66,6 +67,12 @@ def test_adaptive_execution_splits_a_hot_theme_among_the_lookups(spark, nothing_
     assert "skew=true" in executed_plan(lookups.labels())
 
 
+def test_counting_rows_salts_a_hot_theme_when_the_list_is_large(spark, awkward_dir, nothing_is_small):
+    counts = health.row_loss(spark, awkward_dir)
+    assert re.search(r"hashpartitioning\(theme_id#\d+L, _salt", executed_plan(counts))
+    assert_matches_sql(counts, health_sql.ROW_LOSS, awkward_dir)
+
+
 def test_a_stream_thins_out_copies_before_they_are_shuffled(spark, tmp_path):
     data_dir = deliver(tmp_path, social_posts=[(1, "1/2/2024", 5), (None, None, None)] * 25_000)
     distinct = drop_repeats(read_stream(spark, data_dir, "social_posts", files_per_batch=1))
@@ -118,6 +125,20 @@ def test_at_scale_a_question_scans_each_table_once_and_stays_in_the_jvm(spark, s
     assert all("Aggregate(key" in step and "partial_" in step for step in sent_to_one_task)
 
 
+@pytest.mark.parametrize("query", [trends.seasonal_decompose, trends.best_lag])
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_a_time_series_scans_the_sales_once_and_deals_out_its_themes_once(
+    spark, small_dir, monkeypatch, query, broadcast_bytes
+):
+    earlier_steps, checkpoint = [], merging.checkpoint
+    monkeypatch.setattr(merging, "checkpoint", lambda df: earlier_steps.append(executed_plan(df)) or checkpoint(df))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    plan = executed_plan(query(spark, small_dir))
+    assert "".join([plan, *earlier_steps]).count("FileScan parquet [system_calendar_key_n") == 1
+    assert re.fullmatch(r"Exchange hashpartitioning\(theme_name#\d+, \d+\)", re.search(r"\bExchange [^)]*\)", plan)[0])
+    assert "month_end" not in "".join(re.findall(r"Exchange [^)]*", plan))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     plan = executed_plan(themes.themes_per_platform(spark, small_dir))
     assert "PushedFilters: [IsNotNull(platform)" in plan
