@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,7 @@ from demand_signals.sources.schemas import SchemaError
 from demand_signals.sources.versions import superseded_folders
 from demand_signals.streaming.runner import Pace
 
+_PACKAGES = (plans, streaming)
 _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
@@ -30,10 +32,10 @@ _OPTION_KINDS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that take a session and a data folder."""
+def commands(packages: Sequence[ModuleType] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the ``packages`` that take a session and a data folder."""
     found = {}
-    for package in (plans, streaming):
+    for package in packages:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 is_query = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
@@ -43,10 +45,10 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = _PACKAGES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("demand_signals", description="Run a query or job on a delivery of tables.")
     choices = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, function in commands().items():
+    for name, function in commands(packages).items():
         about = inspect.getdoc(function)
         command = choices.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder that holds the delivered tables")
@@ -59,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = _PACKAGES) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -74,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     try:
-        result = commands()[command](spark, **options)
+        result = commands(packages)[command](spark, **options)
     except (FileNotFoundError, SchemaError, DuplicateKeyError) as problem:
         parser.exit(1, f"{command}: {problem}\n")
     if save:

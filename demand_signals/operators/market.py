@@ -52,7 +52,7 @@ def vendor_shares(sales: DataFrame) -> DataFrame:
 
 
 def divide_among_vendors(subtotals: DataFrame, product_vendor: DataFrame) -> DataFrame:
-    """Each product's pounds in equal parts for its distinct vendors; for a null vendor if none of its rows names one."""
+    """Each product's pounds in equal parts for its distinct vendors; for a null vendor if no row names one."""
     vendors = product_vendor.groupBy("product_id").agg(F.collect_set("vendor").alias("vendors"))
     part = F.col(POUNDS) / F.greatest(F.size("vendors"), F.lit(1))
     return subtotals.join(vendors, "product_id").select(part.alias(POUNDS), F.explode_outer("vendors").alias("vendor"))

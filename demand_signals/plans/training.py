@@ -52,7 +52,8 @@ def feature_engineering_job(
     ``stages`` are further table-to-table steps, and ``keep`` narrows the columns; empty, it keeps all. The
     stored tables hold the indicator vectors, and the result gives their length instead.
     """
-    warehouse, rows = Warehouse(spark, output_dir), features.usable_rows(_split_panel(spark, data_dir, test_share, seed))
+    warehouse = Warehouse(spark, output_dir)
+    rows = features.usable_rows(_split_panel(spark, data_dir, test_share, seed))
     fitted = features.feature_steps(stages, keep).fit(_part(rows, "train"))
     encoding, engineered = fitted.stages[0], fitted.transform(rows)
     tables = {f"{split}/engineered": partial(_part, engineered, split) for split in SPLITS}

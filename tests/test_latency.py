@@ -48,7 +48,7 @@ def test_one_long_delay_that_all_themes_share_is_no_difference(table):
     draw = np.random.default_rng(6)
     rows = [row for n in range(15) for row in aligned_weeks(n, echoes(20, 17, 3.0, draw), draw)]
     verdicts = latency.delay_significance(latency.yearly_delays(table(ALIGNED, *rows)))
-    expected = [("social_search", 15, 20.0, False), ("search_sales", 15, 17.0, False), ("social_sales", 15, 37.0, False)]
+    expected = [(leg, 15, delay, False) for leg, delay in zip(latency.LEGS, (20.0, 17.0, 37.0), strict=True)]
     assert_rows(verdicts.select("leg", "theme_count", "mean_delay_weeks", "differs"), expected, tolerance=0.1)
 
 

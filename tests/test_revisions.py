@@ -55,7 +55,8 @@ def test_only_revised_products_are_summed_again_even_without_a_broadcast(spark,
         product_themes=[(1, 7), (2, 7)],
         themes=[(7, "oat")],
     )
-    assert_rows(revisions.refresh_theme_sales(spark, data_dir).select("lbs_before", "lbs_after"), [(4.0, 8.0), (4.0, 4.0)])
+    refreshed = revisions.refresh_theme_sales(spark, data_dir)
+    assert_rows(refreshed.select("lbs_before", "lbs_after"), [(4.0, 8.0), (4.0, 4.0)])
     assert_rows(summed[-1].select("product_id").distinct(), [(2,)])
 
 
