@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,16 +23,15 @@ from demand_signals.operators.joins import salted_join
 
 OCCURRENCES_PER_TASK = 50_000
 
-# A row either stands for the suffixes around a trigger, or is a span from ``trigger`` that is known to repeat.
-_SUFFIXES = pa.schema(
+# A row is the bytes on either side of a ``position``, or a ``span`` from that position that is known to repeat.
+_STRETCHES = pa.schema(
     {
         "text_id": pa.int64(),
-        "trigger": pa.int32(),
+        "position": pa.int32(),
         "span": pa.int32(),
         "phrase": pa.int64(),
         "head": pa.binary(),
         "tail": pa.binary(),
-        "depth": pa.int32(),
     }
 )
 
@@ -59,24 +58,17 @@ def remove_repeated_strings(
         raise ValueError("min_bytes must be 16 or more.")
     with workspace(docs.sparkSession) as stage:
         texts = DistinctTexts.of(docs, id_column, text_column, stage)
-        suffixes = stage(
+        stretches = stage(
             texts.scan_with_counts(
                 lambda batch: prefix_free.parse(batch, min_bytes).phrase,
-                lambda block, count_of: _suffixes_of_shared_phrases(block, count_of, min_bytes, occurrences_per_task),
-                from_arrow_schema(_SUFFIXES).toDDL(),
+                lambda block, count_of: _around_shared_phrases(block, count_of, min_bytes, occurrences_per_task),
+                from_arrow_schema(_STRETCHES).toDDL(),
                 prefix_free.longest_gap(min_bytes) / 2,
                 stage,
             )
         )
-        between_blocks = (
-            suffixes.where("span IS NULL")
-            .repartition("phrase")
-            .sortWithinPartitions("phrase", "tail")
-            .mapInArrow(lambda batches: _repeated_spans(batches, min_bytes), "text_id long, start int, stop int")
-        )
-        within_blocks = suffixes.where("span IS NOT NULL").selectExpr("text_id", "trigger", "trigger + span")
         of_copies = texts.table.where(f"copies > 1 AND n_bytes >= {min_bytes}").selectExpr("text_id", "0", "n_bytes")
-        spans = merged_spans(between_blocks.union(within_blocks).union(of_copies), "text_id")
+        spans = merged_spans(_repeated_spans(stretches, min_bytes).union(of_copies), "text_id")
         removed = staged(spans.join(texts.table, "text_id").select("fingerprint", "spans"))
 
     rows = wrap(docs, fingerprint=fingerprint(text_or_empty(text_column)))
@@ -98,11 +90,11 @@ def remove_repeated_strings(
     )
 
 
-def _suffixes_of_shared_phrases(block: pa.RecordBatch, count_of: CountOf, length: int, per_task: int) -> pa.Table:
-    """The suffixes around each occurrence of a phrase that occurs twice, as far as strings of ``length`` reach.
+def _around_shared_phrases(block: pa.RecordBatch, count_of: CountOf, length: int, per_task: int) -> pa.Table:
+    """The stretch of text around each occurrence of a phrase that occurs twice, as far as strings of ``length`` reach.
 
-    Occurrences with the same surroundings repeat each other whole, and one of them stands for all in the sort. The more
-    repetitive a block is, the less of it is shuffled.
+    Equal stretches repeat each other whole, and one of them stands for all. So the more repetitive a block is, the
+    less of it is shuffled. The stretch around a phrase that is too frequent for one task is all tail, without a phrase.
     """
     data, offsets = bytes_of(block["text"])
     data, offsets, text_ids = data.tobytes(), offsets.tolist(), block["text_id"].to_pylist()
@@ -112,30 +104,52 @@ def _suffixes_of_shared_phrases(block: pa.RecordBatch, count_of: CountOf, length
 
     rows, seen, is_repeat = [], {}, np.zeros(len(counts), bool)
     columns = (parse.text, parse.first, parse.last, parse.trigger, parse.phrase.view(np.int64))
-    for index, text, first, last, trigger, phrase in zip(shared, *(values[shared] for values in columns), strict=True):
-        earlier = seen.setdefault(data[first : last + length], index)
-        if earlier != index:
+    for index, (text, first, last, trigger, phrase) in zip(shared, np.transpose(columns)[shared].tolist(), strict=True):
+        stretch = data[first : last + length]
+        if (earlier := seen.setdefault(stretch, index)) != index:
             is_repeat[earlier] = is_repeat[index] = True
-        elif counts[index] <= per_task:
-            head, tail = data[first:trigger][::-1], data[trigger : last + length]
-            rows.append((text_ids[text], trigger - offsets[text], None, phrase, head, tail, length))
+        elif counts[index] > per_task:
+            rows.append((text_ids[text], first - offsets[text], None, None, b"", stretch))
         else:
-            for start in range(first, last + 1):
-                digest = xxhash.xxh3_128_digest(data[start : start + length])
-                key = int.from_bytes(digest[:8], signed=True)
-                rows.append((text_ids[text], start - offsets[text], None, key, b"", digest, len(digest)))
+            head, tail = stretch[: trigger - first][::-1], stretch[trigger - first :]
+            rows.append((text_ids[text], trigger - offsets[text], None, phrase, head, tail))
 
-    texts, starts, stops = parse.text[is_repeat], parse.first[is_repeat], parse.last[is_repeat] + length
-    for run in np.split(np.arange(len(texts)), 1 + np.flatnonzero(starts[1:] != stops[:-1] - length + 1)):
+    texts, firsts, lasts = parse.text[is_repeat], parse.first[is_repeat], parse.last[is_repeat]
+    for run in np.split(np.arange(len(texts)), 1 + np.flatnonzero(firsts[1:] != lasts[:-1] + 1)):
         if len(run):
-            text, start = texts[run[0]], starts[run[0]]
-            rows.append((text_ids[text], start - offsets[text], stops[run[-1]] - start, None, None, None, None))
-    return pa.table(list(zip(*rows, strict=True)), schema=_SUFFIXES) if rows else _SUFFIXES.empty_table()
+            text, start, stop = texts[run[0]], firsts[run[0]], lasts[run[-1]] + length
+            rows.append((text_ids[text], start - offsets[text], stop - start, None, None, None))
+    return pa.table(list(zip(*rows, strict=True)), schema=_STRETCHES) if rows else _STRETCHES.empty_table()
+
+
+def _repeated_spans(stretches: DataFrame, length: int) -> DataFrame:
+    """Spans ``text_id, start, stop`` that together cover the repeated strings of all stretches."""
+    # A block sends a stretch once, so the copies of one are at most as many as the blocks.
+    equal = Window.partitionBy("tail")
+    crowded = stretches.where("span IS NULL AND phrase IS NULL").withColumns(
+        {"copies": F.count("*").over(equal), "turn": F.row_number().over(equal.orderBy("text_id", "position"))}
+    )
+    one_by_one = (
+        crowded.where("turn = 1")
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("tail") - length)))
+        .withColumn("digest", F.expr(f"unhex(md5(substr(tail, shift + 1, {length})))"))
+        .selectExpr("text_id", "position + shift", "xxhash64(digest)", "head", "digest", "length(digest)")
+    )
+    return (
+        stretches.where("phrase IS NOT NULL")
+        .selectExpr("text_id", "position", "phrase", "head", "tail", f"{length} AS depth")
+        .union(one_by_one)
+        .repartition("phrase")
+        .sortWithinPartitions("phrase", "tail")
+        .mapInArrow(lambda batches: _spans_by_suffix_order(batches, length), "text_id long, start int, stop int")
+        .union(stretches.where("span IS NOT NULL").selectExpr("text_id", "position", "position + span"))
+        .union(crowded.where("copies > 1").selectExpr("text_id", "position", "position + length(tail)"))
+    )
 
 
-def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _spans_by_suffix_order(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "phrase"):
         nearest, farthest = prefix_free.repeated_suffixes(batch["head"], batch["tail"], batch["depth"].to_numpy())
-        triggers = batch["trigger"].to_numpy()
-        starts, stops = (triggers - farthest).astype(np.int32), (triggers - nearest + length).astype(np.int32)
+        positions = batch["position"].to_numpy()
+        starts, stops = (positions - farthest).astype(np.int32), (positions - nearest + length).astype(np.int32)
         yield pa.record_batch({"text_id": batch["text_id"], "start": starts, "stop": stops}).filter(nearest >= 0)

@@ -12,6 +12,8 @@ from demand_signals.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.corpora import DOCS, assert_extras_survive, edited, prose, with_clashing_columns
 from tests.support import assert_rows
 
+PERIODIC = st.text("ab", max_size=9).map(lambda unit: unit * 12)
+
 
 def brute_force(rows: list[tuple], length: int = 400) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
@@ -33,7 +35,7 @@ def assert_agrees(docs, rows: list[tuple], min_bytes: int = 400, **options) -> N
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab", max_size=9).map(lambda unit: unit * 12) | st.text("ab\0", max_size=90)), st.integers(16, 40))
+@given(st.lists(PERIODIC | st.text("ab\0", max_size=90)), st.integers(16, 40))
 def test_every_string_has_one_phrase_and_equal_strings_the_same(texts, length):
     data, parse = "".join(texts), prefix_free.parse(pa.array(texts, pa.string()), length)
     found = [
@@ -52,7 +54,8 @@ def test_near_copies_shared_passages_and_periodic_texts(table, small_blocks, occ
     texts = [edited(prose(seed % 5, 400), seed, chance.randint(0, 9)) for seed in range(25)]
     for seed in range(40):
         start = chance.randrange(1200)
-        texts.append(prose(100 + seed, seed) + passage[start : start + chance.randint(330, 460)] + prose(200 + seed, seed))
+        quoted = passage[start : start + chance.randint(330, 460)]
+        texts.append(prose(100 + seed, seed) + quoted + prose(200 + seed, seed))
     texts += ["x" * 400, "y" * 401, "z" * 3000, "ab " * 134, "cd " * 135, (prose(60, 30) + " ") * 3, prose(61, 70) * 2]
     rows = list(enumerate(texts))
     assert_agrees(table(DOCS, *rows), rows, occurrences_per_task=occurrences_per_task)
