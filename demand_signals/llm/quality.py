@@ -7,7 +7,6 @@ that a text repeats adds one further feature, the same for all of them.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,8 @@ CHARACTER_GRAMS = (3, 4, 5)
 BUCKET_BITS = 20
 
 _REPETITION = 2**BUCKET_BITS
+_WORDS_AT_ONCE = 8192
+_MOST_PASSES = 25
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,15 @@ class QualityModel:
         The score replaces a column of the same name. Null and empty texts have no features, and get what the bias alone
         gives. An empty table gives an empty table.
         """
-        # The layer is linear, so it can be applied before the average: two numbers per bucket, 8 MB in all.
-        logits, bias = docs.sparkSession.sparkContext.broadcast((self.embeddings @ self.output).T.copy()), self.bias
+        # The layer is linear and only the gap between the two classes counts, so a bucket needs one number: 4 MB.
+        margins = docs.sparkSession.sparkContext.broadcast(self.embeddings @ np.diff(self.output)[:, 0])
+        bias = self.bias
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             batches = small_batches([pa.record_batch({"text": texts})])
-            means = [_mean_logits(_features(batch["text"]), logits.value) for batch in batches]
-            return pa.array(_softmax(np.concatenate([np.empty((0, 2)), *means]) + bias)[:, 1])
+            means = np.concatenate([[], *(_mean_margins(batch["text"], margins.value) for batch in batches)])
+            return pa.array(_softmax(np.outer(means, [0, 1]) + bias)[:, 1])
 
         # Marked so that a filter on the score does not compute it a second time.
         scored = wrap(docs, score=probability.asNondeterministic()(_valid_text(text_column)))
@@ -60,8 +62,8 @@ def train_quality_model(
     *,
     max_rows: int = 5000,
     max_bytes: int = 32 * 2**20,
-    dimensions: int = 16,
-    epochs: int = 6,
+    dimensions: int = 8,
+    n_steps: int = 15_000,
     learning_rate: float = 2.0,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -79,7 +81,8 @@ def train_quality_model(
     def bags_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             buckets, shares = zip(*(_bag(batch["text"].slice(row, 1)) for row in range(len(batch))), strict=True)
-            yield pa.record_batch({"turn": batch["turn"], "label": batch["label"], "buckets": buckets, "shares": shares})
+            columns = {"turn": batch["turn"], "label": batch["label"], "buckets": buckets, "shares": shares}
+            yield pa.record_batch(columns)
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), _valid_text(text_column).alias("text"))
     marks = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("double").alias("label"))
@@ -92,7 +95,7 @@ def train_quality_model(
         (bags["buckets"][row].values.to_numpy(), bags["shares"][row].values.to_numpy(), bags["label"][row].as_py())
         for row in np.argsort(bags["turn"].to_numpy())
     ]
-    return _descend(examples, dimensions, epochs * max_rows, learning_rate, np.random.default_rng(seed))
+    return _descend(examples, dimensions, n_steps, learning_rate, np.random.default_rng(seed))
 
 
 def _valid_text(text_column: str) -> Column:
@@ -100,7 +103,7 @@ def _valid_text(text_column: str) -> Column:
 
 
 def _sample(texts: DataFrame, marks: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
-    """The texts to learn from, each with its ``label`` and its ``turn``. Only ids and sizes are shuffled to find them."""
+    """The texts to learn from, each with its ``label`` and its ``turn``. Only ids and sizes are shuffled for it."""
     labels = marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
     texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "id", "text"))
     sizes = texts.select("id", "draw", F.octet_length("text").alias("n_bytes")).distinct()
@@ -121,7 +124,7 @@ def _descend(
     embeddings = np.zeros((_REPETITION + 1, dimensions), np.float32)
     output = random.standard_normal((dimensions, 2), np.float32)
     bias = np.zeros(2, np.float32)
-    n_passes = min(-(-n_steps // len(examples)), 25) if examples else 0
+    n_passes = min(-(-n_steps // len(examples)), _MOST_PASSES) if examples else 0
     turns = [turn for _ in range(n_passes) for turn in random.permutation(len(examples))]
     for step, turn in enumerate(turns):
         buckets, shares, label = examples[turn]
@@ -142,35 +145,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-class _Features(NamedTuple):
-    """Feature buckets in two lists, by distinct word and by text, so that a frequent word is taken apart only once."""
+def _word_features(vocabulary: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the bucket of each feature that a word brings wherever it stands: itself and its n-grams."""
+    owners, features = zip((np.arange(len(hashes)), hashes), *_character_grams(vocabulary), strict=True)
+    return np.concatenate(owners), _buckets(np.concatenate(features))
 
-    words: Words
-    of_word: np.ndarray
-    word_buckets: np.ndarray
-    of_text: np.ndarray
-    text_buckets: np.ndarray
 
-
-def _features(texts: pa.Array) -> _Features:
-    words = split_words(texts)
-    hashes = hash_words(words.vocabulary)
-    of_word, word_hashes = zip((np.arange(len(hashes)), hashes), *_character_grams(words.vocabulary), strict=True)
-
-    owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-    running = hashes[words.codes]
+def _order_features(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the bucket of each feature that comes from the order of words: pairs, and repeated triples."""
+    owners, running = words.owners(), hashes[words.codes]
     pairs, in_one_text = running[:-1] * GOLDEN + running[1:], owners[:-1] == owners[1:]
     # With its text's number in the upper bits, a repeated triple sorts next to its first occurrence.
-    triples = (owners[2:].astype(np.uint64) << 40) | ((pairs[:-1] * GOLDEN + running[2:]) >> 24)
+    triples = (owners[2:].view(np.uint64) << 40) | ((pairs[:-1] * GOLDEN + running[2:]) >> 24)
     triples = np.sort(triples[owners[:-2] == owners[2:]])
-    repeating = (triples[1:][triples[1:] == triples[:-1]] >> 40).astype(np.int64)
-    return _Features(
-        words,
-        np.concatenate(of_word),
-        _buckets(np.concatenate(word_hashes)),
-        np.concatenate([owners[1:][in_one_text], repeating]),
-        np.concatenate([_buckets(pairs[in_one_text]), np.full(len(repeating), _REPETITION)]),
-    )
+    repeating = (triples[1:][triples[1:] == triples[:-1]] >> 40).view(np.int64)
+    buckets = np.concatenate([_buckets(pairs[in_one_text]), np.full(len(repeating), _REPETITION)])
+    return np.concatenate([owners[1:][in_one_text], repeating]), buckets
 
 
 def _character_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -192,21 +182,26 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 
 def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct feature buckets of one text, and the share of its features that each holds."""
-    features = _features(text)
-    counts = np.concatenate([np.bincount(features.words.codes)[features.of_word], np.ones(len(features.of_text))])
-    buckets, places = np.unique(np.concatenate([features.word_buckets, features.text_buckets]), return_inverse=True)
+    words = split_words(text)
+    hashes = hash_words(words.vocabulary)
+    (owners, of_words), (_, of_order) = _word_features(words.vocabulary, hashes), _order_features(words, hashes)
+    counts = np.concatenate([np.bincount(words.codes)[owners], np.ones(len(of_order))])
+    buckets, places = np.unique(np.concatenate([of_words, of_order]), return_inverse=True)
     return buckets.astype(np.int32), (np.bincount(places, counts) / max(counts.sum(), 1)).astype(np.float32)
 
 
-def _mean_logits(features: _Features, logits: np.ndarray) -> np.ndarray:
-    """For each text and class, the mean of ``logits[class, bucket]`` over the text's features."""
-    vocabulary, codes, offsets = features.words
-    n_texts = len(offsets) - 1
-    owners = np.repeat(np.arange(n_texts), np.diff(offsets))
+def _mean_margins(texts: pa.Array, margins: np.ndarray) -> np.ndarray:
+    """For each text, the mean of ``margins`` over its features. A frequent word is taken apart only once."""
+    words = split_words(texts)
+    hashes = hash_words(words.vocabulary)
 
-    def total(of_words: np.ndarray | None, of_texts: np.ndarray | None) -> np.ndarray:
-        per_word = np.bincount(features.of_word, of_words, len(vocabulary))
-        return np.bincount(owners, per_word[codes], n_texts) + np.bincount(features.of_text, of_texts, n_texts)
+    def sums_and_counts(owners: np.ndarray, buckets: np.ndarray, size: int = 0) -> np.ndarray:
+        return np.array([np.bincount(owners, margins[buckets], size), np.bincount(owners, minlength=size)])
 
-    sums = [total(of_class[features.word_buckets], of_class[features.text_buckets]) for of_class in logits]
-    return np.transpose(sums / np.maximum(total(None, None), 1))
+    per_word = np.empty((2, len(hashes)))
+    for start in range(0, len(hashes), _WORDS_AT_ONCE):
+        some = slice(start, start + _WORDS_AT_ONCE)
+        per_word[:, some] = sums_and_counts(*_word_features(words.vocabulary[some], hashes[some]))
+    of_words = [np.bincount(words.owners(), figure[words.codes], len(texts)) for figure in per_word]
+    sums, counts = of_words + sums_and_counts(*_order_features(words, hashes), len(texts))
+    return sums / np.maximum(counts, 1)

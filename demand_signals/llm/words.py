@@ -17,6 +17,10 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
+    def owners(self) -> np.ndarray:
+        """The text of each code."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+
 
 def split_words(texts: pa.Array) -> Words:
     trimmed = pc.ascii_trim_whitespace(texts)
