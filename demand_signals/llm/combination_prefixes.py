@@ -28,7 +28,7 @@ def signatures(tokens: np.ndarray, counts: np.ndarray, size: int, threshold: Fra
     order = np.lexsort((tokens, counts))
     tokens, arities = tokens[order], 1 + np.searchsorted(CLASS_BOUNDS, counts[order])
     least_overlap = math.ceil(threshold * size)
-    # Lanes must grow with the sets, yet a pair must agree on them. They follow the smaller set's size, as a power of two.
+    # Lanes must grow with the sets, yet a pair must agree on them. They go by the smaller set's power of two.
     bands = range(least_overlap.bit_length() - 1, size.bit_length())
     keys, overlaps = zip(*(_in_band(tokens, arities, band, least_overlap, threshold) for band in bands), strict=True)
     return np.concatenate(keys), np.concatenate(overlaps)

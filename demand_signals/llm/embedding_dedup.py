@@ -38,8 +38,8 @@ def dedup_embeddings(
 ) -> DataFrame:
     """Link vectors of one label whose cosine, in double precision, is ``min_cosine`` or more.
 
-    No link is false; ``hashing`` sets the small chance of missing one. Without a ``label_column`` all rows are compared.
-    A crowded bucket is cut into tiles of about ``tile_rows`` by ``tile_rows`` vectors, and all of them are verified.
+    No link is false; ``hashing`` sets the small chance of missing one. Without a ``label_column`` all rows are
+    compared. A crowded bucket is cut into tiles of about ``tile_rows`` vectors a side, and all of them are verified.
 
     Returns every input row with ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that links
     lead to, its own included) and ``kept`` (whether that is its own), which replace columns of the same name.
@@ -75,7 +75,8 @@ def dedup_embeddings(
         members = stage(
             vectors.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
             .join(components, "node", "left")
-            .selectExpr("fingerprint", "first_id", "nvl(component, node) AS root", "nvl(n_links, 0) + copies - 1 AS links")
+            .withColumn("links", F.expr("nvl(n_links, 0) + copies - 1"))
+            .selectExpr("fingerprint", "first_id", "links", "nvl(component, node) AS root")
         )
         smallest = stage(members.groupBy("root").agg(F.min("first_id").alias("smallest")))
         results = staged(members.join(smallest, "root").select("fingerprint", "links", "smallest"))
@@ -139,7 +140,7 @@ def _tiles(vectors: DataFrame, tile_rows: int, stage: Stage) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each linked vector of each tile: the smallest vector connected to it there, and its links that count there."""
+    """For each linked vector of each tile: the smallest one connected to it there, and the links counted there."""
     for batch in whole_groups(batches, "tile"):
         names = ("node", "copies", "table", "seeks", "filed")
         nodes, copies, tables, seeks, filed = (batch[name].to_numpy(zero_copy_only=False) for name in names)

@@ -186,7 +186,7 @@ def _pairs_with_leaders(undecided: DataFrame) -> DataFrame:
 
 
 def _pairs_across_components(undecided: DataFrame) -> DataFrame:
-    """Every open pair. One of the two lies outside its signature's largest component, which is never paired up inside."""
+    """Every open pair. One of the two lies outside its signature's largest component, whose members never meet."""
     n_salts = F.ceil(F.col("n_holders") / HOLDERS_PER_TASK)
     is_outsider = F.expr("component != largest.component")
     holders = undecided.withColumn("salt", F.pmod(F.xxhash64("text_id"), n_salts))

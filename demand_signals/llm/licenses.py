@@ -56,7 +56,8 @@ def scan_licenses(
     )
     blocks = scanned.select("serial", F.posexplode("blocks").alias("block", "tokens"))
     match = F.struct((F.col("block") * block_step).alias("first_word"), "label", "containment")
-    matches = _contained_templates(blocks, notices, containment).groupBy("serial").agg(F.collect_set(match).alias("hits"))
+    contained = _contained_templates(blocks, notices, containment)
+    matches = contained.groupBy("serial").agg(F.collect_set(match).alias("hits"))
 
     found = scanned.join(matches, "serial", "left").withColumn("hits", F.coalesce("hits", F.array()))
     return found.select(
@@ -107,7 +108,7 @@ def _contained_templates(blocks: DataFrame, notices: list[tuple[str, set[str]]],
     Both sides list their words from the rarest in the corpus to the most frequent. If they overlap in ``needed``
     words, the first common one has at least that many words from it onwards on both sides.
     """
-    # One row per template word reaches the driver, whatever the size of the corpus.
+    # This collects one row per template word, whatever the size of the corpus.
     frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     in_order = sorted(set().union(*(words for _, words in notices)), key=lambda word: (frequency.get(word, 0), word))
     rank_of = {word: rank for rank, word in enumerate(in_order, 1)}

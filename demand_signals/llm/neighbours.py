@@ -82,7 +82,7 @@ def _count_blocks(vectors: DataFrame, values_per_block: int) -> int:
 
 
 class Quantised(NamedTuple):
-    """Vectors as int8 ``codes`` times ``scales``, with that product's squared length and its distance from the truth."""
+    """Vectors as int8 ``codes`` times ``scales``, with that product's squared length and how far off it is."""
 
     codes: np.ndarray
     scales: np.ndarray

@@ -41,7 +41,8 @@ def remove_repeated_passages(
     ``repeated_spans``, which add the earlier passages that were matched; these replace columns of the same name.
 
     Null texts and texts shorter than a passage stay as they are. Null ids come last, and different texts under one id
-    are ordered by a hash. Rows equal in id and text all get the result of the first. An empty table gives an empty table.
+    are ordered by a hash. Rows equal in id and text all get the result of the first.
+    An empty table gives an empty table.
     """
     rule = rule or PassageRule()
     with workspace(docs.sparkSession) as stage:
@@ -91,7 +92,8 @@ def _findings(segments: DataFrame, rule: PassageRule, stage: Stage) -> Iterator[
         turn = F.row_number().over(Window.partitionBy("key").orderBy("partner"))
         met = holders if is_last else stage(holders.withColumn("turn", turn).where(F.col("turn") <= limit))
         pairs = wanted.join(met, "key").where("partner <= place").select("place", "partner").distinct()
-        findings = stage(_compare(wanted.select("place").distinct(), pairs, segments, replace(rule, min_shared_hashes=0)))
+        leftovers = wanted.select("place").distinct()
+        findings = stage(_compare(leftovers, pairs, segments, replace(rule, min_shared_hashes=0)))
         yield findings
         if is_last:
             return
@@ -106,7 +108,8 @@ def _earliest_partners(segments: DataFrame, stage: Stage) -> DataFrame:
     return (
         windows.join(earliest, "key")
         .where("seen.doc != first.doc OR seen.digest != first.digest OR seen.position != first.position")
-        .select(F.col("seen").dropFields("position").alias("place"), F.col("first").dropFields("position").alias("partner"))
+        .select(F.col("seen").dropFields("position"), F.col("first").dropFields("position"))
+        .toDF("place", "partner")
         .distinct()
     )
 

@@ -28,8 +28,8 @@ MIN_QUALITY = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def default_tokenizer() -> str:

@@ -121,15 +121,15 @@ class ChunkEncoder:
         """Where each of some distinct chunks is remembered, after tokenizing the new ones."""
         if len(self._chunks) > REMEMBERED_CHUNKS or self._chunks.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        # Looking the memory up among the chunks, and not the other way round, keeps the hash table small.
+        # Looking the memory up among the chunks, rather than the reverse, keeps the hash table small.
         found = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
         places = np.full(len(chunks), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
 
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
-        parts = [self._tokenize(new[start : start + _CHUNKS_PER_CALL]) for start in range(0, len(new), _CHUNKS_PER_CALL)]
-        if parts:
+        starts = range(0, len(new), _CHUNKS_PER_CALL)
+        if parts := [self._tokenize(new.slice(start, _CHUNKS_PER_CALL)) for start in starts]:
             ids, lengths = map(np.concatenate, zip(*parts, strict=True))
             self._chunks = pa.concat_arrays([self._chunks, new])
             self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])

@@ -14,7 +14,7 @@ VECTORS = "vec_id long, embedding array<float>, label int"
 SYLLABLES = ("ka", "lo", "mi", "ne", "ru", "sé", "tä", "vo", "pi", "do", "ña", "gu")
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = ("row", "id", "doc", "digest", "fingerprint", "size", "count", "copies", "spans", "lane", "a.b", "_salt")
+WORKING_NAMES = "row id doc digest fingerprint size count copies spans lane a.b _salt".split()
 
 
 def words(seed: int, count: int) -> list[str]:

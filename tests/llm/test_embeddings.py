@@ -44,7 +44,8 @@ def test_neighbours_are_those_of_brute_force(table, values_per_block):
 
 
 def test_neighbours_among_odd_rows(table):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [1.0, 2.0]), (1, [1.0, -2.0]), (3, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [1.0, 2.0]), (1, [1.0, -2.0])]
+    usable += [(3, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
     rows = table(VECTORS, *((vec_id, vector, None) for vec_id, vector in [*usable, *enumerate(UNUSABLE, 10)]))
     rows = with_clashing_columns(rows, "vector", "distance", "rank")
     found = nearest_neighbours(rows.where("NOT vec_id <=> 2"), rows)
@@ -87,8 +88,9 @@ def test_links_and_groups_are_those_of_brute_force(table, tile_rows):
 
 def test_groups_among_odd_rows(table):
     same = [3.0, 4.0]
-    rows = [(5, same, 1), (5, same, 1), (None, same, 1), (6, same, 2), (7, same, None), (8, same, None), (None, same, 3)]
-    rows += [(9, [3.0, 4.0, 0.0], 1), *((vec_id, vector, 1) for vec_id, vector in enumerate(UNUSABLE * 2, 10))]
+    rows = [(5, same, 1), (5, same, 1), (None, same, 1), (6, same, 2), (7, same, None), (8, same, None)]
+    rows += [(None, same, 3), (9, [3.0, 4.0, 0.0], 1)]
+    rows += [(vec_id, vector, 1) for vec_id, vector in enumerate(UNUSABLE * 2, 10)]
     found = dedup_embeddings(with_clashing_columns(table(VECTORS, *rows), "group", "Kept"))
     alone = [(vec_id, 0, vec_id, True) for vec_id in (None, *range(6, 22))]
     expected = [(5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False), *alone]

@@ -86,12 +86,18 @@ def test_sets_of_frequent_words_that_no_leader_connects(table, monkeypatch, thre
 
 def test_the_threshold_itself_links(table):
     rows = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83))]
-    assert_rows(near_duplicate_groups(table(DOCS, *rows)).drop("text"), [(1, 100, 1), (2, 80, 1), (3, 100, 3), (4, 79, 4)])
+    found = near_duplicate_groups(table(DOCS, *rows))
+    assert_rows(found.drop("text"), [(1, 100, 1), (2, 80, 1), (3, 100, 3), (4, 79, 4)])
 
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(table, monkeypatch):
     verified, similar = [], jaccard._similar
-    monkeypatch.setattr(jaccard, "_similar", lambda pairs, *rest: verified.append(pairs.count()) or similar(pairs, *rest))
+
+    def counting(pairs, *rest):
+        verified.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_similar", counting)
     rows = [(seed, edited(prose(1, 200), seed, 1)) for seed in range(2000)]
     assert_rows(near_duplicate_groups(table(DOCS, *rows)).groupBy("component_id").count(), [(0, 2000)])
     assert sum(verified) < 10 * 2000

@@ -19,7 +19,9 @@ def split(text: str | None) -> list[str]:
 def brute_force(doc_id: int | None, text: str | None, containment: str = "0.9") -> tuple:
     words = split(text)
     phrases = [(split(phrase), label) for phrase, label in PHRASES.items()]
-    places = [(at, label) for phrase, label in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    places = [
+        (at, label) for phrase, label in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase
+    ]
     templates = [(set(split(template)), label) for template, label in TEMPLATES.items()]
     matches = {
         (start, label, float(share))
@@ -46,8 +48,10 @@ def test_finds_every_block_that_comparing_all_finds(table, containment):
     chance = random.Random(4)
 
     def document(seed: int) -> str:
-        notices = [edited(notice, seed, chance.choice((0, 1, 1))) for notice in chance.sample([*TEMPLATES, *PHRASES], 2)]
-        return "\n".join([prose(seed, chance.randint(0, 90)), *notices[: seed % 3], prose(-seed, chance.randint(0, 90))])
+        originals = chance.sample([*TEMPLATES, *PHRASES], 2)
+        notices = [edited(notice, seed, chance.choice((0, 1, 1))) for notice in originals]
+        before, after = prose(seed, chance.randint(0, 90)), prose(-seed, chance.randint(0, 90))
+        return "\n".join([before, *notices[: seed % 3], after])
 
     rows = [(seed, document(seed)) for seed in range(150)]
     expected = [brute_force(*row, containment) for row in rows]

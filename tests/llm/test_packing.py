@@ -89,8 +89,9 @@ def test_documents_come_back_whole_from_their_sequences(table):
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]) for doc_id, text in rows]
+    stored = [sequences[piece.sequence_id][piece.offset :][: piece.length].tolist() for piece in pieces]
     assert_rows(
-        [(p.doc_id, p.piece, p.start, sequences[p.sequence_id][p.offset : p.offset + p.length].tolist()) for p in pieces],
+        [(piece.doc_id, piece.piece, piece.start, ids) for piece, ids in zip(pieces, stored, strict=True)],
         [(doc_id, at // 128, at, ids[at : at + 128]) for doc_id, ids in encoded for at in range(0, len(ids), 128)],
     )
     fewest_possible = -(-sum(piece.length for piece in pieces) // 128)

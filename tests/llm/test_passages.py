@@ -107,7 +107,8 @@ def test_a_passage_in_every_document_is_not_expanded_into_pairs(table, monkeypat
 
     monkeypatch.setattr(passages, "_compare", counting)
     # The second passage is one word short of matching, except where the word after it is the same too.
-    rows = [(n, f"a{n} {prose(1, 70)} {prose(10 + n, 20)} b{n} {prose(2, 44)} c{n % 50} {prose(999 + n, 9)}") for n in range(600)]
+    long, short = prose(1, 70), prose(2, 44)
+    rows = [(n, f"a{n} {long} {prose(10 + n, 20)} b{n} {short} c{n % 50} {prose(999 + n, 9)}") for n in range(600)]
     found = remove_repeated_passages(table(DOCS, *rows))
     assert_rows(found.selectExpr("doc_id", "size(removed_spans)"), [(n, (n > 0) + (n >= 50)) for n in range(600)])
     assert sum(compared) < 10 * 600

@@ -54,7 +54,8 @@ def test_the_sample_keeps_to_its_bounds(docs, labels, model):
 
 def test_odd_rows(table, model):
     spoiled_late = prose(1, 5000) + " " + "$$$ ".join(words(2, 700_000))
-    rows = [(1, None), (2, ""), (3, " \n"), (None, prose(7, 50)), (4, prose(7, 50)), (4, prose(7, 50)), (5, spoiled_late)]
+    rows = [(1, None), (2, ""), (3, " \n")]
+    rows += [(None, prose(7, 50)), (4, prose(7, 50)), (4, prose(7, 50)), (5, spoiled_late)]
     result = model.score(with_clashing_columns(table(DOCS, *rows, (6, "🙂")), "SCORE"))
     scores = [row.score for row in result.select("score").collect()]
     assert len(scores) == 8 and all(0 <= score <= 1 for score in scores)

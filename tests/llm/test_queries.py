@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from demand_signals import cli, llm
 from demand_signals.llm import queries, queries_sql
 from demand_signals.llm.staging import staged
 from tests.llm.corpora import assert_extras_survive, edited, prose, with_clashing_columns, words
@@ -24,7 +25,8 @@ def junk(seed: int) -> str:
 @pytest.fixture(scope="module")
 def corpus_dir(tmp_path_factory) -> str:
     texts = [prose(doc_id, 60) if doc_id % 3 else junk(doc_id) for doc_id in range(120)]
-    documents = {"doc_id": range(120), "text": texts, "lang": ["xx"] * 120, "source": ["web", "web", "books", None] * 30}
+    sources = ["web", "web", "books", None] * 30
+    documents = {"doc_id": range(120), "text": texts, "lang": ["xx"] * 120, "source": sources}
     return deliver(
         tmp_path_factory.mktemp("corpus"),
         documents=pa.table(documents | {"n_chars": [len(text) for text in texts]}),
@@ -41,6 +43,12 @@ def test_results_match_their_sql(spark, medium_dir, query, sql):
     assert_matches_sql(query(spark, medium_dir), sql, medium_dir)
 
 
+def test_every_operator_is_a_command(spark, corpus_dir, tmp_path):
+    assert len(cli.commands([llm])) == 10
+    cli.main(["license_scan", corpus_dir, "--save", str(tmp_path / "scan")], [llm])
+    assert rows_of(spark.read.parquet(str(tmp_path / "scan")).groupBy("labels").count()) == [("", 120)]
+
+
 def test_held_out_documents_are_classified_well(spark, medium_dir):
     scores = queries.quality_scores(spark, medium_dir).join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
     rows = scores.collect()
