@@ -2,6 +2,7 @@
 
 Columns are found by header, so their order, a saved row index and blank headers do not matter. A line with too few or
 too many fields, or with a malformed value, is rejected whole: read in part, it would put wrong figures in the totals.
+The files of one table must have the same header; one that differs stops the job.
 """
 
 from collections.abc import Mapping
@@ -13,9 +14,8 @@ from pyspark.sql.types import StructField, StructType
 from demand_signals.functions import csv_fields
 from demand_signals.sources import schemas
 
-_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"'}
 # A pruned read stops parsing at the last field that it needs, and would not notice how many more a line has.
-_CHECKING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misshapen", "columnPruning": False}
+_EVERY_LINE = {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misshapen", "columnPruning": False}
 
 
 def accepted_rows(spark: SparkSession, path: str, options: Mapping[str, object], table: str) -> DataFrame:
@@ -25,30 +25,39 @@ def accepted_rows(spark: SparkSession, path: str, options: Mapping[str, object],
 
 def rejected_lines(spark: SparkSession, path: str, options: Mapping[str, object], table: str) -> DataFrame:
     """The ``file``, ``reason`` and ``text`` of each line that is not accepted."""
-    return _judged_lines(spark, path, options, table).where("reason IS NOT NULL").drop("row")
+    return _judged_lines(spark, path, options, table).where("reason != 'header'").drop("row")
 
 
 def _judged_lines(spark: SparkSession, path: str, options: Mapping[str, object], table: str) -> DataFrame:
-    options = _OPTIONS | dict(options)
-    layout = spark.read.options(**options).csv(path).schema
-    lines = spark.read.options(**options | _CHECKING).csv(path, StructType([*layout]).add("_misshapen", "string"))
+    options = {"escape": '"', **options}
+    layout = spark.read.options(**options).csv(path, header=True).schema
+    lines = spark.read.options(**options | _EVERY_LINE).csv(path, StructType([*layout]).add("_misshapen", "string"))
 
-    headers = schemas.CSV_HEADERS.get(table, {})
-    declared = {name: field for field in schemas.INPUTS[table] for name in (headers.get(field.name), field.name)}
+    senders = schemas.CSV_HEADERS.get(table, {})
+    known = {name: field for field in schemas.INPUTS[table] for name in (senders.get(field.name), field.name)}
     quoted = {header: "`" + header.replace("`", "``") + "`" for header in layout.names}
     columns, checks = [], ["WHEN _misshapen IS NOT NULL THEN 'wrong_field_count'"]
     for header in layout.names:
-        cell, field = csv_fields.present(quoted[header]), declared.get(header)
+        cell, field = csv_fields.present(quoted[header]), known.get(header)
         columns.append(f"{_typed(cell, field)} AS {field.name}" if field else f"{cell} AS {quoted[header]}")
         if field and field.name not in schemas.STRAY_COLUMNS:
             checks.append(f"WHEN {cell} IS NOT NULL AND {_typed(cell, field)} IS NULL THEN 'malformed_{field.name}'")
 
-    rewritten = F.to_csv(F.struct(*quoted.values()), {"escape": '"'})
+    # Spark cannot compare headers that have blank names, so they are read as lines and told apart here.
+    problem, cells = F.expr(f"CASE {' '.join(checks)} END"), F.array(*quoted.values())
+    headers = [header for header in layout.names if header in known]
+    other_header = F.raise_error(F.concat(F.lit(f"{table}: another header in "), "_metadata.file_path"))
+    reason = (
+        F.when(problem.isNull(), None)
+        .when(F.array(*[quoted[header] for header in headers]) == F.lit(headers), "header")
+        .when(F.size(F.array_intersect(cells, F.lit(headers))) > 1, other_header)
+        .otherwise(problem)
+    )
     return lines.select(
         F.expr(f"struct({', '.join(columns)}) AS row"),
         F.col("_metadata.file_path").alias("file"),
-        F.expr(f"CASE {' '.join(checks)} END AS reason"),
-        F.coalesce("_misshapen", rewritten).alias("text"),
+        reason.alias("reason"),
+        F.coalesce("_misshapen", F.to_csv(F.struct(*quoted.values()), {"escape": '"'})).alias("text"),
     )
 
 

@@ -4,7 +4,7 @@ import json
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from demand_signals.plans import health, preparation, trends
 from demand_signals.plans.delivery import Delivery
@@ -43,6 +43,16 @@ def test_malformed_csv_lines_are_quarantined_with_their_reasons(spark, tmp_path)
     assert_rows(quarantine.select("text", "reason"), reasons.items())
 
 
+def test_a_csv_file_with_another_column_order_stops_the_job(spark, tmp_path):
+    (tmp_path / "product_themes.csv").mkdir()
+    for name in "ab":
+        (tmp_path / f"product_themes.csv/{name}.csv").write_text("PRODUCT_ID,CLAIM_ID\n1,7\n")
+    assert_rows(read_input(spark, str(tmp_path), "product_themes"), [(1, 7)] * 2)
+    (tmp_path / "product_themes.csv/c.csv").write_text("CLAIM_ID,PRODUCT_ID\n7,1\n")
+    with pytest.raises(SparkRuntimeException, match="another header"):
+        read_input(spark, str(tmp_path), "product_themes").collect()
+
+
 def test_profiles_describe_the_columns_that_are_stored(spark, tmp_path):
     vendors = pa.table({"product_id": [1, 2], "Vendor": ["A", "B"], "country": ["NO", "SE"]})
     data_dir = deliver(tmp_path, **awkward_tables() | {"product_vendors": vendors})
