@@ -94,10 +94,8 @@ class ChunkEncoder:
         """The ids of all ``texts`` as a ragged array."""
         chunks, first_chunks = _chunks_of(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
         distinct = chunks.cast(pa.string()).dictionary_encode()
-        places = self._places_of(distinct.dictionary)[distinct.indices.to_numpy()]
-        starts = self._offsets[places]
-        lengths = self._offsets[places + 1] - starts
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[first_chunks]
+        ids, offsets = bytes_of(self._ids_of(distinct.dictionary).take(distinct.indices))
+        return ids.view(TOKEN_ID), offsets[first_chunks] // TOKEN_ID.itemsize
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -112,13 +110,13 @@ class ChunkEncoder:
     def _may_cut(self) -> bool:
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         sample = pa.array([" ".join([_PROBE, *special])])
-        return np.array_equal(self._tokenize(_chunks_of(sample)[0])[0], self._tokenize(sample)[0])
+        return np.array_equal(*(bytes_of(self._tokenize(chunks))[0] for chunks in (sample, _chunks_of(sample)[0])))
 
     def _forget(self) -> None:
-        self._chunks, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def _places_of(self, chunks: pa.Array) -> np.ndarray:
-        """Where each of some distinct chunks is remembered, after tokenizing the new ones."""
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of some distinct chunks, from memory once the new ones have been added to it."""
         if len(self._chunks) > REMEMBERED_CHUNKS or self._chunks.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         # Looking the memory up among the chunks, rather than the reverse, keeps the hash table small.
@@ -128,19 +126,18 @@ class ChunkEncoder:
 
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
-        starts = range(0, len(new), _CHUNKS_PER_CALL)
-        if parts := [self._tokenize(new.slice(start, _CHUNKS_PER_CALL)) for start in starts]:
-            ids, lengths = map(np.concatenate, zip(*parts, strict=True))
-            self._chunks = pa.concat_arrays([self._chunks, new])
-            self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-            self._ids = np.concatenate([self._ids, ids])
-        return places
-
-    def _tokenize(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the chunks, and how many each has."""
+        calls = (new.slice(start, _CHUNKS_PER_CALL) for start in range(0, len(new), _CHUNKS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        # The allocator would keep the outgrown copies, which no later one fits into.
+        pa.default_memory_pool().release_unused()
+        return self._ids.take(places)
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
         spellings = chunks.to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID), np.bincount(np.array(encoding.word_ids, int), minlength=len(chunks))
+        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(chunks))
+        return binary_array(np.array(encoding.ids, TOKEN_ID), offsets_of(lengths))
 
 
 def _chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
