@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_signals.llm.rows import field, unwrap, wrap
-from demand_signals.llm.staging import staged
+from demand_signals.llm.staging import shuffle_partitions, staged
 from demand_signals.sources.literals import small_table
 
-LANES_PER_LENGTH = 4096
-
 _SLOTS = "length long, first_rank long, n_ranks long, per_sequence long, first_sequence long, first_offset long"
 
 
@@ -26,7 +24,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, id_column: str = "do
     input columns, ``sequence_id`` (from 0) and ``offset`` (gapless from 0), which replace columns of the same name.
     Rows with null or repeated ids are placed like any other. An empty table gives an empty table.
     """
-    lane = F.pmod(F.xxhash64(id_column, F.spark_partition_id()), F.lit(LANES_PER_LENGTH))
+    lane = F.pmod(F.xxhash64(id_column, F.spark_partition_id()), F.lit(shuffle_partitions(pieces.sparkSession)))
     rows = staged(wrap(pieces, lane=lane)).withColumn("length", field("length").cast("long"))
 
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
