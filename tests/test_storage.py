@@ -86,6 +86,15 @@ def test_a_log_entry_that_was_cut_short_publishes_nothing(spark, table, tmp_path
     assert_rows(warehouse.read("pairs"), [(1, "new")])
 
 
+def test_a_temporary_subfolder_goes_even_after_an_error_and_takes_nothing_else(spark, tmp_path):
+    root = Location(spark, str(tmp_path))
+    (root / "theirs.txt").write_text("stays")
+    with pytest.raises(OSError, match="stopped"), root.temporary_subfolder("work") as folder:
+        (folder / "ours.txt").write_text("goes")
+        raise OSError("stopped")
+    assert root.subfolders() == [] and (root / "theirs.txt").read_text() == "stays"
+
+
 def test_scratch_files_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
