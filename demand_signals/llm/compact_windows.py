@@ -7,6 +7,8 @@ Subsequences of at least ``length`` tokens need only the top of the tree: about
 
 import numpy as np
 
+from demand_signals.llm.arrays import ranges
+
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -28,50 +30,32 @@ def cartesian_windows(hashes: np.ndarray, offsets: np.ndarray, length: int) -> n
     return np.concatenate(levels)
 
 
-def shared_min_hashes(
-    tokens: np.ndarray, windows: np.ndarray, other_tokens: np.ndarray, other_windows: np.ndarray, length: int
-) -> np.ndarray:
-    """For each pair of subsequences of ``length`` tokens, by their starts, how many min-hashes they share.
+def shared_min_hashes(windows: np.ndarray, others: np.ndarray, length: int, shape: tuple[int, int, int]) -> np.ndarray:
+    """How many min-hashes two subsequences of ``length`` tokens share: by start, other start and pair of sequences.
 
-    Windows are rows of ``function, left, centre, right``. Two windows of one function on equal tokens stand for
-    a rectangle of starts, and the count is the number of rectangles that overlap there.
+    Windows are rows of ``pair, min_hash, left, centre, right``, where no two pairs have a min-hash in common. Two
+    windows with one min-hash stand for a rectangle of starts, and the count is the number of rectangles over a point.
     """
-    keys, other_keys = _min_hashes(tokens, windows), _min_hashes(other_tokens, other_windows)
-    own, others = np.nonzero(keys[:, None] == other_keys)
-    rectangles = np.concatenate([_starts(windows[own], length), _starts(other_windows[others], length)])
-    counts = np.zeros((len(tokens) - length + 1, len(other_tokens) - length + 1), np.int16)
-    for first, stop, other_first, other_stop in rectangles.T.tolist():
-        counts[first:stop, other_first:other_stop] += 1
-    return counts
-
+    others = others[np.argsort(others[:, 1])]
+    first, stop = (np.searchsorted(others[:, 1], windows[:, 1], side) for side in ("left", "right"))
+    windows, others = np.repeat(windows, stop - first, axis=0), others[ranges(first, stop - first)]
 
-def overlaps(equal: np.ndarray, length: int) -> np.ndarray:
-    """For each pair of subsequences of ``length`` tokens, how many tokens of each occur in the other; the lower count.
-
-    ``equal`` tells which tokens of one sequence equal which of the other.
-    """
-    own, other = (_sliding(np.add, _sliding(np.maximum, side, length).T, length) for side in (equal.T, equal))
-    return np.minimum(own, other.T)
+    # Each rectangle is marked at its four corners, and filled by a sweep along each axis.
+    counts = np.zeros((shape[0] + 1, shape[1] + 1, shape[2]), np.int8)
+    for sign, edge in zip((1, -1), _starts(windows, length), strict=True):
+        for other_sign, other_edge in zip((1, -1), _starts(others, length), strict=True):
+            np.add.at(counts, (edge, other_edge, windows[:, 0]), np.int8(sign * other_sign))
+    return running_sums(running_sums(counts).swapaxes(0, 1)).swapaxes(0, 1)[:-1, :-1]
 
 
-def _min_hashes(tokens: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Each window's function and 32-bit token as one number."""
-    return windows[:, 0].astype(np.int64) << 32 | tokens[windows[:, 2]]
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Add up along the first axis, in place. On small integers this is many times faster than ``cumsum``."""
+    for previous, current in zip(values, values[1:], strict=False):
+        current += previous
+    return values
 
 
-def _starts(windows: np.ndarray, length: int) -> np.ndarray:
+def _starts(windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """From where to just before where the subsequences of each window start."""
-    _, left, centre, right = windows.T
-    return np.array([np.maximum(left, centre - length + 1), np.minimum(centre, right - length) + 1])
-
-
-def _sliding(combine: np.ufunc, rows: np.ndarray, length: int) -> np.ndarray:
-    """Every ``length`` consecutive rows combined, from runs of rows that double in length."""
-    runs = rows.astype(np.min_scalar_type(length), order="C")
-    result, covered = np.zeros_like(runs[length - 1 :]), 0
-    for run in (1 << bit for bit in range(length.bit_length())):
-        if length & run:
-            combine(result, runs[covered : covered + len(result)], out=result)
-            covered += run
-        runs = combine(runs[:-run], runs[run:])
-    return result
+    left, centre, right = windows[:, 2:].T
+    return np.maximum(left, centre - length + 1), np.minimum(centre, right - length) + 1

@@ -1,201 +1,113 @@
-"""The steps of passage deduplication that run inside tasks: cutting texts into segments, and comparing two of them."""
+"""Verifying pairs of segments. Many pairs go through each step at once, along the last axis of its arrays."""
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import batched, groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from demand_signals.llm import compact_windows
-from demand_signals.llm.arrays import binary_array, list_array, offsets_of, ranges, run_offsets, scramble
-from demand_signals.llm.corpus import CountOf
-from demand_signals.llm.rows import LAST_ID
-from demand_signals.llm.words import shingles
-
-PASSAGES_PER_SEGMENT = 128
-
-PLACE = "struct<doc: bigint, digest: bigint, start: int>"
-SEGMENTS = (
-    f"place {PLACE}, tokens array<long>, counts array<int>, short_tokens binary, windows binary, "
-    "keys array<long>, centres array<int>"
-)
-FINDINGS = f"place {PLACE}, start int, stop int, is_earlier boolean, open_keys array<long>"
-
-_PLACE = pa.struct({"doc": pa.int64(), "digest": pa.int64(), "start": pa.int32()})
-_FINDINGS = pa.schema(
-    {
-        "place": _PLACE,
-        "start": pa.int32(),
-        "stop": pa.int32(),
-        "is_earlier": pa.bool_(),
-        "open_keys": pa.list_(pa.int64()),
-    }
-)
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """When two passages of ``words`` words are near duplicates, and how they are looked for.
-
-    Their overlap is the number of shingles of one that occur in the other, taken from the side where it is lower.
-    Their similarity is the overlap over the union: the Jaccard similarity, unless a shingle repeats within a passage.
-    They are candidates if they agree in ``min_shared_hashes`` of ``hashes`` min-hashes.
-    """
-
-    words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 8
-    min_shared_hashes: int = 4
-
-    def __post_init__(self):
-        if not (0 < self.shingle_words <= self.words <= 1000 and 0 < self.similarity <= 1 and self.hashes > 0):
-            raise ValueError("A passage needs from shingle_words to 1,000 words, a similarity up to 1, and a hash.")
-
-    @property
-    def length(self) -> int:
-        """The shingles of a passage."""
-        return self.words - self.shingle_words + 1
-
-    @property
-    def least_overlap(self) -> int:
-        similarity = Fraction(self.similarity).limit_denominator(10**6)
-        return math.ceil(2 * self.length * similarity / (1 + similarity))
-
-
-def segments_of(block: pa.RecordBatch, count_of: CountOf, rule: PassageRule) -> pa.Table:
-    """The stretches of a block's texts whose passages have enough shingles that occur twice, with their windows."""
-    tokens, offsets = shingles(block["text"], rule.shingle_words)
-    counts = count_of(tokens)
-    firsts, n_passages = _segment_bounds(counts > 1, offsets, rule)
-    rows = np.searchsorted(offsets, firsts, "right") - 1
-    picked, bounds = ranges(firsts, n_passages + rule.length - 1), offsets_of(n_passages + rule.length - 1)
-    tokens, counts = tokens[picked], counts[picked]
-
-    windows = _windows(tokens, counts, bounds, rule)
-    window_bounds = np.searchsorted(windows[:, 2], bounds)
-    keys = (tokens[windows[:, 2]] + scramble(windows[:, 0])).view(np.int64)
-    windows[:, 1:] -= np.repeat(bounds[:-1], np.diff(window_bounds))[:, None]
-    place = [block["first_id"].fill_null(LAST_ID).take(rows), block["fingerprint"].field("high").take(rows)]
-    return pa.table(
-        {
-            "place": pa.StructArray.from_arrays([*place, (firsts - offsets[rows]).astype(np.int32)], type=_PLACE),
-            "tokens": list_array(tokens.view(np.int64), bounds),
-            "counts": list_array(counts, bounds),
-            # Between two given segments, 32 bits tell shingles apart.
-            "short_tokens": binary_array((tokens >> 32).astype(np.uint32), bounds),
-            "windows": binary_array(windows.astype(np.int16), window_bounds),
-            "keys": list_array(keys, window_bounds),
-            "centres": list_array(windows[:, 2].astype(np.int32), window_bounds),
-        }
-    )
-
-
-def _segment_bounds(is_shared: np.ndarray, offsets: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """The first start and the number of passages of each segment: runs of possible matches, in even parts."""
-    starts = np.flatnonzero(_moving_sums(is_shared, rule.length) >= rule.least_overlap)
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    starts, rows = (values[starts + rule.length <= offsets[rows + 1]] for values in (starts, rows))
-    runs = run_offsets(starts - np.arange(len(starts)) + rows)
-    n_parts = -(-np.diff(runs) // PASSAGES_PER_SEGMENT)
-    run = np.repeat(np.arange(len(n_parts)), n_parts)
-    cuts = runs[run] + ranges(np.zeros_like(n_parts), n_parts) * np.diff(runs)[run] // n_parts[run]
-    return starts[cuts], np.diff(cuts, append=len(starts))
-
-
-def _moving_sums(values: np.ndarray, length: int) -> np.ndarray:
-    totals = offsets_of(values)
-    return totals[length:] - totals[:-length]
-
-
-def _windows(tokens: np.ndarray, counts: np.ndarray, bounds: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Rows of ``function, left, centre, right`` in the order of their centres.
-
-    Function 0 ranks shingles by rarity, and so leads to the partner that shares what few others do. The others rank
-    them at random. All put a shingle that occurs once last, since no partner can have it.
-    """
-    windows = []
-    for function in range(rule.hashes):
-        hashes = scramble(tokens, function)
-        if function == 0:
-            hashes = (np.log2(counts).astype(np.uint64) << 59) | (hashes >> 5)
-        hashes[counts == 1] = np.iinfo(np.uint64).max
-        windows.append(np.insert(compact_windows.cartesian_windows(hashes, bounds, rule.length), 0, function, axis=1))
-    windows = np.concatenate(windows)
-    return windows[np.argsort(windows[:, 2])]
+from demand_signals.llm.arrays import bytes_of
+from demand_signals.llm.compact_windows import running_sums, shared_min_hashes
+from demand_signals.llm.passage_segments import PLACE, PassageRule
+
+FINDINGS = f"place {PLACE}, start int, stop int, is_earlier boolean"
+
+_PAIRS_AT_ONCE = 128
+
+
+class Sequences(NamedTuple):
+    """Token sequences as padded columns. A token ``enters`` or ``leaves`` a sliding set if no equal one is in it."""
+
+    tokens: np.ndarray
+    is_token: np.ndarray
+    enters: np.ndarray
+    leaves: np.ndarray
+    length: int
+
+    @classmethod
+    def of(cls, packed: pa.Array, length: int) -> "Sequences":
+        data, offsets = bytes_of(packed)
+        sizes = np.diff(offsets) // 4
+        is_token = np.arange(sizes.max())[:, None] < sizes
+        tokens = np.zeros(is_token.shape, np.uint32)
+        tokens.T[is_token.T] = data.view(np.uint32)
+        enters, leaves = np.ones((2, *tokens.shape), bool)
+        for distance in range(1, length):
+            differs = tokens[distance:] != tokens[:-distance]
+            enters[distance:] &= differs
+            leaves[:-distance] &= differs
+        return cls(tokens, is_token, enters, leaves, length)
+
+    def count_distinct(self, marked: np.ndarray) -> np.ndarray:
+        """For each subsequence of ``length``, its distinct tokens that are ``marked`` (by token, anything and pair)."""
+        steps = (marked & self.enters[:, None]).view(np.uint8)
+        steps[self.length :] -= (marked & self.leaves[:, None])[: -self.length].view(np.uint8)
+        return running_sums(steps)[self.length - 1 :]
 
 
 def compare_segments(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Verify pairs of segments, sorted by the later one. A finding is a span of words, or the keys left to try."""
-    pairs = (pair for batch in batches for pair in _pairs_of(batch))
-    findings = (row for _, own in groupby(pairs, itemgetter("place")) for row in _findings_of_segment(own, rule))
-    for rows in batched(findings, 10_000):
-        yield pa.record_batch(list(zip(*rows, strict=True)), schema=_FINDINGS)
-
-
-def _pairs_of(batch: pa.RecordBatch) -> Iterator[dict]:
-    """The rows of a batch. The two long lists are rarely needed, and stay in Arrow."""
-    rows = batch.drop_columns(["tokens", "counts"]).to_pylist()
-    for row, tokens, counts in zip(rows, batch["tokens"], batch["counts"], strict=True):
-        yield row | {"tokens": tokens, "counts": counts}
-
-
-def _findings_of_segment(pairs: Iterator[dict], rule: PassageRule) -> Iterator[tuple]:
-    removed = None
-    for pair in pairs:
-        removed = np.zeros(len(pair["tokens"]), bool) if removed is None else removed
-        if pair["partner"] is not None and (matched := _matched_shingles(pair, rule)):
-            removed |= matched[0]
-            yield from _word_spans(pair["partner"], matched[1], True, rule)
-            if removed.all():
-                break
-    yield from _word_spans(pair["place"], removed, False, rule)
-
-    open_starts = np.flatnonzero(_moving_sums(removed, rule.length) < rule.similarity * rule.length)
-    if len(open_starts):
-        tokens, counts = pair["tokens"].values.to_numpy(), pair["counts"].values.to_numpy()
-        yield pair["place"], None, None, None, _rarest_shingles(tokens, counts, open_starts, rule)
-
-
-def _matched_shingles(pair: dict, rule: PassageRule) -> tuple[np.ndarray, np.ndarray] | None:
-    """Which shingles of a segment, and of its earlier partner, lie in near-duplicate passages of the two."""
-    tokens, other_tokens = (np.frombuffer(pair[name], np.uint32) for name in ("short_tokens", "partner_tokens"))
-    windows, others = (np.frombuffer(pair[name], np.int16).reshape(-1, 4) for name in ("windows", "partner_windows"))
-    shared_hashes = compact_windows.shared_min_hashes(tokens, windows, other_tokens, others, rule.length)
-    matches, equal = shared_hashes >= rule.min_shared_hashes, tokens[:, None] == other_tokens
-    place, partner = pair["place"], pair["partner"]
-    if (place["doc"], place["digest"]) == (partner["doc"], partner["digest"]):
-        # Within one text, the earlier passage must end before the later one begins, and no shingle matches itself.
-        lead = place["start"] - partner["start"]
-        matches, equal = np.tril(matches, lead - rule.words), np.tril(equal, lead - 1)
-    if not matches.any():
-        return None
-    matches &= compact_windows.overlaps(equal, rule.length) >= rule.least_overlap
-    return tuple(_trimmed(matches.any(axis=axis), equal.any(axis=axis), rule.length) for axis in (1, 0))
+    """The spans of words in which a segment at ``place`` and its earlier ``partner`` are near duplicates."""
+    for batch in batches:
+        for start in range(0, len(batch), _PAIRS_AT_ONCE):
+            pairs = batch.slice(start, _PAIRS_AT_ONCE)
+            later, earlier = _matched_shingles(pairs, rule)
+            yield _word_spans(pairs["place"], later, False, rule)
+            yield _word_spans(pairs["partner"], earlier, True, rule)
+
+
+def overlaps(own: Sequences, equal: np.ndarray) -> np.ndarray:
+    """The distinct tokens common to two subsequences, by start, other start and pair, given which tokens are equal."""
+    within, covered = equal, 1
+    while covered < own.length:
+        step = min(covered, own.length - covered)
+        within, covered = within[:, :-step] | within[:, step:], covered + step
+    return own.count_distinct(within)
+
+
+def _matched_shingles(pairs: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
+    """For each pair, which shingles of the segment, and which of its partner, lie in near-duplicate passages."""
+    own, other = (Sequences.of(pairs[name], rule.length) for name in ("tokens", "partner_tokens"))
+    equal = (own.tokens[:, None] == other.tokens) & own.is_token[:, None] & other.is_token
+    common = overlaps(own, equal)
+    windows = _windows(pairs["windows"], own), _windows(pairs["partner_windows"], other)
+    matches = shared_min_hashes(*windows, rule.length, common.shape) >= rule.min_shared_hashes
+    matches &= (common >= _needed(own, rule)[:, None]) & (common >= _needed(other, rule))
+
+    # Within one text, the earlier passage must end before the later one begins, and no shingle matches itself.
+    (*text, start), (*other_text, other_start) = (np.array(pairs[name].flatten()) for name in ("place", "partner"))
+    if (in_one_text := np.equal(text, other_text).all(axis=0)).any():
+        far = 2 * len(other.tokens) + rule.words
+        lead = np.where(in_one_text, np.clip(start - other_start, -far, far), far).astype(np.int16)
+        ahead = (np.arange(len(other.tokens)) - np.arange(len(own.tokens))[:, None]).astype(np.int16)[..., None]
+        equal &= ahead < lead
+        matches &= ahead[: matches.shape[0], : matches.shape[1]] <= lead - rule.words
+    return [_trimmed(matches.any(axis=axis).T, equal.any(axis=axis).T, rule.length) for axis in (1, 0)]
+
+
+def _windows(packed: pa.Array, sequences: Sequences) -> np.ndarray:
+    """Rows of ``pair, min_hash, left, centre, right``. The min-hash is the pair, the function and the token in one."""
+    data, offsets = bytes_of(packed)
+    function, left, centre, right = data.view(np.int16).reshape(-1, 4).T.astype(np.int64)
+    pair = np.repeat(np.arange(len(packed)), np.diff(offsets) // 8)
+    return np.column_stack([pair, pair << 40 | function << 32 | sequences.tokens[centre, pair], left, centre, right])
+
+
+def _needed(sequences: Sequences, rule: PassageRule) -> np.ndarray:
+    """The overlap that each passage needs; one that none has where the passage runs into the padding."""
+    n_distinct = sequences.count_distinct(sequences.is_token[:, None])[:, 0]
+    return np.where(sequences.is_token[rule.length - 1 :], rule.least_overlap(n_distinct), 255).astype(np.uint8)
 
 
 def _trimmed(is_match: np.ndarray, is_common: np.ndarray, length: int) -> np.ndarray:
     """The shingles from the first to the last common one of each matching passage, so that its fringes are spared."""
-    starts, common = np.flatnonzero(is_match), np.flatnonzero(is_common)
+    starts, common = np.ravel_multi_index(np.nonzero(is_match), is_common.shape), np.flatnonzero(is_common)
     first, last = common[np.searchsorted(common, starts)], common[np.searchsorted(common, starts + length) - 1]
-    size = len(is_common) + 1
-    return np.cumsum(np.bincount(first, minlength=size) - np.bincount(last + 1, minlength=size))[:-1] > 0
-
-
-def _word_spans(place: dict, marked: np.ndarray, is_earlier: bool, rule: PassageRule) -> Iterator[tuple]:
-    edges = place["start"] + np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    for start, stop in edges.reshape(-1, 2).tolist():
-        yield place, start, stop + rule.shingle_words - 1, is_earlier, None
+    opened, closed = (np.bincount(ends, minlength=is_common.size + 1) for ends in (first, last + 1))
+    return np.cumsum(opened - closed)[:-1].reshape(is_common.shape) > 0
 
 
-def _rarest_shingles(tokens: np.ndarray, counts: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """One more of each passage's rarest shingles than it may lack in a near duplicate, which must hold one of them."""
-    by_rarity = np.lexsort((tokens, counts))
-    ranks = np.argsort(by_rarity)[starts[:, None] + np.arange(rule.length)]
-    n_missing = rule.length - rule.least_overlap
-    chosen = by_rarity[np.unique(np.partition(ranks, n_missing, axis=1)[:, : n_missing + 1])]
-    return tokens[chosen[counts[chosen] > 1]]
+def _word_spans(places: pa.Array, marked: np.ndarray, is_earlier: bool, rule: PassageRule) -> pa.RecordBatch:
+    pairs, edges = np.nonzero(np.diff(marked, prepend=False, append=False))
+    edges = (edges + places.field("start").to_numpy()[pairs]).astype(np.int32)
+    spans = {"place": places.take(pairs[::2]), "start": edges[::2], "stop": edges[1::2] + rule.shingle_words - 1}
+    return pa.record_batch(spans | {"is_earlier": np.full(len(edges) // 2, is_earlier)})

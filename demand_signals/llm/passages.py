@@ -5,21 +5,20 @@ earliest holder of each min-hash, so a passage that a million documents share ma
 square. A task joins the two segments' windows and verifies the passages that share enough min-hashes.
 
 The earliest holder is not always the similar one. Passages that are left over therefore go on to every earlier segment
-that holds one of their rarest shingles, a few at first and at last all of them.
+that lists one of their rarest shingles, a few at first and at last all of them.
 """
 
-from collections.abc import Iterator
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_signals.llm.corpus import DistinctTexts
-from demand_signals.llm.passage_matching import FINDINGS, SEGMENTS, PassageRule, compare_segments, segments_of
+from demand_signals.llm.passage_matching import FINDINGS, compare_segments
+from demand_signals.llm.passage_segments import SEGMENTS, PassageRule, segments_of
 from demand_signals.llm.rows import field, fingerprint, id_or_last, text_or_empty, unwrap, wrap
 from demand_signals.llm.spans import gaps, merged_spans, spans_or_none, whole_span
-from demand_signals.llm.staging import Stage, shuffle_partitions, staged, workspace
+from demand_signals.llm.staging import Stage, staged, workspace
 from demand_signals.llm.words import shingles
 from demand_signals.operators.joins import salted_join
 
@@ -34,8 +33,8 @@ def remove_repeated_passages(
     """Cut out the passages that have an earlier near duplicate under ``rule``, in another document or the same one.
 
     Words are split at ASCII white space and compared with A-Z lower-cased. Passages are ordered by document id and
-    then by position, and are judged on the input. Every removed word lies in a verified near duplicate, and every
-    passage that has an earlier one loses at least the share ``rule.similarity`` of its words.
+    then by position, and are judged on the input. Every removed word lies in a verified near duplicate, and a
+    passage that shares a min-hash with an earlier near duplicate loses at least ``rule.similarity`` of its words.
 
     Returns every input row with what is left as its text, the ``removed_spans`` in words from 0, and
     ``repeated_spans``, which add the earlier passages that were matched; these replace columns of the same name.
@@ -58,8 +57,7 @@ def remove_repeated_passages(
                     stage_briefly,
                 )
             )
-        findings = reduce(DataFrame.union, _findings(segments, rule, stage))
-        spans = findings.where("start IS NOT NULL").select("place.doc", "place.digest", "start", "stop", "is_earlier")
+        spans = _findings(segments, rule, stage).select("place.doc", "place.digest", "start", "stop", "is_earlier")
         removed, repeated = (
             merged_spans(chosen.drop("is_earlier").distinct(), "doc", "digest").withColumnRenamed("spans", name)
             for name, chosen in (("removed", spans.where("NOT is_earlier")), ("repeated", spans))
@@ -75,34 +73,42 @@ def remove_repeated_passages(
     return _cut(salted_join(rows, results, ["fingerprint"], "left"), text_column, rule)
 
 
-def _findings(segments: DataFrame, rule: PassageRule, stage: Stage) -> Iterator[DataFrame]:
-    """What each turn of comparisons finds."""
-    every_segment = segments.select("place")
-    findings = stage(_compare(every_segment, _earliest_partners(segments, stage), segments, rule))
-    yield findings
+def _findings(segments: DataFrame, rule: PassageRule, stage: Stage) -> DataFrame:
+    """What all turns of comparisons find."""
+    pairs = stage(_earliest_partners(segments, stage))
+    findings = stage(_compare(pairs, segments, rule))
 
-    holders = segments.select(F.col("place").alias("partner"), F.explode(F.array_distinct("tokens")).alias("key"))
+    listed = segments.select("place", "rare_shingles")
+    holders = listed.select(F.col("place").alias("partner"), F.inline("rare_shingles")).drop("last")
+    leftovers = listed.join(pairs, "place", "left_semi")
     for limit in (*_HOLDERS_BY_TURN, None):
-        wanted = findings.select("place", F.explode("open_keys").alias("key"))
-        holders = stage(holders.join(stage(wanted.select("key").distinct()), "key", "left_semi"))
+        leftovers = stage(_left_over(leftovers, findings, rule))
+        wanted = leftovers.select("place", F.inline("rare_shingles")).withColumnRenamed("first", "own_first")
+        holders = stage(holders.join(wanted.select("key"), "key", "left_semi"))
         most_holders = holders.groupBy("key").count().agg(F.max("count")).first()[0]
         if most_holders is None:
-            return
-        is_last = limit is None or most_holders <= limit
-        turn = F.row_number().over(Window.partitionBy("key").orderBy("partner"))
-        met = holders if is_last else stage(holders.withColumn("turn", turn).where(F.col("turn") <= limit))
-        pairs = wanted.join(met, "key").where("partner <= place").select("place", "partner").distinct()
-        leftovers = wanted.select("place").distinct()
-        findings = stage(_compare(leftovers, pairs, segments, replace(rule, min_shared_hashes=0)))
-        yield findings
-        if is_last:
-            return
+            break
+        met = holders
+        if limit is not None and most_holders > limit:
+            turn = F.row_number().over(Window.partitionBy("key").orderBy("partner"))
+            met = stage(holders.withColumn("turn", turn).where(F.col("turn") <= limit))
+        is_earlier = f"array(partner.doc, partner.digest, first + {rule.words}) <= array(place.doc, place.digest, last)"
+        meetings = wanted.join(met, "key").where(is_earlier)
+        pairs = meetings.select("place", "partner").distinct()
+        findings = findings.union(stage(_compare(pairs, segments, replace(rule, min_shared_hashes=0))))
+        if met is holders:
+            break
+        # A shingle stays on a leftover's list only if it has earlier holders beyond those that it has met.
+        entry = F.struct("key", F.col("own_first").alias("first"), "last")
+        unfinished = meetings.where(F.col("turn") == limit)
+        leftovers = unfinished.groupBy("place").agg(F.collect_list(entry).alias("rare_shingles"))
+    return findings
 
 
 def _earliest_partners(segments: DataFrame, stage: Stage) -> DataFrame:
-    """Each segment with the segments in which its windows' min-hashes occur for the first time."""
-    windows = segments.select("place", F.inline(F.arrays_zip("keys", "centres")).alias("key", "centre")).selectExpr(
-        "key", "struct(place.doc, place.digest, place.start + centre AS position, place.start) AS seen"
+    """Each segment with the segments in which its min-hashes occur for the first time."""
+    windows = segments.select("place", F.inline("min_hashes")).selectExpr(
+        "key", "struct(place.doc, place.digest, position, place.start) AS seen"
     )
     earliest = stage(windows.groupBy("key").agg(F.min("seen").alias("first"), F.count("*").alias("n")).where("n > 1"))
     return (
@@ -114,20 +120,27 @@ def _earliest_partners(segments: DataFrame, stage: Stage) -> DataFrame:
     )
 
 
-def _compare(places: DataFrame, pairs: DataFrame, segments: DataFrame, rule: PassageRule) -> DataFrame:
-    """The findings of the segments at ``places``, each against its partners, if it has any, from the earliest on."""
-    partners = segments.selectExpr("place AS partner", "short_tokens AS partner_tokens", "windows AS partner_windows")
-    partitions = shuffle_partitions(segments.sparkSession)
+def _compare(pairs: DataFrame, segments: DataFrame, rule: PassageRule) -> DataFrame:
+    contents = segments.select("place", "tokens", "windows")
     return (
-        segments.drop("keys", "centres")
-        .repartition(partitions, "place")
-        .join(places, "place", "left_semi")
-        .join(pairs.join(partners, "partner").repartition(partitions, "place"), "place", "left")
-        .sortWithinPartitions("place", "partner")
+        pairs.join(contents.toDF("partner", "partner_tokens", "partner_windows"), "partner")
+        .join(contents, "place")
         .mapInArrow(lambda batches: compare_segments(batches, rule), FINDINGS)
     )
 
 
+def _left_over(segments: DataFrame, findings: DataFrame, rule: PassageRule) -> DataFrame:
+    """The segments with only those ``rare_shingles`` that belong to a passage of which too little is removed yet."""
+    fringe = int(round((1 - rule.similarity) * rule.words, 6) / 2)
+    removed = merged_spans(findings.where("NOT is_earlier"), "place")
+    settled = f"exists(spans, s -> s.start - {fringe} <= rare.first AND rare.last + {rule.words} <= s.stop + {fringe})"
+    return (
+        segments.join(removed, "place", "left")
+        .selectExpr("place", f"filter(rare_shingles, rare -> NOT nvl({settled}, false)) AS rare_shingles")
+        .where("size(rare_shingles) > 0")
+    )
+
+
 def _cut(marked: DataFrame, text_column: str, rule: PassageRule) -> DataFrame:
     """Wrapped rows without their removed words. The later rows of a text with ``copies`` lose all of it."""
     words = F.when(F.isnotnull("copies"), F.regexp_extract_all(field(text_column), F.lit(r"\G\s*\S+\s*"), 0))

@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demand_signals.llm import passages
-from demand_signals.llm.compact_windows import cartesian_windows, overlaps, shared_min_hashes
-from demand_signals.llm.passage_matching import PassageRule
+from demand_signals.llm.compact_windows import cartesian_windows, shared_min_hashes
+from demand_signals.llm.passage_matching import Sequences, overlaps
+from demand_signals.llm.passage_segments import PassageRule
 from demand_signals.llm.passages import remove_repeated_passages
 from tests.llm.corpora import DOCS, assert_extras_survive, edited, prose, shingles_of, with_clashing_columns, words_of
 from tests.support import assert_rows
@@ -18,8 +20,9 @@ def subsequences(tokens: list, length: int = 4) -> list[list]:
     return [tokens[start : start + length] for start in range(len(tokens) - length + 1)]
 
 
-def overlap(one: list, other: list) -> int:
-    return min(sum(token in other for token in one), sum(token in one for token in other))
+def are_alike(one: set, other: set) -> bool:
+    common = len(one & other)
+    return 5 * common >= 4 * (2 * max(len(one), len(other)) - common)
 
 
 def spans(*bounds: tuple[int, int]) -> list[dict]:
@@ -31,12 +34,13 @@ def spans(*bounds: tuple[int, int]) -> list[dict]:
 def test_joined_windows_and_overlaps_agree_with_listing_every_subsequence(one, other):
     def windows(tokens: list[int]) -> np.ndarray:
         nodes = cartesian_windows(np.array(tokens, np.uint64) << 32, np.array([0, len(tokens)]), 4)
-        return np.insert(nodes, 0, 0, axis=1)
+        return np.array([(0, tokens[centre], left, centre, right) for left, centre, right in nodes])
 
-    shared = shared_min_hashes(np.array(one), windows(one), np.array(other), windows(other), 4)
+    shared = shared_min_hashes(windows(one), windows(other), 4, (len(one) - 3, len(other) - 3, 1))[..., 0]
     assert shared.tolist() == [[min(a) == min(b) for b in subsequences(other)] for a in subsequences(one)]
-    found = overlaps(np.equal.outer(one, other), 4)
-    assert found.tolist() == [[overlap(a, b) for b in subsequences(other)] for a in subsequences(one)]
+    sequences = Sequences.of(pa.array([np.array(one, np.uint32).tobytes()]), 4)
+    found = overlaps(sequences, np.equal.outer(one, other)[..., None])[..., 0]
+    assert found.tolist() == [[len(set(a) & set(b)) for b in subsequences(other)] for a in subsequences(one)]
 
 
 def test_even_equal_hashes_make_about_two_windows_per_passage_length():
@@ -72,20 +76,19 @@ def test_agrees_with_comparing_all_passages(table, small_blocks, monkeypatch):
     monkeypatch.setattr(passages, "_HOLDERS_BY_TURN", (2,))
     rule, chance = PassageRule(words=16, shingle_words=2), random.Random(9)
     stock = [prose(seed, chance.randint(3, 20)) for seed in range(9)]
+    stock += [" ".join(["over"] * 9), " ".join(["and", "again"] * 7)]
     rows = [(seed, edited(" ".join(chance.choices(stock, k=4)), seed, 2)) for seed in range(40)]
     every = [
-        (doc_id, start, passage, set(passage))
+        (doc_id, start, set(passage))
         for doc_id, text in rows
         for start, passage in enumerate(subsequences(shingles_of(text, 2), rule.length))
     ]
     repeats = [
         (doc_id, set(range(start, start + rule.words)))
-        for doc_id, start, passage, distinct in every
+        for doc_id, start, passage in every
         if any(
-            (other_id, other_start + rule.words) <= (doc_id, start)
-            and 2 * len(distinct & other_distinct) >= len(distinct)
-            and (common := overlap(passage, other)) >= 0.8 * (2 * rule.length - common)
-            for other_id, other_start, other, other_distinct in every
+            (other_id, other_start + rule.words) <= (doc_id, start) and are_alike(passage, other)
+            for other_id, other_start, other in every
         )
     ]
     assert len(repeats) > 100
