@@ -19,14 +19,13 @@ from demand_signals.llm.components import connected_components
 from demand_signals.llm.corpus import CountOf, DistinctTexts
 from demand_signals.llm.rows import FINGERPRINT, fingerprint, id_or_last, text_or_empty, unwrap, wrap
 from demand_signals.llm.staging import Stage, staged, workspace
-from demand_signals.llm.words import shingle_sets
+from demand_signals.llm.words import BYTES_PER_WORD, shingle_sets
 from demand_signals.operators.joins import salted_join
 
 HOLDERS_PER_TASK = 10_000
 
 # Below this many open pairs per posting, listing them costs less than another turn of leaders.
 _FEW_PAIRS = 4
-_BYTES_PER_WORD = 6
 _SETS = (
     f"text_id long, fingerprint {FINGERPRINT}, first_id long, copies long, size long, "
     "commonness double, shared array<long>, signatures array<long>, limits array<long>"
@@ -75,23 +74,32 @@ def drop_near_duplicates(
     return unwrap(stays.where(~may_repeat).union(stays.where(may_repeat).dropDuplicates(["fingerprint"])), {})
 
 
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Every link of ``near_duplicate_groups`` between two different texts: ``first_id, second_id, similarity``.
+
+    A text goes by the smallest id of its copies, which is null only if all are. This lists what the groups skip, so
+    the result grows with the square of a group of near copies.
+    """
+    exactly = _as_fraction(threshold)
+    with workspace(docs.sparkSession) as stage:
+        sets = _sets(docs, exactly, shingle_words, id_column, text_column, stage)
+        links = _similar(_pairs_across_components(stage(_undecided(_postings(sets), stage))), sets, exactly)
+        ids = F.array_sort(F.array("first_id", "other_first_id"))
+        return staged(links.select(ids[0].alias("first_id"), ids[1].alias("second_id"), "similarity"))
+
+
 def _with_groups(docs: DataFrame, threshold: float, width: int, id_column: str, text_column: str) -> DataFrame:
     """Wrapped rows with the ``size`` and ``copies`` of their text, and the ``keeper`` of their group."""
-    if not 0.5 <= threshold <= 1 or width < 1:
-        raise ValueError("The threshold must lie between 0.5 and 1, and a shingle needs at least one word.")
-    exactly = Fraction(threshold).limit_denominator(10**6)
+    exactly = _as_fraction(threshold)
     with workspace(docs.sparkSession) as stage:
-        with workspace(docs.sparkSession) as stage_briefly:
-            texts = DistinctTexts.of(docs, id_column, text_column, stage_briefly)
-            sets = stage(
-                texts.scan_with_counts(
-                    lambda batch: shingle_sets(batch, width)[0],
-                    lambda block, count_of: _describe_sets(block, count_of, width, exactly),
-                    _SETS,
-                    _BYTES_PER_WORD,
-                    stage_briefly,
-                )
-            )
+        sets = _sets(docs, exactly, width, id_column, text_column, stage)
         components = _link(sets, exactly, stage)
         members = stage(_in_components(sets.select("text_id", "fingerprint", "first_id", "copies", "size"), components))
         keeper = F.min(F.struct(id_or_last("first_id").alias("order"), "fingerprint", "first_id"))
@@ -102,6 +110,29 @@ def _with_groups(docs: DataFrame, threshold: float, width: int, id_column: str,
     return salted_join(rows, groups, ["fingerprint"])
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    """The threshold in whole numbers, so that no rounding decides a pair that lies exactly on it."""
+    if not 0.5 <= threshold <= 1:
+        raise ValueError("The threshold must lie between 0.5 and 1.")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _sets(
+    docs: DataFrame, threshold: Fraction, width: int, id_column: str, text_column: str, stage: Stage
+) -> DataFrame:
+    """The shingle set of each distinct text, as ``_describe_sets`` gives it."""
+    with workspace(docs.sparkSession) as stage_briefly:
+        return stage(
+            DistinctTexts.of(docs, id_column, text_column, stage_briefly).scan_with_counts(
+                lambda batch: shingle_sets(batch, width)[0],
+                lambda block, count_of: _describe_sets(block, count_of, width, threshold),
+                _SETS,
+                BYTES_PER_WORD,
+                stage_briefly,
+            )
+        )
+
+
 def _describe_sets(block: pa.RecordBatch, count_of: CountOf, width: int, threshold: Fraction) -> pa.Table:
     """Each text's size and, if enough of its shingles occur elsewhere to allow a link, what the join needs of it.
 
@@ -130,10 +161,15 @@ def _in_components(texts: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "text_id"))
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    """A row per signature of each set, with every set still a component of its own."""
+    posting = F.inline(F.arrays_zip("signatures", "limits")).alias("signature", "limit")
+    return sets.select("text_id", "size", "commonness", posting, F.col("text_id").alias("component"))
+
+
 def _link(sets: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
     """The connected components of the similar sets."""
-    posting = F.inline(F.arrays_zip("signatures", "limits")).alias("signature", "limit")
-    postings = sets.select("text_id", "size", "commonness", posting, F.col("text_id").alias("component"))
+    postings = _postings(sets)
     components = sets.selectExpr("text_id AS node", "text_id AS component").limit(0)
     pairs_before = math.inf
     while True:
@@ -143,7 +179,8 @@ def _link(sets: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
             return components
         is_last = n_pairs <= _FEW_PAIRS * n_postings or n_pairs > 0.75 * pairs_before
         candidates = _pairs_across_components(undecided) if is_last else _pairs_with_leaders(undecided)
-        components = connected_components(components.union(_similar(candidates, sets, threshold)), stage)
+        links = _similar(candidates, sets, threshold).select("text_id", "other_id")
+        components = connected_components(components.union(links), stage)
         if is_last:
             return components
         followers = undecided.where("text_id != leader.text_id").select(*postings.columns).drop("component")
@@ -172,41 +209,37 @@ def _undecided(postings: DataFrame, stage: Stage) -> DataFrame:
     return postings.join(contested, "signature").where("least_size <= limit AND size <= widest_limit")
 
 
-def _plausible_pairs(postings: DataFrame, other: str) -> DataFrame:
-    """The distinct pairs of a posting and the struct ``other`` that pass the length and positional filters."""
-    return (
-        postings.where(f"component != {other}.component AND size <= {other}.limit AND {other}.size <= limit")
-        .select("text_id", F.col(f"{other}.text_id").alias("other_id"))
-        .distinct()
-    )
+def _plausible(postings: DataFrame, other: str) -> DataFrame:
+    """The postings that pass the length and positional filters against the struct ``other``, of another component."""
+    return postings.where(f"component != {other}.component AND size <= {other}.limit AND {other}.size <= limit")
 
 
 def _pairs_with_leaders(undecided: DataFrame) -> DataFrame:
-    return _plausible_pairs(undecided, "leader")
+    return _plausible(undecided, "leader").selectExpr("text_id", "leader.text_id AS other_id").distinct()
 
 
 def _pairs_across_components(undecided: DataFrame) -> DataFrame:
     """Every open pair. One of the two lies outside its signature's largest component, whose members never meet."""
     n_salts = F.ceil(F.col("n_holders") / HOLDERS_PER_TASK)
-    is_outsider = F.expr("component != largest.component")
     holders = undecided.withColumn("salt", F.pmod(F.xxhash64("text_id"), n_salts))
-    outsiders = undecided.where(is_outsider).select(
+    outsiders = undecided.where("component != largest.component").select(
         "signature",
         F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"),
         F.struct("text_id", "component", "size", "limit").alias("outsider"),
     )
-    pairs = holders.join(outsiders, ["signature", "salt"]).where(~is_outsider | F.expr("text_id < outsider.text_id"))
-    return _plausible_pairs(pairs, "outsider")
+    ends = ["text_id", "outsider.text_id"]
+    pairs = _plausible(holders.join(outsiders, ["signature", "salt"]), "outsider")
+    return pairs.select(F.least(*ends).alias("text_id"), F.greatest(*ends).alias("other_id")).distinct()
 
 
 def _similar(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates that reach the threshold. Only shingles that occur twice can be in an intersection."""
-    sides = sets.where("shared IS NOT NULL").select("text_id", "size", "shared")
+    sides = sets.where("shared IS NOT NULL").select("text_id", "first_id", "size", "shared")
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
     sizes = F.col("size") + F.col("other_size")
     return (
         candidates.join(sides, "text_id")
-        .join(sides.toDF("other_id", "other_size", "other_shared"), "other_id")
+        .join(sides.toDF("other_id", "other_first_id", "other_size", "other_shared"), "other_id")
         .where(overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator)
-        .select("text_id", "other_id")
+        .withColumn("similarity", overlap / (sizes - overlap))
     )

@@ -19,12 +19,11 @@ from demand_signals.llm.passage_segments import SEGMENTS, PassageRule, segments_
 from demand_signals.llm.rows import field, fingerprint, id_or_last, text_or_empty, unwrap, wrap
 from demand_signals.llm.spans import gaps, merged_spans, spans_or_none, whole_span
 from demand_signals.llm.staging import Stage, staged, workspace
-from demand_signals.llm.words import shingles
+from demand_signals.llm.words import BYTES_PER_WORD, shingles
 from demand_signals.operators.joins import salted_join
 
 # How many of a shingle's earliest holders a leftover passage meets in each turn before the last, where it meets all.
 _HOLDERS_BY_TURN = (8, 128)
-_BYTES_PER_WORD = 6
 
 
 def remove_repeated_passages(
@@ -53,7 +52,7 @@ def remove_repeated_passages(
                     lambda batch: shingles(batch, rule.shingle_words)[0],
                     lambda block, count_of: segments_of(block, count_of, rule),
                     SEGMENTS,
-                    _BYTES_PER_WORD,
+                    BYTES_PER_WORD,
                     stage_briefly,
                 )
             )

@@ -9,6 +9,9 @@ import xxhash
 
 from demand_signals.llm.arrays import GOLDEN, offsets_of, ranges
 
+# What a word and its space typically take. It only sizes the work.
+BYTES_PER_WORD = 6
+
 
 class Words(NamedTuple):
     """The words of text ``i`` are ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -39,6 +42,8 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has one shingle, and a text without words has none.
     """
+    if width < 1:
+        raise ValueError("A shingle needs at least one word.")
     words = split_words(pc.ascii_lower(texts))
     n_words = np.diff(words.offsets)
     # Zeros after each text keep its shingles from reaching into the next one.

@@ -7,7 +7,7 @@ import pytest
 
 from demand_signals.llm import jaccard
 from demand_signals.llm.combination_prefixes import signatures
-from demand_signals.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from demand_signals.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import (
     DOCS,
     assert_extras_survive,
@@ -84,6 +84,14 @@ def test_sets_of_frequent_words_that_no_leader_connects(table, monkeypatch, thre
     assert_rows(found.drop("text"), expected)
 
 
+def test_every_link_between_different_texts_can_be_listed(table):
+    texts = list(dict.fromkeys(edited(prose(seed % 2, 90), seed, seed % 3) for seed in range(70)))
+    sets = [set(shingles_of(text)) for text in texts]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)]
+    found = similar_pairs(table(DOCS, *enumerate([*texts, *texts[:9], None]), (None, texts[0])))
+    assert_rows(found, [pair for pair in scored if pair[2] >= 0.8])
+
+
 def test_the_threshold_itself_links(table):
     rows = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83))]
     found = near_duplicate_groups(table(DOCS, *rows))
