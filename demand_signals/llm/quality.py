@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from demand_signals.llm.arrays import GOLDEN, bytes_of, scramble, small_batches
 from demand_signals.llm.rows import text_or_empty, unwrap, wrap
+from demand_signals.llm.staging import workspace
 from demand_signals.llm.words import Words, hash_words, split_words
 from demand_signals.sources.literals import small_table
 
@@ -107,9 +108,14 @@ def _sample(texts: DataFrame, marks: DataFrame, max_rows: int, max_bytes: int, s
     labels = marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
     texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "id", "text"))
     sizes = texts.select("id", "draw", F.octet_length("text").alias("n_bytes")).distinct()
+    with workspace(texts.sparkSession) as stage:
+        labelled = stage(sizes.join(labels, "id"))
+        # The draws are uniform, so the smallest lie far below this bound, and no task need report its own smallest.
+        bound = 2**64 * (2 * max_rows + 100) // max(labelled.count(), 1) - 2**63
+        drawn = labelled.where(F.col("draw") <= min(bound, 2**63 - 1)).orderBy("draw").take(max_rows)
 
     chosen, room = [], max_bytes
-    for row in sizes.join(labels, "id").orderBy("draw").take(max_rows):
+    for row in drawn:
         if row.n_bytes <= room:
             chosen.append((row.id, row.draw, len(chosen), row.label))
             room -= row.n_bytes
