@@ -30,10 +30,12 @@ _MOST_PASSES = 25
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A vector per feature bucket, and the softmax layer over the classes 0 and 1."""
+    """A trained classifier. Its layer is linear, so applying it before the average gives the same scores for less work.
 
-    embeddings: np.ndarray
-    output: np.ndarray
+    ``margins`` holds, for each feature bucket, how far its vector favours class 1 over class 0: 4 MB in all.
+    """
+
+    margins: np.ndarray
     bias: np.ndarray
 
     def score(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
@@ -42,9 +44,7 @@ class QualityModel:
         The score replaces a column of the same name. Null and empty texts have no features, and get what the bias alone
         gives. An empty table gives an empty table.
         """
-        # The layer is linear and only the gap between the two classes counts, so a bucket needs one number: 4 MB.
-        margins = docs.sparkSession.sparkContext.broadcast(self.embeddings @ np.diff(self.output)[:, 0])
-        bias = self.bias
+        margins, bias = docs.sparkSession.sparkContext.broadcast(self.margins), self.bias
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
@@ -74,9 +74,10 @@ def train_quality_model(
     """Fit the classifier by stochastic gradient descent on the documents that ``labels`` marks 0 or 1.
 
     It learns from whole texts, drawn in the order of their hashes until ``max_rows`` of them or ``max_bytes`` are
-    reached, so the same input gives the same model however it is partitioned. Null ids and other labels are ignored.
-    An id with several labels is learnt as their mean, and repeated rows count once. With nothing to learn from, the
-    model scores every text 0.5.
+    reached, so the same input gives the same model however it is partitioned. One task fits that bounded sample.
+
+    Null ids and other labels are ignored. An id with several labels is learnt as their mean, and repeated rows count
+    once. With nothing to learn from, the model scores every text 0.5.
     """
 
     def bags_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,18 +86,28 @@ def train_quality_model(
             columns = {"turn": batch["turn"], "label": batch["label"], "buckets": buckets, "shares": shares}
             yield pa.record_batch(columns)
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [
+            (buckets.values.to_numpy(), shares.values.to_numpy(), label.as_py())
+            for batch in batches
+            for buckets, shares, label in zip(batch["buckets"], batch["shares"], batch["label"], strict=True)
+        ]
+        model = _descend(examples, dimensions, n_steps, learning_rate, np.random.default_rng(seed))
+        yield pa.record_batch({"margins": [model.margins.tobytes()], "bias": [model.bias.tobytes()]})
+
     texts = docs.select(F.col(id_column).cast("long").alias("id"), _valid_text(text_column).alias("text"))
     marks = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("double").alias("label"))
-    bags = (
+    fitted = (
         _sample(texts, marks, max_rows, max_bytes, seed)
         .mapInArrow(bags_of, "turn int, label double, buckets array<int>, shares array<float>")
-        .toArrow()
+        .repartition(1)
+        .sortWithinPartitions("turn")
+        .mapInArrow(fit, "margins binary, bias binary")
+        .collect()
     )
-    examples = [
-        (bags["buckets"][row].values.to_numpy(), bags["shares"][row].values.to_numpy(), bags["label"][row].as_py())
-        for row in np.argsort(bags["turn"].to_numpy())
-    ]
-    return _descend(examples, dimensions, n_steps, learning_rate, np.random.default_rng(seed))
+    if not fitted:
+        return QualityModel(np.zeros(_REPETITION + 1, np.float32), np.zeros(2, np.float32))
+    return QualityModel(*(np.frombuffer(values, np.float32) for values in fitted[0]))
 
 
 def _valid_text(text_column: str) -> Column:
@@ -143,7 +154,7 @@ def _descend(
         output -= np.outer(hidden, error)
         # The bias moves like a feature with a typical share, or it would swing with every example.
         bias -= 0.01 * error
-    return QualityModel(embeddings, output, bias)
+    return QualityModel(embeddings @ (output[:, 1] - output[:, 0]), bias)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -41,12 +41,12 @@ def test_documents_that_it_has_not_seen_are_told_apart(docs, model):
 def test_the_model_depends_on_neither_partitioning_nor_unusable_labels(table, docs, labels, model):
     unusable = table(LABELS, (None, 0), (300, None), (301, 7), (9999, 0), (1, 1))
     again = train_quality_model(docs.union(docs.limit(9)).repartition(5), labels.union(unusable))
-    assert np.array_equal(again.embeddings, model.embeddings)
+    assert np.array_equal(again.margins, model.margins)
 
 
 def test_the_sample_keeps_to_its_bounds(docs, labels, model):
     def n_learned(fitted) -> int:
-        return np.count_nonzero(fitted.embeddings.any(axis=1))
+        return np.count_nonzero(fitted.margins)
 
     assert 0 < n_learned(train_quality_model(docs, labels, max_rows=3)) < n_learned(model) / 5
     assert 0 < n_learned(train_quality_model(docs, labels, max_bytes=2000)) < n_learned(model) / 5
