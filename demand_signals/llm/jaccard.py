@@ -17,7 +17,7 @@ from demand_signals.llm.arrays import offsets_of
 from demand_signals.llm.combination_prefixes import signatures
 from demand_signals.llm.components import connected_components
 from demand_signals.llm.corpus import CountOf, DistinctTexts
-from demand_signals.llm.rows import FINGERPRINT, fingerprint, id_or_last, text_or_empty, unwrap, wrap
+from demand_signals.llm.rows import FINGERPRINT, field, fingerprint, id_or_last, text_or_empty, unwrap, wrap
 from demand_signals.llm.staging import Stage, staged, workspace
 from demand_signals.llm.words import BYTES_PER_WORD, shingle_sets
 from demand_signals.operators.joins import salted_join
@@ -27,7 +27,7 @@ HOLDERS_PER_TASK = 10_000
 # Below this many open pairs per posting, listing them costs less than another turn of leaders.
 _FEW_PAIRS = 4
 _SETS = (
-    f"text_id long, fingerprint {FINGERPRINT}, first_id long, copies long, size long, "
+    f"text_id long, fingerprint {FINGERPRINT}, first_id long, size long, "
     "commonness double, shared array<long>, signatures array<long>, limits array<long>"
 )
 
@@ -50,7 +50,8 @@ def near_duplicate_groups(
     links by its own text, also if its id is null or repeated, and a group without any id has a null ``component_id``.
     An empty table gives an empty table.
     """
-    grouped = _with_groups(docs, threshold, shingle_words, id_column, text_column)
+    rows = wrap(docs, id=F.col(id_column).cast("long"), fingerprint=fingerprint(text_or_empty(text_column)))
+    grouped = salted_join(rows, _groups(docs, threshold, shingle_words, id_column, text_column), ["fingerprint"])
     component_id = F.when(F.col("size") > 0, F.col("keeper.first_id")).otherwise(F.col("id"))
     return unwrap(grouped, {"n_shingles": F.col("size"), "component_id": component_id})
 
@@ -67,11 +68,12 @@ def drop_near_duplicates(
 
     Ties go by a hash of the text, and of rows equal in id and text any one stays. Rows without words all stay.
     """
-    grouped = _with_groups(docs, threshold, shingle_words, id_column, text_column)
-    stays = grouped.where("size = 0 OR (fingerprint = keeper.fingerprint AND id <=> keeper.first_id)")
-    # Only a text with copies can be in repeated rows, so only those few are shuffled again.
-    may_repeat = F.expr("size > 0 AND copies > 1")
-    return unwrap(stays.where(~may_repeat).union(stays.where(may_repeat).dropDuplicates(["fingerprint"])), {})
+    groups = _groups(docs, threshold, shingle_words, id_column, text_column)
+    keepers = groups.where("fingerprint = keeper.fingerprint").select("fingerprint", "keeper.order")
+    has_words = text_or_empty(field(text_column)).rlike(r"\S")
+    rows = wrap(docs, fingerprint=fingerprint(text_or_empty(text_column)), order=id_or_last(id_column))
+    kept = rows.where(has_words).dropDuplicates(keepers.columns).join(keepers, keepers.columns)
+    return unwrap(kept.select("row").union(rows.where(~has_words).select("row")), {})
 
 
 def similar_pairs(
@@ -95,19 +97,16 @@ def similar_pairs(
         return staged(links.select(ids[0].alias("first_id"), ids[1].alias("second_id"), "similarity"))
 
 
-def _with_groups(docs: DataFrame, threshold: float, width: int, id_column: str, text_column: str) -> DataFrame:
-    """Wrapped rows with the ``size`` and ``copies`` of their text, and the ``keeper`` of their group."""
+def _groups(docs: DataFrame, threshold: float, width: int, id_column: str, text_column: str) -> DataFrame:
+    """Each distinct text's ``fingerprint`` and ``size``, and the ``keeper`` of its group."""
     exactly = _as_fraction(threshold)
     with workspace(docs.sparkSession) as stage:
         sets = _sets(docs, exactly, width, id_column, text_column, stage)
         components = _link(sets, exactly, stage)
-        members = stage(_in_components(sets.select("text_id", "fingerprint", "first_id", "copies", "size"), components))
+        members = stage(_in_components(sets.select("text_id", "fingerprint", "first_id", "size"), components))
         keeper = F.min(F.struct(id_or_last("first_id").alias("order"), "fingerprint", "first_id"))
         keepers = stage(members.groupBy("component").agg(keeper.alias("keeper")))
-        groups = staged(members.join(keepers, "component").select("fingerprint", "size", "copies", "keeper"))
-
-    rows = wrap(docs, id=F.col(id_column).cast("long"), fingerprint=fingerprint(text_or_empty(text_column)))
-    return salted_join(rows, groups, ["fingerprint"])
+        return staged(members.join(keepers, "component").select("fingerprint", "size", "keeper"))
 
 
 def _as_fraction(threshold: float) -> Fraction:
@@ -151,7 +150,7 @@ def _describe_sets(block: pa.RecordBatch, count_of: CountOf, width: int, thresho
         commonness[row] = np.log(counts[own]).sum() / sizes[row]
         lists["shared"][row], lists["signatures"][row] = tokens[own].view(np.int64), keys.view(np.int64)
         lists["limits"][row] = overlaps + overlaps * threshold.denominator // threshold.numerator - sizes[row]
-    columns = {name: block[name] for name in ("text_id", "fingerprint", "first_id", "copies")}
+    columns = {name: block[name] for name in ("text_id", "fingerprint", "first_id")}
     columns |= {"size": sizes, "commonness": commonness}
     return pa.table(columns | {name: pa.array(rows, pa.list_(pa.int64())) for name, rows in lists.items()})
 
