@@ -17,7 +17,16 @@ from demand_signals.llm.arrays import offsets_of
 from demand_signals.llm.combination_prefixes import signatures
 from demand_signals.llm.components import connected_components
 from demand_signals.llm.corpus import CountOf, DistinctTexts
-from demand_signals.llm.rows import FINGERPRINT, field, fingerprint, id_or_last, text_or_empty, unwrap, wrap
+from demand_signals.llm.rows import (
+    FINGERPRINT,
+    field,
+    fingerprint,
+    id_or_last,
+    is_not_blank,
+    text_or_empty,
+    unwrap,
+    wrap,
+)
 from demand_signals.llm.staging import Stage, staged, workspace
 from demand_signals.llm.words import BYTES_PER_WORD, shingle_sets
 from demand_signals.operators.joins import salted_join
@@ -70,7 +79,7 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, threshold, shingle_words, id_column, text_column)
     keepers = groups.where("fingerprint = keeper.fingerprint").select("fingerprint", "keeper.order")
-    has_words = text_or_empty(field(text_column)).rlike(r"\S")
+    has_words = is_not_blank(text_or_empty(field(text_column)))
     rows = wrap(docs, fingerprint=fingerprint(text_or_empty(text_column)), order=id_or_last(id_column))
     kept = rows.where(has_words).dropDuplicates(keepers.columns).join(keepers, keepers.columns)
     return unwrap(kept.select("row").union(rows.where(~has_words).select("row")), {})

@@ -12,7 +12,7 @@ the zones whose context occurs twice are expanded. This loses no pair.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demand_signals.llm.rows import field, fingerprint, id_or_last, unwrap, wrap
+from demand_signals.llm.rows import field, fingerprint, id_or_last, is_not_blank, unwrap, wrap
 from demand_signals.llm.staging import Stage, staged, workspace
 
 _SMALLEST_ZONE = 32
@@ -51,31 +51,35 @@ def dedup_lines(
             places = places.union(_one_edit_from_earlier(zones, stage))
         removed = staged(places.select("place.*").groupBy("doc", "digest").agg(F.collect_set("number").alias("gone")))
 
-    marked = rows.join(removed, ["doc", "digest"], "left").withColumn("lines", F.split(field(text_column), "\n"))
+    text, has_losses = field(text_column), F.isnotnull("gone")
+    marked = rows.join(removed, ["doc", "digest"], "left").withColumn("lines", F.when(has_losses, F.split(text, "\n")))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), number -> lines[number])")
+    n_line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return unwrap(
         marked,
         {
-            text_column: F.when(F.isnull("gone"), field(text_column)).otherwise(F.array_join(kept, "\n")),
-            "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
+            text_column: F.when(has_losses, F.array_join(kept, "\n")).otherwise(text),
+            "n_lines": F.coalesce(n_line_feeds + 1, F.lit(0)),
             "n_removed_lines": F.coalesce(F.array_size("gone"), F.lit(0)),
         },
     )
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line that is not blank as its place, its fingerprint and the contexts of its variants' two halves."""
-    line = F.col("line")
+    """Each line that is not blank as its place, its fingerprint and the contexts of its variants' two halves.
+
+    A half goes by as many bytes as it has characters. Those lie inside it, and take no decoding to find.
+    """
     halves = [
-        F.xxhash64(size, F.lit(side), edge(line, F.shiftright(size, 1)))
-        for size in (F.col("length"), F.col("length") - 1)
-        for side, edge in enumerate((F.left, F.right))
+        F.expr(f"xxhash64({size}, '{side}', substr(binary(line), {start}, ({size}) DIV 2))")
+        for size in ("length", "length - 1")
+        for side, start in (("left", "1"), ("right", f"-(({size}) DIV 2)"))
     ]
     return (
         texts.select("doc", "digest", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(line.rlike(r"\S"))
-        .withColumn("length", F.length(line))
-        .select(_place(), fingerprint(line).alias("fingerprint"), F.array(*halves).alias("halves"))
+        .where(is_not_blank(F.col("line")))
+        .withColumn("length", F.length("line"))
+        .select(_place(), fingerprint("line").alias("fingerprint"), F.array(*halves).alias("halves"))
     )
 
 

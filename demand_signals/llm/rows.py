@@ -27,6 +27,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def is_not_blank(text: Column) -> Column:
+    """Whether a text has more than ASCII white space. Its first byte mostly tells, which saves decoding it."""
+    return (text >= "!") | text.rlike(r"\S")
+
+
 def id_or_last(identifier: Column | str) -> Column:
     """An id that can be joined on and sorted by: a missing one comes after all others."""
     return F.coalesce(identifier, F.lit(LAST_ID))
