@@ -12,6 +12,7 @@ from demand_signals.functions.probability import f_test_p_value
 from demand_signals.operators.lags import PAIRS, SERIES
 from demand_signals.operators.timeseries import fill_gaps
 from demand_signals.sources.literals import small_table
+from demand_signals.sources.scratch import checkpoint
 
 LEGS = (*PAIRS, "social_sales")
 
@@ -43,12 +44,14 @@ def yearly_delays(aligned: DataFrame) -> DataFrame:
     observations = F.expr("count(x) * sqrt((1 - max(persistence)) / pi())")
     fisher_z = F.atanh(0.999999 * correlation("x", "y")) * F.sqrt(F.greatest(observations - 3, F.lit(0)))
     delay = F.expr("int(datediff(week_end, leader.week_end) DIV 7) AS delay")
-    shifts = pairs.groupBy("theme_name", F.year("week_end").alias("year"), "span", "leg", delay).agg(
-        F.round(fisher_z, 9).alias("z")
+    shifts = (
+        pairs.groupBy("theme_name", F.year("week_end").alias("year"), "span", "leg", delay)
+        .agg(fisher_z.alias("z"))
+        .withColumn("evidence", F.expr("round(z * (1 - abs(delay) / span), 9)"))
     )
 
-    credible = "IF(z > sqrt(2 * ln(2 * span - 1)), delay, NULL)"
-    best = f"max_by({credible}, struct(z * (span - abs(delay)), -abs(delay), delay))"
+    credible = "IF(evidence > sqrt(2 * ln(2 * span - 1)), delay, NULL)"
+    best = f"max_by({credible}, struct(evidence, -abs(delay), delay))"
     delays = shifts.groupBy("theme_name", "year").agg(
         *[F.expr(f"{best} FILTER (WHERE leg = '{leg}') AS {leg}_weeks") for leg in PAIRS]
     )
@@ -56,25 +59,26 @@ def yearly_delays(aligned: DataFrame) -> DataFrame:
 
 
 def delay_significance(delays: DataFrame, level: float = 0.05) -> DataFrame:
-    """Per leg, a one-way analysis of variance of the yearly delays, with the themes as groups.
+    """Per leg, a one-way analysis of variance of the yearly delays' ranks, with the themes as groups.
 
-    Every leg has a row. The legs share the ``level``, which is thus the chance of any false alarm among them.
-    ``differs`` is null when too few themes or years have a delay to tell.
+    Ranks keep a few far-off delays from deciding the verdict (Conover and Iman, 1981). Every leg has a row, and the
+    legs share the ``level``, which is thus the chance of any false alarm among them. ``differs`` is null when too few
+    themes or years have a delay to tell.
     """
     legs = ", ".join(f"'{leg}', {leg}_weeks" for leg in LEGS)
-    themes = (
-        delays.selectExpr("theme_name", f"stack({len(LEGS)}, {legs}) AS (leg, delay)")
-        .dropna()
-        .groupBy("leg", "theme_name")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(delay) AS total"), F.expr("sum(delay * delay) AS squares"))
-    )
-    # Delays are small whole numbers, so plain sums of squares lose nothing.
+    measured = checkpoint(delays.selectExpr("theme_name", f"stack({len(LEGS)}, {legs}) AS (leg, delay)").dropna())
+    # Twice the mean rank of equal delays is a whole number, so plain sums of squares lose nothing.
+    rank = "2 * sum(count) OVER (PARTITION BY leg ORDER BY delay) - count + 1 AS rank"
+    # The calendar bounds the distinct delays.
+    ranks = F.broadcast(measured.groupBy("leg", "delay").count().selectExpr("leg", "delay", rank))
+    sums = ("count(*) AS n", "sum(delay) AS weeks", "sum(rank) AS total", "sum(rank * rank) AS squares")
+    themes = measured.join(ranks, ["leg", "delay"]).groupBy("leg", "theme_name").agg(*map(F.expr, sums))
     spread = themes.groupBy("leg").agg(
         F.expr("count(*) AS theme_count"),
         F.expr("sum(n) AS measurement_count"),
-        F.expr("sum(total) / sum(n) AS mean_delay_weeks"),
-        F.expr("min(total / n) AS shortest_theme_delay"),
-        F.expr("max(total / n) AS longest_theme_delay"),
+        F.expr("sum(weeks) / sum(n) AS mean_delay_weeks"),
+        F.expr("min(weeks / n) AS shortest_theme_delay"),
+        F.expr("max(weeks / n) AS longest_theme_delay"),
         F.expr("greatest(sum(total / n * total) - sum(total) / sum(n) * sum(total), 0D) AS between_themes"),
         F.expr("sum((n * squares - total * total) / n) AS within_themes"),
     )

@@ -1,6 +1,8 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from demand_signals.operators import latency
 from demand_signals.plans import trends
@@ -68,14 +70,20 @@ def test_a_year_too_short_or_too_flat_to_measure_keeps_its_row(table):
     assert_rows(delays, [(*year, None, None, None) for year in years])
 
 
-def test_the_verdict_is_a_one_way_analysis_of_variance(table):
-    groups = {"a": [6, 8, 4, 5, 3, 4], "b": [8, 12, 9, 11, 6, 8], "c": [13, 9, 11, 8, 7, 12]}
+@pytest.mark.parametrize("longest", [13, 121])
+def test_the_verdict_is_an_analysis_of_variance_of_ranks_that_no_far_delay_sways(table, longest):
+    groups = {"a": [6, 8, 4, 5, 3, 4], "b": [8, 12, 9, 11, 6, 8], "c": [longest, 9, 11, 8, 7, 12]}
     delays = table(
         "theme_name string, social_search_weeks int, search_sales_weeks int, social_sales_weeks int",
         *[(name, delay, delay if name == "a" else None, None) for name, values in groups.items() for delay in values],
     )
+    weeks = np.array(list(groups.values()))
+    ranks = pd.Series(weeks.ravel()).rank().to_numpy().reshape(3, 6)
+    f = 6 * ranks.mean(axis=1).var(ddof=1) / ranks.var(axis=1, ddof=1).mean()
+    # With 2 and 15 degrees of freedom, the tail of the F distribution has this closed form.
+    figures = np.array([weeks.mean(), 5, weeks[2].mean(), f, (1 + 2 * f / 15) ** -7.5]).tolist()
     expected = [
-        ("social_search", 3, 18, 8.0, 5.0, 10.0, 9.264706, 0.002399, True),
+        ("social_search", 3, 18, *figures, True),
         ("search_sales", 1, 6, 5.0, 5.0, 5.0, None, None, None),
         ("social_sales", 0, 0, None, None, None, None, None, None),
     ]
