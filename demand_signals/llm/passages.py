@@ -5,12 +5,12 @@ earliest holder of each min-hash, so a passage that a million documents share ma
 square. A task joins the two segments' windows and verifies the passages that share enough min-hashes.
 
 The earliest holder is not always the similar one. Passages that are left over therefore go on to every earlier segment
-that lists one of their rarest shingles, a few at first and at last all of them.
+that lists one of their rarest shingles, first to a few and then to all that could still add something.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_signals.llm.corpus import DistinctTexts
@@ -22,8 +22,8 @@ from demand_signals.llm.staging import Stage, staged, workspace
 from demand_signals.llm.words import BYTES_PER_WORD, shingles
 from demand_signals.operators.joins import salted_join
 
-# How many of a shingle's earliest holders a leftover passage meets in each turn before the last, where it meets all.
-_HOLDERS_BY_TURN = (8, 128)
+# How many of a shingle's earliest holders a leftover passage meets before it goes on to all of them.
+FIRST_HOLDERS = 8
 
 
 def remove_repeated_passages(
@@ -73,35 +73,36 @@ def remove_repeated_passages(
 
 
 def _findings(segments: DataFrame, rule: PassageRule, stage: Stage) -> DataFrame:
-    """What all turns of comparisons find."""
+    """What the three turns of comparisons find."""
     pairs = stage(_earliest_partners(segments, stage))
     findings = stage(_compare(pairs, segments, rule))
+    whatever_the_hashes = replace(rule, min_shared_hashes=0)
+    is_earlier = f"array(partner.doc, partner.digest, since + {rule.words}) <= array(place.doc, place.digest, last)"
 
     listed = segments.select("place", "rare_shingles")
-    holders = listed.select(F.col("place").alias("partner"), F.inline("rare_shingles")).drop("last")
-    leftovers = listed.join(pairs, "place", "left_semi")
-    for limit in (*_HOLDERS_BY_TURN, None):
-        leftovers = stage(_left_over(leftovers, findings, rule))
-        wanted = leftovers.select("place", F.inline("rare_shingles")).withColumnRenamed("first", "own_first")
-        holders = stage(holders.join(wanted.select("key"), "key", "left_semi"))
-        most_holders = holders.groupBy("key").count().agg(F.max("count")).first()[0]
-        if most_holders is None:
-            break
-        met = holders
-        if limit is not None and most_holders > limit:
-            turn = F.row_number().over(Window.partitionBy("key").orderBy("partner"))
-            met = stage(holders.withColumn("turn", turn).where(F.col("turn") <= limit))
-        is_earlier = f"array(partner.doc, partner.digest, first + {rule.words}) <= array(place.doc, place.digest, last)"
-        meetings = wanted.join(met, "key").where(is_earlier)
-        pairs = meetings.select("place", "partner").distinct()
-        findings = findings.union(stage(_compare(pairs, segments, replace(rule, min_shared_hashes=0))))
-        if met is holders:
-            break
-        # A shingle stays on a leftover's list only if it has earlier holders beyond those that it has met.
-        entry = F.struct("key", F.col("own_first").alias("first"), "last")
-        unfinished = meetings.where(F.col("turn") == limit)
-        leftovers = unfinished.groupBy("place").agg(F.collect_list(entry).alias("rare_shingles"))
-    return findings
+    leftovers = stage(_left_over(listed.join(pairs, "place", "left_semi"), findings, rule))
+    wanted = leftovers.select("place", F.inline("rare_shingles"))
+    holders = listed.select("place", F.inline("rare_shingles")).selectExpr("key", "place AS partner", "first AS since")
+    holders = stage(holders.join(stage(wanted.select("key").distinct()), "key", "left_semi"))
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("partner"))
+    first_holders = stage(holders.withColumn("turn", turn).where(f"turn <= {FIRST_HOLDERS}"))
+    met = wanted.join(first_holders, "key").where(is_earlier)
+    findings = findings.union(stage(_compare(met.select("place", "partner").distinct(), segments, whatever_the_hashes)))
+
+    # A shingle can have further earlier holders only if all that it has met were earlier.
+    entries = F.collect_list(F.struct("key", "first", "last")).alias("rare_shingles")
+    leftovers = _left_over(met.where(f"turn = {FIRST_HOLDERS}").groupBy("place").agg(entries), findings, rule)
+    leftovers = stage(leftovers.join(segments.select("place", "tokens"), "place"))
+    if leftovers.isEmpty():
+        return findings
+    pairs = (
+        leftovers.select("place", _standing_shingles(rule), F.inline("rare_shingles"))
+        .join(holders.join(segments.selectExpr("place AS partner", "tokens"), "partner"), "key")
+        .where(f"{is_earlier} AND exists(standing, shingle -> contains(tokens, shingle))")
+        .select("place", "partner")
+        .distinct()
+    )
+    return findings.union(stage(_compare(pairs, segments, whatever_the_hashes)))
 
 
 def _earliest_partners(segments: DataFrame, stage: Stage) -> DataFrame:
@@ -129,17 +130,25 @@ def _compare(pairs: DataFrame, segments: DataFrame, rule: PassageRule) -> DataFr
 
 
 def _left_over(segments: DataFrame, findings: DataFrame, rule: PassageRule) -> DataFrame:
-    """The segments with only those ``rare_shingles`` that belong to a passage of which too little is removed yet."""
+    """Segments with their removed ``spans``, and only the ``rare_shingles`` of passages that have lost too little."""
     fringe = int(round((1 - rule.similarity) * rule.words, 6) / 2)
     removed = merged_spans(findings.where("NOT is_earlier"), "place")
     settled = f"exists(spans, s -> s.start - {fringe} <= rare.first AND rare.last + {rule.words} <= s.stop + {fringe})"
     return (
         segments.join(removed, "place", "left")
-        .selectExpr("place", f"filter(rare_shingles, rare -> NOT nvl({settled}, false)) AS rare_shingles")
+        .selectExpr("place", "spans", f"filter(rare_shingles, rare -> NOT nvl({settled}, false)) AS rare_shingles")
         .where("size(rare_shingles) > 0")
     )
 
 
+def _standing_shingles(rule: PassageRule) -> Column:
+    """The ``tokens`` of a segment outside its removed ``spans``. A partner that holds none of them adds nothing."""
+    at = "place.start + index"
+    is_removed = f"exists(spans, s -> s.start <= {at} AND {at} + {rule.shingle_words} <= s.stop)"
+    standing = f"filter(sequence(0, length(tokens) DIV 4 - 1), index -> NOT nvl({is_removed}, false))"
+    return F.expr(f"transform({standing}, index -> substr(tokens, 4 * index + 1, 4)) AS standing")
+
+
 def _cut(marked: DataFrame, text_column: str, rule: PassageRule) -> DataFrame:
     """Wrapped rows without their removed words. The later rows of a text with ``copies`` lose all of it."""
     words = F.when(F.isnotnull("copies"), F.regexp_extract_all(field(text_column), F.lit(r"\G\s*\S+\s*"), 0))

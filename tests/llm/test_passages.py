@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -73,7 +74,7 @@ def test_exact_and_edited_passages_go_and_their_first_occurrence_stays(table):
 
 
 def test_agrees_with_comparing_all_passages(table, small_blocks, monkeypatch):
-    monkeypatch.setattr(passages, "_HOLDERS_BY_TURN", (2,))
+    monkeypatch.setattr(passages, "FIRST_HOLDERS", 1)
     rule, chance = PassageRule(words=16, shingle_words=2), random.Random(9)
     stock = [prose(seed, chance.randint(3, 20)) for seed in range(9)]
     stock += [" ".join(["over"] * 9), " ".join(["and", "again"] * 7)]
@@ -101,7 +102,9 @@ def test_agrees_with_comparing_all_passages(table, small_blocks, monkeypatch):
         assert words_of(found.text) == [w for at, w in enumerate(words_of(rows[found.doc_id][1])) if at not in removed]
 
 
-def test_a_passage_in_every_document_is_not_expanded_into_pairs(table, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of segments each turn verifies."""
     compared, compare = [], passages._compare
 
     def counting(places, pairs, *rest):
@@ -109,6 +112,19 @@ def test_a_passage_in_every_document_is_not_expanded_into_pairs(table, monkeypat
         return compare(places, pairs, *rest)
 
     monkeypatch.setattr(passages, "_compare", counting)
+    return compared
+
+
+def test_a_common_line_inside_a_common_text_is_not_tried_against_every_copy(table, compared):
+    text, line = prose(1, 400).split(), prose(2, 12)
+    rows = [(n, " ".join([*text, f"a{n}"])) for n in range(300)]
+    rows += [(300 + n, " ".join([*text[: 60 + n], line, prose(10 + n, 20)])) for n in range(300)]
+    found = remove_repeated_passages(table(DOCS, *rows))
+    assert found.where("get(removed_spans, 0).start = 0").count() == 599
+    assert sum(compared) < 20 * 600
+
+
+def test_a_passage_in_every_document_is_not_expanded_into_pairs(table, compared):
     # The second passage is one word short of matching, except where the word after it is the same too.
     long, short = prose(1, 70), prose(2, 44)
     rows = [(n, f"a{n} {long} {prose(10 + n, 20)} b{n} {short} c{n % 50} {prose(999 + n, 9)}") for n in range(600)]
