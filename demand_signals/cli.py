@@ -62,7 +62,7 @@ def build_parser(packages: Sequence[ModuleType] = _PACKAGES) -> argparse.Argumen
 
 
 def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = _PACKAGES) -> None:
-    parser = build_parser()
+    parser = build_parser(packages)
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("demand_signals").setLevel(logging.INFO)
