@@ -78,10 +78,12 @@ def drop_near_duplicates(
     Ties go by a hash of the text, and of rows equal in id and text any one stays. Rows without words all stay.
     """
     groups = _groups(docs, threshold, shingle_words, id_column, text_column)
-    keepers = groups.where("fingerprint = keeper.fingerprint").select("fingerprint", "keeper.order")
+    keepers = groups.where("fingerprint = keeper.fingerprint").select("fingerprint.*", "keeper.order")
     has_words = is_not_blank(text_or_empty(field(text_column)))
     rows = wrap(docs, fingerprint=fingerprint(text_or_empty(text_column)), order=id_or_last(id_column))
-    kept = rows.where(has_words).dropDuplicates(keepers.columns).join(keepers, keepers.columns)
+    # On flat keys the join reuses the shuffle before it. A struct would be cast, and the texts shuffled again.
+    keyed = rows.where(has_words).select("row", "fingerprint.*", "order")
+    kept = keyed.dropDuplicates(keepers.columns).join(keepers, keepers.columns)
     return unwrap(kept.select("row").union(rows.where(~has_words).select("row")), {})
 
 

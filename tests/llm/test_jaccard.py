@@ -18,7 +18,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 LONG_TEXT = prose(9, 60_000)
 ODD_ROWS = [
@@ -120,7 +120,9 @@ def test_odd_rows(table):
     assert near_duplicate_groups(table(DOCS)).count() == 0
 
 
-def test_exactly_one_row_of_each_group_stays(table):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_per_side(table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     kept = drop_near_duplicates(with_clashing_columns(table(DOCS, *ODD_ROWS)))
     assert_rows(kept.select("doc_id", "text"), [ODD_ROWS[index] for index in (0, 1, 2, 3, 5, 6, 10, 11)])
     assert_extras_survive(kept)
+    assert executed_plan(kept).count("Exchange hashpartitioning") == 2
