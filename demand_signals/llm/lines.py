@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demand_signals.llm.rows import field, fingerprint, id_or_last, is_not_blank, unwrap, wrap
 from demand_signals.llm.staging import Stage, staged, workspace
+from demand_signals.operators.joins import Lookup
 
 _SMALLEST_ZONE = 32
 _NO_POSITION, _ANY_POSITION = -1, -2
@@ -52,7 +53,8 @@ def dedup_lines(
         removed = staged(places.select("place.*").groupBy("doc", "digest").agg(F.collect_set("number").alias("gone")))
 
     text, has_losses = field(text_column), F.isnotnull("gone")
-    marked = rows.join(removed, ["doc", "digest"], "left").withColumn("lines", F.when(has_losses, F.split(text, "\n")))
+    losses = Lookup(removed, *removed.selectExpr("count(*)", "nvl(sum(64 + 4 * size(gone)), 0)").first())
+    marked = losses.join(rows, ["doc", "digest"], "left").withColumn("lines", F.when(has_losses, F.split(text, "\n")))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), number -> lines[number])")
     n_line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return unwrap(

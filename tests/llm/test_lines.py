@@ -4,6 +4,7 @@ from os.path import commonprefix
 import pytest
 
 from demand_signals.llm.lines import dedup_lines
+from demand_signals.operators import joins
 from tests.llm.corpora import DOCS, assert_extras_survive, prose, with_clashing_columns
 from tests.support import assert_rows, executed_plan, rows_of
 
@@ -84,7 +85,8 @@ def test_odd_rows(table, plans):
     assert not any("Python" in plan or "Cartesian" in plan for plan in [*plans, executed_plan(result)])
 
 
-def test_one_of_two_texts_under_one_id_keeps_a_shared_line(table):
+def test_one_of_two_texts_under_one_id_keeps_a_shared_line_also_without_a_broadcast(table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     result = dedup_lines(with_clashing_columns(table(DOCS, (1, "shared\nleft"), (1, "shared\nright")), "N_Lines"))
     assert sorted(rows_of(result.select("n_removed_lines"))) == [(0,), (1,)]
     assert_extras_survive(result)
