@@ -91,12 +91,17 @@ def _findings(segments: DataFrame, rule: PassageRule, stage: Stage) -> DataFrame
 
     # A shingle can have further earlier holders only if all that it has met were earlier.
     entries = F.collect_list(F.struct("key", "first", "last")).alias("rare_shingles")
-    leftovers = _left_over(met.where(f"turn = {FIRST_HOLDERS}").groupBy("place").agg(entries), findings, rule)
-    leftovers = stage(leftovers.join(segments.select("place", "tokens"), "place"))
+    leftovers = stage(_left_over(met.where(f"turn = {FIRST_HOLDERS}").groupBy("place").agg(entries), findings, rule))
     if leftovers.isEmpty():
         return findings
+    keys = stage(leftovers.select(F.explode("rare_shingles.key").alias("key")).distinct())
+    holders = stage(holders.join(keys, "key", "left_semi"))
+    # A leftover holds its own shingles, so these are all the segments that are still needed.
+    involved = holders.selectExpr("partner AS place")
+    segments = stage(segments.select("place", "tokens", "windows").join(involved, "place", "left_semi"))
     pairs = (
-        leftovers.select("place", _standing_shingles(rule), F.inline("rare_shingles"))
+        leftovers.join(segments, "place")
+        .select("place", _standing_shingles(rule), F.inline("rare_shingles"))
         .join(holders.join(segments.selectExpr("place AS partner", "tokens"), "partner"), "key")
         .where(f"{is_earlier} AND exists(standing, shingle -> contains(tokens, shingle))")
         .select("place", "partner")
