@@ -53,7 +53,7 @@ def dedup_lines(
         removed = staged(places.select("place.*").groupBy("doc", "digest").agg(F.collect_set("number").alias("gone")))
 
     text, has_losses = field(text_column), F.isnotnull("gone")
-    losses = Lookup(removed, *removed.selectExpr("count(*)", "nvl(sum(64 + 4 * size(gone)), 0)").first())
+    losses = _measured(removed, "64 + 4 * size(gone)")
     marked = losses.join(rows, ["doc", "digest"], "left").withColumn("lines", F.when(has_losses, F.split(text, "\n")))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), number -> lines[number])")
     n_line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
@@ -89,9 +89,14 @@ def _place() -> Column:
     return F.struct("doc", "digest", "number").alias("place")
 
 
+def _measured(table: DataFrame, row_bytes: str) -> Lookup:
+    """A staged table that is broadcast if it proves small, and joined with salted keys otherwise."""
+    return Lookup(table, *table.selectExpr("count(*)", f"nvl(sum({row_bytes}), 0)").first())
+
+
 def _with_shared_context(rows: DataFrame, stage: Stage) -> DataFrame:
     shared = stage(rows.groupBy("context").count().where("count > 1").select("context"))
-    return rows.join(shared, "context", "left_semi")
+    return _measured(shared, "64").join(rows, ["context"], "left_semi")
 
 
 def _lines_sharing_a_half(distinct: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
@@ -101,7 +106,8 @@ def _lines_sharing_a_half(distinct: DataFrame, texts: DataFrame, stage: Stage) -
     # The one-element array binds the split text to a name, so that it is split once and not once per line.
     picked = "transform(array(split(text, '\\n')), lines -> transform(numbers, n -> struct(n, lines[n])))[0]"
     return (
-        texts.join(stage(wanted), ["doc", "digest"])
+        _measured(stage(wanted), "64 + 4 * size(numbers)")
+        .join(texts, ["doc", "digest"])
         .select("doc", "digest", F.inline(F.expr(picked)).alias("number", "line"))
         .select(_place(), "line")
     )
