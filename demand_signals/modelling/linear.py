@@ -175,9 +175,9 @@ def fit_least_squares(rows: DataFrame, features: Features, by_theme: bool = Fals
     """Fit ``label`` on the rows that have it and every feature, ``by_theme`` with an intercept for each theme."""
     width = len(features) + 1
     if by_theme:
-        moments = checkpoint(_moments(rows, features, label, ["theme_name"]).where("n > 0"))
+        moments = checkpoint(group_moments(rows, features, label, ["theme_name"]).where("n > 0"))
     else:
-        moments = _moments(rows, features, label, []).where("n > 0").withColumn("theme_name", F.lit(""))
+        moments = group_moments(rows, features, label, []).where("n > 0").withColumn("theme_name", F.lit(""))
     pooled = moments.selectExpr(
         "nvl(sum(n), 0) AS row_count",
         "count(*) AS theme_count",
@@ -214,7 +214,7 @@ def fit_per_theme(rows: DataFrame, coefficients: Mapping[str, str], label: str =
     """
     fit = normal_equations.solve_each("n", "means", "products", len(coefficients) + 1)
     figures = [f"nanvl(fit[{index}], NULL) AS {name}" for index, name in enumerate(["intercept", *coefficients, "r2"])]
-    fitted = _moments(rows, coefficients, label, ["theme_name"]).withColumn("fit", fit)
+    fitted = group_moments(rows, coefficients, label, ["theme_name"]).withColumn("fit", fit)
     return fitted.selectExpr("theme_name", "n AS row_count", *figures)
 
 
@@ -225,7 +225,7 @@ def label_correlations(rows: DataFrame, features: Sequence[str], label: str = LA
     return pairs.groupBy("feature").agg(F.count("*").alias("pair_count"), correlation("x", label).alias("correlation"))
 
 
-def _moments(rows: DataFrame, features: Features, label: str, by: Sequence[str]) -> DataFrame:
+def group_moments(rows: DataFrame, features: Features, label: str, by: Sequence[str]) -> DataFrame:
     """Per group, over its complete rows: their number ``n``, the ``means`` and the centred ``products``.
 
     Each row of the product matrix is aggregated as a group of its own. All cells in one aggregation would

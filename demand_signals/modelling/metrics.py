@@ -7,25 +7,24 @@ from demand_signals.modelling.features import SPLITS
 from demand_signals.operators.columns import union_all
 from demand_signals.sources.literals import small_table
 
-_MEAN_SQUARED_ERROR = "avg(pow(actual - prediction, 2))"
 
-
-def rmse() -> Column:
-    return F.expr(f"sqrt({_MEAN_SQUARED_ERROR}) AS rmse")
+def rmse(prediction: str = "prediction") -> Column:
+    return F.expr(f"sqrt({_mean_squared_error(prediction)}) AS rmse")
 
 
 def mae() -> Column:
     return F.expr("avg(abs(actual - prediction)) AS mae")
 
 
-def mape() -> Column:
+def mape(prediction: str = "prediction") -> Column:
     """The mean absolute error as a fraction of the actual, over the actuals that are not zero."""
-    return F.expr("avg(abs(try_divide(actual - prediction, actual))) AS mape")
+    return F.expr(f"avg(abs(try_divide(actual - {prediction}, actual))) AS mape")
 
 
 def r_squared() -> Column:
     """One minus the mean squared error over the variance of the actuals."""
-    return F.expr(f"IF(min(actual) < max(actual), 1 - try_divide({_MEAN_SQUARED_ERROR}, var_pop(actual)), NULL) AS r2")
+    unexplained = f"try_divide({_mean_squared_error('prediction')}, var_pop(actual))"
+    return F.expr(f"IF(min(actual) < max(actual), 1 - {unexplained}, NULL) AS r2")
 
 
 def regression_report(predictions: DataFrame) -> DataFrame:
@@ -33,3 +32,7 @@ def regression_report(predictions: DataFrame) -> DataFrame:
     both_splits = small_table(predictions.sparkSession, [(split,) for split in SPLITS], "split string")
     splits = union_all([predictions, both_splits]).groupBy("split")
     return splits.agg(F.count("actual").alias("row_count"), rmse(), mae(), mape(), r_squared())
+
+
+def _mean_squared_error(prediction: str) -> str:
+    return f"avg(pow(actual - {prediction}, 2))"

@@ -100,11 +100,15 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("drop_id", "dataset", "line_no", "reason", "text")
 
 
+def with_digest(drops: DataFrame) -> DataFrame:
+    """Add the ``digest`` by which a file that is sent again is recognised. An empty file has none."""
+    return drops.withColumn("digest", F.expr("sha2(nullif(csv_text, ''), 256)"))
+
+
 def validate_drops(drops: DataFrame) -> DataFrame:
     """Per file: its status, how many lines would load, and the earlier file that it repeats, if any."""
-    digested = drops.withColumn("digest", F.expr("sha2(nullif(csv_text, ''), 256)"))
     files = checkpoint(
-        parse_drops(digested)
+        parse_drops(with_digest(drops))
         .groupBy("drop_id", "dataset", "status", "received_at", "digest")
         .agg(
             F.expr("count_if(line_no > 1) AS data_lines"),

@@ -16,27 +16,32 @@ from demand_signals.sources.scratch import scratch_table
 from demand_signals.sources.versions import VersionedFolder
 from demand_signals.sources.warehouse import Warehouse
 
+LOADS = "ingested"
 MAX_LOADS = 32
 
 
-def load_drops(drops: DataFrame, datasets: Sequence[str], warehouse: Warehouse) -> dict[str, DataFrame]:
+def load_drops(
+    drops: DataFrame, datasets: Sequence[str], warehouse: Warehouse, with_unknown: bool = False
+) -> dict[str, DataFrame]:
     """Load the files of ``datasets`` that no earlier run has loaded, and return all that is now stored.
 
     A load holds a typed table per dataset, its ``quarantine``, and the ``ledger`` of the files it took. These
     are published together, so a load that stops half-way has not happened and no file is loaded twice.
-    Once ``MAX_LOADS`` have piled up, they are folded into one.
+    Once ``MAX_LOADS`` have piled up, they are folded into one. ``with_unknown`` also takes the files of
+    datasets that have no layout, and quarantines them.
     """
-    spark, loads = warehouse.spark, warehouse.versions("ingested")
-    new_drops = drops.where(F.col("dataset").isin(*datasets))
+    spark, loads = warehouse.spark, warehouse.versions(LOADS)
+    is_wanted, is_known = F.col("dataset").isin(*datasets), F.col("dataset").isin(*csv_drops.LAYOUTS)
+    new_drops = drops.where(is_wanted | ~is_known if with_unknown else is_wanted)
     stored = _folders(loads)
     if "ledger" in stored:
         new_drops = new_drops.join(spark.read.parquet(*stored["ledger"]).select("drop_id"), "drop_id", "left_anti")
 
-    parsed = scratch_table(csv_drops.parse_drops(new_drops, datasets))
+    parsed = scratch_table(csv_drops.parse_drops(csv_drops.with_digest(new_drops), datasets))
     tables = {
         **{dataset: csv_drops.accepted_rows(parsed, dataset) for dataset in datasets},
         "quarantine": csv_drops.rejected_rows(parsed),
-        "ledger": parsed.where("line_no = 1").select("drop_id", "dataset", "received_at", "status"),
+        "ledger": parsed.where("line_no = 1").select("drop_id", "dataset", "received_at", "status", "digest"),
     }
     if not tables.keys() <= stored.keys() or not parsed.isEmpty():
         loads.publish(partial(_write_tables, tables), delta=True)

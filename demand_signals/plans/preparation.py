@@ -70,9 +70,14 @@ def merge_social(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
     """Write the processed, quarantine and merged tables that these inputs have not produced yet."""
-    delivery = Delivery(spark, data_dir)
-    delivery.check(*RAW_TABLES)
+    delivery = Delivery(spark, data_dir).check(*RAW_TABLES)
     warehouse = Warehouse(spark, output_dir, input_stamp(spark, data_dir, RAW_TABLES))
+    write_prepared(delivery, warehouse)
+    return warehouse
+
+
+def write_prepared(delivery: Delivery, warehouse: Warehouse) -> None:
+    """Write a delivery's processed and quarantine tables, then merge from those. Up-to-date tables are kept."""
     warehouse.build(_first_stage(delivery) | _malformed_lines(delivery))
 
     def processed(dataset: str) -> DataFrame:
@@ -86,7 +91,6 @@ def prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
             "merged/social": partial(merging.attach_theme_names, processed("social"), lookups.theme),
         }
     )
-    return warehouse
 
 
 def data_preparation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

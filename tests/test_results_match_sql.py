@@ -19,6 +19,8 @@ from demand_signals.plans import (
     revisions_sql,
     sales_drivers,
     sales_drivers_sql,
+    theme_report,
+    theme_report_sql,
     themes,
     themes_sql,
     trends,
@@ -89,6 +91,7 @@ STATEMENTS = {
     trends.cross_correlation: trends_sql.CROSS_CORRELATION,
     trends.best_lag: trends_sql.BEST_LAG,
     trends.trend_flow: trends_sql.TREND_FLOW,
+    theme_report.theme_report_job: theme_report_sql.WATCHED_THEME_SUMMARY,
     analysis.market_analysis_job: analysis_sql.THEME_SCORECARD,
     sales_drivers.build_modelling_table: sales_drivers_sql.MODELLING_TABLE,
     sales_drivers.driver_correlations: sales_drivers_sql.FEATURE_CORRELATIONS,
