@@ -45,8 +45,9 @@ def dedup_lines(
                 F.min("place").alias("place"), F.count("*").alias("copies"), F.first("halves").alias("halves")
             )
         )
-        repeated = distinct.where("copies > 1").select("fingerprint", F.col("place").alias("earliest"))
-        places = lines.join(repeated, "fingerprint").where("place != earliest").select("place")
+        repeated = stage(distinct.where("copies > 1").select("fingerprint", F.col("place").alias("earliest")))
+        copies = _measured(repeated, "128").join(lines.select("fingerprint", "place"), ["fingerprint"])
+        places = copies.where("place != earliest").select("place")
         if max_edits:
             zones = _zones_in_shared_contexts(_lines_sharing_a_half(distinct, texts, stage), stage)
             places = places.union(_one_edit_from_earlier(zones, stage))
