@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import uniform_draw
-from demand_signals.modelling.features import KEY_DRIVERS, LABEL, usable_rows, with_features, with_split
+from demand_signals.modelling.features import (
+    KEY_DRIVERS,
+    LABEL,
+    SPLIT_SEED,
+    TEST_SHARE,
+    usable_rows,
+    with_features,
+    with_split,
+)
 from demand_signals.modelling.linear import fit_least_squares
 from demand_signals.modelling.store import load_model, save_model
 from demand_signals.operators.outliers import capped_sql, mean_bounds
@@ -20,10 +28,19 @@ class SampledTraining:
     JOBS = {"split": "sampled/rows", "features": "sampled/caps", "train": "models/sampled", "score": "scored/sampled"}
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, fraction: float = 0.1, seed: int = 0
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        fraction: float = 0.1,
+        seed: int = 0,
+        test_share: float = TEST_SHARE,
+        split_seed: int = SPLIT_SEED,
     ):
         self.data_dir, self.fraction, self.seed = data_dir, fraction, seed
-        self.warehouse = Warehouse(spark, output_dir, input_stamp(spark, data_dir, ("model_panel",), fraction, seed))
+        self.test_share, self.split_seed = test_share, split_seed
+        stamp = input_stamp(spark, data_dir, ("model_panel",), fraction, seed, test_share, split_seed)
+        self.warehouse = Warehouse(spark, output_dir, stamp)
 
     def unfinished(self) -> list[str]:
         """The first job that has not finished on the present input, and all after it."""
@@ -38,7 +55,8 @@ class SampledTraining:
             getattr(self, name)()
 
     def split(self) -> None:
-        rows = with_split(usable_rows(read_input(self.warehouse.spark, self.data_dir, "model_panel")))
+        panel = usable_rows(read_input(self.warehouse.spark, self.data_dir, "model_panel"))
+        rows = with_split(panel, self.test_share, self.split_seed)
         drawn = uniform_draw(F.lit("sample"), "row_id", seed=self.seed) < self.fraction
         self.warehouse.write("sampled/rows", rows.withColumn("sampled", (F.col("split") == "train") & drawn))
 
@@ -64,16 +82,29 @@ class SampledTraining:
         return self.warehouse.read("sampled/rows").where("sampled")
 
 
-def sampled_training_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sampled_training_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
     """Run the sampled training chain from its first unfinished job, and return the scored rows."""
-    chain = SampledTraining(spark, data_dir, output_dir)
+    chain = SampledTraining(spark, data_dir, output_dir, test_share=test_share, split_seed=seed)
     chain.run()
     return chain.warehouse.read("scored/sampled")
 
 
-def sampled_training_step(spark: SparkSession, data_dir: str, output_dir: str, job: str | None = None) -> DataFrame:
+def sampled_training_step(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    job: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
     """Run the named job of the sampled training chain, if any, and list the jobs with their state."""
-    chain = SampledTraining(spark, data_dir, output_dir)
+    chain = SampledTraining(spark, data_dir, output_dir, test_share=test_share, split_seed=seed)
     if job:
         chain.run(job)
     unfinished = chain.unfinished()
