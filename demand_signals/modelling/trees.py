@@ -1,14 +1,14 @@
-"""Regression trees, forests and boosted trees, grown by MLlib.
+"""Regression trees, forests and boosted trees, grown by MLlib or, on many indicators, by ``sparse_trees``.
 
 A shallower or more strictly pruned tree is the top part of a larger one, and a smaller forest is the first
-trees of a larger one. So one grown forest can stand for many settings: MLlib sends each row to its leaves,
+trees of a larger one. So one grown forest can stand for many settings: each row is sent to its leaves,
 and a table says what each leaf is worth once the tree is cut back. This is also what applies ``min_split``,
 which MLlib does not have.
 """
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -24,13 +24,17 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demand_signals.modelling import sparse_trees
+from demand_signals.modelling.binned import MAX_BINS
 from demand_signals.modelling.features import LABEL, Features, require_inputs
+from demand_signals.modelling.sparse_trees import SparseEnsemble
 from demand_signals.sources.files import Location
 from demand_signals.sources.scratch import checkpoint, scratch_folder
 
-Ensemble = RandomForestRegressionModel | GBTRegressionModel
+Ensemble = RandomForestRegressionModel | GBTRegressionModel | SparseEnsemble
 
-MAX_BINS = 64
+# MLlib's work is rows times features, so it is not given more indicators than this.
+MAX_DENSE_INDICATORS = 64
 _SEED = 42
 
 
@@ -59,15 +63,28 @@ class TreeSettings:
         return self.trees if self.bootstrap or self.features_per_split or self.step_size else 1
 
 
-def training_set(rows: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
-    """``row_id``, ``actual`` and a ``features`` vector, laid out by id so that storage order cannot sway a fit."""
+def is_sparse(measures: int, indicators: int) -> bool:
+    """Whether the indicators are too many for MLlib, and enough for every vector to be stored as a sparse one."""
+    return indicators > max(MAX_DENSE_INDICATORS, measures)
+
+
+def training_set(rows: DataFrame, columns: Sequence[str], partitions: int, indicators: int = 0) -> DataFrame:
+    """``row_id``, ``actual`` and a ``features`` vector, laid out by id so that storage order cannot sway a fit.
+
+    The columns are numbers, but the last may be a one-hot vector of ``indicators`` entries.
+    """
     assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
     examples = assembled.select("row_id", F.col(LABEL).alias("actual"), "features")
+    if is_sparse(measures := len(columns) - 1, indicators):
+        layout = {"measures": measures, "width": measures + indicators}
+        examples = examples.withMetadata("features", {"one_hot": layout})
     return checkpoint(examples.repartition(partitions, "row_id").sortWithinPartitions("row_id"))
 
 
 def grow(examples: DataFrame, settings: TreeSettings) -> Ensemble:
-    """Fit MLlib's trees to a non-empty ``training_set``."""
+    """Fit trees to a non-empty ``training_set``."""
+    if layout := examples.schema["features"].metadata.get("one_hot"):
+        return sparse_trees.grow(examples, settings, seed=_SEED, **layout)
     shared = {
         "labelCol": "actual",
         "maxDepth": settings.max_depth,
@@ -91,6 +108,8 @@ def grow(examples: DataFrame, settings: TreeSettings) -> Ensemble:
 
 def predict_each(ensemble: Ensemble, examples: DataFrame, variants: Sequence[TreeSettings]) -> DataFrame:
     """Add ``predictions``: one for each of the ``variants``, none of which may exceed what was grown."""
+    if isinstance(ensemble, SparseEnsemble):
+        return examples.withColumn("predictions", ensemble.sum_of_leaves("features", _node_values(ensemble, variants)))
     return _with_predictions(ensemble, examples, _leaf_values(ensemble, variants, examples.sparkSession))
 
 
@@ -164,18 +183,37 @@ def _leaf_values(forest: Ensemble, variants: Sequence[TreeSettings], spark: Spar
     fields = [f"nodeData.{field}" for field in ("id", "prediction", "rawCount", "gain", "leftChild", "rightChild")]
     table = spark.read.parquet((folder / "data").path).select("treeID", *fields).toArrow()
     nodes = {(tree, node): rest for tree, node, *rest in zip(*table.to_pydict().values(), strict=True)}
+    return [np.array(list(leaves.values())) for leaves in _cut_back(nodes, forest.getNumTrees, variants)]
+
+
+def _node_values(ensemble: SparseEnsemble, variants: Sequence[TreeSettings]) -> list[np.ndarray]:
+    """For each tree, what a row that ends at each node adds to the prediction of each variant."""
+    grown = list(enumerate(ensemble.trees))
+    if step := variants[0].step_size:
+        return [np.array([[node.mean] for node in tree]) * (step / 2 if number else 1) for number, tree in grown]
+    nodes = {
+        (number, index): (node.mean, node.rows, node.gain, node.left, node.left + 1)
+        for number, tree in grown
+        for index, node in enumerate(tree)
+    }
+    leaves, nothing = _cut_back(nodes, len(grown), variants), np.zeros(len(variants))
+    return [np.array([leaves[number].get(index, nothing) for index in range(len(tree))]) for number, tree in grown]
+
+
+def _cut_back(nodes: Mapping, tree_count: int, variants: Sequence[TreeSettings]) -> list[dict[int, np.ndarray]]:
+    """For each tree, its leaves from left to right, each with what it adds to the prediction of each variant."""
     depths, min_splits, prunings, sizes = np.array(
         [(v.max_depth, v.min_split, v.pruning, v.distinct_trees) for v in variants]
     ).T
 
-    def leaves(tree: int, node: int, depth: int, reached: np.ndarray, inherited: np.ndarray) -> list[np.ndarray]:
+    def leaves(tree: int, node: int, depth: int, reached: np.ndarray, inherited: np.ndarray) -> dict[int, np.ndarray]:
         """Where a variant has not ``reached`` a node, all leaves below get the value at which it stopped."""
         prediction, rows, gain, left, right = nodes[tree, node]
         values = np.where(reached, prediction, inherited)
         if left < 0:
-            return [values]
+            return {node: values / sizes}
         split = reached & (depth < depths) & (rows >= min_splits) & (gain >= prunings)
-        return leaves(tree, left, depth + 1, split, values) + leaves(tree, right, depth + 1, split, values)
+        return leaves(tree, left, depth + 1, split, values) | leaves(tree, right, depth + 1, split, values)
 
     nothing = np.zeros(len(variants))
-    return [np.array(leaves(tree, 0, 0, tree < sizes, nothing)) / sizes for tree in range(forest.getNumTrees)]
+    return [leaves(tree, 0, 0, tree < sizes, nothing) for tree in range(tree_count)]

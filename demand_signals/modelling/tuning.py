@@ -28,6 +28,9 @@ _SCORE_DECIMALS = 12
 _VISITS_PER_TASK = 20_000_000
 _VISITS_PER_ROW = 10
 
+# Boosting waits for its slowest task hundreds of times, so it takes another core for this many rows.
+_BOOSTED_ROWS_PER_CORE = 250_000
+
 # MLlib holds a four-byte bin for every feature of every row, however sparse the indicators are.
 _MAX_VALUES_PER_TASK = 16_000_000
 
@@ -86,10 +89,11 @@ def grid_search(train: DataFrame, candidates: Sequence[TreeSettings], folds: int
         return Search(scores)
 
     encoding = ThemeEncoder().fit(train)
-    fitted_rows, width = row_count - row_count // folds, len(ALL_FEATURES) + encoding.indicator_count
-    partitions = max(_partitions(spark, fitted_rows, width, grown) for grown in families)
+    measures, indicators = len(ALL_FEATURES), encoding.indicator_count
+    width = measures + (1 if trees.is_sparse(measures, indicators) else indicators)
+    partitions = max(_partitions(spark, row_count - row_count // folds, width, grown) for grown in families)
     encoded = with_features(encoding.transform(train), ALL_FEATURES)
-    examples = trees.training_set(encoded, [*ALL_FEATURES, "theme_indicators"], partitions)
+    examples = trees.training_set(encoded, [*ALL_FEATURES, "theme_indicators"], partitions, indicators)
 
     def score(grown: TreeSettings, fold: int) -> None:
         ensemble = trees.grow(examples.where(fold_of != fold), grown)
@@ -140,8 +144,12 @@ def _families(candidates: Sequence[TreeSettings]) -> dict[TreeSettings, list[Tre
 
 
 def _partitions(spark: SparkSession, row_count: int, width: int, settings: TreeSettings) -> int:
-    """Boosting runs hundreds of short jobs and wants few tasks; a forest grows all its trees at once."""
+    """The tasks for rows that are held as ``width`` values each.
+
+    Boosting runs hundreds of short jobs and wants few tasks; a forest grows all its trees at once.
+    """
     values = row_count * (width + _VISITS_PER_ROW)
     visits = values * (1 if settings.step_size else settings.distinct_trees)
-    busy_cores = min(math.ceil(visits / _VISITS_PER_TASK), spark.sparkContext.defaultParallelism)
+    wanted = max(visits / _VISITS_PER_TASK, row_count / _BOOSTED_ROWS_PER_CORE if settings.step_size else 0)
+    busy_cores = min(math.ceil(wanted), spark.sparkContext.defaultParallelism)
     return max(busy_cores, math.ceil(values / _MAX_VALUES_PER_TASK))
