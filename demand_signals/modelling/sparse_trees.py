@@ -5,9 +5,10 @@ indicator, and each level of all trees is one aggregation: labels are summed by
 indicator. Every indicator remains a candidate for every split, and splits are chosen by MLlib's rules.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial, reduce
 from typing import TYPE_CHECKING
 
@@ -50,6 +51,17 @@ class SparseEnsemble:
     thresholds: Sequence[np.ndarray]
     numFeatures: int
 
+    def to_json(self) -> str:
+        trees = [[astuple(node) for node in tree] for tree in self.trees]
+        thresholds = [edges.tolist() for edges in self.thresholds]
+        return json.dumps({"trees": trees, "thresholds": thresholds, "width": self.numFeatures})
+
+    @classmethod
+    def from_json(cls, text: str) -> "SparseEnsemble":
+        stored = json.loads(text)
+        trees = [[Node(*node) for node in tree] for tree in stored["trees"]]
+        return cls(trees, list(map(np.array, stored["thresholds"])), stored["width"])
+
     def sum_of_leaves(self, features: str, worth: Sequence[np.ndarray]) -> Column:
         """The sum over the trees of what a row's leaf is ``worth``, given as a line of values per node."""
         routes, thresholds = [Routes.of(tree) for tree in self.trees], self.thresholds
@@ -66,7 +78,7 @@ class SparseEnsemble:
 
 
 def grow(examples: DataFrame, settings: "TreeSettings", measures: int, width: int, seed: int) -> SparseEnsemble:
-    """Fit trees to sparse vectors of ``width`` features: first the ``measures``, then the indicators."""
+    """Fit trees to vectors of ``width`` features: first the ``measures``, then the indicators."""
     row_count = examples.count()
     rows = examples.select("row_id", "actual", F.unwrap_udt("features").alias("vector"))
     sample = rows.where(uniform_draw("row_id", F.lit("bins"), seed=seed) < _ROWS_FOR_THRESHOLDS / row_count)
@@ -220,7 +232,8 @@ def _residuals(routes: Routes, fitted: np.ndarray, scale: float, block: Block) -
 
 def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], tasks: int, seed: int) -> RDD:
     """One ``Block`` per task. The rows of an indicator stay together, unless they are many."""
-    last = F.try_element_at("vector.indices", F.lit(-1))
+    last_if_dense = F.expr("size(vector.values) - int(nullif(array_position(reverse(vector.values), 1D), 0))")
+    last = F.when(F.isnull("vector.indices"), last_if_dense).otherwise(F.try_element_at("vector.indices", F.lit(-1)))
     slotted = rows.withColumn("slot", F.when(last >= len(thresholds), last).otherwise(NO_SLOT))
     large = slotted.groupBy("slot").count().where(F.col("count") > _MAX_ROWS_TOGETHER)
     spread = [row.slot for row in large.collect()]
@@ -244,14 +257,16 @@ def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], tasks: int, seed:
 
 
 def _unpacked(vectors: pa.StructArray, measures: int) -> tuple[np.ndarray, np.ndarray]:
-    """The measures of sparse vectors, one line each, and the position of the indicator that each vector sets."""
-    indices = vectors.field("indices")
-    row = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
-    feature, value = indices.flatten().to_numpy(), vectors.field("values").flatten().to_numpy()
+    """The measures of sparse or dense vectors, one line each, and the position of the indicator that each sets."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    lengths, value = values.value_lengths().to_numpy(), values.flatten().to_numpy()
+    row = np.repeat(np.arange(len(vectors)), lengths)
+    feature = np.arange(len(row)) - (lengths.cumsum() - lengths)[row]
+    feature[indices.is_valid().to_numpy(zero_copy_only=False)[row]] = indices.flatten().to_numpy()
     lines, slots = np.zeros((measures, len(vectors))), np.full(len(vectors), NO_SLOT, np.int32)
-    is_measure = feature < measures
+    is_measure, is_set = feature < measures, (feature >= measures) & (value != 0)
     lines[feature[is_measure], row[is_measure]] = value[is_measure]
-    slots[row[~is_measure]] = feature[~is_measure]
+    slots[row[is_set]] = feature[is_set]
     return lines, slots
 
 

@@ -1,4 +1,4 @@
-"""Regression trees, forests and boosted trees, grown by MLlib or, on many indicators, by ``sparse_trees``.
+"""Regression trees, forests and boosted trees, grown by MLlib or, on large or wide tables, by ``sparse_trees``.
 
 A shallower or more strictly pruned tree is the top part of a larger one, and a smaller forest is the first
 trees of a larger one. So one grown forest can stand for many settings: each row is sent to its leaves,
@@ -33,8 +33,6 @@ from demand_signals.sources.scratch import checkpoint, scratch_folder
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel | SparseEnsemble
 
-# MLlib's work is rows times features, so it is not given more indicators than this.
-MAX_DENSE_INDICATORS = 64
 _SEED = 42
 
 
@@ -63,27 +61,29 @@ class TreeSettings:
         return self.trees if self.bootstrap or self.features_per_split or self.step_size else 1
 
 
-def is_sparse(measures: int, indicators: int) -> bool:
-    """Whether the indicators are too many for MLlib, and enough for every vector to be stored as a sparse one."""
-    return indicators > max(MAX_DENSE_INDICATORS, measures)
+@dataclass(frozen=True)
+class Layout:
+    """A feature vector of ``width`` entries: first the ``measures``, then indicators of which at most one is set."""
+
+    measures: int
+    width: int
 
 
-def training_set(rows: DataFrame, columns: Sequence[str], partitions: int, indicators: int = 0) -> DataFrame:
+def training_set(rows: DataFrame, columns: Sequence[str], partitions: int, sparse: Layout | None = None) -> DataFrame:
     """``row_id``, ``actual`` and a ``features`` vector, laid out by id so that storage order cannot sway a fit.
 
-    The columns are numbers, but the last may be a one-hot vector of ``indicators`` entries.
+    Given the ``sparse`` layout of that vector, the set is one for ``sparse_trees`` instead of MLlib.
     """
     assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
     examples = assembled.select("row_id", F.col(LABEL).alias("actual"), "features")
-    if is_sparse(measures := len(columns) - 1, indicators):
-        layout = {"measures": measures, "width": measures + indicators}
-        examples = examples.withMetadata("features", {"one_hot": layout})
+    if sparse:
+        examples = examples.withMetadata("features", {"layout": asdict(sparse)})
     return checkpoint(examples.repartition(partitions, "row_id").sortWithinPartitions("row_id"))
 
 
 def grow(examples: DataFrame, settings: TreeSettings) -> Ensemble:
     """Fit trees to a non-empty ``training_set``."""
-    if layout := examples.schema["features"].metadata.get("one_hot"):
+    if layout := examples.schema["features"].metadata.get("layout"):
         return sparse_trees.grow(examples, settings, seed=_SEED, **layout)
     shared = {
         "labelCol": "actual",
@@ -108,13 +108,13 @@ def grow(examples: DataFrame, settings: TreeSettings) -> Ensemble:
 
 def predict_each(ensemble: Ensemble, examples: DataFrame, variants: Sequence[TreeSettings]) -> DataFrame:
     """Add ``predictions``: one for each of the ``variants``, none of which may exceed what was grown."""
-    if isinstance(ensemble, SparseEnsemble):
-        return examples.withColumn("predictions", ensemble.sum_of_leaves("features", _node_values(ensemble, variants)))
     return _with_predictions(ensemble, examples, _leaf_values(ensemble, variants, examples.sparkSession))
 
 
 def _with_predictions(ensemble: Ensemble, examples: DataFrame, worth: Sequence[np.ndarray]) -> DataFrame:
     """Add up what each row's leaves are ``worth``; without such values, take MLlib's own prediction."""
+    if isinstance(ensemble, SparseEnsemble):
+        return examples.withColumn("predictions", ensemble.sum_of_leaves("features", worth))
     if not worth:
         return ensemble.transform(examples).withColumn("predictions", F.array("prediction")).drop("prediction")
 
@@ -154,7 +154,9 @@ class TreeModel:
         return predicted.select(*df.columns, F.expr(f"IF({complete}, predictions[0], NULL) AS prediction"))
 
     def save(self, folder: Location) -> None:
-        if self.ensemble is not None:
+        if isinstance(self.ensemble, SparseEnsemble):
+            (folder / "ensemble.json").write_text(self.ensemble.to_json())
+        elif self.ensemble is not None:
             self.ensemble.save((folder / "ensemble").path)
         leaf_values = [values.tolist() for values in self.leaf_values]
         described = {"features": self.features, "settings": asdict(self.settings), "leaf_values": leaf_values}
@@ -166,6 +168,8 @@ class TreeModel:
         settings, stored = TreeSettings(**described["settings"]), folder / "ensemble"
         kind = GBTRegressionModel if settings.step_size else RandomForestRegressionModel
         ensemble = kind.load(stored.path) if stored.exists() else None
+        if (folder / "ensemble.json").exists():
+            ensemble = SparseEnsemble.from_json((folder / "ensemble.json").read_text())
         if ensemble is not None and "leaf_values" not in described:
             return cls.of(described["features"], settings, ensemble, folder.spark)
         return cls(described["features"], settings, ensemble, list(map(np.array, described.get("leaf_values", ()))))
@@ -176,6 +180,8 @@ def _leaf_values(forest: Ensemble, variants: Sequence[TreeSettings], spark: Spar
 
     PySpark shows the nodes of a forest only in its saved form. Their number is bounded by the settings.
     """
+    if isinstance(forest, SparseEnsemble):
+        return _node_values(forest, variants)
     if isinstance(forest, GBTRegressionModel) or (len(variants) == 1 and variants[0].min_split <= 2):
         return []
     folder = scratch_folder(spark, "forest")

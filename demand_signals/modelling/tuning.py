@@ -14,7 +14,7 @@ from demand_signals.functions.numbers import uniform_draw
 from demand_signals.modelling import trees
 from demand_signals.modelling.features import ALL_FEATURES, KEY_DRIVERS, Features, ThemeEncoder, with_features
 from demand_signals.modelling.metrics import r_squared
-from demand_signals.modelling.trees import TreeModel, TreeSettings
+from demand_signals.modelling.trees import Layout, TreeModel, TreeSettings
 from demand_signals.session import run_together
 from demand_signals.sources.literals import small_table
 
@@ -34,6 +34,11 @@ _BOOSTED_ROWS_PER_CORE = 250_000
 # MLlib holds a four-byte bin for every feature of every row, however sparse the indicators are.
 _MAX_VALUES_PER_TASK = 16_000_000
 
+# MLlib visits every indicator of every row, and keeps a count for every row and tree of a forest.
+# Beyond these sizes the trees are grown by sparse_trees, which does neither.
+_MAX_MLLIB_INDICATORS = 64
+_MAX_MLLIB_COUNTS = 10_000_000
+
 
 def grid(**choices: Sequence) -> list[TreeSettings]:
     """Every combination of the given values of ``TreeSettings`` fields."""
@@ -90,10 +95,13 @@ def grid_search(train: DataFrame, candidates: Sequence[TreeSettings], folds: int
 
     encoding = ThemeEncoder().fit(train)
     measures, indicators = len(ALL_FEATURES), encoding.indicator_count
-    width = measures + (1 if trees.is_sparse(measures, indicators) else indicators)
-    partitions = max(_partitions(spark, row_count - row_count // folds, width, grown) for grown in families)
+    fitted_rows = row_count - row_count // folds
+    is_small = all(_suits_mllib(fitted_rows, indicators, grown) for grown in families)
+    sparse = None if is_small else Layout(measures, measures + indicators)
+    width = measures + (1 if sparse else indicators)
+    partitions = max(_partitions(spark, fitted_rows, width, grown) for grown in families)
     encoded = with_features(encoding.transform(train), ALL_FEATURES)
-    examples = trees.training_set(encoded, [*ALL_FEATURES, "theme_indicators"], partitions, indicators)
+    examples = trees.training_set(encoded, [*ALL_FEATURES, "theme_indicators"], partitions, sparse)
 
     def score(grown: TreeSettings, fold: int) -> None:
         ensemble = trees.grow(examples.where(fold_of != fold), grown)
@@ -112,7 +120,8 @@ def fit_trees(train: DataFrame, settings: TreeSettings, features: Features = KEY
     if not row_count:
         return TreeModel(features, settings, None)
     partitions = _partitions(train.sparkSession, row_count, len(features), settings)
-    examples = trees.training_set(with_features(train, features), list(features), partitions)
+    sparse = None if _suits_mllib(row_count, 0, settings) else Layout(len(features), len(features))
+    examples = trees.training_set(with_features(train, features), list(features), partitions, sparse)
     return TreeModel.of(features, settings, trees.grow(examples, settings), train.sparkSession)
 
 
@@ -143,6 +152,11 @@ def _families(candidates: Sequence[TreeSettings]) -> dict[TreeSettings, list[Tre
     }
 
 
+def _suits_mllib(row_count: int, indicators: int, settings: TreeSettings) -> bool:
+    most_rows = _BOOSTED_ROWS_PER_CORE if settings.step_size else _MAX_MLLIB_COUNTS / settings.distinct_trees
+    return indicators <= _MAX_MLLIB_INDICATORS and row_count <= most_rows
+
+
 def _partitions(spark: SparkSession, row_count: int, width: int, settings: TreeSettings) -> int:
     """The tasks for rows that are held as ``width`` values each.
 

@@ -1,11 +1,15 @@
 """Trees on many theme indicators: the same as MLlib's, from work that does not grow with the number of themes."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import OneHotEncoder
 
-from demand_signals.modelling import sparse_trees, trees
-from demand_signals.modelling.trees import TreeSettings
+from demand_signals.modelling import sparse_trees, store, trees, tuning
+from demand_signals.modelling.trees import Layout, TreeSettings
+from demand_signals.sources.warehouse import Warehouse
+from tests.support import assert_rows, rows_of
 
 ROWS, THEMES = 3000, 80
 
@@ -21,7 +25,8 @@ def training_set(spark, indicators: int, partitions: int = 3, sparse: bool = Tru
     bonus = f"IF(theme % 7 = 0 AND theme < {THEMES}, 40 + 3 * theme, 0)"
     rows = themes.selectExpr("*", f"30 * price + month + {bonus} + hash(row_id, 3) / 1e8 AS client_lbs_value")
     encoded = OneHotEncoder(inputCol="theme", outputCol="themes").fit(rows).transform(rows)
-    return trees.training_set(encoded, ["price", "month", "themes"], partitions, indicators if sparse else 0)
+    layout = Layout(2, 2 + indicators) if sparse else None
+    return trees.training_set(encoded, ["price", "month", "themes"], partitions, layout)
 
 
 def predictions(examples, grown: TreeSettings, variants=()) -> np.ndarray:
@@ -47,3 +52,42 @@ def test_boosting_equals_mllib_whether_or_not_large_themes_are_spread(sparse, de
     monkeypatch.setattr(sparse_trees, "_MAX_ROWS_TOGETHER", rows_together)
     monkeypatch.setattr(sparse_trees, "_ROUNDS_PER_CHECKPOINT", 2)
     np.testing.assert_allclose(predictions(sparse, boosted), expected)
+
+
+def test_a_cut_back_tree_equals_that_of_mllib(sparse, dense, monkeypatch):
+    variants = tuning.grid(max_depth=(3, 5), min_split=(2, 500), pruning=(0.3, 50.0))
+    expected = predictions(dense, TreeSettings(pruning=0.3), variants)
+    monkeypatch.delattr(trees, "RandomForestRegressor")
+    np.testing.assert_allclose(predictions(sparse, TreeSettings(pruning=0.3), variants), expected)
+
+
+def test_a_forest_draws_a_sample_per_tree_however_the_rows_are_dealt_out(spark, sparse, dense, monkeypatch):
+    forest = TreeSettings(trees=30, max_depth=3, bootstrap=True)
+    expected = predictions(dense, forest)
+    monkeypatch.delattr(trees, "RandomForestRegressor")
+    sizes = [tree[0].rows for tree in trees.grow(sparse, replace(forest, trees=300, max_depth=0)).trees]
+    assert np.mean(sizes) == pytest.approx(ROWS, rel=0.01)
+    assert np.std(sizes) == pytest.approx(ROWS**0.5, rel=0.2)
+
+    shuffled = predictions(sparse, forest)
+    np.testing.assert_allclose(predictions(training_set(spark, THEMES, partitions=1), forest), shuffled)
+    assert np.corrcoef(shuffled.ravel(), expected.ravel())[0, 1] > 0.95
+
+
+def test_indicators_are_found_in_dense_vectors_too(spark):
+    columns = {"price": "id % 5 + 1", "first": "int(id % 3 = 1)", "second": "int(id % 3 = 2)"}
+    named = [f"{sql} AS {name}" for name, sql in columns.items()]
+    rows = spark.range(30).selectExpr("id AS row_id", "double(id % 3) AS client_lbs_value", *named)
+    examples = trees.training_set(rows, list(columns), 2, Layout(1, 3))
+    np.testing.assert_allclose(predictions(examples, TreeSettings(max_depth=2)).ravel(), np.arange(30) % 3)
+
+
+def test_a_large_forest_is_refitted_saved_and_loaded_without_a_count_per_row_and_tree(spark, table, monkeypatch):
+    monkeypatch.delattr(trees, "RandomForestRegressor")
+    rows = spark.range(40_000).selectExpr("id AS row_id", "id % 4 AS x", "10D * (id % 4) AS client_lbs_value")
+    model = tuning.fit_trees(rows, TreeSettings(trees=300, max_depth=3, bootstrap=True), {"x": "x"})
+    new = table("x double", (0.0,), (1.0,), (9.0,), (None,))
+    assert_rows(model.predict(new), [(0.0, 0.0), (1.0, 10.0), (9.0, 30.0), (None, None)])
+    warehouse = Warehouse(spark)
+    store.save_model(warehouse, "forest", model)
+    assert_rows(store.load_model(warehouse, "forest").predict(new), rows_of(model.predict(new)))
