@@ -91,3 +91,11 @@ def test_a_large_forest_is_refitted_saved_and_loaded_without_a_count_per_row_and
     warehouse = Warehouse(spark)
     store.save_model(warehouse, "forest", model)
     assert_rows(store.load_model(warehouse, "forest").predict(new), rows_of(model.predict(new)))
+
+
+def test_drawn_features_are_those_of_mllib(sparse, dense, monkeypatch):
+    candidates = tuning.GRIDS["decision_tree"]
+    (grown,) = tuning._families(candidates)
+    expected = predictions(dense, grown, candidates)
+    monkeypatch.delattr(trees, "RandomForestRegressor")
+    np.testing.assert_allclose(predictions(sparse, grown, candidates), expected)
