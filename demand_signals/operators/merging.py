@@ -7,7 +7,7 @@ counts three times. Sales of a product without a vendor row or a listed theme dr
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_signals.operators import repair
@@ -16,7 +16,7 @@ from demand_signals.sources.schemas import SALES_MEASURES
 from demand_signals.sources.scratch import checkpoint
 
 _LABELS = ("vendor", "theme_id", "theme_name")
-_SUMS = ("row_count", *SALES_MEASURES)
+SUMS = ("row_count", *SALES_MEASURES)
 
 
 @dataclass(frozen=True)
@@ -59,14 +59,14 @@ def repair_and_merge_sales(sales: DataFrame, lookups: ProductLookups) -> DataFra
     return repair.drop_zero_rows(imputed).select(*sales.columns, *_LABELS)
 
 
-def label_totals(subtotals: DataFrame, lookups: ProductLookups, sums: Sequence[str] = _SUMS) -> DataFrame:
+def label_totals(subtotals: DataFrame, lookups: ProductLookups, sums: Sequence[str] = SUMS) -> DataFrame:
     """Product subtotals under each distinct vendor and theme id, listed or not."""
     labelled = subtotals.join(lookups.counted_vendors(), "product_id").join(lookups.counted_themes(), "product_id")
-    return _weighted(labelled, sums)
+    return _weighted(labelled.withColumn("copies", _copies()).drop("vendor_rows", "theme_rows"), sums)
 
 
 def merge_totals(
-    subtotals: DataFrame, lookups: ProductLookups, by: Sequence[str], sums: Sequence[str] = _SUMS
+    subtotals: DataFrame, lookups: ProductLookups, by: Sequence[str], sums: Sequence[str] = SUMS
 ) -> DataFrame:
     """What ``merge_sales`` sums to per theme and ``by``, computed from product subtotals.
 
@@ -75,45 +75,65 @@ def merge_totals(
     return _theme_totals(label_totals(subtotals, lookups, sums), lookups.theme, by, sums)
 
 
-def repair_and_merge_daily_totals(sales: DataFrame, lookups: ProductLookups, by: Sequence[str] = ()) -> DataFrame:
-    """What the repaired and merged ``sales`` sum to per theme, ``sale_date`` and ``by``.
+def repair_and_merge_daily_totals(
+    sales: DataFrame, lookups: ProductLookups, by: Sequence[str] = (), sums: Sequence[str] = SUMS
+) -> DataFrame:
+    """The ``sums`` of the repaired and merged ``sales`` per theme, ``sale_date`` and ``by``.
 
-    Most products have one line per date, so daily subtotals shrink little. They are worth their shuffles only
-    when the lookups are too large to go to the lines instead.
+    Most products have one line per date, so daily subtotals shrink little and the lines meet their labels directly.
     """
-    labels = Lookup.of(lookups.counted_vendors().join(lookups.counted_themes(), "product_id"))
-    if labels.is_small:
-        labelled = _labelled_where_they_lie(sales, labels.rows, by)
-    else:
-        subtotals = repair.repaired_totals(sales, {"sale_date": F.col("sale_date")})
-        labelled = _weighted(subtotals.join(labels.rows, "product_id"), _SUMS)
-    return _theme_totals(labelled, lookups.theme, ["sale_date", *by], _SUMS)
+    counted = lookups.counted_vendors().join(lookups.counted_themes().where("theme_id IS NOT NULL"), "product_id")
+    labels = Lookup.of(counted.groupBy("product_id", "theme_id", *by).agg(F.sum(_copies()).alias("copies")))
+    label = _labelled_where_they_lie if labels.is_small else _labelled_in_one_shuffle
+    return _theme_totals(_weighted(label(sales, labels.rows, by, sums), sums), lookups.theme, ["sale_date", *by], sums)
 
 
-def _labelled_where_they_lie(sales: DataFrame, small_labels: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Repaired sums by date, theme and ``by``, from one scan in which the labels go to the lines.
+def _labelled_where_they_lie(sales: DataFrame, labels: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Repaired sums by date, theme and ``by``, from one scan in which the few labels go to the lines.
 
     An intact line is summed under each of its labels. Every line is also summed under its product, without a label;
     those sums give the rates and hold the few lines that need them.
     """
-    unlabelled = small_labels.select("product_id").distinct()
-    labels = small_labels.where("theme_id IS NOT NULL")
+    unlabelled = labels.select("product_id").distinct()
     lines = sales.join(F.broadcast(labels.unionByName(unlabelled, allowMissingColumns=True)), "product_id")
 
-    for_rate, label = F.isnull("theme_id"), ["theme_id", *by, "vendor_rows", "theme_rows"]
-    keys = {"sale_date": F.when(~for_rate | repair.has_zero(), F.col("sale_date"))} | {n: F.col(n) for n in label}
-    lines = lines.where(for_rate | ~repair.has_zero()).withColumn("product_id", F.when(for_rate, F.col("product_id")))
-    sums = checkpoint(repair.subtotals(lines, keys))
+    for_rate, label = F.isnull("theme_id"), ["theme_id", *by, "copies"]
+    summed = checkpoint(_by_date_or_product(lines, for_rate, label, sums))
 
-    imputed = repair.impute_zero_by_rate(repair.with_rates(sums.where(for_rate).drop(*label)))
+    imputed = repair.impute_zero_by_rate(repair.with_rates(summed.where(for_rate).drop(*label)))
     repaired = repair.drop_zero_rows(imputed).where("sale_date IS NOT NULL").join(F.broadcast(labels), "product_id")
-    return _weighted(sums.where(~for_rate).unionByName(repaired.select(*sums.columns)), _SUMS)
+    return summed.where(~for_rate).unionByName(repaired.select(*summed.columns))
+
+
+def _labelled_in_one_shuffle(sales: DataFrame, labels: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """The same sums for labels too many to broadcast. Adaptive execution splits a hot product in the join.
+
+    Under each of its labels a line is summed twice, by date and by product, so only sums are shuffled after the join.
+    """
+    lines = sales.join(labels, "product_id").withColumn("for_rate", F.expr("explode(array(true, false))"))
+    summed = _by_date_or_product(lines, F.col("for_rate"), ["theme_id", *by, "copies"], sums)
+    imputed = repair.impute_zero_by_rate(repair.with_rates(summed, ["product_id", "theme_id", *by]))
+    return repair.drop_zero_rows(imputed).where("sale_date IS NOT NULL")
+
+
+def _by_date_or_product(lines: DataFrame, for_rate: Column, label: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Subtotals per ``label``: of the lines ``for_rate`` by product, and the ``sums`` of intact others by date.
+
+    Of the lines ``for_rate``, only those that need a repair keep their date.
+    """
+    keys = {"sale_date": F.when(~for_rate | repair.has_zero(), F.col("sale_date"))} | {n: F.col(n) for n in label}
+    for_rate_only = ["product_id", *(name for name in SALES_MEASURES if name not in sums)]
+    wanted = lines.where(for_rate | ~repair.has_zero())
+    return repair.subtotals(wanted.withColumns({n: F.when(for_rate, F.col(n)) for n in for_rate_only}), keys)
+
+
+def _copies() -> Column:
+    return F.expr("vendor_rows * theme_rows")
 
 
 def _weighted(labelled: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Repeated lookup rows multiply the sums rather than the rows."""
-    weighted = {name: F.expr(f"{name} * (vendor_rows * theme_rows)") for name in sums}
-    return labelled.withColumns(weighted).drop("vendor_rows", "theme_rows")
+    return labelled.withColumns({name: F.expr(f"{name} * copies") for name in sums}).drop("copies")
 
 
 def _theme_totals(labelled: DataFrame, theme: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:

@@ -107,9 +107,9 @@ class Delivery:
         periods = {name: F.expr(f"{name}(sale_date)") for name in by if name in ("year", "month")}
         return merging.merge_totals(repair.repaired_totals(self.sales, periods), self.lookups, by)
 
-    def daily_totals(self, *by: str) -> DataFrame:
-        """``merged_sales`` summed by theme, date and optionally ``vendor``."""
-        return merging.repair_and_merge_daily_totals(self.sales, self.lookups, by)
+    def daily_totals(self, *by: str, sums: Sequence[str] = merging.SUMS) -> DataFrame:
+        """The ``sums`` of ``merged_sales`` by theme, date and optionally ``vendor``."""
+        return merging.repair_and_merge_daily_totals(self.sales, self.lookups, by, sums)
 
     def signals(self, *by: str) -> Signals:
         """The three merged sources, with the sales summed by theme, date and optionally ``vendor``."""

@@ -53,7 +53,7 @@ def product_moving_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_decompose(spark: SparkSession, data_dir: str, themes: Sequence[str] = ()) -> DataFrame:
     """Each common theme's weekly pounds as trend, yearly season and residual."""
     delivery = Delivery(spark, data_dir, themes).check(*RAW_TABLES)
-    weekly = alignment.common_weekly_pounds(delivery.daily_totals(), *delivery.signal_themes())
+    weekly = alignment.common_weekly_pounds(delivery.daily_totals(sums=[POUNDS]), *delivery.signal_themes())
     return timeseries.seasonal_decompose(weekly, ["theme_name"], "week_end")
 
 

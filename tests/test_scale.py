@@ -139,6 +139,15 @@ def test_a_time_series_scans_the_sales_once_and_deals_out_its_themes_once(
     assert "month_end" not in "".join(re.findall(r"Exchange [^)]*", plan))
 
 
+def test_the_sales_lines_are_shuffled_once_when_their_labels_are_too_many_to_broadcast(
+    spark, awkward_dir, nothing_is_small
+):
+    decomposed = trends.seasonal_decompose(spark, awkward_dir)
+    shuffles = re.findall(r"Exchange hashpartitioning\((product_id[^)]*)", executed_plan(decomposed))
+    assert all("theme_id" in keys for keys in shuffles if "sale_date" in keys)
+    assert_matches_sql(decomposed, trends_sql.SEASONAL_DECOMPOSITION, awkward_dir)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     plan = executed_plan(themes.themes_per_platform(spark, small_dir))
     assert "PushedFilters: [IsNotNull(platform)" in plan
