@@ -21,6 +21,7 @@ from demand_signals.plans import (
     trends_sql,
 )
 from demand_signals.sources.inputs import read_stream
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, deliver, executed_plan, rows_of
 
 
@@ -148,6 +149,16 @@ def test_the_sales_lines_are_shuffled_once_when_their_labels_are_too_many_to_bro
     assert_matches_sql(decomposed, trends_sql.SEASONAL_DECOMPOSITION, awkward_dir)
 
 
+def test_the_vendors_of_a_product_do_not_swell_the_labels_of_a_seasonal_question(spark, tmp_path, monkeypatch):
+    tables = awkward_tables()
+    vendors = [(row[0], f"vendor {number}") for row in tables["product_vendors"] for number in range(200)]
+    data_dir = deliver(tmp_path, **tables | {"product_vendors": vendors})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100 * len(tables["product_themes"]))
+    strengths = trends.seasonality_strength(spark, data_dir)
+    assert "system_calendar_key_n" not in executed_plan(strengths)
+    assert_matches_sql(strengths, trends_sql.SEASONALITY_STRENGTH, data_dir)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     plan = executed_plan(themes.themes_per_platform(spark, small_dir))
     assert "PushedFilters: [IsNotNull(platform)" in plan
