@@ -64,9 +64,10 @@ class VersionedFolder:
         names = (f"{number:06d}-{'delta' if delta else 'full'}-{label}".removesuffix("-") for number in numbers)
         version = next(version for version in map(self._version, names) if not version.folder.exists())
         write(version.folder)
-        (version.folder / _MARKER).write_text("")
         in_force = [part.folder.name for part in [version, *(before if delta else [])]]
         self._entry(self._known_entries + 1).write_text(json.dumps(in_force))
+        # The marker comes last, so that a stop never leaves one on a folder that readers do not see.
+        (version.folder / _MARKER).write_text("")
         return version
 
     def _version(self, name: str) -> Version:

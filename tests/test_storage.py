@@ -40,6 +40,21 @@ def test_a_failed_check_leaves_the_old_table_in_force(spark, table, tmp_path):
     assert [Path(folder.path).name for folder in superseded_folders(warehouse.root)] == ["000002-full", "000001-full"]
 
 
+def test_a_folder_is_marked_as_published_only_once_readers_see_it(spark, tmp_path, monkeypatch):
+    output, write_text = VersionedFolder(Location(spark, str(tmp_path))), Location.write_text
+
+    def stop_at_the_log(file: Location, text: str) -> None:
+        if "/_log/" in file.path:
+            raise OSError("stopped")
+        write_text(file, text)
+
+    output.publish(lambda folder: (folder / "rows").write_text("old"))
+    monkeypatch.setattr(Location, "write_text", stop_at_the_log)
+    with pytest.raises(OSError, match="stopped"):
+        output.publish(lambda folder: (folder / "rows").write_text("new"))
+    assert [marker.parent.name for marker in tmp_path.glob("*/_PUBLISHED")] == [output.current().folder.name]
+
+
 def test_an_upsert_replaces_every_row_of_its_key(keyed, table):
     assert_rows(keyed.read(), [])
     keyed.replace(table(PAIRS, (1, "a"), (1, "b"), (2, "c"), (2, "c")))
