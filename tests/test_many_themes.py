@@ -4,9 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demand_signals.modelling import features, trees, tuning
+from demand_signals.modelling import features, store, trees, tuning
 from demand_signals.modelling.features import KEY_DRIVERS
+from demand_signals.modelling.trees import TreeSettings
+from demand_signals.plans import training
 from demand_signals.sources.inputs import read_input
+from demand_signals.sources.warehouse import Warehouse
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +34,24 @@ def mllib_widths(monkeypatch):
     return widths
 
 
+def test_the_training_job_scores_every_forest_without_giving_mllib_the_themes(spark, panel, mllib_widths):
+    warehouse = Warehouse(spark)
+    errors = training.train_models(panel, warehouse, ["random_forest"]).toPandas()
+    assert mllib_widths == [len(KEY_DRIVERS)]
+    assert errors.row_count.sum() == panel.count()
+    assert warehouse.read("reports/random_forest/search").where("mean_r2 > 0").count() == 48
+
+
+def test_a_large_boosted_model_predicts_like_that_of_mllib_after_loading(spark, monkeypatch):
+    rows = spark.range(500).selectExpr("id AS row_id", "hash(id) AS x", "sin(hash(id) / 1e9) AS client_lbs_value")
+    boosted, warehouse = TreeSettings(trees=3, max_depth=2, step_size=0.3), Warehouse(spark)
+    expected = rows_of(tuning.fit_trees(rows, boosted, {"x": "x"}).predict(rows))
+    monkeypatch.delattr(trees, "GBTRegressor")
+    monkeypatch.setattr(tuning, "_BOOSTED_ROWS_PER_CORE", 200)
+    store.save_model(warehouse, "boosted", tuning.fit_trees(rows, boosted, {"x": "x"}))
+    assert_rows(store.load_model(warehouse, "boosted").predict(rows), expected)
+
+
 def test_a_tuned_tree_gives_mllib_only_the_key_drivers_and_predicts_the_means_of_its_leaves(panel, mllib_widths):
     search, model = tuning.tune_and_refit(panel, tuning.GRIDS["decision_tree"])
     assert mllib_widths == [len(KEY_DRIVERS)]
