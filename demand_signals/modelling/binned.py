@@ -3,7 +3,7 @@
 A row is a bin for each measure and one slot, the position of the only indicator that it sets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +12,12 @@ import numpy as np
 MAX_BINS = 64
 NO_SLOT = -1
 
+# The arrays of a block of this size stay in the processor's cache.
+_BLOCK_ROWS = 50_000
+
+# While a node's number fits a byte, testing all rows at every split is faster than looking up each row's own split.
+_MAX_SWEPT_NODES = 256
+
 
 @dataclass
 class Node:
@@ -55,6 +61,18 @@ class Routes(NamedTuple):
 
     def leaves(self, bins: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The node at which each row ends. ``bins`` has one line per measure."""
+        if len(self.left) > _MAX_SWEPT_NODES:
+            return self._leaves_by_lookup(bins, slots)
+        at = np.zeros(len(slots), np.uint8)
+        for node, (left, slot) in enumerate(zip(self.left.tolist(), self.slot.tolist(), strict=True)):
+            if left > node:
+                step = (slots == slot if slot > NO_SLOT else bins[self.measure[node]] > self.cut[node]).view(np.uint8)
+                step += left - node
+                step *= (at == node).view(np.uint8)
+                at += step
+        return at
+
+    def _leaves_by_lookup(self, bins: np.ndarray, slots: np.ndarray) -> np.ndarray:
         rows, at, starts = np.arange(len(slots)), np.zeros(len(slots), np.intp), self.measure * len(slots)
         for _ in range(self.depth):
             right = (bins.take(starts.take(at) + rows) > self.cut.take(at)) | (slots == self.slot.take(at))
@@ -71,6 +89,17 @@ class Block(NamedTuple):
     slots: np.ndarray
     spread: np.ndarray
 
+    def pieces(self, rows: int = _BLOCK_ROWS) -> Iterator["Block"]:
+        """This block in pieces of about so many ``rows``. Only a slot that is spread anyway may be cut in two."""
+        start = 0
+        while start < len(self.slots):
+            end = min(start + rows, len(self.slots))
+            if (slot := self.slots[end - 1]) not in self.spread:
+                end = np.searchsorted(self.slots, slot, side="right")
+            by_row = self.keys, self.labels, self.bins, self.slots
+            yield Block(*[array[..., start:end].copy() for array in by_row], self.spread)
+            start = end
+
 
 class Level(NamedTuple):
     """A growing tree, the index, rows and label total of each node to split next, and the rows that a child needs."""
@@ -81,17 +110,40 @@ class Level(NamedTuple):
     totals: np.ndarray
     min_rows: int
 
+    @property
+    def largest(self) -> int:
+        """The position among the ``nodes`` of the one with most rows."""
+        return int(self.rows.argmax())
+
 
 class Sums(NamedTuple):
-    """Rows and label totals. ``by_bin`` is 2 x measure x node x bin; ``by_slot`` has lines node, slot, rows, total."""
+    """Rows and label totals. ``by_bin`` is measure x node x bin; ``by_slot`` has lines node, slot, rows, total.
+
+    A bin holds its rows as the real part and their total as the imaginary part, so that one addition serves both.
+    One further node takes the rows of finished leaves. Below the root the largest node's bins are left empty, since
+    they are the root's less all the others.
+    """
 
     by_bin: np.ndarray
     by_slot: np.ndarray
 
+    def bins_of_nodes(self, level: Level, root: np.ndarray | None) -> np.ndarray:
+        """The full bins of the level's nodes, given those of the ``root`` if the level lies below it."""
+        by_bin = self.by_bin[:, :-1].copy()
+        if root is not None:
+            rest = root - self.by_bin.sum(axis=1)
+            by_bin[:, level.largest] = np.where(rest.real > 0, rest, 0)
+        return by_bin
+
     def plus(self, other: "Sums") -> "Sums":
         return Sums(self.by_bin + other.by_bin, np.hstack([self.by_slot, other.by_slot]))
 
 
+def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The entries at valid ``positions``. Wrapping spares NumPy's bounds check, which costs more than the copy."""
+    return values.take(positions, axis=0, mode="wrap")
+
+
 def to_bins(measures: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([np.searchsorted(*pair) for pair in zip(thresholds, measures, strict=True)], np.uint8)
 
@@ -102,38 +154,61 @@ def block_sums(block: Block, level: Level, draws: np.ndarray | None, allowed: np
     Of the slots that lie wholly in this block only each node's best can win, so no other leaves the task.
     ``draws`` says how often each row counts, and ``allowed`` which slots each node may split on.
     """
-    bins, slots, labels, count = block.bins, block.slots, block.labels, len(level.nodes)
-    if draws is not None:
-        drawn = np.flatnonzero(draws)
-        draws = draws.take(drawn).astype(float)
-        bins, slots, labels = bins.take(drawn, axis=1), slots.take(drawn), labels.take(drawn) * draws
-    # The rows of finished leaves are summed under one further node, which is then left out.
+    count = len(level.nodes)
     positions = np.full(len(level.routes.left), count)
     positions[level.nodes] = np.arange(count)
-    at = positions.take(level.routes.leaves(bins, slots))
+    leaves = level.routes.leaves(block.bins, block.slots)
+
+    needed = leaves != int(level.nodes[level.largest]) if level.routes.depth else np.ones(len(leaves), bool)
+    rows = np.flatnonzero(needed if draws is None else needed & (draws > 0))
+
+    def of_needed(values: np.ndarray) -> np.ndarray:
+        return values if len(rows) == len(values) else pick(values, rows)
 
-    def summed(cells: np.ndarray, size: int = 0) -> np.ndarray:
-        return np.array([np.bincount(cells, draws, size), np.bincount(cells, labels, size)], float)
+    amounts = _amounts(of_needed(block.labels), None if draws is None else of_needed(draws))
+    starts = pick((positions * MAX_BINS).astype(np.min_scalar_type((count + 1) * MAX_BINS)), of_needed(leaves))
+    by_bin = np.zeros((len(block.bins), (count + 1) * MAX_BINS), complex)
+    for sums, line in zip(by_bin, block.bins, strict=True):
+        np.add.at(sums, (starts + of_needed(line)).astype(np.intp), amounts)
 
-    starts = at * MAX_BINS
-    by_bin = np.stack([summed(starts + line, (count + 1) * MAX_BINS) for line in bins], axis=1)
+    by_slot = np.empty((4, 0))
+    if block.slots[-1] != NO_SLOT:
+        by_slot = _slot_sums(block, level, pick(positions, leaves), _amounts(block.labels, draws), allowed)
+    return Sums(by_bin.reshape(len(by_bin), count + 1, MAX_BINS), by_slot)
 
-    is_first = np.diff(slots, prepend=NO_SLOT - 1) != 0
-    cells = (np.cumsum(is_first) - 1) * (count + 1) + at
-    if cells.max(initial=0) < 4 * len(cells):
-        sums = summed(cells)
-        cells = np.flatnonzero(sums[0])
-        sums = sums[:, cells]
+
+def _amounts(labels: np.ndarray, draws: np.ndarray | None) -> np.ndarray:
+    """What each row adds to a sum: how often it counts, and as the imaginary part its label that many times."""
+    amounts = np.empty(len(labels), complex)
+    amounts.real, amounts.imag = (1, labels) if draws is None else (draws, labels * draws)
+    return amounts
+
+
+def _slot_sums(
+    block: Block, level: Level, at: np.ndarray, amounts: np.ndarray, allowed: np.ndarray | None
+) -> np.ndarray:
+    """The sums of the spread slots and of each node's best other one, for rows that are ``at`` the given nodes."""
+    width = len(level.nodes) + 1
+    firsts = np.append(0, np.flatnonzero(block.slots[1:] != block.slots[:-1]) + 1)
+    slots = block.slots[firsts]
+    cell_of = np.repeat(np.arange(len(slots)) * width, np.diff(firsts, append=len(at))) + at
+    if len(slots) * width < 4 * len(at):
+        cells = np.arange(len(slots) * width)
     else:
-        cells, compact = np.unique(cells, return_inverse=True)
-        sums = summed(compact)
-    node, slot = cells % (count + 1), slots[is_first][cells // (count + 1)]
-    wanted = (node < count) & (slot != NO_SLOT)
+        cells, cell_of = np.unique(cell_of, return_inverse=True)
+    sums = np.zeros(len(cells), complex)
+    np.add.at(sums, cell_of, amounts)
+
+    filled = np.flatnonzero(sums.real > 0)
+    cells, sums = pick(cells, filled), pick(sums, filled)
+    rank = cells // width
+    node, slot = cells - rank * width, pick(slots, rank)
+    wanted = (node < len(level.nodes)) & (slot != NO_SLOT)
     if allowed is not None:
         wanted &= (allowed.take(node, axis=0, mode="clip") == slot[:, None]).any(axis=1)
-    by_slot, partial = np.vstack([node, slot, sums]), np.isin(slot, block.spread)
-    by_slot = np.hstack([by_slot[:, wanted & partial], best_slots(by_slot[:, wanted & ~partial], level)])
-    return Sums(by_bin.reshape(2, len(bins), count + 1, MAX_BINS)[:, :, :count], by_slot)
+    by_slot, partial = np.vstack([node, slot, sums.real, sums.imag]), pick(np.isin(slots, block.spread), rank)
+    whole = by_slot.compress(wanted & ~partial, axis=1)
+    return np.hstack([by_slot.compress(wanted & partial, axis=1), best_slots(whole, level)])
 
 
 def best_slots(by_slot: np.ndarray, level: Level) -> np.ndarray:

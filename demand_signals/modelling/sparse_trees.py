@@ -20,19 +20,21 @@ from pyspark.sql import functions as F
 
 from demand_signals.functions.numbers import uniform_draw
 from demand_signals.modelling import binned
-from demand_signals.modelling.binned import MAX_BINS, NO_SLOT, Block, Level, Node, Routes, Sums
+from demand_signals.modelling.binned import MAX_BINS, NO_SLOT, Block, Level, Node, Routes, Sums, pick
 from demand_signals.operators.columns import union_all
 
 if TYPE_CHECKING:
     from demand_signals.modelling.trees import TreeSettings
 
+_ByTree = dict[int, np.ndarray]
+
 # As in MLlib, the edges of the bins come from a sample of this size. All rows are then binned and summed.
 _ROWS_FOR_THRESHOLDS = 10_000
 
 # An indicator with more rows is spread over all tasks.
 _MAX_ROWS_TOGETHER = 20_000
 
-# Up to this many blocks' sums are added up on the driver, which spares a shuffle.
+# Up to this many tasks' sums are added up on the driver, which spares a shuffle.
 _MAX_COLLECTED_SUMS = 32
 
 _ROUNDS_PER_CHECKPOINT = 20
@@ -65,13 +67,18 @@ class SparseEnsemble:
     def sum_of_leaves(self, features: str, worth: Sequence[np.ndarray]) -> Column:
         """The sum over the trees of what a row's leaf is ``worth``, given as a line of values per node."""
         routes, thresholds = [Routes.of(tree) for tree in self.trees], self.thresholds
+        # Settings that cut nothing back give equal columns of values, which are summed once.
+        columns = [column.tobytes() for column in np.vstack(worth).T]
+        distinct, copies = np.unique([columns.index(column) for column in columns], return_inverse=True)
+        worth = [values.take(distinct, axis=1) for values in worth]
 
         @F.arrow_udf("array<double>")
         def summed(vectors: pa.Array) -> pa.Array:
             measures, slots = _unpacked(vectors, len(thresholds))
             bins, sums = binned.to_bins(measures, thresholds), np.zeros((len(slots), worth[0].shape[1]))
             for tree, values in zip(routes, worth, strict=True):
-                sums += values.take(tree.leaves(bins, slots), axis=0)
+                sums += pick(values, tree.leaves(bins, slots))
+            sums = sums.take(copies, axis=1)
             return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
 
         return summed(F.unwrap_udt(features))
@@ -129,10 +136,11 @@ class _Grower:
     ) -> list[list[Node]]:
         trees, growing = [[root] for root in roots], {number: [0] for number in range(len(roots))}
         seeds = self.spark._jvm.java.util.Random(seed) if 0 < self.settings.features_per_split < self.width else None
+        root_bins = {}
         for _ in range(self.settings.max_depth):
             levels = {number: _level(trees[number], nodes, max(min_rows, 1)) for number, nodes in growing.items()}
             drawn = {number: self._draw(seeds, len(nodes)) for number, nodes in growing.items()} if seeds else {}
-            splits = _find_splits(blocks, levels, drawn, bootstrap)
+            splits, root_bins = _find_splits(blocks, levels, drawn, root_bins, bootstrap)
             children = {number: self._split(trees[number], nodes, splits[number]) for number, nodes in growing.items()}
             if not (growing := {number: nodes for number, nodes in children.items() if nodes}):
                 break
@@ -168,27 +176,39 @@ class _Grower:
 
 
 def _find_splits(
-    blocks: RDD, levels: dict[int, Level], drawn: dict[int, np.ndarray], bootstrap: bool
-) -> dict[int, np.ndarray]:
-    """One pass over the rows that finds the ``_best_splits`` of every growing tree."""
+    blocks: RDD, levels: dict[int, Level], drawn: _ByTree, root_bins: _ByTree, bootstrap: bool
+) -> tuple[_ByTree, _ByTree]:
+    """One pass over the rows that finds the ``_best_splits`` of every growing tree.
+
+    Also returns the ``root_bins``, which the first pass sums and the later ones need.
+    """
+
+    def sums_by_tree(task_blocks: Iterator[Block]) -> Iterator[tuple[int, Sums]]:
+        if held := list(task_blocks):
+            for tree in levels:
+                yield tree, reduce(Sums.plus, (share(block, tree) for block in held))
 
-    def sums_by_tree(block: Block) -> Iterator[tuple[int, Sums]]:
-        for tree, level in levels.items():
-            yield tree, binned.block_sums(block, level, _draws(block, tree) if bootstrap else None, drawn.get(tree))
+    def share(block: Block, tree: int) -> Sums:
+        return binned.block_sums(block, levels[tree], _draws(block, tree) if bootstrap else None, drawn.get(tree))
 
-    def choose(tree: int, sums: Sums) -> tuple[int, np.ndarray]:
-        return tree, _best_splits(sums, levels[tree], drawn.get(tree))
+    def choose(tree: int, sums: Sums) -> tuple[int, np.ndarray, np.ndarray | None]:
+        by_bin = sums.bins_of_nodes(levels[tree], root_bins.get(tree))
+        splits = _best_splits(by_bin, sums.by_slot, levels[tree], drawn.get(tree))
+        return tree, splits, None if root_bins else by_bin[:, 0]
 
-    shares, tasks = blocks.flatMap(sums_by_tree), blocks.getNumPartitions()
+    shares, tasks = blocks.mapPartitions(sums_by_tree), blocks.getNumPartitions()
     if len(levels) * tasks > _MAX_COLLECTED_SUMS:
-        return shares.reduceByKey(Sums.plus, min(tasks, len(levels))).map(lambda pair: choose(*pair)).collectAsMap()
-    collected = shares.collect()
-    return dict(choose(tree, reduce(Sums.plus, (sums for of, sums in collected if of == tree))) for tree in levels)
+        chosen = shares.reduceByKey(Sums.plus, min(tasks, len(levels))).map(lambda pair: choose(*pair)).collect()
+    else:
+        collected = shares.collect()
+        chosen = [choose(tree, reduce(Sums.plus, (sums for of, sums in collected if of == tree))) for tree in levels]
+    return {tree: splits for tree, splits, _ in chosen}, root_bins or {tree: bins for tree, _, bins in chosen}
 
 
-def _best_splits(sums: Sums, level: Level, drawn: np.ndarray | None) -> np.ndarray:
+def _best_splits(by_bin: np.ndarray, by_slot: np.ndarray, level: Level, drawn: np.ndarray | None) -> np.ndarray:
     """For each node: gain, feature, last bin on the left, and the rows and label total that go right."""
-    rows, totals = (sums.by_bin.sum(axis=3, keepdims=True) - sums.by_bin.cumsum(axis=3)).swapaxes(1, 2)
+    right = by_bin.sum(axis=2, keepdims=True) - by_bin.cumsum(axis=2)
+    rows, totals = right.real.swapaxes(0, 1), right.imag.swapaxes(0, 1)
     gain = binned.gains(rows, totals, level.rows[:, None, None], level.totals[:, None, None], level.min_rows)
     if drawn is not None:
         gain[(drawn[:, :, None] != np.arange(gain.shape[1])).all(axis=1)] = 0
@@ -196,8 +216,8 @@ def _best_splits(sums: Sums, level: Level, drawn: np.ndarray | None) -> np.ndarr
     best = np.arange(len(gain)), measure, cut
     splits = np.column_stack([gain[best], measure, cut, rows[best], totals[best]])
 
-    cells, cell_of = np.unique(sums.by_slot[:2], axis=1, return_inverse=True)
-    whole = np.vstack([cells, *[np.bincount(cell_of.ravel(), line) for line in sums.by_slot[2:]]])
+    cells, cell_of = np.unique(by_slot[:2], axis=1, return_inverse=True)
+    whole = np.vstack([cells, *[np.bincount(cell_of.ravel(), line) for line in by_slot[2:]]])
     node, slot, rows, totals = binned.best_slots(whole, level)
     node = node.astype(np.intp)
     gain = binned.gains(rows, totals, level.rows[node], level.totals[node], level.min_rows)
@@ -221,17 +241,20 @@ def _roots(blocks: RDD, trees: int, bootstrap: bool) -> list[Node]:
 
 def _draws(block: Block, tree: int) -> np.ndarray:
     """How often each row is in the tree's bootstrap sample. That depends on nothing but the row's key."""
-    mixed = (block.keys + np.uint64(tree * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return _POISSON.take((mixed >> np.uint64(48)).view(np.int64))
+    mixed = block.keys + np.uint64(tree * 0x9E3779B97F4A7C15 % 2**64)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed >>= np.uint64(48)
+    return pick(_POISSON, mixed.view(np.int64))
 
 
 def _residuals(routes: Routes, fitted: np.ndarray, scale: float, block: Block) -> Block:
-    return block._replace(labels=scale * (block.labels - fitted.take(routes.leaves(block.bins, block.slots))))
+    return block._replace(labels=scale * (block.labels - pick(fitted, routes.leaves(block.bins, block.slots))))
 
 
 def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], tasks: int, seed: int) -> RDD:
-    """One ``Block`` per task. The rows of an indicator stay together, unless they are many."""
+    """The rows in small blocks. Those of an indicator stay together, unless they are many."""
     last_if_dense = F.expr("size(vector.values) - int(nullif(array_position(reverse(vector.values), 1D), 0))")
     last = F.when(F.isnull("vector.indices"), last_if_dense).otherwise(F.try_element_at("vector.indices", F.lit(-1)))
     slotted = rows.withColumn("slot", F.when(last >= len(thresholds), last).otherwise(NO_SLOT))
@@ -251,7 +274,7 @@ def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], tasks: int, seed:
     def join(packs: Iterator) -> Iterator[Block]:
         if arrays := [b"".join(pieces) for pieces in zip(*(row.arrays for row in packs), strict=True)]:
             keys, labels, bins, slots = map(np.frombuffer, arrays, (np.uint64, float, np.uint8, np.int32))
-            yield Block(keys, labels, bins.reshape(len(keys), -1).T.copy(), slots, np.array(spread))
+            yield from Block(keys, labels, bins.reshape(len(keys), -1).T, slots, np.array(spread)).pieces()
 
     return keyed.mapInArrow(pack, "arrays array<binary>").rdd.mapPartitions(join)
 

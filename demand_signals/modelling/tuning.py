@@ -28,7 +28,7 @@ _SCORE_DECIMALS = 12
 _VISITS_PER_TASK = 20_000_000
 _VISITS_PER_ROW = 10
 
-# Boosting waits for its slowest task hundreds of times, so it takes another core for this many rows.
+# Boosting waits for its slowest task hundreds of times, so MLlib gets no more rows than one core passes quickly.
 _BOOSTED_ROWS_PER_CORE = 250_000
 
 # MLlib holds a four-byte bin for every feature of every row, however sparse the indicators are.
@@ -164,6 +164,5 @@ def _partitions(spark: SparkSession, row_count: int, width: int, settings: TreeS
     """
     values = row_count * (width + _VISITS_PER_ROW)
     visits = values * (1 if settings.step_size else settings.distinct_trees)
-    wanted = max(visits / _VISITS_PER_TASK, row_count / _BOOSTED_ROWS_PER_CORE if settings.step_size else 0)
-    busy_cores = min(math.ceil(wanted), spark.sparkContext.defaultParallelism)
+    busy_cores = min(math.ceil(visits / _VISITS_PER_TASK), spark.sparkContext.defaultParallelism)
     return max(busy_cores, math.ceil(values / _MAX_VALUES_PER_TASK))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import OneHotEncoder
 
-from demand_signals.modelling import sparse_trees, store, trees, tuning
+from demand_signals.modelling import binned, sparse_trees, store, trees, tuning
 from demand_signals.modelling.trees import Layout, TreeSettings
 from demand_signals.sources.warehouse import Warehouse
 from tests.support import assert_rows, rows_of
@@ -99,3 +99,42 @@ def test_drawn_features_are_those_of_mllib(sparse, dense, monkeypatch):
     expected = predictions(dense, grown, candidates)
     monkeypatch.delattr(trees, "RandomForestRegressor")
     np.testing.assert_allclose(predictions(sparse, grown, candidates), expected)
+
+
+@pytest.mark.parametrize("rows_together", [ROWS, 30])
+def test_the_size_of_the_blocks_does_not_change_a_forest(sparse, monkeypatch, rows_together):
+    def in_small_blocks(*arguments):
+        return blocks(*arguments).flatMap(lambda block: block.pieces(70))
+
+    forest, blocks = TreeSettings(trees=3, max_depth=4, bootstrap=True), sparse_trees._blocks
+    expected = predictions(sparse, forest)
+    monkeypatch.setattr(sparse_trees, "_MAX_ROWS_TOGETHER", rows_together)
+    monkeypatch.setattr(sparse_trees, "_blocks", in_small_blocks)
+    np.testing.assert_allclose(predictions(sparse, forest), expected)
+
+
+def test_the_bins_of_the_largest_node_follow_from_the_root_without_summing_its_rows():
+    bins, labels = np.array([[0, 1, 1, 2]], np.uint8), np.array([1.0, 2.0, 4.0, 8.0])
+    block = binned.Block(np.zeros(4, np.uint64), labels, bins, np.full(4, binned.NO_SLOT), np.array([]))
+    top = sparse_trees._level([binned.Node(4, 15)], [0], 1)
+    below = sparse_trees._level([binned.Node(4, 15, left=1, cut=0), binned.Node(1, 1), binned.Node(3, 14)], [1, 2], 1)
+    root = binned.block_sums(block, top, None, None).bins_of_nodes(top, None)[:, 0]
+    sums = binned.block_sums(block, below, None, None)
+    assert sums.by_bin.real.sum() == 1
+    assert sums.bins_of_nodes(below, root)[0, :, :3].tolist() == [[1 + 1j, 0, 0], [0, 2 + 6j, 1 + 8j]]
+
+
+@pytest.mark.parametrize("splits", [0, 127, 128])
+def test_rows_reach_their_leaves_in_small_and_large_trees(splits):
+    random = np.random.default_rng(0)
+    bins, slots = random.integers(0, 64, (8, 500), np.uint8), random.integers(binned.NO_SLOT, 2, 500)
+    tests = [{"measure": node % 8, "cut": 31} if node % 5 else {"slot": node % 2} for node in range(splits)]
+    tree = [binned.Node(0, 0, left=2 * node + 1, **test) for node, test in enumerate(tests)]
+    tree += [binned.Node(0, 0)] * (splits + 1)
+
+    def leaf(row: int, at: int = 0) -> int:
+        while (node := tree[at]).left >= 0:
+            at = node.left + int(bins[node.measure, row] > node.cut or slots[row] == node.slot)
+        return at
+
+    assert binned.Routes.of(tree).leaves(bins, slots).tolist() == list(map(leaf, range(500)))
