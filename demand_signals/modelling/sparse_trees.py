@@ -81,13 +81,13 @@ class SparseEnsemble:
             sums = sums.take(copies, axis=1)
             return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
 
-        return summed(F.unwrap_udt(features))
+        return summed(_entries(features))
 
 
 def grow(examples: DataFrame, settings: "TreeSettings", measures: int, width: int, seed: int) -> SparseEnsemble:
     """Fit trees to vectors of ``width`` features: first the ``measures``, then the indicators."""
     row_count = examples.count()
-    rows = examples.select("row_id", "actual", F.unwrap_udt("features").alias("vector"))
+    rows = examples.select("row_id", "actual", _entries("features").alias("vector"))
     sample = rows.where(uniform_draw("row_id", F.lit("bins"), seed=seed) < _ROWS_FOR_THRESHOLDS / row_count)
     sampled, _ = _unpacked(sample.select("vector").toArrow()["vector"].combine_chunks(), measures)
     thresholds = [_thresholds(values, min(MAX_BINS, row_count)) for values in sampled]
@@ -256,7 +256,7 @@ def _residuals(routes: Routes, fitted: np.ndarray, scale: float, block: Block) -
 def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], tasks: int, seed: int) -> RDD:
     """The rows in small blocks. Those of an indicator stay together, unless they are many."""
     last_if_dense = F.expr("size(vector.values) - int(nullif(array_position(reverse(vector.values), 1D), 0))")
-    last = F.when(F.isnull("vector.indices"), last_if_dense).otherwise(F.try_element_at("vector.indices", F.lit(-1)))
+    last = F.coalesce(F.try_element_at("vector.indices", F.lit(-1)), last_if_dense)
     slotted = rows.withColumn("slot", F.when(last >= len(thresholds), last).otherwise(NO_SLOT))
     large = slotted.groupBy("slot").count().where(F.col("count") > _MAX_ROWS_TOGETHER)
     spread = [row.slot for row in large.collect()]
@@ -279,13 +279,23 @@ def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], tasks: int, seed:
     return keyed.mapInArrow(pack, "arrays array<binary>").rdd.mapPartitions(join)
 
 
+def _entries(features: str) -> Column:
+    """A vector's ``indices`` and ``values``. The indices of a dense vector are empty rather than null.
+
+    Spark takes time quadratic in the size of a batch to hand Python a column of null arrays.
+    """
+    vector = F.unwrap_udt(features)
+    indices = F.coalesce(vector["indices"], F.array().cast("array<int>"))
+    return F.struct(indices.alias("indices"), vector["values"].alias("values"))
+
+
 def _unpacked(vectors: pa.StructArray, measures: int) -> tuple[np.ndarray, np.ndarray]:
-    """The measures of sparse or dense vectors, one line each, and the position of the indicator that each sets."""
+    """The measures among the ``_entries`` of vectors, one line each, and the position of each one's indicator."""
     indices, values = vectors.field("indices"), vectors.field("values")
     lengths, value = values.value_lengths().to_numpy(), values.flatten().to_numpy()
     row = np.repeat(np.arange(len(vectors)), lengths)
     feature = np.arange(len(row)) - (lengths.cumsum() - lengths)[row]
-    feature[indices.is_valid().to_numpy(zero_copy_only=False)[row]] = indices.flatten().to_numpy()
+    feature[(indices.value_lengths().to_numpy() > 0)[row]] = indices.flatten().to_numpy()
     lines, slots = np.zeros((measures, len(vectors))), np.full(len(vectors), NO_SLOT, np.int32)
     is_measure, is_set = feature < measures, (feature >= measures) & (value != 0)
     lines[feature[is_measure], row[is_measure]] = value[is_measure]

@@ -138,3 +138,12 @@ def test_rows_reach_their_leaves_in_small_and_large_trees(splits):
         return at
 
     assert binned.Routes.of(tree).leaves(bins, slots).tolist() == list(map(leaf, range(500)))
+
+
+def test_dense_vectors_reach_python_without_null_arrays(spark):
+    rows = spark.range(30).selectExpr("id AS row_id", "double(id % 3) AS client_lbs_value", "id % 3 + 1 AS price")
+    examples = trees.training_set(rows, ["price"], 2, Layout(1, 1))
+    entries = examples.orderBy("row_id").select(sparse_trees._entries("features")).toArrow()[0].combine_chunks()
+    assert entries.field("indices").to_pylist() == [[]] * 30
+    assert sparse_trees._unpacked(entries, 1)[0].tolist() == [[1, 2, 3] * 10]
+    np.testing.assert_allclose(predictions(examples, TreeSettings(max_depth=2)).ravel(), np.arange(30) % 3)
