@@ -109,8 +109,10 @@ def _labelled_in_one_shuffle(sales: DataFrame, labels: DataFrame, by: Sequence[s
     """The same sums for labels too many to broadcast. Adaptive execution splits a hot product in the join.
 
     Under each of its labels a line is summed twice, by date and by product, so only sums are shuffled after the join.
+    Each task hashes its share of the labels, so that the far more numerous lines are neither sorted nor spilled.
     """
-    lines = sales.join(labels, "product_id").withColumn("for_rate", F.expr("explode(array(true, false))"))
+    labelled = sales.join(labels.hint("shuffle_hash"), "product_id")
+    lines = labelled.withColumn("for_rate", F.expr("explode(array(true, false))"))
     summed = _by_date_or_product(lines, F.col("for_rate"), ["theme_id", *by, "copies"], sums)
     imputed = repair.impute_zero_by_rate(repair.with_rates(summed, ["product_id", "theme_id", *by]))
     return repair.drop_zero_rows(imputed).where("sale_date IS NOT NULL")

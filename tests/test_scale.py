@@ -149,6 +149,13 @@ def test_the_sales_lines_are_shuffled_once_when_their_labels_are_too_many_to_bro
     assert_matches_sql(decomposed, trends_sql.SEASONAL_DECOMPOSITION, awkward_dir)
 
 
+def test_the_sales_lines_are_not_sorted_to_meet_labels_too_many_to_broadcast(spark, awkward_dir, nothing_is_small):
+    strengths = trends.seasonality_strength(spark, awkward_dir)
+    above_the_sales = executed_plan(strengths).partition("FileScan parquet [system_calendar_key_n")[0]
+    assert re.findall(r"\w+Join .*|\bSort .*", above_the_sales)[-1].endswith("Inner, BuildRight")
+    assert_matches_sql(strengths, trends_sql.SEASONALITY_STRENGTH, awkward_dir)
+
+
 def test_the_vendors_of_a_product_do_not_swell_the_labels_of_a_seasonal_question(spark, tmp_path, monkeypatch):
     tables = awkward_tables()
     vendors = [(row[0], f"vendor {number}") for row in tables["product_vendors"] for number in range(200)]
